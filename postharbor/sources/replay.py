@@ -1,0 +1,134 @@
+"""Play a captured table back as arriving files, so that the streaming jobs can run on history.
+
+A replay writes the table once, cut into numbered deliveries, and then moves one delivery at a
+time into the folder that the job watches. It never adds a row or changes what one says.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from typing import TYPE_CHECKING, TypeVar
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from postharbor.sources.folders import Folder
+from postharbor.sources.landing import LandingFolder
+from postharbor.sources.tables import LINE_KEY, batch_limit, distinct_lines
+from postharbor.workspace import scratch_folder
+
+if TYPE_CHECKING:
+    from postharbor.streaming.job import Job
+
+AnyJob = TypeVar("AnyJob", bound="Job")
+
+DELIVERY_ROWS_PER_CORE = 5_000_000
+MAX_DELIVERIES = 1000
+
+
+class Replay:
+    """Rows that arrive as Parquet files. Each step of an iteration lets the next delivery arrive.
+
+    ``delivery`` gives each row a number below ``deliveries``.
+    """
+
+    def __init__(self, rows: DataFrame, delivery: Column, deliveries: int):
+        self._spark = rows.sparkSession
+        self._schema = rows.schema
+        self._deliveries = deliveries
+        self._folder = Folder(self._spark, scratch_folder(self._spark, "replay"))
+        self._folder.create("arrived")
+        self._write(rows.withColumn("delivery", delivery.cast("int")), f"{self._folder.path}/waiting")
+
+    @classmethod
+    def in_order(cls, rows: DataFrame, at_least: int = 2, order_by: str = "seq") -> Replay:
+        """Cut the rows into consecutive stretches, more of them where one would not fit a batch."""
+        shares = F.from_json(F.lit(str([step / MAX_DELIVERIES for step in range(MAX_DELIVERIES)])), "array<double>")
+        count, quantiles = rows.agg(F.count("*"), F.percentile_approx(order_by, shares)).first()
+        batch_rows = DELIVERY_ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+        deliveries = min(max(at_least, count // batch_rows + 1), MAX_DELIVERIES)
+        borders = [quantiles[step * MAX_DELIVERIES // deliveries] for step in range(1, deliveries)] if count else []
+        passed = F.filter(F.lit(borders).cast("array<bigint>"), lambda border: border < F.col(order_by))
+        return cls(rows, F.size(passed), deliveries)
+
+    @staticmethod
+    def name_of(delivery: int) -> str:
+        """The file name under which a delivery arrives."""
+        return f"{delivery:06d}"
+
+    def __iter__(self) -> Iterator[int]:
+        for number in range(self._deliveries):
+            if self._folder.has(f"waiting/delivery={number}"):
+                self._folder.rename(f"waiting/delivery={number}", f"arrived/file_name={self.name_of(number)}")
+            yield number
+
+    def stream(self, bounded: bool = False) -> DataFrame:
+        """The arrived rows. A batch holds whole deliveries unless it is ``bounded`` in size."""
+        reader = self._spark.readStream.schema(self._schema).options(**(batch_limit(self._spark) if bounded else {}))
+        return reader.option("recursiveFileLookup", "true").parquet(f"{self._folder.path}/arrived")
+
+    def through(self, job: AnyJob, bounded: bool = False) -> AnyJob:
+        """Run a job after each delivery, every time restarting it from its checkpoint."""
+        stream = self.stream(bounded)
+        for _ in self:
+            job.run_once(stream)
+        return job
+
+    def while_running(self, job: AnyJob) -> AnyJob:
+        """Start a job on its regular trigger, and let each delivery arrive once it has caught up."""
+        query = job.start(self.stream())
+        try:
+            for _ in self:
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        return job
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.partitionBy("delivery").parquet(path)
+
+
+class LineReplay(Replay):
+    """Landed lines that arrive as JSON-lines text in a landing folder.
+
+    The lines keep their order but are packed into parts of even size, so that a busy minute is
+    not left to one task and a quiet one does not cost a file. Deliveries must rise with the
+    file names.
+    """
+
+    @classmethod
+    def at_once(cls, lines: DataFrame) -> LandingFolder:
+        """A landing folder in which all the lines have arrived."""
+        replay = cls(lines, F.lit(0), deliveries=1)
+        next(iter(replay))
+        return replay.landing()
+
+    def landing(self) -> LandingFolder:
+        """The folder in which the deliveries arrive."""
+        return LandingFolder(self._spark, f"{self._folder.path}/arrived")
+
+    def stream(self, bounded: bool = False) -> DataFrame:
+        return self.landing().stream(bounded=bounded)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        _write_lines(rows, "delivery", path)
+
+
+def restore_files(lines: DataFrame, path: str) -> LandingFolder:
+    """Write landed lines back under their own file names, into a new landing folder."""
+    _write_lines(lines, "file_name", path)
+    return LandingFolder(lines.sparkSession, path)
+
+
+def _write_lines(lines: DataFrame, folder_by: str, path: str) -> None:
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # JSON treats both line ends alike, and only the first would start a new line in the file.
+    one_line = F.replace("line", F.lit("\n"), F.lit("\r"))
+    (
+        distinct_lines(lines)
+        .repartitionByRange(tasks, *LINE_KEY)
+        .sortWithinPartitions(*dict.fromkeys([folder_by, *LINE_KEY]))
+        .select(folder_by, one_line)
+        .write.partitionBy(folder_by)
+        .text(path)
+    )
