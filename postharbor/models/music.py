@@ -33,8 +33,8 @@ class MusicClassifier:
         self._model = model
 
     @classmethod
-    def train(cls, examples: DataFrame) -> MusicClassifier:
-        """Learn from ``text`` and boolean ``label``.
+    def train(cls, examples: DataFrame, path: str) -> MusicClassifier:
+        """Learn from ``text`` and boolean ``label``, and save the model to a new path.
 
         The keyword list counts as one example of music and the empty text as one of the
         opposite, so that there is a model even before any label exists.
@@ -57,17 +57,15 @@ class MusicClassifier:
             ),
         ]
         rows = examples.select("text", "label").unionByName(prior).withColumn("label", F.col("label").cast("double"))
-        return cls(Pipeline(stages=stages).fit(stage(rows, "examples")))
+        Pipeline(stages=stages).fit(stage(rows, "examples")).save(path)
+        # The fitted model drags its training summary into every task; the saved one does not.
+        return cls.load(path)
 
     @classmethod
     def load(cls, path: str) -> MusicClassifier:
-        """A classifier that :meth:`save` wrote."""
+        """A classifier that :meth:`train` saved."""
         return cls(PipelineModel.load(path))
 
-    def save(self, path: str) -> None:
-        """Write the model to a new path."""
-        self._model.save(path)
-
     def score(self, posts: DataFrame) -> DataFrame:
         """Add ``probability`` and ``about_music`` to a batch or stream with a non-null ``text``."""
         scored = self._model.transform(posts).select(*posts.columns, vector_to_array("_chances")[1].alias("probability"))
@@ -89,8 +87,7 @@ def held_out_quality(scored: DataFrame) -> DataFrame:
 def train_and_score(deliveries: DataFrame, verdicts: DataFrame, folder: str) -> DataFrame:
     """Train on the train split, write ``model`` and ``quality`` to a new folder, and score every post."""
     posts = stage(split_posts(deliveries, verdicts), "labelled")
-    classifier = MusicClassifier.train(posts.where(F.col("split") == "train"))
-    classifier.save(f"{folder}/model")
+    classifier = MusicClassifier.train(posts.where(F.col("split") == "train"), f"{folder}/model")
     scored = classifier.score(posts)
     held_out_quality(scored).write.json(f"{folder}/quality")
     return scored.select("id", "split", "probability", "about_music")

@@ -60,7 +60,7 @@ def nearest_marked(nodes: DataFrame) -> DataFrame:
     chains = chains.where(F.col("end").isNotNull())
     marked = nodes.where("marked").select("id", F.struct(F.lit(0).cast("bigint").alias("hops"), F.col("id").alias("source_id")).alias("best"))
     forks = _settle_forks(unmarked.where(F.size("links") > 1), chains, marked)
-    return stack(forks, _extend(chains, stack(marked, forks))).select("id", F.col("best.hops").cast("int"), "best.source_id")
+    return stack(forks, _extend(chains, stack(marked, forks))).select("id", F.col("best.hops").cast("int").alias("hops"), "best.source_id")
 
 
 def _settle_forks(forks: DataFrame, chains: DataFrame, marked: DataFrame) -> DataFrame:

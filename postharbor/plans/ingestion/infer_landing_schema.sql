@@ -1,7 +1,7 @@
 WITH RECURSIVE nodes(path, value) AS (
     SELECT '', obj FROM parsed_lines WHERE obj IS NOT NULL
     UNION
-    SELECT path || CASE WHEN json_type(nodes.value) = 'ARRAY' THEN '[]' ELSE '.' || member.key END, member.value
+    SELECT nodes.path || CASE WHEN json_type(nodes.value) = 'ARRAY' THEN '[]' ELSE '.' || member.key END, member.value
     FROM nodes, json_each(CASE WHEN nodes.value::VARCHAR = '[]' THEN '[null]'::JSON ELSE nodes.value END) member
     WHERE json_type(nodes.value) IN ('ARRAY', 'OBJECT')
 ), kinds AS (

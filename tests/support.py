@@ -31,7 +31,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         for table in Path(data_dir).glob("*.parquet"):
             files = f"{table}/*.parquet" if table.is_dir() else table
             database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def assert_matches_sql(spark: SparkSession, query: Query, data_dir: str) -> None:
