@@ -1,9 +1,9 @@
 """Predict the next minute's intake, so that ingest capacity can follow the load.
 
 Repeating the last minute follows a burst at once but also follows every blip; the median of
-recent minutes does the opposite. The forecast blends the two, and learns from history how many
-minutes to look back and how much weight to give them. Repeating the last minute is among the
-choices, so on the training minutes the forecast is never worse than that.
+recent minutes does the opposite. While the last minute is within counting noise of the recent
+ones, the forecast blends the two, and it learns from history how far to look back and with what
+weight. Outside that noise the traffic is really moving, and it repeats the last minute.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from postharbor.functions.clock import MINUTE
 from postharbor.operators.traffic import posts_per_minute
 from postharbor.workspace import stage
 
-LOOK_BACKS = (3, 5, 9, 15)
+LOOK_BACKS = (3, 5, 9)
 WEIGHT_STEPS = 10
+NOISE_DEVIATIONS = 3
 
 
 @dataclass(frozen=True)
@@ -80,5 +81,10 @@ def backtest(deliveries: DataFrame, held_out_minutes: int = 60) -> DataFrame:
 
 
 def _blend(look_back: Column, weight: Column) -> Column:
-    median = F.get(F.sort_array(F.slice("recent", 1, look_back)), (look_back / 2).cast("int"))
-    return weight * median + (1 - weight) * F.col("recent")[0]
+    last, level = F.col("recent")[0], _median(F.lit(max(LOOK_BACKS)))
+    is_noise = F.abs(last - level) <= NOISE_DEVIATIONS * F.sqrt(level + 1)
+    return F.when(is_noise, last + weight * (_median(look_back) - last)).otherwise(last)
+
+
+def _median(look_back: Column) -> Column:
+    return F.get(F.sort_array(F.slice("recent", 1, look_back)), (look_back / 2).cast("int"))

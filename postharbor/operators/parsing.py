@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from postharbor.functions.text import strip_line
-from postharbor.functions.variants import as_integer, as_string, is_set
+from postharbor.functions.variants import as_string
 
 STANDARD_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 POST_FIELDS = ("id: bigint", "text: string")
@@ -23,15 +24,22 @@ def with_object(rows: DataFrame, column: str, *fields: str) -> DataFrame:
 
     Fields are written like ``"user: struct<id: bigint>"``; one of another type is null.
     """
-    return _with_sealed(rows, column, f"struct<{', '.join(fields)}, {SEAL}: bigint>")
+    return _with_sealed(rows, column, f"array<struct<{', '.join(fields)}, {SEAL}: bigint>>")
 
 
 def with_members(rows: DataFrame, column: str) -> DataFrame:
     """Add ``json``: a map of all top-level members, or null unless ``column`` is one JSON object."""
-    return _with_sealed(rows, column, "map<string, variant>")
+    return _with_sealed(rows, column, "array<map<string, variant>>")
 
 
-def _with_sealed(rows: DataFrame, column: str, object_type: str) -> DataFrame:
+def parse_as(lines: DataFrame, schema: StructType | str, column: str = "line") -> DataFrame:
+    """One row in the given schema for each line; all null unless the line is one JSON object."""
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    sealed = ArrayType(StructType([*declared, StructField(SEAL, LongType())]))
+    return _with_sealed(lines, column, sealed).select("json.*").drop(SEAL)
+
+
+def _with_sealed(rows: DataFrame, column: str, pair_type: ArrayType | str) -> DataFrame:
     """Parse each line as the first element of a two-element array.
 
     Spark stops reading at the end of the first JSON value, so it would accept two posts glued
@@ -41,7 +49,7 @@ def _with_sealed(rows: DataFrame, column: str, object_type: str) -> DataFrame:
     """
     seal = F.xxhash64(column)
     sealed = F.concat(F.lit("["), column, F.lit(f',{{"{SEAL}":'), seal, F.lit("}]"))
-    parsed = F.from_json(sealed, f"array<{object_type}>", STANDARD_JSON)
+    parsed = F.from_json(sealed, pair_type, STANDARD_JSON)
     pair = F.col("_pair")
     intact = (F.size(pair) == 2) & (F.get(pair, 1)[SEAL].try_cast("bigint") == seal)
     return (
@@ -86,13 +94,12 @@ def classify_lines(lines: DataFrame, column: str = "line") -> DataFrame:
 
     The status is the first that applies of blank, malformed, bad_id, incomplete and post.
     """
-    parsed = with_object(lines, column, "id: variant", "text: string", "user: struct<id: bigint>", "lang: variant")
-    json = F.col("json")
-    post_id = as_integer(json["id"])
+    parsed = with_object(lines, column, *POST_FIELDS, "user: struct<id: bigint>", "lang: variant")
+    json, post_id = F.col("json"), F.col("json.id")
     status = (
         F.when(~F.coalesce(F.col(column).rlike(r"[^\x00-\x20]"), F.lit(False)), "blank")
         .when(json.isNull(), "malformed")
-        .when(is_set(json["id"]) & post_id.isNull(), "bad_id")
+        .when(post_id.isNull() & F.get_json_object(column, "$.id").isNotNull(), "bad_id")
         .when(post_id.isNull() | json["text"].isNull(), "incomplete")
         .otherwise("post")
     )

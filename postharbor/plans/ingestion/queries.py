@@ -113,7 +113,7 @@ def parse_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posts of the landed files as Spark's JSON source streams them under a declared schema."""
+    """The posts of the landed files as a stream delivers them under a declared schema."""
     landing = LineReplay.at_once(read_table(spark, data_dir, "landed_lines"))
     posts = only_posts(landing.stream_json("id bigint, text string, lang string"))
     return append_to_parquet(posts, scratch_folder(spark, "declared"))

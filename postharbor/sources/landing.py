@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from postharbor.functions.clock import minute_label
-from postharbor.operators.parsing import STANDARD_JSON
+from postharbor.operators.parsing import parse_as
 from postharbor.sources.folders import Folder, escape_glob
 from postharbor.sources.tables import batch_limit
 
@@ -57,8 +57,7 @@ class LandingFolder:
 
     def stream_json(self, schema: StructType | str) -> DataFrame:
         """The rows of each new file in the given schema; a bad line gives a row of nulls."""
-        options = {**LINE_FILES, **STANDARD_JSON, **batch_limit(self.spark)}
-        return self.spark.readStream.schema(schema).options(**options).json(self.folder.path)
+        return parse_as(self.stream(), schema)
 
     def stream_sessions(self) -> DataFrame:
         """The ``session_id`` of each line that a collector lands here."""
@@ -116,9 +115,6 @@ class NumberedLanding(LandingFolder):
         reader = self.spark.read.schema(self.SCHEMA).option("basePath", self.folder.path)
         return self._lines(reader.parquet(*map(escape_glob, paths)))
 
-    def stream_json(self, schema: StructType | str) -> DataFrame:
-        return self.stream().select(F.from_json("line", schema, STANDARD_JSON).alias("row")).select("row.*")
-
     def stream_sessions(self) -> DataFrame:
         return self._stream_rows({}).select("session_id")
 

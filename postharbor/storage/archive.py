@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postharbor.functions.clock import MINUTE, file_minute, floor_div, minute_label, period_start, utc_day, utc_hour
 from postharbor.functions.variants import as_string, entry_texts
+from postharbor.operators.counters import stack
 from postharbor.operators.keyed import with_shard
 from postharbor.operators.parsing import parse_lines
 from postharbor.sources.tables import LINE_KEY, distinct_lines
@@ -37,9 +38,9 @@ class Archive:
     def write(self, lines: DataFrame) -> None:
         """Archive whole hours of numbered lines. Hours archived before are replaced; others stay."""
         minute, is_post = file_minute("file_name"), F.col("id").isNotNull()
-        by_hour = distinct_lines(lines).withColumns({"day": utc_day(minute), "hour": utc_hour(minute)}).hint("rebalance", "day", "hour")
+        hour = {"day": utc_day(minute), "hour": utc_hour(minute)}
         rows = (
-            parse_lines(by_hour, *self.FIELDS)
+            parse_lines(distinct_lines(lines).withColumns(hour).hint("rebalance", *hour), *self.FIELDS)
             .withColumn("post", F.when(is_post, F.try_parse_json("line")))
             .select(
                 *LINE_KEY,
@@ -57,7 +58,9 @@ class Archive:
                 "hour",
             )
         )
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # One empty row per hour replaces the hour's other lines even if it no longer has any.
+        markers = lines.select("file_name").distinct().withColumns(hour).select(*hour, F.lit("other").alias("kind")).distinct()
+        writer = stack(rows, markers).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("kind", "day", "hour").parquet(self._path, compression=COMPRESSION)
 
     def posts(self) -> DataFrame:
@@ -66,7 +69,7 @@ class Archive:
 
     def other_lines(self) -> DataFrame:
         """The lines that were not posts."""
-        return self._read("other").select(*LINE_KEY, "day", "hour", "line")
+        return self._read("other").where(F.col("line").isNotNull()).select(*LINE_KEY, "day", "hour", "line")
 
     def _read(self, kind: str) -> DataFrame:
         return self._spark.read.schema(self.SCHEMA).parquet(self._path).where(F.col("kind") == kind).drop("kind")

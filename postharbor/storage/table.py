@@ -71,10 +71,14 @@ class Table:
         """Add the rows, unless this batch was added before."""
         batch = batch or Batch()
         self._merge_full_groups(batch)
-        if not self._finished_attempt(batch.folders[-1]):
+        if not self.holds(batch):
             typed = rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
             self._attempt(self._merge(typed), batch.folders[-1])
 
+    def holds(self, batch: Batch) -> bool:
+        """Whether this batch was written to the end."""
+        return self._finished_attempt(batch.folders[-1]) is not None
+
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes do not change the returned rows."""
         folders = self._live_folders()

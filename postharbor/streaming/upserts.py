@@ -124,7 +124,8 @@ class TopicRouter(TableJob):
         """The stored posts of one topic, read from its folders alone, or of all topics."""
         posts = self._store.read()
         # Spark files an empty name under null.
-        return posts.where(F.col("topic") == topic) if topic else posts.fillna("", "topic")
+        chosen = posts if topic is None else posts.where(F.col("topic").eqNullSafe(topic or None))
+        return chosen.fillna("", "topic")
 
 
 class DeleteAwareIngest(TableJob):

@@ -28,7 +28,11 @@ class WindowCounts(TableJob):
         self.counts = Table(spark, f"{folder}/counts", schema, keep_latest("window_start", "received"))
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        self.counts.write(rows.withColumn("window_start", F.col("window.start")), batch)
+        if self.counts.holds(batch):
+            # Spark updates its state only as the rows are computed, so a replay must compute them too.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.counts.write(rows.withColumn("window_start", F.col("window.start")), batch)
 
 
 class IntervalCounts(WindowCounts):

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+import json
 import math
 import os
 from collections import Counter
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from postharbor.plans.catalog import Query, expected_sql
+from postharbor.storage.documents import DocumentStore
 
 
 def capture(name: str) -> str:
@@ -24,6 +31,37 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row) for row in frame.select(*(columns or frame.columns)).collect()), key=repr)
 
 
+def table_of(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
+    """A small DataFrame, handed over through Arrow so that no Python worker has to start."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def land(folder: Path, name: str, lines: Sequence[str]) -> None:
+    """Put one closed file into a landing folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
+
+
+def post(post_id: int, text: str, **fields) -> str:
+    """A made-up post as one line of JSON."""
+    return json.dumps({"id": post_id, "text": text, **fields})
+
+
+def stored_texts(store: DocumentStore) -> dict[str, str]:
+    """The text of each document in a store."""
+    return {doc_id: json.loads(doc)["text"] for doc_id, doc in rows_of(store.read(), "doc_id", "doc")}
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    printed = io.StringIO()
+    with contextlib.redirect_stdout(printed):
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over a capture's tables."""
     with duckdb.connect() as database:
@@ -35,8 +73,12 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def assert_matches_sql(spark: SparkSession, query: Query, data_dir: str) -> None:
+    """Run a query and its SQL statement on a capture, and compare."""
+    assert_same_result(query(spark, data_dir).toArrow(), run_sql(expected_sql(query), data_dir))
+
+
+def assert_same_result(actual: pa.Table, expected: pa.Table) -> None:
     """Column names, column types and rows must all agree; doubles to nine digits."""
-    actual, expected = query(spark, data_dir).toArrow(), run_sql(expected_sql(query), data_dir)
     assert _columns(actual) == _columns(expected)
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in doubles]
