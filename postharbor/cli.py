@@ -6,21 +6,25 @@ import argparse
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postharbor.models.music import MusicClassifier
+from postharbor.operators.audit import audit_lines, search_lines
 from postharbor.operators.counters import TICK_SECONDS, progress_report
 from postharbor.plans.catalog import named_queries
 from postharbor.session import start_session
-from postharbor.sources.landing import LandingFolder, NumberedLanding
+from postharbor.sources.landing import LandingFolder, NumberedLanding, with_row_order
 from postharbor.sources.tables import batch_limit
+from postharbor.storage import upkeep
+from postharbor.storage.archive import Archive
 from postharbor.storage.documents import DocumentStore
 from postharbor.storage.ledger import Ledger
 from postharbor.streaming.collector import FEED_SCHEMA, CountingCollector
 from postharbor.streaming.health import HealthMonitor
 from postharbor.streaming.ingest import CatchUp, Ingest
 from postharbor.streaming.job import ONCE, UNTIL_STOPPED
+from postharbor.streaming.validation import DeclaredIngest
 from postharbor.terms import MUSIC_KEYWORDS, TRACK_PHRASES
 
 PATHS = {
@@ -29,6 +33,8 @@ PATHS = {
     "ledger": "folder of the received counter",
     "store": "folder of the document store",
     "checkpoint": "folder in which this job, and no other, keeps its progress",
+    "tables": "folder of the typed table, the quarantine and the job's checkpoint",
+    "archive": "folder of the columnar archive",
     "data": "folder that holds each table as <name>.parquet",
 }
 
@@ -66,6 +72,47 @@ def catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
     CatchUp(_ingest_job(spark, options), _landing(spark, options), options.files_per_batch).run()
 
 
+def ingest_declared(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Ingest into a typed table, and quarantine the lines that do not fit it."""
+    job = DeclaredIngest(spark, options.tables, options.exclude)
+    job.start(_landing(spark, options).stream(), ONCE if options.once else UNTIL_STOPPED).awaitTermination()
+
+
+def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Ingest the named files again without overwriting documents written since they landed."""
+    landing = _landing(spark, options)
+    parts = landing.files()
+    if unknown := sorted(set(options.files) - set(parts)):
+        raise SystemExit(f"not in the landing folder: {', '.join(unknown)}")
+    lines = with_row_order(landing.read([path for name in set(options.files) for path in parts[name]]))
+    files = lines.groupBy("file_name").agg(F.max("landed_at").alias("closed_at"))
+    _hand_over(upkeep.backfill(DocumentStore(spark, options.store), lines, files, options.exclude), options)
+
+
+def search(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Find the landed lines that hold any of some names."""
+    lines = _landing(spark, options).read()
+    names = spark.range(1).select(F.explode(F.lit(options.names)).alias("screen_name"))
+    _hand_over(search_lines(with_row_order(lines), names, ["file_name", "version"]).drop("version"), options)
+
+
+def lookup(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fetch stored documents by post id."""
+    _hand_over(DocumentStore(spark, options.store).get(options.ids).drop("version"), options)
+
+
+def audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Tell what became of every landed line."""
+    lines, documents = _landing(spark, options).numbered_lines(), DocumentStore(spark, options.store).read()
+    outcomes = audit_lines(lines, documents, options.exclude)
+    _hand_over(outcomes if options.output else outcomes.groupBy("outcome").count(), options)
+
+
+def archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the landed posts to the columnar archive, replacing the hours that they cover."""
+    Archive(spark, options.archive).write(_landing(spark, options).numbered_lines())
+
+
 def monitor(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the total, unique and session counts every 30 seconds."""
     ledger, store = Ledger(spark, options.ledger), DocumentStore(spark, options.store)
@@ -80,11 +127,7 @@ def monitor(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query on the tables of a capture."""
-    result = named_queries()[options.name](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=60)
+    _hand_over(named_queries()[options.name](spark, options.data), options)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -112,22 +155,44 @@ def build_parser() -> argparse.ArgumentParser:
     catching_up = add(catch_up, "landing", "store", "checkpoint")
     catching_up.add_argument("--files-per-batch", type=int, default=60)
 
-    for command in (ingesting, catching_up):
-        command.add_argument("--exclude", nargs="*", default=MUSIC_KEYWORDS, metavar="KEYWORD", help="replaces the music keywords")
-        command.add_argument("--model", type=_path, metavar="PATH", help="also drop what this saved classifier takes for music")
+    declaring = add(ingest_declared, "landing", "tables")
+
+    backfilling = add(backfill, "landing", "store")
+    backfilling.add_argument("files", nargs="+", metavar="FILE_NAME")
 
     monitoring = add(monitor, "ledger", "store")
     monitoring.add_argument("--session", type=int, help="by default the last session that received anything")
 
-    for command in (collecting, ingesting, monitoring):
-        command.add_argument("--once", action="store_true", help="deal with what is there now, then stop")
+    searching = add(search, "landing")
+    searching.add_argument("names", nargs="+", metavar="NAME")
+
+    looking_up = add(lookup, "store")
+    looking_up.add_argument("ids", nargs="+", type=int, metavar="ID")
+
+    auditing = add(audit, "landing", "store")
+    add(archive, "landing", "archive")
 
     querying = add(query, "data")
     querying.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
-    querying.add_argument("--output", type=_path, metavar="PATH", help="write the result as Parquet instead of showing its start")
+
+    for command in (ingesting, catching_up):
+        command.add_argument("--model", type=_path, metavar="PATH", help="also drop what this classifier calls music")
+    for command in (ingesting, catching_up, declaring, backfilling, auditing):
+        command.add_argument("--exclude", nargs="*", default=MUSIC_KEYWORDS, help="replaces the music keywords")
+    for command in (collecting, ingesting, declaring, monitoring):
+        command.add_argument("--once", action="store_true", help="deal with what is there now, then stop")
+    for command in (backfilling, searching, looking_up, auditing, querying):
+        command.add_argument("--output", type=_path, metavar="PATH", help="write the whole result there, as Parquet")
     return parser
 
 
+def _hand_over(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=False)
+
+
 def _path(text: str) -> str:
     if not text.strip():
         raise argparse.ArgumentTypeError("must not be empty")

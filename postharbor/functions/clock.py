@@ -64,6 +64,11 @@ def file_minute(file_name: Column | str) -> Column:
     return F.try_to_timestamp(F.concat(label, F.lit("Z")), F.lit(MINUTE_FORMAT + "X"))
 
 
+def minute_file_name(label: Column) -> Column:
+    """The name of the landed file of a minute written like ``2024-03-09-2100``."""
+    return F.concat(F.lit("posts_"), label, F.lit(".log"))
+
+
 def feed_time(text: Column | str) -> Column:
     """Read a time written like ``Sat Mar 09 21:00:01 +0000 2024``; null if it is not one."""
     after_weekday = F.regexp_extract(text, FEED_TIME_PATTERN, 1)

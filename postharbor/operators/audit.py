@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postharbor.functions.text import is_decimal
 from postharbor.functions.variants import as_string
 from postharbor.operators.filters import is_excluded, is_tracked, only_posts
-from postharbor.operators.keyed import latest_by_key
+from postharbor.operators.keyed import Columns, as_list, latest_by_key
 from postharbor.operators.matching import TermMatcher
 from postharbor.operators.parsing import POST_FIELDS, parse_feed, parse_lines, with_object
 from postharbor.operators.skew import join_many_to_one
@@ -19,16 +19,16 @@ from postharbor.terms import MUSIC_KEYWORDS, TRACK_PHRASES
 from postharbor.workspace import stage
 
 
-def search_lines(lines: DataFrame, names: DataFrame) -> DataFrame:
+def search_lines(lines: DataFrame, names: DataFrame, line_key: Columns = LINE_KEY) -> DataFrame:
     """The landed lines that hold a ``screen_name``, literally and anywhere, with their post ids.
 
     Only the matching lines are shuffled and parsed.
     """
+    key = as_list(line_key)
     matcher = TermMatcher(names.select(F.col("screen_name").alias("term")))
-    hits = matcher.with_matches(lines, F.col("line"), LINE_KEY).where(F.size("matches") > 0)
-    return with_object(distinct_lines(hits), "line", "id: bigint").select(
-        F.explode("matches.term").alias("screen_name"), *LINE_KEY, F.col("json.id").alias("post_id"), "line"
-    )
+    hits = matcher.with_matches(lines, F.col("line"), key).select(*key, "line", F.explode("matches.term").alias("screen_name"))
+    found = with_object(hits.dropDuplicates([*key, "screen_name"]), "line", "id: bigint")
+    return found.select("screen_name", *key, F.col("json.id").alias("post_id"), "line")
 
 
 def look_up(requests: DataFrame, documents: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def nearest_marked(nodes: DataFrame) -> DataFrame:
     """
     nodes = stage(nodes.where(F.col("marked") | (F.size("links") > 0)), "nodes")
     unmarked = nodes.where(~F.col("marked"))
-    chains = follow_links(unmarked.where(F.size("links") == 1).select("id", F.col("links")[0].alias("next")))
+    chains = follow_links(unmarked.where(F.size("links") == 1).select("id", F.get("links", 0).alias("next")))
     chains = chains.where(F.col("end").isNotNull())
     marked = nodes.where("marked").select("id", F.struct(F.lit(0).cast("bigint").alias("hops"), F.col("id").alias("source_id")).alias("best"))
     forks = _settle_forks(unmarked.where(F.size("links") > 1), chains, marked)

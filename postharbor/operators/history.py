@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postharbor.operators.filters import is_excluded, only_posts
+from postharbor.operators.filters import is_excluded, kept_posts, only_posts
 from postharbor.operators.keyed import latest_by_key
 from postharbor.operators.ordered import slice_hot_keys, with_previous, with_running_sums
 from postharbor.operators.skew import HotKeys
@@ -51,9 +51,9 @@ def label_changes(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def text_versions(deliveries: DataFrame) -> DataFrame:
-    """Each run of deliveries with the same text as a numbered version, with the time it was current."""
-    rows = slice_hot_keys(deliveries.select("id", "seq", "received_at", "text"), "id", "seq")
+def text_versions(deliveries: DataFrame, keywords: Iterable[str] = MUSIC_KEYWORDS) -> DataFrame:
+    """Each run of kept deliveries with the same text as a numbered version, with the time it was current."""
+    rows = kept_posts(slice_hot_keys(deliveries.select("id", "seq", "received_at", "text"), "id", "seq"), keywords)
     compared = with_previous(rows, "id", "seq", F.col("text"), "previous_text")
     opens_version = ~F.col("text").eqNullSafe(F.col("previous_text"))
     versions = (

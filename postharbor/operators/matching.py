@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -12,7 +14,8 @@ from postharbor.functions.text import evaluate_once, substrings
 from postharbor.operators.keyed import Columns, as_list
 from postharbor.operators.skew import join_many_to_one
 
-MAX_INLINE_TERMS = 1000
+MAX_SCANNED_TERMS = 24
+MAX_INLINE_TERMS = 10_000
 PREFIX_LENGTH = 6
 
 
@@ -20,8 +23,12 @@ class TermMatcher:
     """Finds the rows of a term table whose ``term`` occurs in a text.
 
     The table may have further string columns, which come along with each match. Null and empty
-    terms match nothing. A short table becomes a constant in the plan and matching needs no
-    shuffle; a longer one is joined to the texts on the first characters of its terms.
+    terms match nothing. The table's length, which is checked, decides how the work is done:
+
+    * a few terms are searched for one by one;
+    * up to ``MAX_INLINE_TERMS`` are found in a single pass over the text by an Aho-Corasick
+      automaton, which for a few hundred terms is several times faster;
+    * more are not sent to every task, but joined to the texts on their first characters.
     """
 
     def __init__(self, terms: DataFrame):
@@ -36,21 +43,20 @@ class TermMatcher:
         """
         if self._inline is None:
             rows = rows.join(self._candidates(rows, text, as_list(row_key)), row_key, "left")
-            candidates = F.coalesce(F.col("matches"), F.array())
-        else:
-            listed = json.dumps([row.asDict() for row in self._inline])
-            candidates = F.from_json(F.lit(listed), ArrayType(self._terms.schema))
-        found = evaluate_once(text, lambda value: F.filter(candidates, lambda entry: value.contains(entry["term"])))
-        return rows.withColumn("matches", found)
+            return rows.withColumn("matches", _occurring(F.coalesce("matches", F.array()), text))
+        entries = F.from_json(F.lit(json.dumps([row.asDict() for row in self._inline])), ArrayType(self._terms.schema))
+        if len(self._inline) <= MAX_SCANNED_TERMS:
+            return rows.withColumn("matches", _occurring(entries, text))
+        places = _places_of_occurring([row.term for row in self._inline], text)
+        return rows.withColumn("matches", F.transform(places, lambda place: entries[place]))
 
     def _candidates(self, rows: DataFrame, text: Column, row_key: list[str]) -> DataFrame:
         """Per text, the terms whose first characters it holds."""
         terms = self._terms.select(F.substring("term", 1, PREFIX_LENGTH).alias("_prefix"), F.struct("*").alias("entry"))
         lengths = [length for (length,) in terms.select(F.length("_prefix")).distinct().collect()]
+        every_piece = F.array_distinct(F.concat(*[substrings("_text", length) for length in lengths]))
         pieces = rows.select(*row_key, text.alias("_text")).select(
-            *row_key,
-            F.xxhash64(*row_key).alias("_row"),
-            F.explode(F.array_distinct(F.concat(*[substrings("_text", length) for length in lengths]))).alias("_prefix"),
+            *row_key, F.xxhash64(*row_key).alias("_row"), F.explode(every_piece).alias("_prefix")
         )
         return (
             join_many_to_one(pieces, terms, "_prefix", spread_by="_row", how="inner")
@@ -63,3 +69,21 @@ def rule_terms(rules: DataFrame, topic: str, action: str) -> DataFrame:
     """The lower-cased terms that a rule table lists for one topic and action."""
     chosen = (F.col("topic") == topic) & (F.col("action") == action)
     return rules.where(chosen).select(F.lower("term").alias("term"))
+
+
+def _occurring(entries: Column, text: Column) -> Column:
+    return evaluate_once(text, lambda value: F.filter(entries, lambda entry: value.contains(entry["term"])))
+
+
+def _places_of_occurring(terms: list[str], text: Column) -> Column:
+    """The ascending places in ``terms`` of those that the text holds."""
+    automaton = ahocorasick.Automaton()
+    for place, term in enumerate(terms):
+        automaton.add_word(term, (*automaton.get(term, ()), place))
+    automaton.make_automaton()
+
+    def search(texts: pa.Array) -> pa.Array:
+        hits = (automaton.iter(value or "") for value in texts.to_pylist())
+        return pa.array([sorted({place for _, places in hit for place in places}) for hit in hits], pa.list_(pa.int32()))
+
+    return F.arrow_udf(search, "array<int>")(text)

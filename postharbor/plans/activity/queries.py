@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postharbor.operators.threads import rank_authors, thread_roots
-from postharbor.sources.replay import Replay
+from postharbor.sources.replay import replay_in_order
 from postharbor.sources.tables import read_table, stream_table
 from postharbor.streaming.first_seen import EventTimeCounts, FirstDeliveries, ReplyPairs
 from postharbor.streaming.upserts import AuthorUpsert
@@ -16,25 +16,25 @@ from postharbor.workspace import scratch_folder
 def stream_first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kept post exactly once, as an append-only consumer gets it across batches and restarts."""
     job = FirstDeliveries(spark, scratch_folder(spark, "first-deliveries"))
-    return Replay.in_order(read_table(spark, data_dir, "posts")).through(job).output.read()
+    return replay_in_order(job, read_table(spark, data_dir, "posts")).output.read()
 
 
 def stream_event_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unique posts by the minute they were written, counted apart where they came ten minutes late."""
     job = EventTimeCounts(spark, scratch_folder(spark, "event-time"))
-    return Replay.in_order(read_table(spark, data_dir, "posts")).through(job).counts.read()
+    return replay_in_order(job, read_table(spark, data_dir, "posts")).counts.read()
 
 
 def stream_reply_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reply with the post it answers, if the two arrived within ten minutes of each other."""
     job = ReplyPairs(spark, scratch_folder(spark, "reply-pairs"))
-    return Replay.in_order(read_table(spark, data_dir, "posts")).through(job).pairs.read()
+    return replay_in_order(job, read_table(spark, data_dir, "posts")).pairs.read()
 
 
 def stream_author_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The author table that a stream keeps up: newest profile and running totals."""
     job = AuthorUpsert(spark, scratch_folder(spark, "authors"))
-    return Replay.in_order(read_table(spark, data_dir, "posts")).through(job).authors()
+    return replay_in_order(job, read_table(spark, data_dir, "posts")).authors()
 
 
 def stream_author_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postharbor.functions.clock import FILE_NAME_PATTERN
 from postharbor.operators.counters import progress_report, settled_batches
 from postharbor.operators.filters import only_posts, track
 from postharbor.operators.parsing import classify_lines, parse_feed, parse_posts, trim_payloads
 from postharbor.sources.landing import LandingFolder, NumberedLanding
-from postharbor.sources.replay import Replay
+from postharbor.sources.replay import Replay, replay_in_order
 from postharbor.sources.tables import read_table, stream_table
 from postharbor.storage.documents import DocumentStore
 from postharbor.storage.ledger import Ledger
@@ -50,7 +51,7 @@ def collect_feed_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "collect")
     collector = Collector(LandingFolder(spark, f"{folder}/landing"), f"{folder}/checkpoint")
     collector.run_once(stream_table(spark, data_dir, "feed_messages"))
-    return collector.landing.read().select(F.col("file_name").alias("minute"), "line")
+    return collector.landing.read().select(_minute(), "line")
 
 
 def minute_landing_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +81,14 @@ def feed_to_store_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     CountingCollector(landing, ledger, f"{folder}/collector").run_once(stream_table(spark, data_dir, "feed_messages"))
     Ingest(store, f"{folder}/ingest").run_once(landing.stream())
     progress_report(ledger.read(), store.read(), ledger.latest_session()).write.json(f"{folder}/report")
-    return parse_posts(store.read(), column="doc").select("doc_id", "text", F.col("file_name").alias("minute"))
+    return parse_posts(store.read(), column="doc").select("doc_id", "text", _minute())
 
 
 def apply_delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the feed while honouring its delete notices, and tell the state of every id."""
     job = DeleteAwareIngest(spark, scratch_folder(spark, "deletes"))
-    return Replay.in_order(read_table(spark, data_dir, "feed_messages")).through(job).states()
+    return replay_in_order(job, read_table(spark, data_dir, "feed_messages")).states()
+
+
+def _minute() -> Column:
+    return F.regexp_extract("file_name", FILE_NAME_PATTERN, 1).alias("minute")

@@ -30,7 +30,7 @@ def ingest_rule_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart an upsert at midnight with a stricter keyword list, and read back the store."""
     folder, rules = scratch_folder(spark, "rule-change"), read_table(spark, data_dir, "filter_rules")
     after_change = F.col("received_at") >= F.lit(RULE_CHANGE_AT).cast("timestamp")
-    replay = Replay(read_table(spark, data_dir, "posts"), after_change, deliveries=2)
+    replay = Replay(read_table(spark, data_dir, "posts").select(*RuledUpsert.reads, "received_at"), after_change, 2)
     for delivery in replay:
         job = RuledUpsert(folder, rules, TOPICS_BEFORE_AND_AFTER[delivery]).run_once(replay.stream(bounded=True))
     return job.store.read()

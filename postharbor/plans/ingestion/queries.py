@@ -10,7 +10,8 @@ from postharbor.operators.filters import only_posts
 from postharbor.operators.keyed import latest_with_count, to_documents
 from postharbor.operators.parsing import with_object
 from postharbor.operators.schema import field_drift, field_types, infer_schema
-from postharbor.sources.replay import LineReplay, Replay, restore_files
+from postharbor.sources.landing import with_versions
+from postharbor.sources.replay import LineReplay, Replay, replay_in_order, restore_files
 from postharbor.sources.tables import distinct_lines, read_table, stream_table
 from postharbor.storage.archive import write_shards
 from postharbor.storage.documents import DocumentStore
@@ -95,7 +96,8 @@ def ingest_crash_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest under a declared schema, quarantining lines that do not fit, and report per file."""
-    replay = Replay(distinct_lines(read_table(spark, data_dir, "landed_lines")), F.lit(0), deliveries=1)
+    lines = with_versions(distinct_lines(read_table(spark, data_dir, "landed_lines")))
+    replay = Replay(lines.select(*DeclaredIngest.reads), F.lit(0), deliveries=1)
     return replay.through(DeclaredIngest(spark, scratch_folder(spark, "declared")), bounded=True).file_report()
 
 
@@ -103,7 +105,7 @@ def upsert_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert kept posts batch by batch, and read back the latest delivery of each."""
     posts = read_table(spark, data_dir, "posts")
     job = PostUpsert(spark, scratch_folder(spark, "upsert"), posts.schema)
-    return Replay.in_order(posts).through(job).store.read().select("id", "seq", "user_id", "text")
+    return replay_in_order(job, posts).store.read().select("id", "seq", "user_id", "text")
 
 
 def parse_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +125,9 @@ def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the schema from the landed files, stream them under it, and count the values of each field."""
     landing = LineReplay.at_once(read_table(spark, data_dir, "landed_lines"))
     schema = infer_schema(landing.read())
-    filled = F.array(*[F.when(F.col(f"`{name.replace('`', '``')}`").isNotNull(), F.lit(name)) for name in schema.names])
-    fields = landing.stream_json(schema).select(F.array_compact(filled.cast("array<string>")).alias("fields"))
+    places = {f"field{place}": name for place, name in enumerate(schema.names)}
+    filled = F.array(*[F.when(F.col(place).isNotNull(), F.lit(name)) for place, name in places.items()])
+    fields = landing.stream_json(schema).toDF(*places).select(F.array_compact(filled.cast("array<string>")).alias("fields"))
     streamed = append_to_parquet(fields, scratch_folder(spark, "inferred"))
     return streamed.select(F.explode("fields").alias("field")).groupBy("field").agg(F.count("*").alias("filled"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postharbor.models.forecast import backtest
 from postharbor.operators import counters, sketches, traffic
 from postharbor.operators.filters import kept_posts, only_posts
-from postharbor.sources.replay import LineReplay, Replay
+from postharbor.sources.replay import LineReplay, replay_in_order
 from postharbor.sources.tables import read_table
 from postharbor.storage.documents import DocumentStore
 from postharbor.streaming.health import HealthMonitor
@@ -23,7 +23,7 @@ HEALTH_BATCHES = 4
 def interval_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts received in each 30-second interval, counted by a running stream."""
     job = IntervalCounts(spark, scratch_folder(spark, "intervals"))
-    return Replay.in_order(read_table(spark, data_dir, "posts")).through(job).counts.read()
+    return replay_in_order(job, read_table(spark, data_dir, "posts")).counts.read()
 
 
 def total_received(spark: SparkSession, data_dir: str) -> DataFrame:

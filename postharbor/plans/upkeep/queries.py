@@ -10,8 +10,8 @@ from postharbor.operators.filters import kept_posts
 from postharbor.operators.matching import rule_terms
 from postharbor.operators.parsing import parse_posts
 from postharbor.operators.sketches import key_filter, with_maybe_present
-from postharbor.sources.landing import line_version
-from postharbor.sources.replay import Replay
+from postharbor.sources.landing import with_versions
+from postharbor.sources.replay import replay_in_order
 from postharbor.sources.tables import read_table
 from postharbor.storage import upkeep
 from postharbor.storage.archive import Archive, compact_lines
@@ -61,12 +61,13 @@ def approx_already_stored(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every kept delivery, whether the upsert inserted a document, changed it or found it unchanged."""
     posts = read_table(spark, data_dir, "posts")
-    return Replay.in_order(posts).through(LoggedUpsert(spark, scratch_folder(spark, "changes"), posts.schema)).log.read()
+    job = LoggedUpsert(spark, scratch_folder(spark, "changes"), posts.schema)
+    return replay_in_order(job, posts).log.read()
 
 
 def post_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and read back the history table: each stored wording of a post and when it was current."""
-    return stage(history.text_versions(kept_posts(read_table(spark, data_dir, "posts"))), "history")
+    return stage(history.text_versions(read_table(spark, data_dir, "posts")), "history")
 
 
 def restore_store_as_of(spark: SparkSession, data_dir: str, moment: str = RESTORE_MOMENT) -> DataFrame:
@@ -93,4 +94,4 @@ def _loaded_store(spark: SparkSession, data_dir: str) -> DocumentStore:
 
 
 def _versioned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "landed_lines").withColumn("version", line_version(F.col("file_name"), F.col("line_no")))
+    return with_versions(read_table(spark, data_dir, "landed_lines"))

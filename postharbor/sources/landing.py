@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-import re
+import json
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from postharbor.functions.clock import minute_label
+from postharbor.functions.clock import minute_file_name, minute_label
+from postharbor.operators.ordered import SLICE, with_running_sums
 from postharbor.operators.parsing import parse_as
 from postharbor.sources.folders import Folder, escape_glob
 from postharbor.sources.tables import batch_limit
 
 VERSION_TYPE = "struct<file_name: string, written: timestamp, part: bigint, offset: bigint, row: bigint>"
-FILE_FOLDER_PATTERN = r".*/(minute|file_name)=([^/]+)/[^/]+$"
 LINE_FILES = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
@@ -25,7 +24,8 @@ class LandingFolder:
     """A folder of JSON-lines files.
 
     A landed file is either a plain file, such as ``posts_2024-03-09-2100.log``, or a folder of
-    parts named ``minute=...`` or ``file_name=...``, which many tasks can write at once.
+    parts, which many tasks can write at once: ``minute=2024-03-09-2100`` stands for that same file,
+    and ``file_name=...`` for a file of any name.
     Readers get ``file_name``, ``line``, ``landed_at`` and a ``version`` that orders lines by
     file name and then by their place in the file.
     """
@@ -48,6 +48,15 @@ class LandingFolder:
         paths = [self.folder.path] if files is None else files
         return self._lines(self.spark.read.options(**LINE_FILES).text([escape_glob(path) for path in paths]))
 
+    def numbered_lines(self) -> DataFrame:
+        """``file_name``, ``line_no`` and ``line``, the form in which the audits and archives take lines.
+
+        Lines are counted from 1 within each block of a file, and the blocks' counts are added up.
+        """
+        lines = with_row_order(self.read()).withColumn(SLICE, F.col("version").dropFields("row"))
+        numbered = with_running_sums(lines, "file_name", "version", {"line_no": F.lit(1)})
+        return numbered.select("file_name", "line_no", "line")
+
     def stream(self, max_files: int | None = None, bounded: bool = True) -> DataFrame:
         """The lines of each new file, as text, so that no schema is needed and no field is lost.
 
@@ -66,10 +75,10 @@ class LandingFolder:
 
     def files(self) -> dict[str, list[str]]:
         """The paths of the finished parts of every landed file, by file name."""
+        paths = self.spark.range(1).select(F.explode(F.from_json(F.lit(json.dumps(self.read().inputFiles())), "array<string>")))
         parts: dict[str, list[str]] = {}
-        for path in map(unquote, self.read().inputFiles()):
-            in_folder = re.match(FILE_FOLDER_PATTERN, path)
-            parts.setdefault(unquote(in_folder[2]) if in_folder else path.rsplit("/", 1)[1], []).append(path)
+        for name, path in paths.select(_file_name(F.col("col")), _unescape(F.col("col"))).collect():
+            parts.setdefault(name, []).append(path)
         return parts
 
     def _stream_rows(self, limit: dict[str, int]) -> DataFrame:
@@ -83,17 +92,15 @@ class LandingFolder:
     def _lines(self, text: DataFrame) -> DataFrame:
         path, part_name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
         landed_at = F.col("_metadata.file_modification_time")
-        folder_kind, folder_name = (F.regexp_extract(path, FILE_FOLDER_PATTERN, group) for group in (1, 2))
-        file_name = _unescape(F.when(folder_kind == "", part_name).otherwise(_unescape(folder_name)))
         version = F.struct(
             F.col("file_name"),
             # A minute grows batch by batch, so its parts follow each other in time, not by name.
-            F.when(folder_kind == "minute", landed_at),
+            F.when(path.rlike("/minute=[^/]+/[^/]+$"), landed_at),
             F.regexp_extract(part_name, r"^part-(\d+)", 1).try_cast("bigint"),
             F.col("_metadata.file_block_start"),
             F.lit(None),
         )
-        return text.withColumn("file_name", file_name).select(
+        return text.withColumn("file_name", _file_name(path)).select(
             "file_name", F.col("value").alias("line"), landed_at.alias("landed_at"), version.cast(VERSION_TYPE).alias("version")
         )
 
@@ -115,6 +122,9 @@ class NumberedLanding(LandingFolder):
         reader = self.spark.read.schema(self.SCHEMA).option("basePath", self.folder.path)
         return self._lines(reader.parquet(*map(escape_glob, paths)))
 
+    def numbered_lines(self) -> DataFrame:
+        return self.read().select("file_name", F.col("version.row").alias("line_no"), "line")
+
     def stream_sessions(self) -> DataFrame:
         return self._stream_rows({}).select("session_id")
 
@@ -123,16 +133,16 @@ class NumberedLanding(LandingFolder):
 
     def _lines(self, rows: DataFrame) -> DataFrame:
         return rows.select(
-            F.col("minute").alias("file_name"),
+            minute_file_name(F.col("minute")).alias("file_name"),
             "line",
             F.col("_metadata.file_modification_time").alias("landed_at"),
-            line_version(F.lit(None), F.col("seq")).alias("version"),
+            _known_version(F.lit(None), F.col("seq")).alias("version"),
         )
 
 
-def line_version(file_name: Column, number: Column) -> Column:
-    """The version of a line whose number is known."""
-    return F.struct(file_name, F.lit(None), F.lit(None), F.lit(None), number).cast(VERSION_TYPE)
+def with_versions(lines: DataFrame) -> DataFrame:
+    """Give lines with ``file_name`` and ``line_no`` the ``version`` that the store orders by."""
+    return lines.withColumn("version", _known_version(F.col("file_name"), F.col("line_no")))
 
 
 def with_row_order(lines: DataFrame) -> DataFrame:
@@ -145,5 +155,19 @@ def with_row_order(lines: DataFrame) -> DataFrame:
     return lines.withColumn("version", F.col("version").withField("row", row))
 
 
+def _known_version(file_name: Column, number: Column) -> Column:
+    return F.struct(file_name, F.lit(None), F.lit(None), F.lit(None), number).cast(VERSION_TYPE)
+
+
+def _file_name(uri: Column) -> Column:
+    """The landed file that a part belongs to. Spark escapes a folder's value, and the URI escapes it again."""
+    minute, named = (F.regexp_extract(uri, f"/{key}=([^/]+)/[^/]+$", 1) for key in ("minute", "file_name"))
+    return (
+        F.when(minute != "", minute_file_name(minute))
+        .when(named != "", _unescape(_unescape(named)))
+        .otherwise(_unescape(F.substring_index(uri, "/", -1)))
+    )
+
+
 def _unescape(name: Column) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

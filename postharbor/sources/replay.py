@@ -44,7 +44,7 @@ class Replay:
     def in_order(cls, rows: DataFrame, at_least: int = 2, order_by: str = "seq") -> Replay:
         """Cut the rows into consecutive stretches, more of them where one would not fit a batch."""
         shares = F.from_json(F.lit(str([step / MAX_DELIVERIES for step in range(MAX_DELIVERIES)])), "array<double>")
-        count, quantiles = rows.agg(F.count("*"), F.percentile_approx(order_by, shares)).first()
+        count, quantiles = rows.agg(F.count("*"), F.percentile_approx(order_by, shares, MAX_DELIVERIES)).first()
         batch_rows = DELIVERY_ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
         deliveries = min(max(at_least, count // batch_rows + 1), MAX_DELIVERIES)
         borders = [quantiles[step * MAX_DELIVERIES // deliveries] for step in range(1, deliveries)] if count else []
@@ -114,6 +114,11 @@ class LineReplay(Replay):
         _write_lines(rows, "delivery", path)
 
 
+def replay_in_order(job: AnyJob, rows: DataFrame) -> AnyJob:
+    """Take rows through a job in ``seq`` order, with a restart between batches. Only what it reads is copied."""
+    return Replay.in_order(rows.select(*job.reads)).through(job)
+
+
 def restore_files(lines: DataFrame, path: str) -> LandingFolder:
     """Write landed lines back under their own file names, into a new landing folder."""
     _write_lines(lines, "file_name", path)

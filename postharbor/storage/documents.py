@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,10 @@ class DocumentStore(Table):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, self.SCHEMA, keep_latest("doc_id", ["version", "written_at"]))
 
+    def get(self, post_ids: Iterable[int]) -> DataFrame:
+        """The documents of a few ids. The ids reach the Parquet scan, which skips what cannot hold them."""
+        return self.read().where(F.col("doc_id").isin([str(post_id) for post_id in post_ids]))
+
     def load(self, documents: DataFrame) -> DocumentStore:
         """Take over the documents of another store: at least ``doc_id``, ``doc`` and ``written_at``.
 

@@ -30,6 +30,8 @@ def append_first_deliveries(seen: Table, deliveries: DataFrame, batch: Batch) ->
 class FirstDeliveries(TableJob):
     """Appends each kept post to ``output`` exactly once. The output is also the job's memory."""
 
+    reads = ("seq", "id", "text", "received_at")
+
     def __init__(self, spark: SparkSession, folder: str, keywords: Iterable[str] = MUSIC_KEYWORDS):
         super().__init__(f"{folder}/checkpoint")
         self._keywords = tuple(keywords)
@@ -50,6 +52,8 @@ class EventTimeCounts(TableJob):
     a watermark, so it does not depend on how the stream was cut into batches.
     """
 
+    reads = ("seq", "id", "text", "received_at", "created_at")
+
     def __init__(self, spark: SparkSession, folder: str, grace_minutes: int = 10):
         super().__init__(f"{folder}/checkpoint")
         self._closes_after = (1 + grace_minutes) * MINUTE * MICROS_PER_SECOND
@@ -85,6 +89,7 @@ class ReplyPairs(TableJob):
     ``pairs`` is complete at every moment.
     """
 
+    reads = ("seq", "id", "text", "received_at", "user_id", "in_reply_to_id")
     PAIRS = "reply_id bigint, parent_id bigint, matched boolean, parent_user_id bigint, delay_ms bigint"
 
     def __init__(self, spark: SparkSession, folder: str, within_minutes: int = 10):

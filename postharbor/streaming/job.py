@@ -22,7 +22,9 @@ ONCE: Trigger = {"availableNow": True}
 
 
 class Job(ABC):
-    """A streaming query with its own checkpoint."""
+    """A streaming query with its own checkpoint. ``reads`` names the columns that it needs of its stream."""
+
+    reads: tuple[str, ...] = ("*",)
 
     def __init__(self, checkpoint: str):
         if not checkpoint:

@@ -82,6 +82,8 @@ class RuledUpsert(TableJob):
     each remembers in ``rules`` under which topic it passed.
     """
 
+    reads = ("seq", "id", "text")
+
     def __init__(self, folder: str, rules: DataFrame, topic: str):
         super().__init__(f"{folder}/checkpoint")
         schema = "id bigint, seq bigint, text string, rules string"
@@ -104,6 +106,8 @@ class TopicRouter(TableJob):
     terms does.
     """
 
+    reads = ("seq", "id", "text")
+
     def __init__(self, folder: str, rules: DataFrame):
         super().__init__(f"{folder}/checkpoint")
         schema = "topic string, id bigint, seq bigint, text string"
@@ -135,6 +139,8 @@ class DeleteAwareIngest(TableJob):
     arrives later. Merging drops the content of a withdrawn post.
     """
 
+    reads = ("seq", "payload")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -188,6 +194,7 @@ class DeleteAwareIngest(TableJob):
 class AuthorUpsert(TableJob):
     """Keeps one row per author of kept posts: the newest profile and running totals."""
 
+    reads = ("seq", "id", "text", "received_at", "user_id", "author")
     AUTHORS = (
         "user_id bigint, profile struct<seq: bigint, screen_name: string, followers_count: bigint>,"
         " deliveries bigint, first_received timestamp, last_received timestamp, unique_posts bigint"

@@ -21,6 +21,7 @@ class WindowCounts(TableJob):
     The state holds one row per window, a few thousand a day, so it needs no watermark.
     """
 
+    reads = ("seq", "id", "text", "received_at")
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
@@ -79,6 +80,8 @@ class AuthorBursts(TableJob):
     that come out of order join two bursts.
     """
 
+    reads = ("seq", "id", "text", "received_at", "user_id")
+
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 5):
         super().__init__(f"{folder}/checkpoint")
         self._gap_seconds = gap_minutes * MINUTE
@@ -113,6 +116,7 @@ class AuthorBursts(TableJob):
 class TopHashtags(TableJob):
     """Counts, per window, the distinct kept posts that carry each hashtag."""
 
+    reads = ("seq", "id", "text", "received_at", "hashtags")
     USE = ["window_start", "id", "tag"]
 
     def __init__(self, spark: SparkSession, folder: str, keywords: Iterable[str] = MUSIC_KEYWORDS, minutes: int = 10):

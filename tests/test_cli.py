@@ -7,8 +7,10 @@ import json
 import pytest
 
 from postharbor import cli
+from postharbor.storage.archive import Archive
 from postharbor.storage.documents import DocumentStore
-from tests.support import land, post, stored_texts
+from postharbor.streaming.validation import DeclaredIngest
+from tests.support import land, post, rows_of, stored_texts
 
 
 @pytest.fixture
@@ -36,6 +38,38 @@ def test_collect_ingest_and_monitor(spark, run, tmp_path, capsys):
     assert stored_texts(DocumentStore(spark, str(tmp_path / "other"))) == {"1": "cats nap", "2": "cats eat"}
 
 
+def test_checks_and_repairs_on_real_folders(spark, run, tmp_path):
+    def result(command: str, *columns: str) -> list[tuple]:
+        folder = f"result-{len(list(tmp_path.iterdir()))}"
+        run(f"{command} --output @{folder}")
+        return rows_of(spark.read.parquet(str(tmp_path / folder)), *columns)
+
+    first, missed = "posts_2024-03-09-1200.log", "posts_2024-03-09-1201.log"
+    land(tmp_path / "landing", first, [post(1, "ann sings a song"), post(2, "ann waves"), "ann broke this"])
+    run("ingest --landing @landing --store @store --checkpoint @ingest --once")
+    land(tmp_path / "landing", missed, [post(3, "old"), post(3, "bob waves")])
+
+    assert result("search ann --landing @landing", "post_id") == [(1,), (2,), (None,)]
+    assert result("lookup 1 2 3 --store @store", "doc") == [(post(2, "ann waves"),)]
+    outcomes = result("audit --landing @landing --store @store", "file_name", "line_no", "outcome")
+    assert [outcome for _, _, outcome in outcomes] == ["excluded", "stored", "invalid", "superseded", "missing"]
+    assert result(f"backfill {missed} --landing @landing --store @store", "text", "action") == [("bob waves", "inserted")]
+    with pytest.raises(SystemExit, match="unknown.log"):
+        run("backfill unknown.log --landing @landing --store @store")
+
+    run("archive --landing @landing --archive @archive")
+    assert rows_of(Archive(spark, str(tmp_path / "archive")).posts(), "hour", "id") == [(12, 1), (12, 2), (12, 3), (12, 3)]
+
+
+def test_declared_ingest_starts_on_an_empty_folder(spark, run, tmp_path):
+    run("ingest-declared --landing @landing --tables @tables --once")
+    land(tmp_path / "landing", "a.log", [post(1, "old"), post(1, "new"), post(1, "quoted", retweet_count="7")])
+    run("ingest-declared --landing @landing --tables @tables --once")
+    job = DeclaredIngest(spark, str(tmp_path / "tables"))
+    assert rows_of(job.posts.read(), "id", "text") == [(1, "new")]
+    assert rows_of(job.quarantine.read(), "reason") == [("retweet_count is not an integer",)]
+
+
 def test_a_named_query_writes_its_result(spark, run, odd_capture, tmp_path):
     run(f"query progress_report --data {odd_capture} --output @report")
     assert spark.read.parquet(str(tmp_path / "report")).columns == ["total_received", "unique_stored", "session_received"]

@@ -70,7 +70,7 @@ def test_on_topic_posts_land_and_those_without_keywords_are_stored(spark, tmp_pa
     CountingCollector(landing, ledger, str(tmp_path / "collector")).run_once(feed.stream)
     ingest.run_once(landing.stream())
 
-    assert rows_of(landing.read(), "file_name", "line") == [("2024-03-09-1200", line) for line in lines[:4]]
+    assert rows_of(landing.read(), "file_name", "line") == [("posts_2024-03-09-1200.log", line) for line in lines[:4]]
     assert rows_of(ingest.store.read(), "doc_id", "doc") == [("3", lines[2]), ("4", lines[3])]
     assert rows_of(progress_report(ledger.read(), ingest.store.read(), ledger.latest_session())) == [(4, 2, 4)]
 
@@ -138,13 +138,16 @@ def test_the_last_landed_kept_version_wins_whenever_its_file_comes(tmp_path, lan
 
 
 def test_the_last_line_wins_in_a_file_that_many_tasks_read(spark, tmp_path, landing, ingest):
-    land(tmp_path / "landing", "big.log", [post(number % 3, f"edit {number}") for number in range(300)])
+    lines = [post(number % 3, f"edit {number}") for number in range(300)]
+    land(tmp_path / "landing", "big.log", lines)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
     try:
         ingest.run_once(landing.stream())
+        numbered = sorted(rows_of(landing.numbered_lines(), "line_no", "line"))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert stored_texts(ingest.store) == {"0": "edit 297", "1": "edit 298", "2": "edit 299"}
+    assert numbered == list(enumerate(lines, start=1))
 
 
 def test_a_new_checkpoint_with_other_keywords_adds_to_the_store(tmp_path, landing, ingest):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postharbor.plans.catalog import expected_sql, named_queries
+from postharbor.sources.landing import with_versions
 from postharbor.sources.replay import Replay
 from postharbor.sources.tables import distinct_lines, read_table
 from postharbor.storage import table
@@ -44,9 +45,9 @@ def test_crashes_and_batch_borders_change_nothing(spark, odd_capture, tmp_path,
     table_name, job_type, result_of = JOBS[name]
     rows = read_table(spark, odd_capture, table_name)
     if table_name == "landed_lines":
-        replay = Replay.in_order(distinct_lines(rows), at_least=3, order_by="line_no")
+        replay = Replay.in_order(with_versions(distinct_lines(rows)), at_least=3, order_by="line_no")
     else:
-        replay = Replay.in_order(rows, at_least=3)
+        replay = Replay.in_order(rows.select(*job_type.reads), at_least=3)
     for _ in replay:
         job = build(job_type, spark, str(tmp_path), rows, odd_capture)
         CrashDrill(job).run_once(replay.stream())
@@ -64,12 +65,12 @@ def test_the_drill_leaves_its_batch_written_but_not_committed(spark, odd_capture
 
 
 def test_side_tables_hold_what_the_counts_say(spark, odd_capture, tmp_path):
-    posts, lines = read_table(spark, odd_capture, "posts"), distinct_lines(read_table(spark, odd_capture, "landed_lines"))
+    posts, lines = read_table(spark, odd_capture, "posts"), with_versions(distinct_lines(read_table(spark, odd_capture, "landed_lines")))
     counter = Replay.in_order(posts).through(first_seen.EventTimeCounts(spark, str(tmp_path / "counts")))
     assert counter.late_posts.read().where("text is not null").count() == counter.counts.read().agg(F.sum("late")).first()[0] > 0
 
     declared = Replay.in_order(lines, order_by="line_no").through(validation.DeclaredIngest(spark, str(tmp_path / "declared")))
-    quarantined = declared.quarantine.read().where("reason is not null").join(lines, ["file_name", "line_no", "line"])
+    quarantined = declared.quarantine.read().where("reason is not null").join(lines, ["file_name", "version", "line"])
     assert quarantined.count() == declared.file_report().agg(F.sum("quarantined")).first()[0] > 0
 
 

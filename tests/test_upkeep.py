@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from postharbor.sources.landing import line_version
+from postharbor.sources.landing import with_versions
 from postharbor.storage import upkeep
 from postharbor.storage.archive import Archive, compact_lines, verify_counts
 from postharbor.storage.documents import DocumentStore
@@ -25,10 +25,6 @@ def lines_of(spark, **lines_by_file):
     return table_of(spark, "file_name string, line_no bigint, line string", rows)
 
 
-def versioned(lines):
-    return lines.withColumn("version", line_version(F.col("file_name"), F.col("line_no")))
-
-
 def documents_of(spark, *documents):
     return table_of(spark, "doc_id string, doc string, written_at timestamp", documents)
 
@@ -36,9 +32,9 @@ def documents_of(spark, *documents):
 def test_a_backfill_keeps_newer_documents_and_does_nothing_the_second_time(spark, tmp_path):
     store = DocumentStore(spark, str(tmp_path))
     store.load(documents_of(spark, ("2", post(2, "newer"), LATE), ("4", post(4, "other"), EARLY)))
-    from_a_later_file = {"file_name": F.lit("z"), "version": line_version(F.lit("z"), F.lit(1))}
-    store.load(documents_of(spark, ("1", post(1, "older"), EARLY)).withColumns(from_a_later_file))
-    lines = versioned(lines_of(spark, missed=[post(number, "missed") for number in (1, 2, 3)], done=[post(5, "done")]))
+    from_a_later_file = {"file_name": F.lit("z"), "line_no": F.lit(1)}
+    store.load(with_versions(documents_of(spark, ("1", post(1, "older"), EARLY)).withColumns(from_a_later_file)))
+    lines = with_versions(lines_of(spark, missed=[post(number, "missed") for number in (1, 2, 3)], done=[post(5, "done")]))
     files = table_of(spark, "file_name string, closed_at timestamp", [("missed", NOON)])
 
     assert rows_of(upkeep.backfill(store, lines, files), "doc_id", "action") == [("1", "replaced"), ("2", "skipped"), ("3", "inserted")]
@@ -52,7 +48,7 @@ def test_recovering_originals_inserts_and_never_replaces(spark, tmp_path):
     store = DocumentStore(spark, str(tmp_path)).load(documents_of(spark, ("1", post(1, "stored"), EARLY)))
     embedded = [(1, "copy"), (2, "unseen"), (3, "a song")]
     retweets = [post(10 + number, "RT", retweeted_status={"id": number, "text": text, "lang": "en"}) for number, text in embedded]
-    upkeep.recover_originals(store, versioned(lines_of(spark, file=retweets)))
+    upkeep.recover_originals(store, with_versions(lines_of(spark, file=retweets)))
     assert stored_texts(store) == {"1": "stored", "2": "unseen"}
     assert json.loads(dict(rows_of(store.read(), "doc_id", "doc"))["2"]) == {"id": 2, "text": "unseen", "lang": "en"}
 
