@@ -48,7 +48,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def collect(spark: SparkSession, options: argparse.Namespace) -> None:
     """Land the feed's posts on the tracked topic, and count them."""
     feed = spark.readStream.schema(FEED_SCHEMA).options(**batch_limit(spark)).load(options.feed, options.feed_format)
-    collector = CountingCollector(_landing(spark, options), Ledger(spark, options.ledger), options.checkpoint, options.track)
+    collector = CountingCollector(
+        _landing(spark, options), Ledger(spark, options.ledger), options.checkpoint, options.track
+    )
     if options.once:
         collector.run_once(feed)
     else:
@@ -132,7 +134,9 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
-    parser = argparse.ArgumentParser(prog="postharbor", description="Collect, filter, store and monitor a feed of posts.")
+    parser = argparse.ArgumentParser(
+        prog="postharbor", description="Collect, filter, store and monitor a feed of posts."
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
     def add(run, *paths: str) -> argparse.ArgumentParser:
@@ -141,7 +145,9 @@ def build_parser() -> argparse.ArgumentParser:
         for name in paths:
             command.add_argument(f"--{name}", required=True, type=_path, metavar="PATH", help=PATHS[name])
         if "landing" in paths:
-            command.add_argument("--numbered", action="store_true", help="the landing folder keeps the feed's order, as Parquet")
+            command.add_argument(
+                "--numbered", action="store_true", help="the landing folder keeps the feed's order, as Parquet"
+            )
         return command
 
     collecting = add(collect, "feed", "landing", "ledger", "checkpoint")
@@ -150,7 +156,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     ingesting = add(ingest, "landing", "store", "checkpoint")
     ingesting.add_argument("--max-files", type=int, help="files per micro-batch at most")
-    ingesting.add_argument("--health", type=_path, metavar="PATH", help="record each batch's rate and delay in this table")
+    ingesting.add_argument(
+        "--health", type=_path, metavar="PATH", help="record each batch's rate and delay in this table"
+    )
 
     catching_up = add(catch_up, "landing", "store", "checkpoint")
     catching_up.add_argument("--files-per-batch", type=int, default=60)

@@ -36,7 +36,12 @@ class Blend:
             "step", F.explode(F.sequence(F.lit(0), F.lit(WEIGHT_STEPS)))
         )
         error = F.abs(_blend(F.col("look_back"), F.col("step") / WEIGHT_STEPS) - F.col("actual"))
-        best = trials.groupBy("look_back", "step").agg(F.round(F.sum(error), 3).alias("error")).orderBy("error", "step", "look_back").first()
+        best = (
+            trials.groupBy("look_back", "step")
+            .agg(F.round(F.sum(error), 3).alias("error"))
+            .orderBy("error", "step", "look_back")
+            .first()
+        )
         return cls(best.look_back, best.step / WEIGHT_STEPS)
 
     def predict(self) -> Column:
@@ -60,7 +65,11 @@ def with_recent(counts: DataFrame, first: int, last: int) -> DataFrame:
         counts.sparkSession.range(first, last + 1)
         .toDF("minute")
         .join(handed_on, "minute", "left")
-        .select("minute", count_at(F.lit(0)).alias("actual"), F.transform(F.sequence(F.lit(1), F.lit(reach)), count_at).alias("recent"))
+        .select(
+            "minute",
+            count_at(F.lit(0)).alias("actual"),
+            F.transform(F.sequence(F.lit(1), F.lit(reach)), count_at).alias("recent"),
+        )
     )
 
 

@@ -22,8 +22,17 @@ HASHED_WORDS = 1 << 18
 
 def split_posts(deliveries: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Each post's latest text with its ``label`` and its ``split``: train, test or unlabelled."""
-    split = F.when(F.col("label").isNull(), "unlabelled").when(F.col("id") % HELD_OUT_ONE_IN == 0, "test").otherwise("train")
-    return latest_posts(deliveries).select("id", "text").join(majority_labels(verdicts), "id", "left").withColumn("split", split)
+    split = (
+        F.when(F.col("label").isNull(), "unlabelled")
+        .when(F.col("id") % HELD_OUT_ONE_IN == 0, "test")
+        .otherwise("train")
+    )
+    return (
+        latest_posts(deliveries)
+        .select("id", "text")
+        .join(majority_labels(verdicts), "id", "left")
+        .withColumn("split", split)
+    )
 
 
 class MusicClassifier:
@@ -68,7 +77,9 @@ class MusicClassifier:
 
     def score(self, posts: DataFrame) -> DataFrame:
         """Add ``probability`` and ``about_music`` to a batch or stream with a non-null ``text``."""
-        scored = self._model.transform(posts).select(*posts.columns, vector_to_array("_chances")[1].alias("probability"))
+        scored = self._model.transform(posts).select(
+            *posts.columns, vector_to_array("_chances")[1].alias("probability")
+        )
         return scored.withColumn("about_music", F.col("probability") >= 0.5)
 
     def drop_music(self, posts: DataFrame) -> DataFrame:

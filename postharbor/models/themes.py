@@ -43,16 +43,25 @@ def discover_themes(documents: DataFrame, topics: int = 12, terms: int = 10, see
     texts = stage(StopWordsRemover(inputCol="words", outputCol="content").transform(texts).drop("words"), "texts")
     text_count = texts.count()
     counter = CountVectorizer(
-        inputCol="content", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=2, maxDF=max(MAX_SHARE_OF_TEXTS * text_count, 2), binary=True
+        inputCol="content",
+        outputCol="features",
+        vocabSize=VOCABULARY_SIZE,
+        minDF=2,
+        maxDF=max(MAX_SHARE_OF_TEXTS * text_count, 2),
+        binary=True,
     ).fit(texts)
     if not counter.vocabulary:
         return _summarise(texts.withColumns({"topic": F.lit(None).cast("int"), "strength": F.lit(0.0)}), [])
 
     counted = counter.transform(texts)
-    model = LDA(k=topics, seed=seed, maxIter=20, subsamplingRate=0.5, learningOffset=1.0, optimizeDocConcentration=False).fit(counted)
+    model = LDA(
+        k=topics, seed=seed, maxIter=20, subsamplingRate=0.5, learningOffset=1.0, optimizeDocConcentration=False
+    ).fit(counted)
     mix = vector_to_array("topicDistribution")
     assigned = model.transform(counted).withColumn("strength", F.array_max(mix))
-    assigned = assigned.withColumn("topic", F.when(F.col("strength") > 0, F.array_position(mix, F.col("strength")) - 1).cast("int"))
+    assigned = assigned.withColumn(
+        "topic", F.when(F.col("strength") > 0, F.array_position(mix, F.col("strength")) - 1).cast("int")
+    )
     vocabulary = counter.vocabulary
     described = model.describeTopics(terms).orderBy("topic").collect()
     return _summarise(assigned, [[vocabulary[index] for index in topic.termIndices] for topic in described])

@@ -26,7 +26,9 @@ def search_lines(lines: DataFrame, names: DataFrame, line_key: Columns = LINE_KE
     """
     key = as_list(line_key)
     matcher = TermMatcher(names.select(F.col("screen_name").alias("term")))
-    hits = matcher.with_matches(lines, F.col("line"), key).select(*key, "line", F.explode("matches.term").alias("screen_name"))
+    hits = matcher.with_matches(lines, F.col("line"), key).select(
+        *key, "line", F.explode("matches.term").alias("screen_name")
+    )
     found = with_object(hits.dropDuplicates([*key, "screen_name"]), "line", "id: bigint")
     return found.select("screen_name", *key, F.col("json.id").alias("post_id"), "line")
 
@@ -38,7 +40,9 @@ def look_up(requests: DataFrame, documents: DataFrame) -> DataFrame:
     it shuffle.
     """
     asked = requests.select("request_id", "post_id", F.col("post_id").cast("string").alias("doc_id"))
-    wanted = documents.select("doc_id", "doc", "written_at").join(asked.select("doc_id").distinct(), "doc_id", "left_semi")
+    wanted = documents.select("doc_id", "doc", "written_at").join(
+        asked.select("doc_id").distinct(), "doc_id", "left_semi"
+    )
     answered = join_many_to_one(asked, wanted.withColumn("found", F.lit(True)), "doc_id", spread_by="request_id")
     return answered.select("request_id", "post_id", F.col("found").isNotNull().alias("found"), "doc", "written_at")
 
@@ -53,9 +57,17 @@ def audit_lines(lines: DataFrame, documents: DataFrame, keywords: Iterable[str]
     judged = parse_lines(lines).select(*LINE_KEY, F.col("id").alias("post_id"), "text", dropped_as.alias("dropped_as"))
     judged = stage(judged, "audit")
     stored = with_object(documents, "doc", "text: string").select("doc_id", F.struct("json.text").alias("stored"))
-    in_store = F.when(F.col("stored").isNull(), "missing").when(F.col("stored.text") == F.col("text"), "stored").otherwise("stale")
+    in_store = (
+        F.when(F.col("stored").isNull(), "missing")
+        .when(F.col("stored.text") == F.col("text"), "stored")
+        .otherwise("stale")
+    )
     kept = judged.where(F.col("dropped_as").isNull()).withColumn("doc_id", F.col("post_id").cast("string"))
-    winners = latest_by_key(kept, "doc_id", LINE_KEY).join(stored, "doc_id", "left").select(*LINE_KEY, in_store.alias("in_store"))
+    winners = (
+        latest_by_key(kept, "doc_id", LINE_KEY)
+        .join(stored, "doc_id", "left")
+        .select(*LINE_KEY, in_store.alias("in_store"))
+    )
     return (
         distinct_lines(judged.drop("text"))
         .join(winners, LINE_KEY, "left")
@@ -105,8 +117,15 @@ def trace_accounts(
     )
     landed_lines = landed.select(F.xxhash64("line").alias("line_hash"), F.lit(True).alias("landed")).distinct()
     traced = join_many_to_one(stage(posts, "trace"), landed_lines, "line_hash", spread_by="seq")
-    traced = join_many_to_one(traced, documents.select("doc_id", F.lit(True).alias("stored")), "doc_id", spread_by="seq")
+    traced = join_many_to_one(
+        traced, documents.select("doc_id", F.lit(True).alias("stored")), "doc_id", spread_by="seq"
+    )
     verdict = (
-        F.when(~F.col("tracked"), "off_topic").when(F.col("landed").isNull(), "lost").when(F.col("excluded"), "excluded").otherwise("passed")
+        F.when(~F.col("tracked"), "off_topic")
+        .when(F.col("landed").isNull(), "lost")
+        .when(F.col("excluded"), "excluded")
+        .otherwise("passed")
+    )
+    return traced.select(
+        "seq", "post_id", "screen_name", verdict.alias("verdict"), F.col("stored").isNotNull().alias("in_store")
     )
-    return traced.select("seq", "post_id", "screen_name", verdict.alias("verdict"), F.col("stored").isNotNull().alias("in_store"))

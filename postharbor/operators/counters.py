@@ -80,7 +80,9 @@ def progress_report(counts: DataFrame, documents: DataFrame, session: Column) ->
     received = counts.withColumn("in_session", F.when(F.col("session_id") == session, F.col("n"))).agg(
         sum_or_zero("n").alias("total_received"), sum_or_zero("in_session").alias("session_received")
     )
-    return side_by_side(received, unique_stored(documents)).select("total_received", "unique_stored", "session_received")
+    return side_by_side(received, unique_stored(documents)).select(
+        "total_received", "unique_stored", "session_received"
+    )
 
 
 def progress_ticks(deliveries: DataFrame, sessions: DataFrame, keywords: Iterable[str] = MUSIC_KEYWORDS) -> DataFrame:
@@ -141,7 +143,11 @@ def summarise_sessions(sessions: DataFrame, deliveries: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("deliveries"), F.min("seq").alias("seq"))
         .withColumn("is_first", F.col("seq") == F.min("seq").over(Window.partitionBy("id")))
         .groupBy("session_id")
-        .agg(F.sum("deliveries").alias("received"), F.count("*").alias("distinct_ids"), F.count_if("is_first").alias("first_seen"))
+        .agg(
+            F.sum("deliveries").alias("received"),
+            F.count("*").alias("distinct_ids"),
+            F.count_if("is_first").alias("first_seen"),
+        )
     )
     previous_stop = F.lag("stopped_at").over(Window.orderBy("started_at", "session_id"))
     return (
@@ -161,7 +167,11 @@ def withheld_by_session(messages: DataFrame) -> DataFrame:
     return (
         parse_feed(messages, "`limit`: struct<track: bigint>")
         .groupBy("session_id")
-        .agg(F.count("id").alias("delivered"), F.count(notice).alias("notices"), F.zeroifnull(F.max(notice)).alias("withheld"))
+        .agg(
+            F.count("id").alias("delivered"),
+            F.count(notice).alias("notices"),
+            F.zeroifnull(F.max(notice)).alias("withheld"),
+        )
         .withColumn("coverage", F.try_divide("delivered", F.col("delivered").cast("double") + F.col("withheld")))
     )
 

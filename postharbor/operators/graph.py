@@ -21,13 +21,17 @@ def follow_links(links: DataFrame) -> DataFrame:
     Each iteration lets a walk take over the progress of the one it has reached, which doubles
     its length, so a chain of a million steps takes twenty iterations.
     """
-    first_step = links.select("id", F.col("next").alias("end"), F.lit(1).cast("bigint").alias("steps"), F.lit(False).alias("done"))
+    first_step = links.select(
+        "id", F.col("next").alias("end"), F.lit(1).cast("bigint").alias("steps"), F.lit(False).alias("done")
+    )
     walking = stage(first_step, "walks")
     finished = [walking.where("done")]
     open_walks, open_before = walking.count(), None
     # Every length up to the longest occurs, so an iteration that ends no walk leaves only circles.
     while open_walks not in (0, open_before):
-        walks, open_now = _stage_with_total(_jump(walking, stack(walking, *finished), open_walks), F.count_if(~F.col("done")), "walks")
+        walks, open_now = _stage_with_total(
+            _jump(walking, stack(walking, *finished), open_walks), F.count_if(~F.col("done")), "walks"
+        )
         walking = walks.where(~F.col("done"))
         finished.append(walks.where("done"))
         open_walks, open_before = open_now, open_walks
@@ -58,9 +62,13 @@ def nearest_marked(nodes: DataFrame) -> DataFrame:
     unmarked = nodes.where(~F.col("marked"))
     chains = follow_links(unmarked.where(F.size("links") == 1).select("id", F.get("links", 0).alias("next")))
     chains = chains.where(F.col("end").isNotNull())
-    marked = nodes.where("marked").select("id", F.struct(F.lit(0).cast("bigint").alias("hops"), F.col("id").alias("source_id")).alias("best"))
+    marked = nodes.where("marked").select(
+        "id", F.struct(F.lit(0).cast("bigint").alias("hops"), F.col("id").alias("source_id")).alias("best")
+    )
     forks = _settle_forks(unmarked.where(F.size("links") > 1), chains, marked)
-    return stack(forks, _extend(chains, stack(marked, forks))).select("id", F.col("best.hops").cast("int").alias("hops"), "best.source_id")
+    return stack(forks, _extend(chains, stack(marked, forks))).select(
+        "id", F.col("best.hops").cast("int").alias("hops"), "best.source_id"
+    )
 
 
 def _settle_forks(forks: DataFrame, chains: DataFrame, marked: DataFrame) -> DataFrame:
@@ -70,7 +78,10 @@ def _settle_forks(forks: DataFrame, chains: DataFrame, marked: DataFrame) -> Dat
         return settled
     branches = forks.select("id", F.explode("links").alias("next"))
     crossed = join_many_to_one(branches, chains.withColumnRenamed("id", "next"), "next", spread_by="id")
-    branches = stage(crossed.select("id", F.coalesce("end", "next").alias("end"), (F.zeroifnull("steps") + 1).alias("steps")), "branches")
+    branches = stage(
+        crossed.select("id", F.coalesce("end", "next").alias("end"), (F.zeroifnull("steps") + 1).alias("steps")),
+        "branches",
+    )
     hot = HotKeys.of(branches, "end")
     improved = marked
     while not improved.isEmpty():
@@ -102,7 +113,9 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         edges.select(F.col("source").alias("node"), F.col("weight").alias("outgoing")),
         edges.select(F.col("target").alias("node"), F.col("weight").alias("incoming")),
     )
-    nodes = ends.groupBy("node").agg(F.sum("outgoing").alias("outgoing"), F.zeroifnull(F.sum("incoming")).alias("incoming"))
+    nodes = ends.groupBy("node").agg(
+        F.sum("outgoing").alias("outgoing"), F.zeroifnull(F.sum("incoming")).alias("incoming")
+    )
     nodes = stage(nodes, "nodes")
     node_count = nodes.count()
     if not node_count:

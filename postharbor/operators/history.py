@@ -43,7 +43,11 @@ def label_changes(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
         stored.select("id", "seq", content.alias("content"), F.lit(False).alias("is_new"))
     )
     previous = F.col("previous")
-    change = F.when(previous.isNull(), "insert").when(previous["content"] == F.col("content"), "unchanged").otherwise("update")
+    change = (
+        F.when(previous.isNull(), "insert")
+        .when(previous["content"] == F.col("content"), "unchanged")
+        .otherwise("update")
+    )
     return (
         with_previous(slice_hot_keys(rows, "id", "seq"), "id", "seq", F.struct("seq", "content"), "previous")
         .where("is_new")
@@ -59,7 +63,11 @@ def text_versions(deliveries: DataFrame, keywords: Iterable[str] = MUSIC_KEYWORD
     versions = (
         with_running_sums(compared, "id", "seq", {"version": opens_version.cast("int")})
         .groupBy("id", F.col("version").cast("int").alias("version"))
-        .agg(F.min("text").alias("text"), F.count("*").alias("deliveries"), F.min_by("received_at", "seq").alias("valid_from"))
+        .agg(
+            F.min("text").alias("text"),
+            F.count("*").alias("deliveries"),
+            F.min_by("received_at", "seq").alias("valid_from"),
+        )
     )
     ends = versions.select("id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
     return versions.join(ends.where(F.col("version") > 0), ["id", "version"], "left")
@@ -72,7 +80,9 @@ def as_of(deliveries: DataFrame, moment: Column) -> DataFrame:
 
 def changes_since(snapshot: DataFrame, deliveries: DataFrame) -> DataFrame:
     """For each post of a snapshot, its final delivery and whether that changed the text."""
-    final = latest_by_key(deliveries, "id", "seq").select("id", F.col("seq").alias("final_seq"), F.col("text").alias("final_text"))
+    final = latest_by_key(deliveries, "id", "seq").select(
+        "id", F.col("seq").alias("final_seq"), F.col("text").alias("final_text")
+    )
     changed = F.col("text") != F.col("final_text")
     return snapshot.join(final, "id").select("id", "seq", "text", "final_seq", changed.alias("text_changed"))
 

@@ -64,7 +64,9 @@ def hidden_keywords(deliveries: DataFrame, keywords: Iterable[str] = MUSIC_KEYWO
     """The stored posts whose keyword was cut off, from their own text or from the one they retweet."""
     keywords = clean_terms(keywords)
     stored = latest_by_key(
-        kept_posts(deliveries, keywords).select("id", "seq", "retweet_of_id", terms_in("full_text", keywords).alias("own")),
+        kept_posts(deliveries, keywords).select(
+            "id", "seq", "retweet_of_id", terms_in("full_text", keywords).alias("own")
+        ),
         "id",
         "seq",
     )
@@ -102,7 +104,12 @@ def majority_labels(verdicts: DataFrame) -> DataFrame:
 def confusion(judged: DataFrame, by: str, flagged: str) -> DataFrame:
     """Per group, how a boolean column agrees with ``label``, with its precision and recall."""
     label, flag = F.col("label"), F.col(flagged)
-    cells = {"true_pos": label & flag, "false_pos": ~label & flag, "false_neg": label & ~flag, "true_neg": ~label & ~flag}
+    cells = {
+        "true_pos": label & flag,
+        "false_pos": ~label & flag,
+        "false_neg": label & ~flag,
+        "true_neg": ~label & ~flag,
+    }
     return (
         judged.groupBy(by)
         .agg(*[F.count_if(cell).alias(name) for name, cell in cells.items()])
@@ -125,7 +132,9 @@ def suggest_keywords(
     Retweets are left out, or one viral text would supply all the words.
     """
     keywords = clean_terms(keywords)
-    posts = latest_posts(deliveries.where(F.col("retweet_of_id").isNull()).withColumn("excluded", is_excluded(keywords)))
+    posts = latest_posts(
+        deliveries.where(F.col("retweet_of_id").isNull()).withColumn("excluded", is_excluded(keywords))
+    )
     excluded, kept = F.count_if("excluded"), F.count_if(~F.col("excluded"))
     prior = posts.agg((kept + 2) / (excluded + 2)).scalar()
     # The prior is the same for all words. Ranking without it keeps equal ratios exactly equal.
@@ -138,7 +147,13 @@ def suggest_keywords(
         .where((F.col("in_excluded") >= min_posts) & ((F.col("in_kept") > 0) | ~contains_any("word", keywords)))
         .orderBy(*order)
         .limit(count)
-        .select("word", F.row_number().over(Window.orderBy(*order)).alias("rank"), "in_excluded", "in_kept", (ratio * prior).alias("lift"))
+        .select(
+            "word",
+            F.row_number().over(Window.orderBy(*order)).alias("rank"),
+            "in_excluded",
+            "in_kept",
+            (ratio * prior).alias("lift"),
+        )
     )
 
 

@@ -84,6 +84,8 @@ def _places_of_occurring(terms: list[str], text: Column) -> Column:
 
     def search(texts: pa.Array) -> pa.Array:
         hits = (automaton.iter(value or "") for value in texts.to_pylist())
-        return pa.array([sorted({place for _, places in hit for place in places}) for hit in hits], pa.list_(pa.int32()))
+        return pa.array(
+            [sorted({place for _, places in hit for place in places}) for hit in hits], pa.list_(pa.int32())
+        )
 
     return F.arrow_udf(search, "array<int>")(text)

@@ -59,7 +59,9 @@ def with_running_sums(rows: DataFrame, key: Columns, order_by: Columns, sums: Ma
         rows.where(F.col(SLICE).isNotNull())
         .groupBy(*keys, SLICE)
         .agg(*[F.sum(value).alias(name) for name, value in sums.items()])
-        .select(*keys, SLICE, F.struct(*[F.sum(name).over(earlier_slices).alias(name) for name in sums]).alias("_carried"))
+        .select(
+            *keys, SLICE, F.struct(*[F.sum(name).over(earlier_slices).alias(name) for name in sums]).alias("_carried")
+        )
     )
     inside = Window.partitionBy(*keys, SLICE).orderBy(*as_list(order_by))
     return (

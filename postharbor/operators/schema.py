@@ -48,7 +48,9 @@ def field_types(lines: DataFrame) -> DataFrame:
         .withColumn("data_type", _common_type(F.col("kinds")))
     )
     ancestors = F.transform("steps", lambda _, depth: F.slice("steps", 1, depth))
-    flattened = fields.where((F.col("data_type") == "string") & F.col("filled")).select(F.col("steps").alias("ancestor"))
+    flattened = fields.where((F.col("data_type") == "string") & F.col("filled")).select(
+        F.col("steps").alias("ancestor")
+    )
     hidden = fields.select("steps", F.explode(ancestors).alias("ancestor")).join(flattened, "ancestor", "left_semi")
     return (
         fields.join(hidden, "steps", "left_anti")
@@ -121,7 +123,8 @@ def field_drift(lines: DataFrame) -> DataFrame:
     list of keys and kinds before that list is taken apart.
     """
     member_kinds = F.transform(
-        F.map_entries("json"), lambda member: F.struct(member["key"].alias("field"), json_kind(member["value"]).alias("kind"))
+        F.map_entries("json"),
+        lambda member: F.struct(member["key"].alias("field"), json_kind(member["value"]).alias("kind")),
     )
     return (
         with_members(lines, "line")
@@ -130,7 +133,11 @@ def field_drift(lines: DataFrame) -> DataFrame:
         .distinct()
         .groupBy("file_name", "members")
         .count()
-        .select("file_name", "count", F.inline(F.array_distinct(F.from_json("members", "array<struct<field: string, kind: string>>"))))
+        .select(
+            "file_name",
+            "count",
+            F.inline(F.array_distinct(F.from_json("members", "array<struct<field: string, kind: string>>"))),
+        )
         .groupBy("field", "kind")
         .agg(
             F.sum("count").alias("lines"),

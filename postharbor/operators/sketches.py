@@ -51,7 +51,11 @@ def lag_quantiles(deliveries: DataFrame) -> DataFrame:
         deliveries.where(F.col("created_at").isNotNull())
         .groupBy("session_id")
         .agg(F.count("*").alias("deliveries"), quantiles.alias("quantiles"))
-        .select("session_id", "deliveries", *[F.col("quantiles")[at].alias(f"p{percent}_ms") for at, percent in enumerate(percents)])
+        .select(
+            "session_id",
+            "deliveries",
+            *[F.col("quantiles")[at].alias(f"p{percent}_ms") for at, percent in enumerate(percents)],
+        )
     )
 
 
@@ -64,7 +68,10 @@ def heavy_authors(deliveries: DataFrame, share: float = 0.004) -> DataFrame:
     partial = (
         only_posts(deliveries.where(F.col("user_id").isNotNull()))
         .groupBy(F.spark_partition_id() % PARTIAL_SUMMARIES)
-        .agg(F.call_function("approx_top_k_accumulate", F.col("user_id"), tracked).alias("sketch"), F.count("*").alias("rows"))
+        .agg(
+            F.call_function("approx_top_k_accumulate", F.col("user_id"), tracked).alias("sketch"),
+            F.count("*").alias("rows"),
+        )
     )
     merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.sum("rows").alias("rows")

@@ -24,7 +24,9 @@ def thread_roots(deliveries: DataFrame) -> DataFrame:
     replies = follow_links(posts.where(F.col("next").isNotNull())).withColumnRenamed("end", "root_id")
     roots = posts.where(F.col("next").isNull()).select("id", F.col("id").alias("root_id"), F.lit(0).alias("steps"))
     members = replies.unionByName(roots).select("id", "root_id", F.col("steps").cast("int").alias("depth"))
-    threads = members.groupBy("root_id").agg(F.bool_or(F.col("depth") == 0).alias("root_collected"), F.count("*").alias("thread_size"))
+    threads = members.groupBy("root_id").agg(
+        F.bool_or(F.col("depth") == 0).alias("root_collected"), F.count("*").alias("thread_size")
+    )
     joined = HotKeys.of(replies, "root_id").join(members, threads, "root_id", spread_by="id")
     return joined.select("id", "root_id", "depth", "root_collected", "thread_size")
 

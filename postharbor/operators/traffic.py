@@ -79,13 +79,21 @@ def lag_by_minute(deliveries: DataFrame) -> DataFrame:
         with_running_sums(sliced, "minute", "lag", {"up_to": F.col("count")})
         .join(totals, "minute")
         .groupBy("minute", "posts")
-        .agg(*percentiles, F.max("lag").alias("max_ms"), F.sum(F.when(F.col("lag") < 0, F.col("count")).otherwise(0)).alias("negative"))
+        .agg(
+            *percentiles,
+            F.max("lag").alias("max_ms"),
+            F.sum(F.when(F.col("lag") < 0, F.col("count")).otherwise(0)).alias("negative"),
+        )
     )
 
 
 def posts_per_minute(deliveries: DataFrame) -> DataFrame:
     """``received`` for each ``minute`` with posts, minutes being counted from the epoch."""
-    return only_posts(deliveries).groupBy(period_number("received_at", MINUTE).alias("minute")).agg(F.count("*").alias("received"))
+    return (
+        only_posts(deliveries)
+        .groupBy(period_number("received_at", MINUTE).alias("minute"))
+        .agg(F.count("*").alias("received"))
+    )
 
 
 def find_volume_alerts(deliveries: DataFrame) -> DataFrame:
@@ -136,4 +144,8 @@ def backlog_by_file(files: DataFrame, lines: DataFrame) -> DataFrame:
         .withColumn(SLICE, period_number("at", DAY))
     )
     sums = {"backlog_files": F.col("step"), "backlog_lines": F.col("step") * F.col("lines")}
-    return with_running_sums(events, (), "at", sums).where(F.col("step") == 1).select("file_name", "lines", "wait_ms", *sums)
+    return (
+        with_running_sums(events, (), "at", sums)
+        .where(F.col("step") == 1)
+        .select("file_name", "lines", "wait_ms", *sums)
+    )

@@ -39,7 +39,9 @@ def stream_author_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_author_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's bursts of activity, which show the accounts that flood the topic."""
-    return AuthorBursts(spark, scratch_folder(spark, "bursts")).run_once(stream_table(spark, data_dir, "posts")).bursts()
+    return (
+        AuthorBursts(spark, scratch_folder(spark, "bursts")).run_once(stream_table(spark, data_dir, "posts")).bursts()
+    )
 
 
 def stream_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:

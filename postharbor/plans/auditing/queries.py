@@ -16,7 +16,9 @@ from postharbor.workspace import scratch_folder
 
 def landing_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed lines that hold the name of a watched account, with their post ids."""
-    return audit.search_lines(read_table(spark, data_dir, "landed_lines"), read_table(spark, data_dir, "watched_accounts"))
+    return audit.search_lines(
+        read_table(spark, data_dir, "landed_lines"), read_table(spark, data_dir, "watched_accounts")
+    )
 
 
 def lookup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,9 @@ def collect_across_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "collect")
     feed = read_table(spark, data_dir, "feed_messages")
     ledger = Ledger(spark, f"{folder}/ledger").open_with(settled_batches(read_table(spark, data_dir, "counter_ledger")))
-    Replay.in_order(feed).through(CountingCollector(LandingFolder(spark, f"{folder}/landing"), ledger, f"{folder}/checkpoint"))
+    Replay.in_order(feed).through(
+        CountingCollector(LandingFolder(spark, f"{folder}/landing"), ledger, f"{folder}/checkpoint")
+    )
     return ledger.by_session(feed)
 
 

@@ -55,7 +55,13 @@ def ingest_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.col("id").cast("int").alias("run"))
         .join(journal, "run", "left")
         .withColumns(counts)
-        .select("run", "lines_read", "posts_kept", (F.col("inserted") + F.col("replaced")).alias("ids_written"), _store_size("run"))
+        .select(
+            "run",
+            "lines_read",
+            "posts_kept",
+            (F.col("inserted") + F.col("replaced")).alias("ids_written"),
+            _store_size("run"),
+        )
     )
 
 
@@ -74,7 +80,9 @@ def ingest_catch_up_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = restore_files(read_table(spark, data_dir, "landed_lines"), f"{folder}/landing")
     job = JournaledIngest(_new_ingest(spark), f"{folder}/journal")
     CatchUp(job, landing, FILES_PER_BATCH).run()
-    return job.journal.read().select("batch", "first_file", "last_file", "lines_read", "inserted", "replaced", _store_size("batch"))
+    return job.journal.read().select(
+        "batch", "first_file", "last_file", "lines_read", "inserted", "replaced", _store_size("batch")
+    )
 
 
 def micro_batch_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +135,9 @@ def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = infer_schema(landing.read())
     places = {f"field{place}": name for place, name in enumerate(schema.names)}
     filled = F.array(*[F.when(F.col(place).isNotNull(), F.lit(name)) for place, name in places.items()])
-    fields = landing.stream_json(schema).toDF(*places).select(F.array_compact(filled.cast("array<string>")).alias("fields"))
+    fields = (
+        landing.stream_json(schema).toDF(*places).select(F.array_compact(filled.cast("array<string>")).alias("fields"))
+    )
     streamed = append_to_parquet(fields, scratch_folder(spark, "inferred"))
     return streamed.select(F.explode("fields").alias("field")).groupBy("field").agg(F.count("*").alias("filled"))
 
@@ -162,7 +172,11 @@ def shard_by_post_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repartition_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per post id, its deliveries and the number of written shards that hold them, which is always one."""
-    return shard_by_post_id(spark, data_dir).groupBy("id").agg(F.count("*").alias("deliveries"), F.count_distinct("shard").alias("shards"))
+    return (
+        shard_by_post_id(spark, data_dir)
+        .groupBy("id")
+        .agg(F.count("*").alias("deliveries"), F.count_distinct("shard").alias("shards"))
+    )
 
 
 def _new_ingest(spark: SparkSession) -> Ingest:

@@ -49,7 +49,9 @@ def progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def progress_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three headline counters at the start of each session and every 30 seconds after."""
-    return counters.progress_ticks(read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "collector_sessions"))
+    return counters.progress_ticks(
+        read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "collector_sessions")
+    )
 
 
 def ledger_session_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +61,9 @@ def ledger_session_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collector run with its downtime, its intake, and how much of that came before."""
-    return counters.summarise_sessions(read_table(spark, data_dir, "collector_sessions"), read_table(spark, data_dir, "posts"))
+    return counters.summarise_sessions(
+        read_table(spark, data_dir, "collector_sessions"), read_table(spark, data_dir, "posts")
+    )
 
 
 def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +98,9 @@ def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each landed file waited for ingest, and how much was waiting when it closed."""
-    return traffic.backlog_by_file(read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "landed_lines"))
+    return traffic.backlog_by_file(
+        read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "landed_lines")
+    )
 
 
 def live_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,4 +133,6 @@ def approx_heavy_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 def _all_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger's counts and one for each post that is not in the ledger yet."""
     flushed = counters.settled_batches(read_table(spark, data_dir, "counter_ledger")).select("session_id", "n")
-    return flushed.unionByName(only_posts(read_table(spark, data_dir, "posts")).select("session_id", F.lit(1).alias("n")))
+    return flushed.unionByName(
+        only_posts(read_table(spark, data_dir, "posts")).select("session_id", F.lit(1).alias("n"))
+    )

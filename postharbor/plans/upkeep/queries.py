@@ -81,7 +81,9 @@ def archive_landing_columnar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the landed posts as Parquet by day and hour, and read them back."""
     archive = Archive(spark, scratch_folder(spark, "archive"))
     archive.write(read_table(spark, data_dir, "landed_lines"))
-    return archive.posts().select("file_name", "line_no", "day", "hour", "id", "text", "user_id", "filter_level", "edits", "hashtags")
+    return archive.posts().select(
+        "file_name", "line_no", "day", "hour", "id", "text", "user_id", "filter_level", "edits", "hashtags"
+    )
 
 
 def compact_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,9 @@ class LandingFolder:
 
     def files(self) -> dict[str, list[str]]:
         """The paths of the finished parts of every landed file, by file name."""
-        paths = self.spark.range(1).select(F.explode(F.from_json(F.lit(json.dumps(self.read().inputFiles())), "array<string>")))
+        paths = self.spark.range(1).select(
+            F.explode(F.from_json(F.lit(json.dumps(self.read().inputFiles())), "array<string>"))
+        )
         parts: dict[str, list[str]] = {}
         for name, path in paths.select(_file_name(F.col("col")), _unescape(F.col("col"))).collect():
             parts.setdefault(name, []).append(path)
@@ -101,7 +103,10 @@ class LandingFolder:
             F.lit(None),
         )
         return text.withColumn("file_name", _file_name(path)).select(
-            "file_name", F.col("value").alias("line"), landed_at.alias("landed_at"), version.cast(VERSION_TYPE).alias("version")
+            "file_name",
+            F.col("value").alias("line"),
+            landed_at.alias("landed_at"),
+            version.cast(VERSION_TYPE).alias("version"),
         )
 
 

@@ -29,7 +29,12 @@ class Archive:
         "file_name string, line_no bigint, id bigint, text string, user_id bigint, filter_level string, edits bigint,"
         " hashtags array<string>, post variant, line string, kind string, day date, hour int"
     )
-    FIELDS = ("user: struct<id: bigint>", "filter_level: variant", "edit_info: struct<edits: bigint>", "entities: struct<hashtags: variant>")
+    FIELDS = (
+        "user: struct<id: bigint>",
+        "filter_level: variant",
+        "edit_info: struct<edits: bigint>",
+        "entities: struct<hashtags: variant>",
+    )
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -59,7 +64,13 @@ class Archive:
             )
         )
         # One empty row per hour replaces the hour's other lines even if it no longer has any.
-        markers = lines.select("file_name").distinct().withColumns(hour).select(*hour, F.lit("other").alias("kind")).distinct()
+        markers = (
+            lines.select("file_name")
+            .distinct()
+            .withColumns(hour)
+            .select(*hour, F.lit("other").alias("kind"))
+            .distinct()
+        )
         writer = stack(rows, markers).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("kind", "day", "hour").parquet(self._path, compression=COMPRESSION)
 

@@ -32,11 +32,17 @@ class DocumentStore(Table):
 
         Those that come without a version are replaced by any landed post with their id.
         """
-        self.write(documents.withColumns({name: F.lit(None) for name in ("file_name", "version") if name not in documents.columns}))
+        self.write(
+            documents.withColumns(
+                {name: F.lit(None) for name in ("file_name", "version") if name not in documents.columns}
+            )
+        )
         return self
 
 
 def as_documents(posts: DataFrame, written_at: Column, *keep: str) -> DataFrame:
     """Address each parsed line by its post id. The raw line is the document, so no field changes."""
     doc_id = F.col("id").cast("string").alias("doc_id")
-    return posts.select(doc_id, F.col("line").alias("doc"), written_at.alias("written_at"), "file_name", "version", *keep)
+    return posts.select(
+        doc_id, F.col("line").alias("doc"), written_at.alias("written_at"), "file_name", "version", *keep
+    )

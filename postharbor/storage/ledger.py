@@ -17,7 +17,9 @@ class Ledger(Table):
 
     def open_with(self, earlier_counts: DataFrame) -> Ledger:
         """Start from the sum of ``n`` that another counter had reached. Only the first call counts."""
-        opening = total_received(earlier_counts).select(F.lit(None).alias("session_id"), F.col("total_received").alias("n"))
+        opening = total_received(earlier_counts).select(
+            F.lit(None).alias("session_id"), F.col("total_received").alias("n")
+        )
         self.write(opening, Batch("opening"))
         return self
 

@@ -23,10 +23,13 @@ MAX_PUSHED_DOWN_FILES = 1000
 def missed_files(listing: DataFrame) -> DataFrame:
     """The files of a landing listing that ingest passed over: uncommitted, while a later one is committed."""
     last_committed = listing.where(F.col("committed_at").isNotNull()).agg(F.max("file_name")).scalar()
-    return listing.where(F.col("committed_at").isNull() & (F.col("file_name") < last_committed)).select("file_name", "closed_at")
+    passed_over = F.col("committed_at").isNull() & (F.col("file_name") < last_committed)
+    return listing.where(passed_over).select("file_name", "closed_at")
 
 
-def backfill(store: DocumentStore, lines: DataFrame, files: DataFrame, keywords: Iterable[str] = MUSIC_KEYWORDS) -> DataFrame:
+def backfill(
+    store: DocumentStore, lines: DataFrame, files: DataFrame, keywords: Iterable[str] = MUSIC_KEYWORDS
+) -> DataFrame:
     """Ingest the lines of some ``files`` without overwriting documents written since they closed.
 
     Lines need ``file_name``, ``line`` and ``version``. Returns each candidate with its ``action``:
@@ -40,9 +43,13 @@ def backfill(store: DocumentStore, lines: DataFrame, files: DataFrame, keywords:
     candidates = latest_by_key(as_documents(posts, F.col("closed_at"), "text"), "doc_id", "version")
     stored = store.read().select("doc_id", F.struct("written_at", "version").alias("stored"))
     action = (
-        F.when(F.col("stored").isNull(), "inserted").when(F.col("stored.written_at") < F.col("written_at"), "replaced").otherwise("skipped")
+        F.when(F.col("stored").isNull(), "inserted")
+        .when(F.col("stored.written_at") < F.col("written_at"), "replaced")
+        .otherwise("skipped")
+    )
+    decided = candidates.join(stored, "doc_id", "left").withColumns(
+        {"action": action, "version": F.greatest("version", "stored.version")}
     )
-    decided = candidates.join(stored, "doc_id", "left").withColumns({"action": action, "version": F.greatest("version", "stored.version")})
     decided = stage(decided.drop("stored"), "backfill")
     store.write(decided.where(F.col("action") != "skipped"))
     return decided.select("doc_id", "file_name", "text", "action")
@@ -67,7 +74,10 @@ def recover_originals(store: DocumentStore, lines: DataFrame, keywords: Iterable
     originals = (
         only_posts(copies)
         .groupBy("id")
-        .agg(F.max_by(F.struct("text", "doc", "file_name"), "version").alias("copy"), F.count_distinct("retweet_id").alias("retweets"))
+        .agg(
+            F.max_by(F.struct("text", "doc", "file_name"), "version").alias("copy"),
+            F.count_distinct("retweet_id").alias("retweets"),
+        )
         .select("id", "copy.*", "retweets", F.col("id").cast("string").alias("doc_id"))
     )
     checked = (
@@ -76,7 +86,11 @@ def recover_originals(store: DocumentStore, lines: DataFrame, keywords: Iterable
         .fillna(False, "already_stored")
     )
     checked = stage(checked, "originals")
-    store.write(checked.where(~F.col("already_stored")).withColumns({"written_at": F.current_timestamp(), "version": F.lit(None)}))
+    store.write(
+        checked.where(~F.col("already_stored")).withColumns(
+            {"written_at": F.current_timestamp(), "version": F.lit(None)}
+        )
+    )
     return checked.select("id", "text", "retweets", "already_stored")
 
 
@@ -86,7 +100,9 @@ def refilter(documents: DataFrame, terms: DataFrame, new_store: DocumentStore, r
     Those go to a new table at ``removed_path`` with the terms they ``matched``, and are returned.
     Documents without a readable text stay.
     """
-    matched = TermMatcher(terms).with_matches(with_object(documents, "doc", "text: string"), F.lower("json.text"), "doc_id")
+    matched = TermMatcher(terms).with_matches(
+        with_object(documents, "doc", "text: string"), F.lower("json.text"), "doc_id"
+    )
     failing = matched.where(F.size("matches") > 0).select(*documents.columns, F.col("matches.term").alias("matched"))
     failing.write.parquet(removed_path)
     removed = documents.sparkSession.read.schema(failing.schema).parquet(removed_path)
@@ -154,7 +170,9 @@ class NormalizedStore:
         return (
             posts.where(has_author)
             .groupBy("user_id")
-            .agg(F.max_by("profile", F.struct("written_at", "doc_id")).alias("profile"), F.count("*").alias("documents"))
+            .agg(
+                F.max_by("profile", F.struct("written_at", "doc_id")).alias("profile"), F.count("*").alias("documents")
+            )
             .join(tag_counts, "user_id", "left")
             .select("user_id", "profile.*", "documents", F.zeroifnull("hashtags").alias("hashtags"))
         )

@@ -106,7 +106,9 @@ class ReplyPairs(TableJob):
         new_posts = append_first_deliveries(self._seen, rows, batch)
         new_replies = new_posts.where(F.col("in_reply_to_id").isNotNull())
         waiting_replies = self._seen.find(new_posts.select(F.col("id").alias("in_reply_to_id")), before=batch)
-        earlier_parents = self._seen.find(new_replies.select(F.col("in_reply_to_id").alias("id")).distinct(), before=batch)
+        earlier_parents = self._seen.find(
+            new_replies.select(F.col("in_reply_to_id").alias("id")).distinct(), before=batch
+        )
         with cached(new_replies.unionByName(waiting_replies)) as replies:
             self.pairs.write(self._pair(replies, new_posts.unionByName(earlier_parents)), batch)
 

@@ -36,7 +36,11 @@ class HealthMonitor:
         polls, last_recorded, ended = Batch(), -1, False
         while not ended:
             ended = query.awaitTermination(poll_seconds)
-            fresh = [report for report in query.recentProgress if report.batchId > last_recorded and "addBatch" in report.durationMs]
+            fresh = [
+                report
+                for report in query.recentProgress
+                if report.batchId > last_recorded and "addBatch" in report.durationMs
+            ]
             if fresh:
                 self._record(fresh, polls)
                 polls, last_recorded = Batch(polls.writer, polls.number + 1), fresh[-1].batchId

@@ -83,7 +83,11 @@ class JournaledIngest(TableJob):
                 ids.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("posts_kept"), F.count("*").alias("ids")),
                 store.find(ids.select("doc_id"), before=batch).agg(F.count("*").alias("replaced")),
             )
-            labels = {"run": F.lit(self._run), "batch": F.lit(batch.number), "inserted": F.col("ids") - F.col("replaced")}
+            labels = {
+                "run": F.lit(self._run),
+                "batch": F.lit(batch.number),
+                "inserted": F.col("ids") - F.col("replaced"),
+            }
             self.journal.write(entry.withColumns(labels), batch)
 
 
@@ -118,7 +122,9 @@ class CatchUp(TableJob):
         lists_before = len(self._work_lists.names())
         earlier = self._landing.spark.read.schema("path string").json(self._work_lists.path)
         listed = {row.path for row in earlier.toLocalIterator()} if lists_before else set()
-        unlisted = ([path for path in parts if path not in listed] for _, parts in sorted(self._landing.files().items()))
+        unlisted = (
+            [path for path in parts if path not in listed] for _, parts in sorted(self._landing.files().items())
+        )
         backlog = [parts for parts in unlisted if parts]
         for number, first in enumerate(range(0, len(backlog), self._files_per_batch), start=lists_before):
             paths = (path for parts in backlog[first : first + self._files_per_batch] for path in parts)

@@ -100,7 +100,8 @@ class CrashDrill(TableJob):
 def append_to_parquet(stream: DataFrame, folder: str) -> DataFrame:
     """Append what has arrived on a stream to a table in ``folder``, exactly once, and read the table."""
     rows = f"{folder}/rows"
-    stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").trigger(**ONCE).start(rows, "parquet").awaitTermination()
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").trigger(**ONCE)
+    writer.start(rows, "parquet").awaitTermination()
     return stream.sparkSession.read.schema(stream.schema).parquet(rows)
 
 

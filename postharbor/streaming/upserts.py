@@ -122,7 +122,9 @@ class TopicRouter(TableJob):
             return F.filter("matches", lambda rule: rule["action"] == action)["topic"]
 
         matched = self._rules.with_matches(rows, F.lower("text"), "seq")
-        self._store.write(matched.withColumn("topic", F.explode(F.array_except(topics("track"), topics("exclude")))), batch)
+        self._store.write(
+            matched.withColumn("topic", F.explode(F.array_except(topics("track"), topics("exclude")))), batch
+        )
 
     def posts(self, topic: str | None = None) -> DataFrame:
         """The stored posts of one topic, read from its folders alone, or of all topics."""
@@ -174,7 +176,9 @@ class DeleteAwareIngest(TableJob):
 
     def documents(self) -> DataFrame:
         """The posts that stand: ``doc_id`` and ``doc``."""
-        return self._store.read().where(~F.col("withdrawn")).select(F.col("id").cast("string").alias("doc_id"), "post.doc")
+        return (
+            self._store.read().where(~F.col("withdrawn")).select(F.col("id").cast("string").alias("doc_id"), "post.doc")
+        )
 
     def states(self) -> DataFrame:
         """Every known id as stored, deleted or notice_only, with the text of the stored ones."""
@@ -205,7 +209,9 @@ class AuthorUpsert(TableJob):
         super().__init__(f"{folder}/checkpoint")
         self._keywords = tuple(keywords)
         self._counted_posts = Table(spark, f"{folder}/counted_posts", "id bigint, user_id bigint")
-        self._authors = Table(spark, f"{folder}/authors", self.AUTHORS, roll_up("user_id", self.TOTALS | {"unique_posts": F.sum}))
+        self._authors = Table(
+            spark, f"{folder}/authors", self.AUTHORS, roll_up("user_id", self.TOTALS | {"unique_posts": F.sum})
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return kept_posts(stream.where(F.col("user_id").isNotNull()), self._keywords).select(
@@ -228,4 +234,6 @@ class AuthorUpsert(TableJob):
     def authors(self) -> DataFrame:
         """The author table as it stands."""
         profile = ("profile.screen_name", "profile.followers_count")
-        return self._authors.read().select("user_id", *profile, "deliveries", "unique_posts", "first_received", "last_received")
+        return self._authors.read().select(
+            "user_id", *profile, "deliveries", "unique_posts", "first_received", "last_received"
+        )

@@ -58,7 +58,9 @@ class SlidingExclusionRate(WindowCounts):
         length: str = "5 minutes",
         every: str = "1 minute",
     ):
-        super().__init__(spark, folder, "window_start timestamp, received bigint, excluded bigint, excluded_share double")
+        super().__init__(
+            spark, folder, "window_start timestamp, received bigint, excluded bigint, excluded_share double"
+        )
         self._is_excluded = is_excluded(keywords)
         self._window = F.window("received_at", length, every)
 
@@ -130,7 +132,11 @@ class TopHashtags(TableJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             kept_posts(stream, self._keywords)
-            .select(period_start("received_at", self._seconds).alias("window_start"), "id", F.explode("hashtags").alias("tag"))
+            .select(
+                period_start("received_at", self._seconds).alias("window_start"),
+                "id",
+                F.explode("hashtags").alias("tag"),
+            )
             .where(F.col("tag") != "")
             .withColumn("tag", F.lower("tag"))
         )

@@ -76,7 +76,9 @@ def write_capture(folder: Path, **tables: list[dict]) -> str:
 def write_odd_capture(folder: Path, seed: int = 1) -> str:
     """A capture in which a third of the rows share a key and the clock disagrees with the feed's order."""
     make = Maker(seed)
-    lines = [{"file_name": make.hot(FILE_NAMES), "line_no": 3 * number - 50, "line": make.line()} for number in range(300)]
+    lines = [
+        {"file_name": make.hot(FILE_NAMES), "line_no": 3 * number - 50, "line": make.line()} for number in range(300)
+    ]
     lines[0]["line_no"] = 2**40
     doc_ids = [*map(str, IDS[::2]), "consumed_raw_posts", "007", "", "12 "]
     rules = [
@@ -97,20 +99,39 @@ def write_odd_capture(folder: Path, seed: int = 1) -> str:
         ],
         stored_docs=[{"doc_id": doc_id, "doc": make.document(doc_id), "written_at": make.time()} for doc_id in doc_ids],
         collector_sessions=[
-            {"session_id": 1, "started_at": START - timedelta(seconds=47.000001), "stopped_at": make.time(), "exit_reason": "error"},
+            {
+                "session_id": 1,
+                "started_at": START - timedelta(seconds=47.000001),
+                "stopped_at": make.time(),
+                "exit_reason": "error",
+            },
             {"session_id": 2, "started_at": START + timedelta(minutes=20)},
             {"session_id": 3, "started_at": START + timedelta(days=1), "stopped_at": make.time()},
             {"session_id": 9, "started_at": START + timedelta(minutes=20)},
         ],
         counter_ledger=[
-            {"batch_id": make.hot(range(20)), "session_id": make.pick([0, 1, 3]), "flushed_at": make.time(), "n": make.pick([0, 5, 2**33])}
+            {
+                "batch_id": make.hot(range(20)),
+                "session_id": make.pick([0, 1, 3]),
+                "flushed_at": make.time(),
+                "n": make.pick([0, 5, 2**33]),
+            }
             for _ in range(60)
         ],
         filter_rules=[dict(zip(SCHEMAS["filter_rules"], (number, *rule))) for number, rule in enumerate(rules)],
-        watched_accounts=[{"screen_name": name, "added_at": START} for name in ("ann", "ann", "ann.b", "BOB", "", "joanna")],
-        lookup_requests=[{"request_id": number, "post_id": make.maybe(make.hot(IDS), 0.3), "requested_at": START} for number in range(90)],
+        watched_accounts=[
+            {"screen_name": name, "added_at": START} for name in ("ann", "ann", "ann.b", "BOB", "", "joanna")
+        ],
+        lookup_requests=[
+            {"request_id": number, "post_id": make.maybe(make.hot(IDS), 0.3), "requested_at": START}
+            for number in range(90)
+        ],
         post_labels=[
-            {"post_id": make.pick([*IDS, 99]), "reviewer": make.pick("abc"), "about_music": make.pick([True, False, None])}
+            {
+                "post_id": make.pick([*IDS, 99]),
+                "reviewer": make.pick("abc"),
+                "about_music": make.pick([True, False, None]),
+            }
             for _ in range(200)
         ],
     )
@@ -165,7 +186,9 @@ class Maker:
             "in_reply_to_id": self.maybe(self.pick([*IDS, VIRAL_ID, 99, post["id"]]), 0.2),
             "retweet_of_id": self.maybe(self.hot([*IDS, 98]), 0.5),
             "retweet_of_user_id": self.maybe(self.hot(range(2, 20)), 0.2),
-            "hashtags": self.maybe([self.pick([*"abcdefghijklmnAB", "", " a", None, "É"]) for _ in range(self.pick([0, 1, 4]))]),
+            "hashtags": self.maybe(
+                [self.pick([*"abcdefghijklmnAB", "", " a", None, "É"]) for _ in range(self.pick([0, 1, 4]))]
+            ),
         }
         return self.arrival(seq) | post | details
 
@@ -179,16 +202,30 @@ class Maker:
         optional = {
             "user": self.pick([user] * 8 + [None, "someone", [user]]),
             "lang": self.pick(["en", "ja", None]),
-            "created_at": self.pick(["Sat Mar 09 21:00:01 +0000 2024"] * 6 + ["unknown", "Sat Feb 31 21:00:01 +0000 2024", None, 5]),
+            "created_at": self.pick(
+                ["Sat Mar 09 21:00:01 +0000 2024"] * 6 + ["unknown", "Sat Feb 31 21:00:01 +0000 2024", None, 5]
+            ),
             "retweet_count": self.pick([0, 1, 7, 9, 12, "7", "100+", None, 2**63]),
             "filter_level": self.pick(["low", 3, None]),
             "edit_info": self.pick([{"edits": 2}, {"edits": "2"}, {}, None]),
-            "entities": {"hashtags": [{"text": self.pick(["a", "A", "b", None])} for _ in range(self.pick([0, 1, 3]))], "symbols": []},
-            "retweeted_status": self.pick([{"id": self.hot([*IDS, "5"]), "text": self.maybe(self.text())}] * 3 + ["gone"]),
-            "Extra": self.pick([{"numbers": [1, 2.5], "big": 2**70, "never": {}, "whole": 1.0}, {"numbers": [], "big": 1, "deep": [[{"a": None}]]}]),
+            "entities": {
+                "hashtags": [{"text": self.pick(["a", "A", "b", None])} for _ in range(self.pick([0, 1, 3]))],
+                "symbols": [],
+            },
+            "retweeted_status": self.pick(
+                [{"id": self.hot([*IDS, "5"]), "text": self.maybe(self.text())}] * 3 + ["gone"]
+            ),
+            "Extra": self.pick(
+                [
+                    {"numbers": [1, 2.5], "big": 2**70, "never": {}, "whole": 1.0},
+                    {"numbers": [], "big": 1, "deep": [[{"a": None}]]},
+                ]
+            ),
         }
         given = {name: value for name, value in optional.items() if self.chance(0.7)}
-        return {"id": self.hot(IDS) if post_id is None else post_id, "text": self.pick([self.text()] * 20 + [42])} | given
+        return (
+            {"id": self.hot(IDS) if post_id is None else post_id, "text": self.pick([self.text()] * 20 + [42])} | given
+        )
 
     def line(self, post_id=None) -> str:
         post = self.post(post_id)
@@ -196,11 +233,24 @@ class Maker:
         if self.chance(0.75):
             return whole
         spoiled = [json.dumps(post | {"id": bad_id}) for bad_id in (None, str(post["id"]), 1.0, 2**63, [1])]
-        spoiled += [json.dumps(post | {"text": None}), f" {whole}\t", whole[:-9], whole + whole, f"{whole} x", f"{whole}]", f"[{whole}]"]
-        return self.pick([*spoiled, "", " \t", "null", "{}", "ann is not JSON", '{"limit":{"track":7}}', whole.replace('"', "'")])
+        spoiled += [
+            json.dumps(post | {"text": None}),
+            f" {whole}\t",
+            whole[:-9],
+            whole + whole,
+            f"{whole} x",
+            f"{whole}]",
+            f"[{whole}]",
+        ]
+        return self.pick(
+            [*spoiled, "", " \t", "null", "{}", "ann is not JSON", '{"limit":{"track":7}}', whole.replace('"', "'")]
+        )
 
     def payload(self) -> str | None:
-        notices = [{"delete": {"status": {"id": self.pick([*IDS[1:20], 98, "7", None])}}}, {"limit": {"track": self.pick([0, 5, 9, -1, "12"])}}]
+        notices = [
+            {"delete": {"status": {"id": self.pick([*IDS[1:20], 98, "7", None])}}},
+            {"limit": {"track": self.pick([0, 5, 9, -1, "12"])}},
+        ]
         if self.chance(0.2):
             return json.dumps(self.pick(notices), indent=self.pick([None, 1]))
         if self.chance(0.05):

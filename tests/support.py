@@ -82,7 +82,9 @@ def assert_same_result(actual: pa.Table, expected: pa.Table) -> None:
     assert _columns(actual) == _columns(expected)
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in doubles]
-    actual_rows, expected_rows = (sorted(table.to_pylist(), key=lambda row: _key(row, exact)) for table in (actual, expected))
+    actual_rows, expected_rows = (
+        sorted(table.to_pylist(), key=lambda row: _key(row, exact)) for table in (actual, expected)
+    )
     got, wanted = (Counter(_key(row, exact) for row in rows) for rows in (actual_rows, expected_rows))
     assert got == wanted, f"unexpected: {list(got - wanted)[:3]}\nmissing: {list(wanted - got)[:3]}"
     for ours, theirs in zip(actual_rows, expected_rows):

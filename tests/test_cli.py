@@ -17,16 +17,22 @@ from tests.support import land, post, rows_of, stored_texts
 def run(spark, tmp_path, monkeypatch):
     """Run a command in the tests' session; ``@name`` stands for a folder."""
     monkeypatch.setattr(cli, "start_session", lambda name: spark)
-    return lambda command: cli.main([str(tmp_path / word[1:]) if word.startswith("@") else word for word in command.split()])
+    return lambda command: cli.main(
+        [str(tmp_path / word[1:]) if word.startswith("@") else word for word in command.split()]
+    )
 
 
 def test_collect_ingest_and_monitor(spark, run, tmp_path, capsys):
     texts = ["Cats sing a song", "cats nap", "cats eat", "dogs"]
-    messages = [{"seq": seq, "session_id": 3, "received_at": "2024-03-09T12:00:00Z", "payload": post(seq, text)} for seq, text in enumerate(texts)]
+    messages = [
+        {"seq": seq, "session_id": 3, "received_at": "2024-03-09T12:00:00Z", "payload": post(seq, text)}
+        for seq, text in enumerate(texts)
+    ]
     land(tmp_path / "feed", "messages.json", [json.dumps(message) for message in messages])
 
     run("monitor --ledger @ledger --store @store --once")
-    run("collect --feed @feed --feed-format json --landing @landing --ledger @ledger --checkpoint @collector --track cats --once")
+    folders = "--feed @feed --landing @landing --ledger @ledger --checkpoint @collector"
+    run(f"collect {folders} --feed-format json --track cats --once")
     run("ingest --landing @landing --store @store --checkpoint @ingest --exclude eat --health @health --once")
     run("monitor --ledger @ledger --store @store --once")
     assert capsys.readouterr().out.splitlines() == [
@@ -53,12 +59,19 @@ def test_checks_and_repairs_on_real_folders(spark, run, tmp_path):
     assert result("lookup 1 2 3 --store @store", "doc") == [(post(2, "ann waves"),)]
     outcomes = result("audit --landing @landing --store @store", "file_name", "line_no", "outcome")
     assert [outcome for _, _, outcome in outcomes] == ["excluded", "stored", "invalid", "superseded", "missing"]
-    assert result(f"backfill {missed} --landing @landing --store @store", "text", "action") == [("bob waves", "inserted")]
+    assert result(f"backfill {missed} --landing @landing --store @store", "text", "action") == [
+        ("bob waves", "inserted")
+    ]
     with pytest.raises(SystemExit, match="unknown.log"):
         run("backfill unknown.log --landing @landing --store @store")
 
     run("archive --landing @landing --archive @archive")
-    assert rows_of(Archive(spark, str(tmp_path / "archive")).posts(), "hour", "id") == [(12, 1), (12, 2), (12, 3), (12, 3)]
+    assert rows_of(Archive(spark, str(tmp_path / "archive")).posts(), "hour", "id") == [
+        (12, 1),
+        (12, 2),
+        (12, 3),
+        (12, 3),
+    ]
 
 
 def test_declared_ingest_starts_on_an_empty_folder(spark, run, tmp_path):
@@ -72,7 +85,11 @@ def test_declared_ingest_starts_on_an_empty_folder(spark, run, tmp_path):
 
 def test_a_named_query_writes_its_result(spark, run, odd_capture, tmp_path):
     run(f"query progress_report --data {odd_capture} --output @report")
-    assert spark.read.parquet(str(tmp_path / "report")).columns == ["total_received", "unique_stored", "session_received"]
+    assert spark.read.parquet(str(tmp_path / "report")).columns == [
+        "total_received",
+        "unique_stored",
+        "session_received",
+    ]
 
 
 @pytest.mark.parametrize(

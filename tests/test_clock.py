@@ -12,23 +12,45 @@ from tests.support import rows_of, table_of
 
 def test_labels_in_the_hour_that_the_session_zone_skips(spark):
     times = table_of(spark, "at timestamp", [(datetime(2024, 3, 10, 2, 5, 59, 999_999, UTC),)])
-    labels = times.select(clock.minute_label("at").alias("minute"), clock.utc_day("at").alias("day"), clock.utc_hour("at").alias("hour"))
+    labels = times.select(
+        clock.minute_label("at").alias("minute"), clock.utc_day("at").alias("day"), clock.utc_hour("at").alias("hour")
+    )
     assert rows_of(labels) == [("2024-03-10-0205", date(2024, 3, 10), 2)]
 
 
 def test_times_before_the_epoch_are_rounded_down(spark):
     times = table_of(spark, "at timestamp", [(datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC),)])
     since_epoch = clock.millis_between(F.timestamp_seconds(F.lit(0)), "at")
-    assert rows_of(times.select(clock.minute_label("at").alias("minute"), since_epoch.alias("ms"))) == [("1969-12-31-2359", -1)]
+    assert (
+        rows_of(
+            times.select(clock.minute_label("at").alias("minute"), since_epoch.alias("ms"))
+        ) == [("1969-12-31-2359", -1)]
+    )
 
 
 def test_only_well_formed_file_names_have_a_minute(spark):
-    names = ["posts_2024-03-10-0230.log", "posts_2024-02-30-0000.log", "posts_2024-03-10-2400.log", "posts_2024-03-10-0230.log\n", "x"]
-    minutes = table_of(spark, "name string", [(name,) for name in names]).withColumn("at", F.unix_seconds(clock.file_minute("name")))
-    assert dict(rows_of(minutes)) == dict.fromkeys(names) | {names[0]: datetime(2024, 3, 10, 2, 30, tzinfo=UTC).timestamp()}
+    names = [
+        "posts_2024-03-10-0230.log",
+        "posts_2024-02-30-0000.log",
+        "posts_2024-03-10-2400.log",
+        "posts_2024-03-10-0230.log\n",
+        "x",
+    ]
+    minutes = table_of(spark, "name string", [(name,) for name in names]).withColumn(
+        "at", F.unix_seconds(clock.file_minute("name"))
+    )
+    assert (
+        dict(rows_of(minutes)) == dict.fromkeys(names)
+        | {names[0]: datetime(2024, 3, 10, 2, 30, tzinfo=UTC).timestamp()}
+    )
 
 
 def test_feed_times_follow_their_offset(spark):
     written = ["Sun Mar 10 04:30:01 +0200 2024", "Sun Mar 10 04:30:01 2024", "unknown"]
-    times = table_of(spark, "text string", [(text,) for text in written]).withColumn("at", F.unix_seconds(clock.feed_time("text")))
-    assert dict(rows_of(times)) == dict.fromkeys(written) | {written[0]: datetime(2024, 3, 10, 2, 30, 1, tzinfo=UTC).timestamp()}
+    times = table_of(spark, "text string", [(text,) for text in written]).withColumn(
+        "at", F.unix_seconds(clock.feed_time("text"))
+    )
+    assert (
+        dict(rows_of(times)) == dict.fromkeys(written)
+        | {written[0]: datetime(2024, 3, 10, 2, 30, 1, tzinfo=UTC).timestamp()}
+    )

@@ -32,7 +32,9 @@ class Feed:
         self.stream = spark.readStream.schema(FEED_SCHEMA).parquet(self._path)
 
     def send(self, payloads, session=1, minute=0):
-        rows = [(self._seq + at, session, NOON + timedelta(minutes=minute), payload) for at, payload in enumerate(payloads)]
+        rows = [
+            (self._seq + at, session, NOON + timedelta(minutes=minute), payload) for at, payload in enumerate(payloads)
+        ]
         self._seq += len(rows)
         table_of(self._spark, FEED_SCHEMA, rows).coalesce(1).write.mode("append").parquet(self._path)
 
@@ -75,8 +77,15 @@ def test_on_topic_posts_land_and_those_without_keywords_are_stored(spark, tmp_pa
     assert rows_of(progress_report(ledger.read(), ingest.store.read(), ledger.latest_session())) == [(4, 2, 4)]
 
     feed.send([post(7, "tavrinquolby, not collected yet", user={"screen_name": "ann"})])
-    traced = trace_accounts(feed.read(), table_of(spark, "screen_name string", [("ann",)]), landing.read(), ingest.store.read())
-    assert [verdict for _, verdict in rows_of(traced, "post_id", "verdict")] == [*["excluded"] * 2, *["passed"] * 2, *["off_topic"] * 2, "lost"]
+    traced = trace_accounts(
+        feed.read(), table_of(spark, "screen_name string", [("ann",)]), landing.read(), ingest.store.read()
+    )
+    assert [verdict for _, verdict in rows_of(traced, "post_id", "verdict")] == [
+        *["excluded"] * 2,
+        *["passed"] * 2,
+        *["off_topic"] * 2,
+        "lost",
+    ]
 
 
 def test_a_restarted_collector_lands_nothing_twice_and_keeps_the_total(spark, tmp_path, feed, landing, ingest):
@@ -196,5 +205,8 @@ def test_health_records_each_batch_and_warns_of_overruns(spark, tmp_path, landin
         monitor.watch(ingest.start(monitor.observe(landing.stream(max_files=1)), ONCE))
     batches = monitor.batches.read()
     assert rows_of(batches, "batch", "lines", "overran") == [(0, 5, overran), (1, 3, overran), (2, 2, overran)]
-    assert all(3_500_000 < delay < 3_900_000 and rate > 0 for delay, rate in rows_of(batches, "file_to_store_ms", "lines_per_second"))
+    assert all(
+        3_500_000 < delay < 3_900_000 and rate > 0
+        for delay, rate in rows_of(batches, "file_to_store_ms", "lines_per_second")
+    )
     assert ("batch 2 took" in caplog.text) == overran

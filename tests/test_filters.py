@@ -73,7 +73,9 @@ slow = settings(max_examples=6, deadline=None, database=None, suppress_health_ch
 @slow
 @given(texts, terms)
 def test_terms_are_literal_and_case_does_not_matter(spark, texts, keywords):
-    expected = {seq for seq, text in enumerate(texts) if not any(word and word.lower() in text.lower() for word in keywords)}
+    expected = {
+        seq for seq, text in enumerate(texts) if not any(word and word.lower() in text.lower() for word in keywords)
+    }
     assert kept_numbers(exclude_keywords(texts_of(spark, texts), keywords)) == expected
 
 

@@ -32,10 +32,18 @@ def search_level_by_level(links: dict[int, list[int]], marked: set[int]) -> dict
 @pytest.mark.parametrize("seed", [1, 2])
 def test_the_nearest_marked_node_through_chains_and_forks(spark, seed):
     draw = random.Random(seed)
-    links = {node: sorted({node - 1, draw.randrange(220)} if draw.random() < 0.15 else {node - 1}) for node in range(200)}
+    links = {
+        node: sorted({node - 1, draw.randrange(220)} if draw.random() < 0.15 else {node - 1}) for node in range(200)
+    }
     marked = set(draw.sample(range(200), 6))
-    nodes = table_of(spark, "id bigint, marked boolean, links array<bigint>", [(node, node in marked, links[node]) for node in links])
-    assert {node: (hops, source) for node, hops, source in rows_of(nearest_marked(nodes))} == search_level_by_level(links, marked)
+    nodes = table_of(
+        spark, "id bigint, marked boolean, links array<bigint>", [(node, node in marked, links[node]) for node in links]
+    )
+    assert (
+        {
+            node: (hops, source) for node, hops, source in rows_of(nearest_marked(nodes))
+        } == search_level_by_level(links, marked)
+    )
 
 
 def test_page_rank_with_a_hot_source_and_dead_ends(spark, as_if_large):
@@ -49,5 +57,7 @@ def test_page_rank_with_a_hot_source_and_dead_ends(spark, as_if_large):
             passed[target] += scores[source] * weight / outgoing[source]
         scores = {node: 0.15 / len(nodes) + 0.85 * passed[node] for node in nodes}
 
-    edges = table_of(spark, "source bigint, target bigint, weight bigint", [(*edge, weight) for edge, weight in weights.items()])
+    edges = table_of(
+        spark, "source bigint, target bigint, weight bigint", [(*edge, weight) for edge, weight in weights.items()]
+    )
     assert dict(rows_of(page_rank(edges, iterations=4), "node", "score")) == pytest.approx(scores, rel=1e-12)

@@ -26,7 +26,9 @@ def without_nulls(value):
 
 
 def test_a_document_gives_its_row_back(spark, odd_capture):
-    posts = {row["seq"]: row for row in pq.read_table(f"{odd_capture}/posts.parquet").to_pylist() if row["id"] is not None}
+    posts = {
+        row["seq"]: row for row in pq.read_table(f"{odd_capture}/posts.parquet").to_pylist() if row["id"] is not None
+    }
     documents = rows_of(keyed_documents(spark, odd_capture))
     assert len(documents) == len(posts)
     for seq, doc_id, doc in documents:
@@ -59,7 +61,9 @@ def test_ids_that_share_their_low_bits_still_spread(spark):
 def skewed(spark, as_if_large):
     """Key 1 holds a third of the rows, bunched together in order, and there is one far outlier."""
     draw = random.Random(3)
-    rows = [(1 if 100 <= seq < 200 else draw.choice([None, *range(2, 90)]), seq, draw.randrange(9)) for seq in range(300)]
+    rows = [
+        (1 if 100 <= seq < 200 else draw.choice([None, *range(2, 90)]), seq, draw.randrange(9)) for seq in range(300)
+    ]
     return table_of(spark, "key int, seq bigint, value int", [*rows, (1, 2**62, 4)])
 
 

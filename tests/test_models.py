@@ -37,8 +37,12 @@ def test_the_classifier_beats_the_keywords_on_held_out_posts(spark, trained):
 def test_ingest_can_use_the_saved_classifier_instead_of_keywords(spark, trained, tmp_path):
     land(tmp_path / "landing", "a.log", [post(1, "new album, concert and lyrics"), post(2, "dinner with her husband")])
     learned = MusicClassifier.load(str(trained / "model")).drop_music
-    ingest = Ingest(DocumentStore(spark, str(tmp_path / "store")), str(tmp_path / "checkpoint"), keywords=(), extra_filter=learned)
-    assert stored_texts(ingest.run_once(LandingFolder(spark, str(tmp_path / "landing")).stream()).store) == {"2": "dinner with her husband"}
+    ingest = Ingest(
+        DocumentStore(spark, str(tmp_path / "store")), str(tmp_path / "checkpoint"), keywords=(), extra_filter=learned
+    )
+    assert stored_texts(ingest.run_once(LandingFolder(spark, str(tmp_path / "landing")).stream()).store) == {
+        "2": "dinner with her husband"
+    }
 
 
 def test_held_out_labels_influence_nothing_and_equal_texts_score_alike(spark, odd_capture, tmp_path):
@@ -46,17 +50,32 @@ def test_held_out_labels_influence_nothing_and_equal_texts_score_alike(spark, od
     flipped = labels.withColumn("about_music", F.col("about_music") != (F.col("post_id") % 5 == 0))
     scored = music_post_classifier(spark, odd_capture)
     again = train_and_score(posts, flipped, str(tmp_path))
-    assert dict(rows_of(again, "id", "probability")) == pytest.approx(dict(rows_of(scored, "id", "probability")), abs=1e-6)
-    assert all((split == "test") == (post_id % 5 == 0) for post_id, split in rows_of(scored.where("split != 'unlabelled'"), "id", "split"))
+    assert dict(rows_of(again, "id", "probability")) == pytest.approx(
+        dict(rows_of(scored, "id", "probability")), abs=1e-6
+    )
+    assert all(
+        (split == "test") == (post_id % 5 == 0)
+        for post_id, split in rows_of(scored.where("split != 'unlabelled'"), "id", "split")
+    )
 
     texts = posts.where("text is not null").groupBy("id").agg(F.max_by("text", "seq").alias("text"))
-    assert scored.join(texts, "id").select("text", "probability").distinct().count() == texts.where("id is not null").select("text").distinct().count()
+    assert (
+        scored.join(texts, "id")
+        .select("text", "probability")
+        .distinct()
+        .count() == texts.where("id is not null")
+        .select("text")
+        .distinct()
+        .count()
+    )
 
 
 def arrivals(spark, counts):
     minutes = table_of(spark, "minute bigint, posts int", list(enumerate(counts)))
     one_per_post = minutes.select("minute", F.explode(F.array_repeat(F.lit(1), "posts")).alias("id"))
-    return one_per_post.select("id", F.lit("").alias("text"), F.timestamp_seconds(F.col("minute") * 60).alias("received_at"))
+    return one_per_post.select(
+        "id", F.lit("").alias("text"), F.timestamp_seconds(F.col("minute") * 60).alias("received_at")
+    )
 
 
 def error_against_repeating(forecast) -> float:
@@ -94,7 +113,9 @@ def test_planted_themes_are_found_and_music_talk_is_pointed_out(spark):
     draw, written = random.Random(2), datetime(2024, 3, 9, tzinfo=UTC)
     texts = [f"the {' '.join(draw.sample(themes[number % 3], 4))} @name{number}" for number in range(600)]
     documents = [(str(number), json.dumps({"id": number, "text": text}), written) for number, text in enumerate(texts)]
-    found = discover_themes(table_of(spark, "doc_id string, doc string, written_at timestamp", documents), topics=6, terms=3)
+    found = discover_themes(
+        table_of(spark, "doc_id string, doc string, written_at timestamp", documents), topics=6, terms=3
+    )
     rows = rows_of(found, "terms", "posts", "music_share")
     assert sum(posts for _, posts, _ in rows) == 600
     for theme in themes:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from postharbor.plans.catalog import expected_sql, named_queries
@@ -35,3 +37,8 @@ def test_empty_tables_give_no_rows(spark, empty_capture, name):
 
 def test_every_query_says_what_it_does():
     assert all(query.__doc__ for query in QUERIES.values())
+
+
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in readme] == []

@@ -55,7 +55,9 @@ def test_each_line_gets_its_status(spark):
 
 def test_the_quick_parser_finds_the_same_posts(spark):
     parsed = parse_lines(lines_of(spark, STATUS_BY_LINE)).where("id is not null")
-    assert {line for (line,) in rows_of(parsed, "line")} == {line for line, status in STATUS_BY_LINE.items() if status == "post"}
+    assert {line for (line,) in rows_of(parsed, "line")} == {
+        line for line, status in STATUS_BY_LINE.items() if status == "post"
+    }
 
 
 def test_fields_of_the_wrong_type_are_null_and_ids_keep_every_digit(spark):
@@ -72,7 +74,12 @@ def test_fields_of_the_wrong_type_are_null_and_ids_keep_every_digit(spark):
 def test_a_payload_is_trimmed_and_must_be_one_line(spark):
     payloads = ['\x00\t{"id":1,"text":"a"} \r\n', '{"id":2,\n"text":"a"}', '\xa0{"id":3,"text":"a"}', None]
     parsed = parse_feed(table_of(spark, "seq int, payload string", list(enumerate(payloads))))
-    assert rows_of(parsed, "seq", "id", "line") == [(0, 1, '{"id":1,"text":"a"}'), (1, None, payloads[1]), (2, None, payloads[2]), (3, None, None)]
+    assert rows_of(parsed, "seq", "id", "line") == [
+        (0, 1, '{"id":1,"text":"a"}'),
+        (1, None, payloads[1]),
+        (2, None, payloads[2]),
+        (3, None, None),
+    ]
 
 
 def test_a_declared_schema_turns_bad_lines_into_nulls(spark):
@@ -106,13 +113,27 @@ def is_post_by_python(line: str) -> bool:
         value = json.loads(line, parse_constant=reject)
     except ValueError:
         return False
-    return isinstance(value, dict) and type(value.get("id")) is int and -(2**63) <= value["id"] < 2**63 and value.get("text") is not None
+    return (
+        isinstance(value, dict)
+        and type(value.get("id")) is int
+        and -(2**63) <= value["id"] < 2**63
+        and value.get("text") is not None
+    )
 
 
 scalars = st.none() | st.booleans() | st.integers(-(2**64), 2**64) | st.floats() | st.text(max_size=5)
-values = st.recursive(scalars, lambda inner: st.lists(inner, max_size=2) | st.dictionaries(st.text(max_size=2), inner, max_size=2))
-objects = st.fixed_dictionaries({"id": st.integers() | values, "text": values}, optional={"user": values}).map(json.dumps)
-damaged = st.builds(lambda line, cut, insert: line[:cut] + insert + line[cut:], objects, st.integers(0, 60), st.text('{}[],:" \\1', max_size=2))
+values = st.recursive(
+    scalars, lambda inner: st.lists(inner, max_size=2) | st.dictionaries(st.text(max_size=2), inner, max_size=2)
+)
+objects = st.fixed_dictionaries(
+    {"id": st.integers() | values, "text": values}, optional={"user": values}
+).map(json.dumps)
+damaged = st.builds(
+    lambda line, cut, insert: line[:cut] + insert + line[cut:],
+    objects,
+    st.integers(0, 60),
+    st.text('{}[],:" \\1', max_size=2),
+)
 
 
 @settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))

@@ -23,7 +23,9 @@ def nodes(plan: str, name: str) -> int:
 def test_an_ingest_batch_parses_once_and_reduces_before_its_one_shuffle(spark, tmp_path):
     land(tmp_path / "landing", "a.log", [post(1, "a")])
     ingest = Ingest(DocumentStore(spark, str(tmp_path / "store")), str(tmp_path / "checkpoint"))
-    plan = plan_of(keep_latest("doc_id", "version")(ingest.documents(LandingFolder(spark, str(tmp_path / "landing")).read())))
+    plan = plan_of(
+        keep_latest("doc_id", "version")(ingest.documents(LandingFolder(spark, str(tmp_path / "landing")).read()))
+    )
     assert plan.count("from_json(") == nodes(plan, "Exchange") == 1
     assert re.search(r"Exchange.*WindowGroupLimit.*Filter", plan.partition("\n\n")[0], re.DOTALL)
     assert "Python" not in plan
@@ -46,7 +48,16 @@ def test_raw_json_is_scanned_once(spark, odd_capture, name):
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     "name",
-    ["progress_monitor", "progress_report", "ingest_backlog", "arrival_gaps", "volume_alerts", "landing_search", "lookup_by_id", "delivery_audit"],
+    [
+        "progress_monitor",
+        "progress_report",
+        "ingest_backlog",
+        "arrival_gaps",
+        "volume_alerts",
+        "landing_search",
+        "lookup_by_id",
+        "delivery_audit",
+    ],
 )
 def test_nothing_is_broadcast_by_force_or_joined_pair_by_pair(spark, odd_capture, name):
     assert not re.search("Broadcast|CartesianProduct|Python", plan_of(QUERIES[name](spark, odd_capture)))

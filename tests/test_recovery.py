@@ -65,11 +65,22 @@ def test_the_drill_leaves_its_batch_written_but_not_committed(spark, odd_capture
 
 
 def test_side_tables_hold_what_the_counts_say(spark, odd_capture, tmp_path):
-    posts, lines = read_table(spark, odd_capture, "posts"), with_versions(distinct_lines(read_table(spark, odd_capture, "landed_lines")))
+    posts, lines = (
+        read_table(spark, odd_capture, "posts"),
+        with_versions(distinct_lines(read_table(spark, odd_capture, "landed_lines"))),
+    )
     counter = Replay.in_order(posts).through(first_seen.EventTimeCounts(spark, str(tmp_path / "counts")))
-    assert counter.late_posts.read().where("text is not null").count() == counter.counts.read().agg(F.sum("late")).first()[0] > 0
+    assert (
+        counter.late_posts.read()
+        .where("text is not null")
+        .count() == counter.counts.read()
+        .agg(F.sum("late"))
+        .first()[0] > 0
+    )
 
-    declared = Replay.in_order(lines, order_by="line_no").through(validation.DeclaredIngest(spark, str(tmp_path / "declared")))
+    declared = Replay.in_order(lines, order_by="line_no").through(
+        validation.DeclaredIngest(spark, str(tmp_path / "declared"))
+    )
     quarantined = declared.quarantine.read().where("reason is not null").join(lines, ["file_name", "version", "line"])
     assert quarantined.count() == declared.file_report().agg(F.sum("quarantined")).first()[0] > 0
 

@@ -10,14 +10,16 @@ from tests.support import capture, land, rows_of, table_of
 
 def test_types_widen_or_fall_back_to_string(spark):
     lines = [
-        '{"whole":1,"wide":1,"real":1,"mixed":{"a":1},"blank":1,"never":{},"none":null,"list":[],"rows":[{"a":1}],"Case":true}',
+        '{"whole":1,"wide":1,"real":1,"mixed":{"a":1},"blank":1,"never":{},'
+        '"none":null,"list":[],"rows":[{"a":1}],"Case":true}',
         '{"wide":9223372036854775808,"real":1.0,"mixed":[1],"blank":"","rows":[{"b":[1e3]},null],"case":"2024-03-09"}',
         '{"twice":1,"twice":2}',
         '{"glued":1}{"glued":2}',
         '[{"in_array":1}]',
         '{"cut":',
     ]
-    assert dict(rows_of(field_types(table_of(spark, "line string", [(line,) for line in lines])), "path", "data_type")) == {
+    types = field_types(table_of(spark, "line string", [(line,) for line in lines]))
+    assert dict(rows_of(types, "path", "data_type")) == {
         "whole": "bigint",
         "wide": "decimal",
         "real": "double",
@@ -44,4 +46,6 @@ def test_the_schema_is_the_one_spark_infers_and_a_stream_accepts_it(spark, tmp_p
     by_spark = spark.read.json(str(tmp_path / "landing")).drop("_corrupt_record")
     assert schema == by_spark.schema
     stream = spark.readStream.schema(schema).json(str(tmp_path / "landing"))
-    assert rows_of(append_to_parquet(stream, str(tmp_path / "out")), "id", "user.id") == rows_of(by_spark, "id", "user.id")
+    assert rows_of(append_to_parquet(stream, str(tmp_path / "out")), "id", "user.id") == rows_of(
+        by_spark, "id", "user.id"
+    )

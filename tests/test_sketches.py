@@ -19,7 +19,9 @@ ROWS = 300_000
 
 def test_unique_counts_are_close_and_ignore_repeats_and_order(spark):
     hour = (F.col("id") / 100_000).cast("int")
-    posts = spark.range(ROWS).select((F.col("id") - hour * 50_000).alias("id"), F.timestamp_seconds(hour * 3600).alias("received_at"))
+    posts = spark.range(ROWS).select(
+        (F.col("id") - hour * 50_000).alias("id"), F.timestamp_seconds(hour * 3600).alias("received_at")
+    )
 
     def estimates(rows):
         hourly = sketches.hourly_id_sketches(rows)
@@ -35,7 +37,10 @@ def test_unique_counts_are_close_and_ignore_repeats_and_order(spark):
 def test_lag_quantiles_are_within_half_a_percent_of_their_rank(spark):
     lag = (F.pmod(F.xxhash64("id"), F.lit(2000)) ** 2).cast("bigint") - 500
     deliveries = spark.range(ROWS).select(
-        F.lit(1).alias("session_id"), F.timestamp_millis(F.lit(0)).alias("created_at"), F.timestamp_millis(lag).alias("received_at"), lag.alias("lag")
+        F.lit(1).alias("session_id"),
+        F.timestamp_millis(F.lit(0)).alias("created_at"),
+        F.timestamp_millis(lag).alias("received_at"),
+        lag.alias("lag"),
     )
     lags = np.sort(deliveries.select("lag").toArrow()["lag"].to_numpy())
     [(_, count, *estimates)] = rows_of(sketches.lag_quantiles(deliveries))
@@ -48,11 +53,15 @@ def test_heavy_authors_stand_out_among_more_authors_than_are_tracked(spark):
     place = F.col("id") % 1000
     user = F.when(place < 333, -1).when(place < 338, -2).when(place < 340, -3).otherwise(F.col("id"))
     deliveries = spark.range(ROWS, numPartitions=5).select("id", F.lit("").alias("text"), user.alias("user_id"))
-    assert dict(rows_of(sketches.heavy_authors(deliveries))) == pytest.approx({-1: 0.333 * ROWS, -2: 0.005 * ROWS}, abs=0.001 * ROWS)
+    assert dict(rows_of(sketches.heavy_authors(deliveries))) == pytest.approx(
+        {-1: 0.333 * ROWS, -2: 0.005 * ROWS}, abs=0.001 * ROWS
+    )
 
 
 def test_the_key_filter_is_small_never_misses_and_seldom_errs(spark):
-    ids = spark.range(ROWS).select((F.col("id") * 4096 + 2**60).cast("string").alias("key"), (F.col("id") % 2 == 0).alias("stored"))
+    ids = spark.range(ROWS).select(
+        (F.col("id") * 4096 + 2**60).cast("string").alias("key"), (F.col("id") % 2 == 0).alias("stored")
+    )
     summary = stage(sketches.key_filter(ids.where("stored"), "key"), "key-filter")
     assert summary.count() * 8 * len(sketches.BLOCK_WORDS) < 2 * ROWS / 2
     answers = sketches.with_maybe_present(ids, F.col("key"), summary, "maybe")
@@ -68,7 +77,9 @@ def test_on_few_odd_rows_the_estimates_are_exact(spark, odd_capture):
     posts = "FROM posts WHERE id IS NOT NULL AND text IS NOT NULL"
     kept = f"{posts} AND NOT regexp_matches(lower(text), 'music|band|tour|number|genre|radio|audio|song')"
     lag = "floor((epoch_us(received_at) - epoch_us(created_at)) / 1000)::BIGINT"
-    assert rows_of(approx_heavy_authors(spark, odd_capture)) == exact(f"SELECT user_id, count(*) {posts} AND user_id NOTNULL GROUP BY 1")
+    assert rows_of(approx_heavy_authors(spark, odd_capture)) == exact(
+        f"SELECT user_id, count(*) {posts} AND user_id NOTNULL GROUP BY 1"
+    )
     assert rows_of(approx_unique_posts(spark, odd_capture), "deliveries", "unique_in_hour") == exact(
         f"SELECT count(*), count(DISTINCT id) {kept} GROUP BY hour(received_at)"
     )

@@ -34,10 +34,16 @@ def test_a_backfill_keeps_newer_documents_and_does_nothing_the_second_time(spark
     store.load(documents_of(spark, ("2", post(2, "newer"), LATE), ("4", post(4, "other"), EARLY)))
     from_a_later_file = {"file_name": F.lit("z"), "line_no": F.lit(1)}
     store.load(with_versions(documents_of(spark, ("1", post(1, "older"), EARLY)).withColumns(from_a_later_file)))
-    lines = with_versions(lines_of(spark, missed=[post(number, "missed") for number in (1, 2, 3)], done=[post(5, "done")]))
+    lines = with_versions(
+        lines_of(spark, missed=[post(number, "missed") for number in (1, 2, 3)], done=[post(5, "done")])
+    )
     files = table_of(spark, "file_name string, closed_at timestamp", [("missed", NOON)])
 
-    assert rows_of(upkeep.backfill(store, lines, files), "doc_id", "action") == [("1", "replaced"), ("2", "skipped"), ("3", "inserted")]
+    assert rows_of(upkeep.backfill(store, lines, files), "doc_id", "action") == [
+        ("1", "replaced"),
+        ("2", "skipped"),
+        ("3", "inserted"),
+    ]
     assert stored_texts(store) == {"1": "missed", "2": "newer", "3": "missed", "4": "other"}
     after_first = rows_of(store.read())
     assert set(rows_of(upkeep.backfill(store, lines, files), "action")) == {("skipped",)}
@@ -47,14 +53,19 @@ def test_a_backfill_keeps_newer_documents_and_does_nothing_the_second_time(spark
 def test_recovering_originals_inserts_and_never_replaces(spark, tmp_path):
     store = DocumentStore(spark, str(tmp_path)).load(documents_of(spark, ("1", post(1, "stored"), EARLY)))
     embedded = [(1, "copy"), (2, "unseen"), (3, "a song")]
-    retweets = [post(10 + number, "RT", retweeted_status={"id": number, "text": text, "lang": "en"}) for number, text in embedded]
+    retweets = [
+        post(10 + number, "RT", retweeted_status={"id": number, "text": text, "lang": "en"})
+        for number, text in embedded
+    ]
     upkeep.recover_originals(store, with_versions(lines_of(spark, file=retweets)))
     assert stored_texts(store) == {"1": "stored", "2": "unseen"}
     assert json.loads(dict(rows_of(store.read(), "doc_id", "doc"))["2"]) == {"id": 2, "text": "unseen", "lang": "en"}
 
 
 def test_refiltering_splits_the_documents_unchanged_and_is_then_settled(spark, tmp_path):
-    documents = documents_of(spark, ("1", post(1, "ALBUM"), EARLY), ("2", post(2, "fine"), LATE), ("count", "album", NOON))
+    documents = documents_of(
+        spark, ("1", post(1, "ALBUM"), EARLY), ("2", post(2, "fine"), LATE), ("count", "album", NOON)
+    )
     terms = table_of(spark, "term string", [("album",)])
     first, second = DocumentStore(spark, str(tmp_path / "first")), DocumentStore(spark, str(tmp_path / "second"))
     removed = upkeep.refilter(documents, terms, first, str(tmp_path / "removed"))
@@ -65,7 +76,11 @@ def test_refiltering_splits_the_documents_unchanged_and_is_then_settled(spark, t
 
 def test_normalizing_writes_four_tables(spark, tmp_path):
     tags = {"hashtags": [{"text": "A"}, {"text": "a"}, {"text": None}]}
-    documents = [("1", post(1, "a", user={"id": 7}, entities=tags), NOON), ("2", post(2, "b"), NOON), ("count", "5", NOON)]
+    documents = [
+        ("1", post(1, "a", user={"id": 7}, entities=tags), NOON),
+        ("2", post(2, "b"), NOON),
+        ("count", "5", NOON),
+    ]
     tables = upkeep.NormalizedStore(spark, str(tmp_path))
     tables.write(documents_of(spark, *documents))
     assert rows_of(tables.table("posts"), "id", "user_id", "text") == [(1, 7, "a"), (2, None, "b")]
@@ -88,7 +103,9 @@ def test_the_archive_loses_no_field_as_fields_drift(spark, tmp_path):
 
 def test_archiving_an_hour_again_replaces_only_that_hour(spark, tmp_path):
     archive = Archive(spark, str(tmp_path))
-    archive.write(lines_of(spark, **{FILE: [post(1, "stays"), "stays broken"], NEXT_HOUR: [post(2, "goes"), "was broken"]}))
+    archive.write(
+        lines_of(spark, **{FILE: [post(1, "stays"), "stays broken"], NEXT_HOUR: [post(2, "goes"), "was broken"]})
+    )
     archive.write(lines_of(spark, **{NEXT_HOUR: [post(3, "comes")]}))
     assert rows_of(archive.posts(), "hour", "text") == [(11, "stays"), (12, "comes")]
     assert rows_of(archive.other_lines(), "line") == [("stays broken",)]
