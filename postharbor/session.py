@@ -1,11 +1,13 @@
-"""A Spark session for the command line. Library functions work with any session."""
+"""Spark settings. The library works with any session and leaves its settings as it found them."""
 
 from __future__ import annotations
 
-from pyspark import SparkConf
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+COMMAND_LINE_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.compression.codec": "zstd",
     # Unlike the default encoding, this one has the statistics by which scans skip old rows.
@@ -14,10 +16,31 @@ DEFAULTS = {
 
 
 def start_session(name: str) -> SparkSession:
-    """Start or join a session. What ``spark-submit`` was told takes precedence over ``DEFAULTS``."""
+    """A session for the command line. What ``spark-submit`` was told takes precedence."""
     spark = SparkSession.builder.appName(name).getOrCreate()
-    submitted: SparkConf = spark.sparkContext.getConf()
-    for setting, value in DEFAULTS.items():
-        if not submitted.contains(setting):
-            spark.conf.set(setting, value)
+    _set_unless_chosen(spark, COMMAND_LINE_DEFAULTS)
     return spark
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for a while, those of the settings that the user has not chosen."""
+    changed = _set_unless_chosen(spark, settings)
+    try:
+        yield
+    finally:
+        for setting in changed:
+            spark.conf.unset(setting)
+
+
+def listing_by_cores(spark: SparkSession) -> AbstractContextManager[None]:
+    """List files with one task per core. Spark would start one per path, and a landing folder has many."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
+def _set_unless_chosen(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    unset = [setting for setting in settings if spark.conf.get(setting, None) is None]
+    for setting in unset:
+        spark.conf.set(setting, settings[setting])
+    return unset

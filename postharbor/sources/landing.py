@@ -5,19 +5,20 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from postharbor.functions.clock import minute_file_name, minute_label
 from postharbor.operators.ordered import SLICE, with_running_sums
 from postharbor.operators.parsing import parse_as
+from postharbor.session import listing_by_cores
 from postharbor.sources.folders import Folder, escape_glob
 from postharbor.sources.tables import batch_limit
 
 VERSION_TYPE = "struct<file_name: string, written: timestamp, part: bigint, offset: bigint, row: bigint>"
-LINE_FILES = {"lineSep": "\n", "recursiveFileLookup": "true"}
+FOLDER_COLUMNS = {"session_id": "bigint", "minute": "string"}
 
 
 class LandingFolder:
@@ -25,11 +26,13 @@ class LandingFolder:
 
     A landed file is either a plain file, such as ``posts_2024-03-09-2100.log``, or a folder of
     parts, which many tasks can write at once: ``minute=2024-03-09-2100`` stands for that same file,
-    and ``file_name=...`` for a file of any name.
-    Readers get ``file_name``, ``line``, ``landed_at`` and a ``version`` that orders lines by
-    file name and then by their place in the file.
+    and ``file_name=...`` for a file of any name. Readers get ``file_name``, ``line``, ``landed_at``
+    and a ``version`` that orders lines by file name and then by their place in the file.
     """
 
+    FORMAT = "text"
+    FILE_COLUMNS = {"line": "string"}
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -38,15 +41,18 @@ class LandingFolder:
     def writer(self, posts: DataFrame) -> DataStreamWriter:
         """Land each post's raw ``line`` under its session and its minute of arrival.
 
-        Spark's file sink lists finished files in a log that readers of the folder follow, so
-        they see no half-written file and nothing twice.
+        Quiet minutes are gathered into one file each and busy ones split over many tasks. Spark's
+        file sink lists finished files in a log that readers of the folder follow, so they see no
+        half-written file and nothing twice.
         """
-        return self._by_minute(posts, "line").format("text")
+        rows = posts.withColumn("minute", minute_label("received_at")).select(*self.FILE_COLUMNS, *FOLDER_COLUMNS)
+        writer = rows.hint("rebalance", *FOLDER_COLUMNS).writeStream.partitionBy(*FOLDER_COLUMNS)
+        return writer.format(self.FORMAT).option("path", self.folder.path)
 
-    def read(self, files: Sequence[str] | None = None) -> DataFrame:
+    def read(self, paths: Sequence[str] | None = None) -> DataFrame:
         """All landed lines, or those of some of the paths that :meth:`files` returned."""
-        paths = [self.folder.path] if files is None else files
-        return self._lines(self.spark.read.options(**LINE_FILES).text([escape_glob(path) for path in paths]))
+        chosen = [self.folder.path] if paths is None else paths
+        return self._lines(self._load(self.spark.read, [escape_glob(path) for path in chosen]))
 
     def numbered_lines(self) -> DataFrame:
         """``file_name``, ``line_no`` and ``line``, the form in which the audits and archives take lines.
@@ -62,7 +68,8 @@ class LandingFolder:
 
         A ``bounded`` batch takes ``max_files`` files at most, or else what suits the cluster's size.
         """
-        return self._lines(self._stream_rows(batch_limit(self.spark, max_files) if bounded else {}))
+        limit = batch_limit(self.spark, max_files) if bounded else {}
+        return self._lines(self._load(self.spark.readStream.options(**limit), self.folder.path))
 
     def stream_json(self, schema: StructType | str) -> DataFrame:
         """The rows of each new file in the given schema; a bad line gives a row of nulls."""
@@ -70,44 +77,40 @@ class LandingFolder:
 
     def stream_sessions(self) -> DataFrame:
         """The ``session_id`` of each line that a collector lands here."""
-        reader = self.spark.readStream.schema("line string, session_id bigint, minute string")
-        return reader.option("lineSep", "\n").text(self.folder.path).select("session_id")
+        reader = self.spark.readStream.schema(_schema(self.FILE_COLUMNS | FOLDER_COLUMNS))
+        return reader.load(self.folder.path, self.FORMAT, lineSep="\n").select("session_id")
 
     def files(self) -> dict[str, list[str]]:
         """The paths of the finished parts of every landed file, by file name."""
-        paths = self.spark.range(1).select(
-            F.explode(F.from_json(F.lit(json.dumps(self.read().inputFiles())), "array<string>"))
-        )
+        listed = F.from_json(F.lit(json.dumps(self.read().inputFiles())), "array<string>")
+        uris, uri = self.spark.range(1).select(F.explode(listed).alias("uri")), F.col("uri")
         parts: dict[str, list[str]] = {}
-        for name, path in paths.select(_file_name(F.col("col")), _unescape(F.col("col"))).collect():
+        for name, path in uris.select(_file_name(uri), _unescape(uri)).collect():
             parts.setdefault(name, []).append(path)
         return parts
 
-    def _stream_rows(self, limit: dict[str, int]) -> DataFrame:
-        return self.spark.readStream.options(**LINE_FILES, **limit).text(self.folder.path)
+    def _load(self, reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
+        with listing_by_cores(self.spark):
+            return reader.load(path, self.FORMAT, _schema(self.FILE_COLUMNS), lineSep="\n", recursiveFileLookup=True)
 
-    def _by_minute(self, posts: DataFrame, *columns: str) -> DataStreamWriter:
-        """Gather small minutes into few files and split busy ones over many tasks."""
-        rows = posts.select(*columns, "session_id", minute_label("received_at").alias("minute"))
-        return rows.hint("rebalance", "session_id", "minute").writeStream.partitionBy("session_id", "minute")
+    def _lines(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("file_name", _file_name(F.col("_metadata.file_path"))).select(
+            "file_name",
+            "line",
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+            self._version().alias("version"),
+        )
 
-    def _lines(self, text: DataFrame) -> DataFrame:
-        path, part_name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
-        landed_at = F.col("_metadata.file_modification_time")
-        version = F.struct(
+    def _version(self) -> Column:
+        # A minute grows batch by batch, so its parts follow each other in time, not by name.
+        in_minute = _folder_value(F.col("_metadata.file_path"), "minute") != ""
+        return F.struct(
             F.col("file_name"),
-            # A minute grows batch by batch, so its parts follow each other in time, not by name.
-            F.when(path.rlike("/minute=[^/]+/[^/]+$"), landed_at),
-            F.regexp_extract(part_name, r"^part-(\d+)", 1).try_cast("bigint"),
+            F.when(in_minute, F.col("_metadata.file_modification_time")),
+            F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("bigint"),
             F.col("_metadata.file_block_start"),
             F.lit(None),
-        )
-        return text.withColumn("file_name", _file_name(path)).select(
-            "file_name",
-            F.col("value").alias("line"),
-            landed_at.alias("landed_at"),
-            version.cast(VERSION_TYPE).alias("version"),
-        )
+        ).cast(VERSION_TYPE)
 
 
 class NumberedLanding(LandingFolder):
@@ -117,32 +120,15 @@ class NumberedLanding(LandingFolder):
     when the feed's own order must decide, whatever the clock and the batches did.
     """
 
-    SCHEMA = "line string, seq bigint, session_id bigint, minute string"
-
-    def writer(self, posts: DataFrame) -> DataStreamWriter:
-        return self._by_minute(posts, "line", "seq").format("parquet")
-
-    def read(self, files: Sequence[str] | None = None) -> DataFrame:
-        paths = [self.folder.path] if files is None else files
-        reader = self.spark.read.schema(self.SCHEMA).option("basePath", self.folder.path)
-        return self._lines(reader.parquet(*map(escape_glob, paths)))
+    FORMAT = "parquet"
+    FILE_COLUMNS = {"line": "string", "seq": "bigint"}
 
     def numbered_lines(self) -> DataFrame:
+        """The lines with their ``seq`` as ``line_no``."""
         return self.read().select("file_name", F.col("version.row").alias("line_no"), "line")
 
-    def stream_sessions(self) -> DataFrame:
-        return self._stream_rows({}).select("session_id")
-
-    def _stream_rows(self, limit: dict[str, int]) -> DataFrame:
-        return self.spark.readStream.schema(self.SCHEMA).options(**limit).parquet(self.folder.path)
-
-    def _lines(self, rows: DataFrame) -> DataFrame:
-        return rows.select(
-            minute_file_name(F.col("minute")).alias("file_name"),
-            "line",
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-            _known_version(F.lit(None), F.col("seq")).alias("version"),
-        )
+    def _version(self) -> Column:
+        return _known_version(F.lit(None), F.col("seq"))
 
 
 def with_versions(lines: DataFrame) -> DataFrame:
@@ -164,9 +150,13 @@ def _known_version(file_name: Column, number: Column) -> Column:
     return F.struct(file_name, F.lit(None), F.lit(None), F.lit(None), number).cast(VERSION_TYPE)
 
 
+def _schema(columns: dict[str, str]) -> str:
+    return ", ".join(f"{name} {type_name}" for name, type_name in columns.items())
+
+
 def _file_name(uri: Column) -> Column:
     """The landed file that a part belongs to. Spark escapes a folder's value, and the URI escapes it again."""
-    minute, named = (F.regexp_extract(uri, f"/{key}=([^/]+)/[^/]+$", 1) for key in ("minute", "file_name"))
+    minute, named = _folder_value(uri, "minute"), _folder_value(uri, "file_name")
     return (
         F.when(minute != "", minute_file_name(minute))
         .when(named != "", _unescape(_unescape(named)))
@@ -174,5 +164,9 @@ def _file_name(uri: Column) -> Column:
     )
 
 
+def _folder_value(uri: Column, key: str) -> Column:
+    return F.regexp_extract(uri, f"/{key}=([^/]+)/[^/]+$", 1)
+
+
 def _unescape(name: Column) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postharbor.functions.text import clean_terms
 from postharbor.operators.filters import track
 from postharbor.operators.parsing import parse_feed
+from postharbor.session import defaults
 from postharbor.sources.landing import LandingFolder
 from postharbor.storage.ledger import Ledger
 from postharbor.storage.table import Batch
@@ -19,6 +20,8 @@ from postharbor.streaming.job import UNTIL_STOPPED, Job, TableJob, Trigger
 from postharbor.terms import TRACK_PHRASES
 
 FEED_SCHEMA = "seq bigint, session_id bigint, received_at timestamp, payload string"
+# A few megabytes can make hundreds of minute files, which are too many to leave to one task.
+MANY_SMALL_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
 
 
 class Collector(Job):
@@ -35,7 +38,8 @@ class Collector(Job):
 
     def start(self, stream: DataFrame, trigger: Trigger = UNTIL_STOPPED) -> StreamingQuery:
         writer = self.landing.writer(track(parse_feed(stream), self._phrases))
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start(self.landing.folder.path)
+        with defaults(stream.sparkSession, MANY_SMALL_FILES):
+            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
 class ReceivedCounter(TableJob):

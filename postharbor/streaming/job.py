@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from postharbor.session import listing_by_cores
 from postharbor.storage.table import Batch
 
 Trigger = Mapping[str, str | bool]
@@ -37,7 +38,8 @@ class Job(ABC):
 
     def run_once(self, stream: DataFrame) -> Self:
         """Work off what has arrived, then stop."""
-        self.start(stream, ONCE).awaitTermination()
+        with listing_by_cores(stream.sparkSession):
+            self.start(stream, ONCE).awaitTermination()
         return self
 
 
