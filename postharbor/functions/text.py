@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from postharbor.functions.constants import constant_array
+
 SPACE_AND_CONTROLS = "".join(map(chr, range(0x21)))
 WORD_PATTERN = r"[\p{L}\p{N}]+"
 
@@ -20,7 +22,7 @@ def clean_terms(terms: Iterable[str | None]) -> list[str]:
 
 def term_array(terms: Iterable[str | None]) -> Column:
     """The cleaned terms as a constant array."""
-    return F.lit(clean_terms(terms)).cast("array<string>")
+    return constant_array(clean_terms(terms), "array<string>")
 
 
 def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:

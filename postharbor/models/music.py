@@ -45,28 +45,33 @@ class MusicClassifier:
     def train(cls, examples: DataFrame, path: str) -> MusicClassifier:
         """Learn from ``text`` and boolean ``label``, and save the model to a new path.
 
-        The keyword list counts as one example of music and the empty text as one of the
-        opposite, so that there is a model even before any label exists.
+        Both classes weigh the same, so that music is not missed for being the rarer one. The keyword
+        list counts as one example of music and the empty text as one of the opposite, so that there
+        is a model even before any label exists.
         """
         keywords = F.struct(F.array_join(term_array(MUSIC_KEYWORDS), " ").alias("text"), F.lit(True).alias("label"))
         nothing = F.struct(F.lit("").alias("text"), F.lit(False).alias("label"))
         prior = examples.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(keywords, nothing)))
+        rows = stage(examples.select("text", "label").unionByName(prior), "examples")
+        music_share = rows.agg(F.avg(F.col("label").cast("double"))).first()[0]
+        weight = F.when(F.col("label"), 0.5 / music_share).otherwise(0.5 / (1 - music_share))
         stages = [
             RegexTokenizer(inputCol="text", outputCol="_words", pattern=WORD_PATTERN, gaps=False),
             HashingTF(inputCol="_words", outputCol="_features", numFeatures=HASHED_WORDS, binary=True),
-            # Few words tell music apart. Without scaling, the penalty keeps rare words from explaining wrong labels.
+            # Without scaling, the penalty keeps rare words from explaining away wrong labels.
             LogisticRegression(
                 featuresCol="_features",
+                weightCol="weight",
                 probabilityCol="_chances",
                 rawPredictionCol="",
                 predictionCol="",
-                regParam=0.001,
+                regParam=0.002,
                 standardization=False,
                 maxIter=20,
             ),
         ]
-        rows = examples.select("text", "label").unionByName(prior).withColumn("label", F.col("label").cast("double"))
-        Pipeline(stages=stages).fit(stage(rows, "examples")).save(path)
+        weighted = rows.withColumns({"weight": weight, "label": F.col("label").cast("double")})
+        Pipeline(stages=stages).fit(weighted).save(path)
         # The fitted model drags its training summary into every task; the saved one does not.
         return cls.load(path)
 

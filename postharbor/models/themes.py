@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postharbor.functions.constants import constant_array
 from postharbor.functions.text import contains_any, words
 from postharbor.operators.parsing import parse_posts
-from postharbor.terms import MUSIC_KEYWORDS
+from postharbor.terms import MUSIC_KEYWORDS, TRACK_PHRASES
 from postharbor.workspace import stage
 
 # Words that give music talk away although the keyword filter does not list them.
@@ -29,6 +28,29 @@ def discover_themes(documents: DataFrame, topics: int = 12, terms: int = 10, see
     ``music_share`` is the part of a topic's posts that speak of music, and ``example_doc_id``
     its most typical post. Equal texts are learned from once, so a viral post is not a theme.
     """
+    texts = stage(_distinct_texts(documents), "texts")
+    counter = CountVectorizer(
+        inputCol="content",
+        outputCol="features",
+        vocabSize=VOCABULARY_SIZE,
+        minDF=2,
+        maxDF=max(MAX_SHARE_OF_TEXTS * texts.count(), 2),
+        binary=True,
+    ).fit(texts)
+    vocabulary = counter.vocabulary
+    if not vocabulary:
+        return _summarise(texts.withColumn("mix", F.array(F.lit(0.0))), [])
+
+    counted = counter.transform(texts)
+    lda = LDA(k=topics, seed=seed, maxIter=20, subsamplingRate=0.5, learningOffset=1.0, optimizeDocConcentration=False)
+    model = lda.fit(counted)
+    described = sorted(model.describeTopics(terms).collect())
+    top_terms = [[vocabulary[index] for index in topic.termIndices] for topic in described]
+    return _summarise(model.transform(counted).withColumn("mix", vector_to_array("topicDistribution")), top_terms)
+
+
+def _distinct_texts(documents: DataFrame) -> DataFrame:
+    """Each text once, with its number of posts and its words, less those that say nothing of a theme."""
     texts = (
         parse_posts(documents, column="doc")
         .groupBy("text")
@@ -40,45 +62,23 @@ def discover_themes(documents: DataFrame, topics: int = 12, terms: int = 10, see
             words(F.regexp_replace("text", NAMES_AND_LINKS, " ")).alias("words"),
         )
     )
-    texts = stage(StopWordsRemover(inputCol="words", outputCol="content").transform(texts).drop("words"), "texts")
-    text_count = texts.count()
-    counter = CountVectorizer(
-        inputCol="content",
-        outputCol="features",
-        vocabSize=VOCABULARY_SIZE,
-        minDF=2,
-        maxDF=max(MAX_SHARE_OF_TEXTS * text_count, 2),
-        binary=True,
-    ).fit(texts)
-    if not counter.vocabulary:
-        return _summarise(texts.withColumns({"topic": F.lit(None).cast("int"), "strength": F.lit(0.0)}), [])
-
-    counted = counter.transform(texts)
-    model = LDA(
-        k=topics, seed=seed, maxIter=20, subsamplingRate=0.5, learningOffset=1.0, optimizeDocConcentration=False
-    ).fit(counted)
-    mix = vector_to_array("topicDistribution")
-    assigned = model.transform(counted).withColumn("strength", F.array_max(mix))
-    assigned = assigned.withColumn(
-        "topic", F.when(F.col("strength") > 0, F.array_position(mix, F.col("strength")) - 1).cast("int")
-    )
-    vocabulary = counter.vocabulary
-    described = model.describeTopics(terms).orderBy("topic").collect()
-    return _summarise(assigned, [[vocabulary[index] for index in topic.termIndices] for topic in described])
+    stop_words = StopWordsRemover.loadDefaultStopWords("english") + " ".join(TRACK_PHRASES).split()
+    return StopWordsRemover(inputCol="words", outputCol="content", stopWords=stop_words).transform(texts).drop("words")
 
 
-def _summarise(assigned: DataFrame, top_terms: list[list[str]]) -> DataFrame:
-    terms = F.from_json(F.lit(json.dumps(top_terms)), "array<array<string>>")
+def _summarise(texts: DataFrame, top_terms: list[list[str]]) -> DataFrame:
+    strength = F.array_max("mix")
+    topic = F.when(strength > 0, F.array_position("mix", strength) - 1).cast("int")
     return (
-        assigned.groupBy("topic")
+        texts.groupBy(topic.alias("topic"))
         .agg(
             F.sum("posts").alias("posts"),
             F.sum(F.when(F.col("music"), F.col("posts")).otherwise(0)).alias("music_posts"),
-            F.max_by("doc_id", F.struct("strength", "doc_id")).alias("example_doc_id"),
+            F.max_by("doc_id", F.struct(strength, "doc_id")).alias("example_doc_id"),
         )
         .select(
             "topic",
-            F.get(terms, "topic").alias("terms"),
+            F.get(constant_array(top_terms, "array<array<string>>"), "topic").alias("terms"),
             "posts",
             (F.col("posts") / F.sum("posts").over(Window.partitionBy())).alias("share"),
             (F.col("music_posts") / F.col("posts")).alias("music_share"),

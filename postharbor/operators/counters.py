@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from postharbor.functions.clock import (
     period_start,
 )
 from postharbor.functions.text import is_decimal
+from postharbor.operators.combine import side_by_side, stack
 from postharbor.operators.filters import is_excluded, is_tracked, kept_posts, only_posts
 from postharbor.operators.keyed import latest_by_key
 from postharbor.operators.ordered import SLICE, with_running_sums
@@ -28,22 +28,6 @@ TICK_SECONDS = 30
 TICKS_PER_ARRAY = 10_000
 
 
-def stack(*parts: DataFrame) -> DataFrame:
-    """Union by name; a column that a part lacks is null in its rows."""
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-
-
-def side_by_side(*totals: DataFrame) -> DataFrame:
-    """Put the columns of several one-row aggregates into one row."""
-    stacked = stack(*totals)
-    return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
-
-
-def sum_or_zero(value: Column | str) -> Column:
-    """A sum that is 0, not null, when there is nothing to add."""
-    return F.coalesce(F.sum(value), F.lit(0))
-
-
 def settled_batches(ledger: DataFrame) -> DataFrame:
     """Each batch of a counter ledger once. A replayed batch belongs to the session that replayed it."""
     return latest_by_key(ledger, "batch_id", ["flushed_at", "session_id", "n"])
@@ -51,7 +35,7 @@ def settled_batches(ledger: DataFrame) -> DataFrame:
 
 def total_received(counts: DataFrame) -> DataFrame:
     """One row with the sum of ``n``."""
-    return counts.agg(sum_or_zero("n").alias("total_received"))
+    return counts.agg(F.zeroifnull(F.sum("n")).alias("total_received"))
 
 
 def session_totals(counts: DataFrame) -> DataFrame:
@@ -78,7 +62,7 @@ def current_session(sessions: DataFrame) -> Column:
 def progress_report(counts: DataFrame, documents: DataFrame, session: Column) -> DataFrame:
     """One row with the three headline counters. ``counts`` holds ``session_id`` and ``n``."""
     received = counts.withColumn("in_session", F.when(F.col("session_id") == session, F.col("n"))).agg(
-        sum_or_zero("n").alias("total_received"), sum_or_zero("in_session").alias("session_received")
+        F.zeroifnull(F.sum("n")).alias("total_received"), F.zeroifnull(F.sum("in_session")).alias("session_received")
     )
     return side_by_side(received, unique_stored(documents)).select(
         "total_received", "unique_stored", "session_received"

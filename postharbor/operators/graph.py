@@ -6,12 +6,12 @@ and plans do not grow.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postharbor.operators.counters import stack
+from postharbor.operators.combine import stack
 from postharbor.operators.skew import HotKeys, join_many_to_one
-from postharbor.workspace import stage
+from postharbor.workspace import cached, stage
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -21,20 +21,16 @@ def follow_links(links: DataFrame) -> DataFrame:
     Each iteration lets a walk take over the progress of the one it has reached, which doubles
     its length, so a chain of a million steps takes twenty iterations.
     """
-    first_step = links.select(
-        "id", F.col("next").alias("end"), F.lit(1).cast("bigint").alias("steps"), F.lit(False).alias("done")
-    )
-    walking = stage(first_step, "walks")
-    finished = [walking.where("done")]
+    first_step = {"end": F.col("next"), "steps": F.lit(1).cast("bigint"), "done": F.lit(False)}
+    walking = stage(links.withColumns(first_step).select("id", *first_step), "walks")
+    finished = [walking.limit(0)]
     open_walks, open_before = walking.count(), None
     # Every length up to the longest occurs, so an iteration that ends no walk leaves only circles.
     while open_walks not in (0, open_before):
-        walks, open_now = _stage_with_total(
-            _jump(walking, stack(walking, *finished), open_walks), F.count_if(~F.col("done")), "walks"
-        )
+        walks = stage(_jump(walking, stack(walking, *finished), open_walks), "walks")
         walking = walks.where(~F.col("done"))
         finished.append(walks.where("done"))
-        open_walks, open_before = open_now, open_walks
+        open_walks, open_before = walking.count(), open_walks
     return stack(walking.select("id"), *finished).select("id", "end", "steps")
 
 
@@ -60,15 +56,14 @@ def nearest_marked(nodes: DataFrame) -> DataFrame:
     """
     nodes = stage(nodes.where(F.col("marked") | (F.size("links") > 0)), "nodes")
     unmarked = nodes.where(~F.col("marked"))
-    chains = follow_links(unmarked.where(F.size("links") == 1).select("id", F.get("links", 0).alias("next")))
-    chains = chains.where(F.col("end").isNotNull())
-    marked = nodes.where("marked").select(
-        "id", F.struct(F.lit(0).cast("bigint").alias("hops"), F.col("id").alias("source_id")).alias("best")
-    )
+    single_links = unmarked.where(F.size("links") == 1).select("id", F.get("links", 0).alias("next"))
+    chains = follow_links(single_links).where(F.col("end").isNotNull())
+
+    already_there = F.struct(F.lit(0).cast("bigint").alias("hops"), F.col("id").alias("source_id"))
+    marked = nodes.where("marked").select("id", already_there.alias("best"))
     forks = _settle_forks(unmarked.where(F.size("links") > 1), chains, marked)
-    return stack(forks, _extend(chains, stack(marked, forks))).select(
-        "id", F.col("best.hops").cast("int").alias("hops"), "best.source_id"
-    )
+    routes = stack(forks, _extend(chains, stack(marked, forks), HotKeys.of(chains, "end")))
+    return routes.select("id", F.col("best.hops").cast("int").alias("hops"), "best.source_id")
 
 
 def _settle_forks(forks: DataFrame, chains: DataFrame, marked: DataFrame) -> DataFrame:
@@ -76,27 +71,31 @@ def _settle_forks(forks: DataFrame, chains: DataFrame, marked: DataFrame) -> Dat
     settled = marked.limit(0)
     if forks.isEmpty():
         return settled
-    branches = forks.select("id", F.explode("links").alias("next"))
-    crossed = join_many_to_one(branches, chains.withColumnRenamed("id", "next"), "next", spread_by="id")
-    branches = stage(
-        crossed.select("id", F.coalesce("end", "next").alias("end"), (F.zeroifnull("steps") + 1).alias("steps")),
-        "branches",
-    )
+    branches = stage(_cross_chains(forks.select("id", F.explode("links").alias("next")), chains), "branches")
     hot = HotKeys.of(branches, "end")
     improved = marked
     while not improved.isEmpty():
         offers = _extend(branches, improved, hot).withColumnRenamed("best", "offer")
-        better = F.col("offer").isNotNull() & (F.col("best").isNull() | (F.col("offer") < F.col("best")))
-        routes = stack(settled, offers).groupBy("id").agg(F.min("best").alias("best"), F.min("offer").alias("offer"))
-        routes = stage(routes.select("id", F.least("best", "offer").alias("best"), better.alias("improved")), "forks")
+        compared = (
+            stack(settled, offers)
+            .groupBy("id")
+            .agg(F.min("best").alias("before"), F.min(F.coalesce("best", "offer")).alias("best"))
+            .select("id", "best", (~F.col("best").eqNullSafe(F.col("before"))).alias("improved"))
+        )
+        routes = stage(compared, "forks")
         settled, improved = routes.drop("improved"), routes.where("improved").drop("improved")
     return settled
 
 
-def _extend(walks: DataFrame, routes: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def _cross_chains(links: DataFrame, chains: DataFrame) -> DataFrame:
+    """Lengthen each link by the chain that it leads into, if any."""
+    crossed = join_many_to_one(links, chains.withColumnRenamed("id", "next"), "next", spread_by="id")
+    return crossed.select("id", F.coalesce("end", "next").alias("end"), (F.zeroifnull("steps") + 1).alias("steps"))
+
+
+def _extend(walks: DataFrame, routes: DataFrame, hot_ends: HotKeys) -> DataFrame:
     """Put each walk in front of the best route from its end."""
-    hot = hot or HotKeys.of(walks, "end")
-    joined = hot.join(walks, routes.withColumnRenamed("id", "end"), "end", spread_by="id", how="inner")
+    joined = hot_ends.join(walks, routes.withColumnRenamed("id", "end"), "end", spread_by="id", how="inner")
     return joined.select("id", F.col("best").withField("hops", F.col("best.hops") + F.col("steps")).alias("best"))
 
 
@@ -104,53 +103,43 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     """Weighted PageRank over distinct ``source``, ``target`` and ``weight`` rows.
 
     Returns ``node``, ``incoming`` weight and ``score``. A node without outgoing edges passes its
-    score to all nodes. Since scores sum to 1, what every node gets alike follows from what
-    travelled along edges, and only nodes with incoming edges need a row between iterations.
+    score to all nodes. Since scores sum to 1, the base that every node gets alike follows from
+    what was passed along edges, and only nodes with incoming edges need a row between iterations.
     The edges are partitioned once and stay in place.
     """
     edges = stage(edges, "edges")
-    ends = stack(
-        edges.select(F.col("source").alias("node"), F.col("weight").alias("outgoing")),
-        edges.select(F.col("target").alias("node"), F.col("weight").alias("incoming")),
-    )
-    nodes = ends.groupBy("node").agg(
-        F.sum("outgoing").alias("outgoing"), F.zeroifnull(F.sum("incoming")).alias("incoming")
-    )
-    nodes = stage(nodes, "nodes")
+    nodes = stage(_node_weights(edges), "nodes")
     node_count = nodes.count()
     if not node_count:
         return nodes.select("node", "incoming", F.lit(0.0).alias("score"))
 
     hot = HotKeys.of(edges, "source")
     on = hot.join_columns("source")
-    totals = hot.replicate(nodes.select(F.col("node").alias("source"), "outgoing"), "source")
     shares = (
         hot.salt(edges, "source", spread_by="target")
-        .join(totals, on)
+        .join(hot.replicate(nodes.withColumnRenamed("node", "source"), "source"), on)
         .select(*on, "target", (F.col("weight") / F.col("outgoing")).alias("share"))
         .repartition(*on)
         .sortWithinPartitions(*on)
-        .persist()
     )
-    base, passed = 1 / node_count, nodes.select(F.col("node").alias("source"), F.lit(0.0).alias("passed")).limit(0)
-    try:
+    passed = nodes.select("node", F.lit(0.0).alias("passed")).limit(0)
+    score = F.lit(1 / node_count)
+    with cached(shares):
         for _ in range(iterations):
-            score = base + damping * F.zeroifnull("passed")
-            passed = (
-                shares.join(hot.replicate(passed, "source"), on, "left")
-                .groupBy(F.col("target").alias("source"))
+            passing = (
+                shares.join(hot.replicate(passed.withColumnRenamed("node", "source"), "source"), on, "left")
+                .groupBy(F.col("target").alias("node"))
                 .agg(F.sum(F.col("share") * score).alias("passed"))
             )
-            passed, total = _stage_with_total(passed, F.sum("passed"), "ranks")
-            base = (1 - damping * total) / node_count
-    finally:
-        shares.unpersist()
-    scored = nodes.join(passed.withColumnRenamed("source", "node"), "node", "left")
-    return scored.select("node", "incoming", (base + damping * F.zeroifnull("passed")).alias("score"))
-
-
-def _stage_with_total(rows: DataFrame, total: Column, purpose: str) -> tuple[DataFrame, float]:
-    """Stage rows, of which there must be some, and take an aggregate from the same pass."""
-    observation = Observation()
-    staged = stage(rows.observe(observation, total.alias("total")), purpose)
-    return staged, observation.get["total"]
+            passed = stage(passing, "ranks")
+            base = (1 - damping * passed.agg(F.sum("passed")).first()[0]) / node_count
+            score = base + damping * F.zeroifnull("passed")
+    return nodes.join(passed, "node", "left").select("node", "incoming", score.alias("score"))
+
+
+def _node_weights(edges: DataFrame) -> DataFrame:
+    ends = stack(
+        edges.select(F.col("source").alias("node"), F.col("weight").alias("outgoing")),
+        edges.select(F.col("target").alias("node"), F.col("weight").alias("incoming")),
+    )
+    return ends.groupBy("node").agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("outgoing", "incoming")])

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postharbor.functions.text import clean_terms, contains_any, term_array, terms_in, words
-from postharbor.operators.counters import stack
+from postharbor.operators.combine import stack
 from postharbor.operators.filters import is_excluded, kept_posts, only_posts
 from postharbor.operators.keyed import latest_by_key, latest_deliveries, latest_posts, top_by_key
 from postharbor.operators.skew import HotKeys
@@ -144,7 +144,7 @@ def suggest_keywords(
         posts.select("excluded", F.explode(F.array_distinct(words("text"))).alias("word"))
         .groupBy("word")
         .agg(excluded.alias("in_excluded"), kept.alias("in_kept"))
-        .where((F.col("in_excluded") >= min_posts) & ((F.col("in_kept") > 0) | ~contains_any("word", keywords)))
+        .where((F.col("in_excluded") >= min_posts) & ~contains_any("word", keywords))
         .orderBy(*order)
         .limit(count)
         .select(

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import json
-
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from postharbor.functions.constants import constant_array
 from postharbor.functions.text import evaluate_once, substrings
 from postharbor.operators.keyed import Columns, as_list
 from postharbor.operators.skew import join_many_to_one
@@ -44,7 +43,7 @@ class TermMatcher:
         if self._inline is None:
             rows = rows.join(self._candidates(rows, text, as_list(row_key)), row_key, "left")
             return rows.withColumn("matches", _occurring(F.coalesce("matches", F.array()), text))
-        entries = F.from_json(F.lit(json.dumps([row.asDict() for row in self._inline])), ArrayType(self._terms.schema))
+        entries = constant_array([row.asDict() for row in self._inline], ArrayType(self._terms.schema))
         if len(self._inline) <= MAX_SCANNED_TERMS:
             return rows.withColumn("matches", _occurring(entries, text))
         places = _places_of_occurring([row.term for row in self._inline], text)

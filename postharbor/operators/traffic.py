@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postharbor.functions.clock import (
@@ -69,15 +69,19 @@ def lag_by_minute(deliveries: DataFrame) -> DataFrame:
         .groupBy(period_start("received_at", MINUTE).alias("minute"), delivery_lag().alias("lag"))
         .count()
     )
-    totals = histogram.groupBy("minute").agg(F.sum("count").alias("posts"))
     sliced = histogram.withColumn(SLICE, floor_div(F.col("lag"), LAGS_PER_SLICE))
+    totals = (
+        sliced.groupBy("minute", SLICE)
+        .agg(F.sum("count").alias("posts"))
+        .withColumn("posts", F.sum("posts").over(Window.partitionBy("minute")))
+    )
     percentiles = [
         F.min(F.when(F.col("up_to") * 100 >= F.col("posts") * percent, F.col("lag"))).alias(f"p{percent}_ms")
         for percent in LAG_PERCENTILES
     ]
     return (
         with_running_sums(sliced, "minute", "lag", {"up_to": F.col("count")})
-        .join(totals, "minute")
+        .join(totals, ["minute", SLICE])
         .groupBy("minute", "posts")
         .agg(
             *percentiles,

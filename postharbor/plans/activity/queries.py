@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postharbor.operators.threads import rank_authors, thread_roots
-from postharbor.sources.replay import replay_in_order
 from postharbor.sources.tables import read_table, stream_table
 from postharbor.streaming.first_seen import EventTimeCounts, FirstDeliveries, ReplyPairs
+from postharbor.streaming.replay import replay_in_order
 from postharbor.streaming.upserts import AuthorUpsert
 from postharbor.streaming.windows import AuthorBursts, TopHashtags
 from postharbor.workspace import scratch_folder

@@ -10,12 +10,12 @@ from postharbor.operators.counters import progress_report, settled_batches
 from postharbor.operators.filters import only_posts, track
 from postharbor.operators.parsing import classify_lines, parse_feed, parse_posts, trim_payloads
 from postharbor.sources.landing import LandingFolder, NumberedLanding
-from postharbor.sources.replay import Replay, replay_in_order
 from postharbor.sources.tables import read_table, stream_table
 from postharbor.storage.documents import DocumentStore
 from postharbor.storage.ledger import Ledger
 from postharbor.streaming.collector import Collector, CountingCollector
 from postharbor.streaming.ingest import Ingest
+from postharbor.streaming.replay import Replay, replay_in_order
 from postharbor.streaming.upserts import DeleteAwareIngest
 from postharbor.workspace import scratch_folder
 

@@ -11,8 +11,8 @@ from postharbor.operators import keywords
 from postharbor.operators.filters import exclude_keywords
 from postharbor.operators.history import outdated_by_exclusion
 from postharbor.operators.threads import spread_from_excluded
-from postharbor.sources.replay import Replay
 from postharbor.sources.tables import read_table, stream_table
+from postharbor.streaming.replay import Replay
 from postharbor.streaming.upserts import RuledUpsert, TopicRouter
 from postharbor.streaming.windows import SlidingExclusionRate
 from postharbor.workspace import scratch_folder

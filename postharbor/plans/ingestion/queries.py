@@ -11,12 +11,12 @@ from postharbor.operators.keyed import latest_with_count, to_documents
 from postharbor.operators.parsing import with_object
 from postharbor.operators.schema import field_drift, field_types, infer_schema
 from postharbor.sources.landing import with_versions
-from postharbor.sources.replay import LineReplay, Replay, replay_in_order, restore_files
 from postharbor.sources.tables import distinct_lines, read_table, stream_table
 from postharbor.storage.archive import write_shards
 from postharbor.storage.documents import DocumentStore
 from postharbor.streaming.ingest import CatchUp, Ingest, JournaledIngest
 from postharbor.streaming.job import CrashDrill, append_to_parquet
+from postharbor.streaming.replay import LineReplay, Replay, replay_in_order, restore_files
 from postharbor.streaming.upserts import CountedUpsert, PostUpsert
 from postharbor.streaming.validation import DeclaredIngest, LineParser
 from postharbor.workspace import scratch_folder

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from postharbor.models.forecast import backtest
 from postharbor.operators import counters, sketches, traffic
 from postharbor.operators.filters import kept_posts, only_posts
-from postharbor.sources.replay import LineReplay, replay_in_order
 from postharbor.sources.tables import read_table
 from postharbor.storage.documents import DocumentStore
 from postharbor.streaming.health import HealthMonitor
 from postharbor.streaming.ingest import Ingest
 from postharbor.streaming.job import ONCE
+from postharbor.streaming.replay import LineReplay, replay_in_order
 from postharbor.streaming.windows import IntervalCounts
 from postharbor.workspace import scratch_folder, stage
 

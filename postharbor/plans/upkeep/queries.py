@@ -11,11 +11,11 @@ from postharbor.operators.matching import rule_terms
 from postharbor.operators.parsing import parse_posts
 from postharbor.operators.sketches import key_filter, with_maybe_present
 from postharbor.sources.landing import with_versions
-from postharbor.sources.replay import replay_in_order
 from postharbor.sources.tables import read_table
 from postharbor.storage import upkeep
 from postharbor.storage.archive import Archive, compact_lines
 from postharbor.storage.documents import DocumentStore
+from postharbor.streaming.replay import replay_in_order
 from postharbor.streaming.upserts import LoggedUpsert
 from postharbor.workspace import scratch_folder, stage
 

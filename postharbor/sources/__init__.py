@@ -1 +1 @@
-"""Where rows come from: captured tables, the landing folder, and replays of one into the other."""
+"""Where rows come from: captured tables and the landing folder."""

@@ -42,13 +42,14 @@ class Folder:
         if self.has(new) or not self._files.rename(self._at(old), self._at(new)):
             raise OSError(f"could not rename {old} to {new} in {self.path}")
 
-    def publish(self, name: str, text: str) -> None:
-        """Write a small new file that readers see whole or not at all."""
+    def publish(self, name: str, text: str, modified_ms: int) -> None:
+        """Write a small new file that readers see whole or not at all, dated where the file system allows."""
         stream = self._files.create(self._at(f"_{name}"))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self._files.setTimes(self._at(f"_{name}"), modified_ms, -1)
         self.rename(f"_{name}", name)
 
     def _at(self, name: str):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -11,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from postharbor.functions.clock import minute_file_name, minute_label
+from postharbor.functions.constants import constant_array
 from postharbor.operators.ordered import SLICE, with_running_sums
 from postharbor.operators.parsing import parse_as
 from postharbor.session import listing_by_cores
@@ -82,7 +82,7 @@ class LandingFolder:
 
     def files(self) -> dict[str, list[str]]:
         """The paths of the finished parts of every landed file, by file name."""
-        listed = F.from_json(F.lit(json.dumps(self.read().inputFiles())), "array<string>")
+        listed = constant_array(self.read().inputFiles(), "array<string>")
         uris, uri = self.spark.range(1).select(F.explode(listed).alias("uri")), F.col("uri")
         parts: dict[str, list[str]] = {}
         for name, path in uris.select(_file_name(uri), _unescape(uri)).collect():

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postharbor.functions.clock import MINUTE, file_minute, floor_div, minute_label, period_start, utc_day, utc_hour
 from postharbor.functions.variants import as_string, entry_texts
-from postharbor.operators.counters import stack
+from postharbor.operators.combine import stack
 from postharbor.operators.keyed import with_shard
 from postharbor.operators.parsing import parse_lines
 from postharbor.sources.tables import LINE_KEY, distinct_lines

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postharbor.operators.keyed import Columns, as_list, latest_by_key
+from postharbor.operators.skew import join_many_to_one
 from postharbor.sources.folders import Folder, escape_glob
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -88,10 +89,12 @@ class Table:
         """The rows that the latest batch of a writer added."""
         return self._scan(self._live_folders(batch.folders[-1]))
 
-    def find(self, keys: DataFrame, before: Batch) -> DataFrame:
+    def find(self, keys: DataFrame, before: Batch, spread_by: str | None = None) -> DataFrame:
         """The rows that agree with ``keys`` in all its columns, as they stood before a batch.
 
-        Ids and times rise, so the range of the keys lets Parquet skip most of a long history.
+        Ids and times rise, so the range of the keys lets Parquet skip most of a long history. To
+        search one column whose values can repeat very often, name one that tells such rows apart
+        in ``spread_by``.
         """
         folders = [name for name in self._live_folders() if not name.startswith(f"{before.folders[-1]}/")]
         rows = self._scan(folders)
@@ -99,7 +102,11 @@ class Table:
             return rows
         for name, (low, high) in zip(keys.columns, _value_ranges(keys)):
             rows = rows.where(F.col(name).between(low, high))
-        return self._merge(rows.join(keys, keys.columns, "left_semi").select(*self.schema.names))
+        if spread_by:
+            found = join_many_to_one(rows, keys.distinct(), *keys.columns, spread_by, "left_semi")
+        else:
+            found = rows.join(keys.distinct(), keys.columns, "left_semi")
+        return self._merge(found.select(*self.schema.names))
 
     def lacking(self, rows: DataFrame, key: Columns, before: Batch) -> DataFrame:
         """Those of the rows whose key the table did not hold before a batch."""

@@ -16,8 +16,9 @@ from postharbor.operators.filters import kept_posts, only_posts
 from postharbor.operators.keyed import earliest_by_key
 from postharbor.operators.skew import join_many_to_one
 from postharbor.storage.table import Batch, Table, keep_latest, roll_up
-from postharbor.streaming.job import TableJob, cached
+from postharbor.streaming.job import TableJob
 from postharbor.terms import MUSIC_KEYWORDS
+from postharbor.workspace import cached
 
 
 def append_first_deliveries(seen: Table, deliveries: DataFrame, batch: Batch) -> DataFrame:
@@ -105,10 +106,8 @@ class ReplyPairs(TableJob):
     def write(self, rows: DataFrame, batch: Batch) -> None:
         new_posts = append_first_deliveries(self._seen, rows, batch)
         new_replies = new_posts.where(F.col("in_reply_to_id").isNotNull())
-        waiting_replies = self._seen.find(new_posts.select(F.col("id").alias("in_reply_to_id")), before=batch)
-        earlier_parents = self._seen.find(
-            new_replies.select(F.col("in_reply_to_id").alias("id")).distinct(), before=batch
-        )
+        waiting_replies = self._seen.find(new_posts.select(F.col("id").alias("in_reply_to_id")), batch, spread_by="id")
+        earlier_parents = self._seen.find(new_replies.select(F.col("in_reply_to_id").alias("id")), batch)
         with cached(new_replies.unionByName(waiting_replies)) as replies:
             self.pairs.write(self._pair(replies, new_posts.unionByName(earlier_parents)), batch)
 

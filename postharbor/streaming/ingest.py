@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postharbor.functions.text import clean_terms
-from postharbor.operators.counters import side_by_side
+from postharbor.operators.combine import side_by_side
 from postharbor.operators.filters import exclude_keywords
 from postharbor.operators.parsing import parse_posts
 from postharbor.sources.folders import Folder
 from postharbor.sources.landing import LandingFolder, with_row_order
 from postharbor.storage.documents import DocumentStore, as_documents
 from postharbor.storage.table import Batch, Table
-from postharbor.streaming.job import TableJob, cached
+from postharbor.streaming.job import TableJob
 from postharbor.terms import MUSIC_KEYWORDS
+from postharbor.workspace import cached
 
 PostFilter = Callable[[DataFrame], DataFrame]
 
@@ -80,7 +82,7 @@ class JournaledIngest(TableJob):
                     F.max("file_name").alias("last_file"),
                     F.count("*").alias("lines_read"),
                 ),
-                ids.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("posts_kept"), F.count("*").alias("ids")),
+                ids.agg(F.zeroifnull(F.sum("count")).alias("posts_kept"), F.count("*").alias("ids")),
                 store.find(ids.select("doc_id"), before=batch).agg(F.count("*").alias("replaced")),
             )
             labels = {
@@ -96,9 +98,12 @@ class CatchUp(TableJob):
 
     A file stream would take files by modification time, which is the wrong order for files that
     closed late or were copied. So the backlog is cut by name into work lists, and the stream
-    takes one list per batch. The store is usable after each.
+    takes one list per batch. The store is usable after each. The checkpoint follows the lists,
+    so it cannot be shared with a job that streams the landing folder; the store can.
     """
 
+    WORK_LIST = "path string"
+
     def __init__(self, job: Ingest | JournaledIngest, landing: LandingFolder, files_per_batch: int):
         if files_per_batch < 1:
             raise ValueError("files_per_batch must be at least 1")
@@ -112,20 +117,26 @@ class CatchUp(TableJob):
         """Ingest the files that no earlier run took on, finish those that one did, and stop."""
         self._work_lists.create()
         self._list_new_files()
-        lists = self._landing.spark.readStream.schema("path string").option("maxFilesPerTrigger", 1)
+        lists = self._landing.spark.readStream.schema(self.WORK_LIST).option("maxFilesPerTrigger", 1)
         self.run_once(lists.json(self._work_lists.path))
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         self._job.write(self._landing.read([row.path for row in rows.collect()]), batch)
 
     def _list_new_files(self) -> None:
-        lists_before = len(self._work_lists.names())
-        earlier = self._landing.spark.read.schema("path string").json(self._work_lists.path)
-        listed = {row.path for row in earlier.toLocalIterator()} if lists_before else set()
-        unlisted = (
-            [path for path in parts if path not in listed] for _, parts in sorted(self._landing.files().items())
-        )
-        backlog = [parts for parts in unlisted if parts]
+        """Add work lists, each dated after the one before, which is the order in which the stream takes them."""
+        backlog, lists_before = self._unlisted_files(), len(self._work_lists.names())
+        now_ms = time.time_ns() // 1_000_000
         for number, first in enumerate(range(0, len(backlog), self._files_per_batch), start=lists_before):
-            paths = (path for parts in backlog[first : first + self._files_per_batch] for path in parts)
-            self._work_lists.publish(f"{number:09d}.json", "\n".join(json.dumps({"path": path}) for path in paths))
+            paths = [path for parts in backlog[first : first + self._files_per_batch] for path in parts]
+            entries = "\n".join(json.dumps({"path": path}) for path in paths)
+            self._work_lists.publish(f"{number:09d}.json", entries, modified_ms=now_ms + number)
+
+    def _unlisted_files(self) -> list[list[str]]:
+        """The parts of each landed file that are on no work list yet, in the order of the file names."""
+        listed = set()
+        if self._work_lists.names():
+            earlier = self._landing.spark.read.json(self._work_lists.path, self.WORK_LIST)
+            listed = {row.path for row in earlier.toLocalIterator()}
+        files = (parts for _, parts in sorted(self._landing.files().items()))
+        return [unlisted for parts in files if (unlisted := [path for path in parts if path not in listed])]

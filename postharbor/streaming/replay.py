@@ -7,20 +7,19 @@ time into the folder that the job watches. It never adds a row or changes what o
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import TYPE_CHECKING, TypeVar
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postharbor.functions.constants import constant_array
 from postharbor.sources.folders import Folder
 from postharbor.sources.landing import LandingFolder
 from postharbor.sources.tables import LINE_KEY, batch_limit, distinct_lines
+from postharbor.streaming.job import Job
 from postharbor.workspace import scratch_folder
 
-if TYPE_CHECKING:
-    from postharbor.streaming.job import Job
-
-AnyJob = TypeVar("AnyJob", bound="Job")
+AnyJob = TypeVar("AnyJob", bound=Job)
 
 DELIVERY_ROWS_PER_CORE = 5_000_000
 MAX_DELIVERIES = 1000
@@ -43,12 +42,12 @@ class Replay:
     @classmethod
     def in_order(cls, rows: DataFrame, at_least: int = 2, order_by: str = "seq") -> Replay:
         """Cut the rows into consecutive stretches, more of them where one would not fit a batch."""
-        shares = F.from_json(F.lit(str([step / MAX_DELIVERIES for step in range(MAX_DELIVERIES)])), "array<double>")
+        shares = constant_array([step / MAX_DELIVERIES for step in range(MAX_DELIVERIES)], "array<double>")
         count, quantiles = rows.agg(F.count("*"), F.percentile_approx(order_by, shares, MAX_DELIVERIES)).first()
         batch_rows = DELIVERY_ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
         deliveries = min(max(at_least, count // batch_rows + 1), MAX_DELIVERIES)
         borders = [quantiles[step * MAX_DELIVERIES // deliveries] for step in range(1, deliveries)] if count else []
-        passed = F.filter(F.lit(borders).cast("array<bigint>"), lambda border: border < F.col(order_by))
+        passed = F.filter(constant_array(borders, "array<bigint>"), lambda border: border < F.col(order_by))
         return cls(rows, F.size(passed), deliveries)
 
     @staticmethod

@@ -13,8 +13,9 @@ from postharbor.operators.history import label_changes
 from postharbor.operators.matching import TermMatcher, rule_terms
 from postharbor.operators.parsing import parse_feed
 from postharbor.storage.table import Batch, Table, keep_latest, roll_up
-from postharbor.streaming.job import TableJob, cached
+from postharbor.streaming.job import TableJob
 from postharbor.terms import MUSIC_KEYWORDS, TRACK_PHRASES
+from postharbor.workspace import cached
 
 
 class PostUpsert(TableJob):

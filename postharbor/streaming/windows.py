@@ -11,8 +11,9 @@ from postharbor.functions.clock import MICROS_PER_SECOND, MINUTE, micros_between
 from postharbor.operators.filters import is_excluded, kept_posts, only_posts
 from postharbor.operators.keyed import top_by_key
 from postharbor.storage.table import Batch, Table, keep_latest, roll_up
-from postharbor.streaming.job import TableJob, cached
+from postharbor.streaming.job import TableJob
 from postharbor.terms import MUSIC_KEYWORDS
+from postharbor.workspace import cached
 
 
 class WindowCounts(TableJob):

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from postharbor.plans.catalog import expected_sql, named_queries
 from postharbor.sources.landing import with_versions
-from postharbor.sources.replay import Replay
 from postharbor.sources.tables import distinct_lines, read_table
 from postharbor.storage import table
 from postharbor.streaming import first_seen, upserts, validation, windows
 from postharbor.streaming.job import CrashDrill
+from postharbor.streaming.replay import Replay
 from tests.support import assert_same_result, rows_of, run_sql
 
 # By query: the table that is streamed, the job, and how to read its result.
