@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -23,7 +25,7 @@ QUICK_ON_TINY_JOBS = {
 def spark(tmp_path_factory):
     """The time zone is not UTC and changes to summer time within the captures; no result may notice."""
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.session.timeZone", "America/New_York")
@@ -50,16 +52,26 @@ def empty_capture(tmp_path_factory) -> str:
     return write_capture(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture
-def as_if_large(spark, monkeypatch):
+@pytest.fixture(scope="class")
+def as_if_large(spark):
     """Make small inputs take the paths of large ones: hot keys are split and nothing is broadcast or inlined."""
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
-    monkeypatch.setattr(matching, "MAX_INLINE_TERMS", 1)
-    monkeypatch.setattr(upkeep, "MAX_PUSHED_DOWN_FILES", 1)
-    monkeypatch.setattr(archive, "LINE_NUMBERS_PER_BLOCK", 64)
-    monkeypatch.setattr(archive, "LINES_PER_COMPACTED_FILE", 25)
-    monkeypatch.setattr(counters, "TICKS_PER_ARRAY", 7)
-    monkeypatch.setattr(traffic, "LAGS_PER_SLICE", 60_000)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "HOT_KEY_ROWS", 5)
+        patch.setattr(matching, "MAX_INLINE_TERMS", 1)
+        patch.setattr(upkeep, "MAX_PUSHED_DOWN_FILES", 1)
+        patch.setattr(archive, "LINE_NUMBERS_PER_BLOCK", 64)
+        patch.setattr(archive, "LINES_PER_COMPACTED_FILE", 25)
+        patch.setattr(counters, "TICKS_PER_ARRAY", 7)
+        patch.setattr(traffic, "LAGS_PER_SLICE", 60_000)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        yield
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture(scope="class")
+def side_by_side(request):
+    """Start the work of all selected tests of a class at once, by their ``name``. Tiny jobs mostly wait."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield lambda work: {name: pool.submit(work, name) for name in names}
+    pool.shutdown(cancel_futures=True)

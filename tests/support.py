@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from postharbor.plans.catalog import Query, expected_sql
 from postharbor.storage.documents import DocumentStore
 
 
@@ -72,11 +71,6 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(spark: SparkSession, query: Query, data_dir: str) -> None:
-    """Run a query and its SQL statement on a capture, and compare."""
-    assert_same_result(query(spark, data_dir).toArrow(), run_sql(expected_sql(query), data_dir))
-
-
 def assert_same_result(actual: pa.Table, expected: pa.Table) -> None:
     """Column names, column types and rows must all agree; doubles to nine digits."""
     assert _columns(actual) == _columns(expected)

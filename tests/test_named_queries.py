@@ -7,32 +7,48 @@ from pathlib import Path
 import pytest
 
 from postharbor.plans.catalog import expected_sql, named_queries
-from tests.support import assert_matches_sql, capture
+from tests.support import assert_same_result, capture, run_sql
 
 QUERIES = named_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if expected_sql(query)]
-WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_a_capture(spark, name):
-    assert_matches_sql(spark, QUERIES[name], capture("sf0.001"))
+class MatchesSql:
+    """Subclasses choose the capture by a ``data_dir`` fixture."""
 
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, spark, data_dir, side_by_side):
+        return side_by_side(lambda name: QUERIES[name](spark, data_dir).toArrow())
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_rows_with_hot_keys(spark, odd_capture, name):
-    assert_matches_sql(spark, QUERIES[name], odd_capture)
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_equals_its_sql(self, results, data_dir, name):
+        assert_same_result(results[name].result(), run_sql(expected_sql(QUERIES[name]), data_dir))
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty_capture, name):
-    assert_matches_sql(spark, QUERIES[name], empty_capture)
+class TestOnACapture(MatchesSql):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls):
+        return capture("sf0.001")
 
 
-@pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_empty_tables_give_no_rows(spark, empty_capture, name):
-    assert QUERIES[name](spark, empty_capture).count() == 0
+class TestOnOddRowsWithHotKeys(MatchesSql):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, odd_capture, as_if_large):
+        return odd_capture
+
+
+class TestOnEmptyTables(MatchesSql):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, empty_capture):
+        return empty_capture
+
+    @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
+    def test_gives_no_rows(self, results, name):
+        assert results[name].result().num_rows == 0
 
 
 def test_every_query_says_what_it_does():

@@ -39,20 +39,32 @@ def build(job_type, spark, folder, rows, data_dir):
     return job_type(spark, folder, rows.schema) if issubclass(job_type, upserts.PostUpsert) else job_type(spark, folder)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_crashes_and_batch_borders_change_nothing(spark, odd_capture, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(table, "BATCHES_PER_GROUP", 2)
+def run_with_crashes(spark, name, data_dir, folder):
     table_name, job_type, result_of = JOBS[name]
-    rows = read_table(spark, odd_capture, table_name)
+    rows = read_table(spark, data_dir, table_name)
     if table_name == "landed_lines":
         replay = Replay.in_order(with_versions(distinct_lines(rows)), at_least=3, order_by="line_no")
     else:
         replay = Replay.in_order(rows.select(*job_type.reads), at_least=3)
     for _ in replay:
-        job = build(job_type, spark, str(tmp_path), rows, odd_capture)
+        job = build(job_type, spark, folder, rows, data_dir)
         CrashDrill(job).run_once(replay.stream())
         job.run_once(replay.stream())
-    assert_same_result(result_of(job).toArrow(), run_sql(expected_sql(named_queries()[name]), odd_capture))
+    return result_of(job).toArrow()
+
+
+class TestCrashBeforeEveryCommit:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, spark, odd_capture, tmp_path_factory, side_by_side):
+        folder = tmp_path_factory.mktemp("jobs")
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(table, "BATCHES_PER_GROUP", 2)
+            yield side_by_side(lambda name: run_with_crashes(spark, name, odd_capture, str(folder / name)))
+
+    @pytest.mark.parametrize("name", JOBS)
+    def test_changes_nothing(self, results, odd_capture, name):
+        assert_same_result(results[name].result(), run_sql(expected_sql(named_queries()[name]), odd_capture))
 
 
 def test_the_drill_leaves_its_batch_written_but_not_committed(spark, odd_capture, tmp_path):
