@@ -120,7 +120,7 @@ def monitor(spark: SparkSession, options: argparse.Namespace) -> None:
     ledger, store = Ledger(spark, options.ledger), DocumentStore(spark, options.store)
     while True:
         session = ledger.latest_session() if options.session is None else F.lit(options.session)
-        report = progress_report(ledger.read(), store.read(), session).first()
+        report = progress_report(ledger.read(), store.keys("doc_id"), session).first()
         print("  ".join(f"{name}={count}" for name, count in report.asDict().items()), flush=True)
         if options.once:
             return

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = 50_000
+# Bounds the list that goes into a plan. Smaller keys beyond it are simply not split.
 MAX_HOT_KEYS = 10_000
 MAX_SPLITS = 4096
 

@@ -48,4 +48,4 @@ def trace_watched_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     Collector(landing, f"{folder}/collector").run_once(stream_table(spark, data_dir, "feed_messages"))
     Ingest(store, f"{folder}/ingest").run_once(landing.stream())
     feed, watched = read_table(spark, data_dir, "feed_messages"), read_table(spark, data_dir, "watched_accounts")
-    return audit.trace_accounts(feed, watched, landing.read(), store.read())
+    return audit.trace_accounts(feed, watched, landing.read(), store.keys("doc_id"))

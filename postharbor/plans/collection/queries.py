@@ -82,7 +82,7 @@ def feed_to_store_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger, store = Ledger(spark, f"{folder}/ledger"), DocumentStore(spark, f"{folder}/store")
     CountingCollector(landing, ledger, f"{folder}/collector").run_once(stream_table(spark, data_dir, "feed_messages"))
     Ingest(store, f"{folder}/ingest").run_once(landing.stream())
-    progress_report(ledger.read(), store.read(), ledger.latest_session()).write.json(f"{folder}/report")
+    progress_report(ledger.read(), store.keys("doc_id"), ledger.latest_session()).write.json(f"{folder}/report")
     return parse_posts(store.read(), column="doc").select("doc_id", "text", _minute())
 
 

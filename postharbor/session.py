@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 COMMAND_LINE_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -14,6 +16,8 @@ COMMAND_LINE_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_OVERRIDING = threading.Lock()
+
 
 def start_session(name: str) -> SparkSession:
     """A session for the command line. What ``spark-submit`` was told takes precedence."""
@@ -39,6 +43,23 @@ def listing_by_cores(spark: SparkSession) -> AbstractContextManager[None]:
     return defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
+def writing_by_cores(spark: SparkSession) -> AbstractContextManager[None]:
+    """Share even a few megabytes among the cores. They can make hundreds of minute files."""
+    return defaults(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"})
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give a stream that starts in this block its own number of state partitions, which its checkpoint keeps."""
+    with _OVERRIDING:
+        before = spark.conf.get(SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, before)
+
+
 def _set_unless_chosen(spark: SparkSession, settings: dict[str, str]) -> list[str]:
     unset = [setting for setting in settings if spark.conf.get(setting, None) is None]
     for setting in unset:

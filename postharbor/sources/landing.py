@@ -103,7 +103,7 @@ class LandingFolder:
 
     def _version(self) -> Column:
         # A minute grows batch by batch, so its parts follow each other in time, not by name.
-        in_minute = _folder_value(F.col("_metadata.file_path"), "minute") != ""
+        in_minute = _folder_value(F.col("_metadata.file_path"), "minute").isNotNull()
         return F.struct(
             F.col("file_name"),
             F.when(in_minute, F.col("_metadata.file_modification_time")),
@@ -156,16 +156,17 @@ def _schema(columns: dict[str, str]) -> str:
 
 def _file_name(uri: Column) -> Column:
     """The landed file that a part belongs to. Spark escapes a folder's value, and the URI escapes it again."""
-    minute, named = _folder_value(uri, "minute"), _folder_value(uri, "file_name")
-    return (
-        F.when(minute != "", minute_file_name(minute))
-        .when(named != "", _unescape(_unescape(named)))
-        .otherwise(_unescape(F.substring_index(uri, "/", -1)))
+    return F.coalesce(
+        minute_file_name(_folder_value(uri, "minute")),
+        _unescape(_unescape(_folder_value(uri, "file_name"))),
+        _unescape(F.substring_index(uri, "/", -1)),
     )
 
 
 def _folder_value(uri: Column, key: str) -> Column:
-    return F.regexp_extract(uri, f"/{key}=([^/]+)/[^/]+$", 1)
+    """The value in the name of the file's own folder if that is ``key=value``, else null."""
+    folder = F.substring_index(F.substring_index(uri, "/", -2), "/", 1)
+    return F.when(folder.startswith(f"{key}="), F.substr(folder, F.lit(len(key) + 2)))
 
 
 def _unescape(name: Column) -> Column:

@@ -85,6 +85,10 @@ class Table:
         folders = self._live_folders()
         return self._scan(folders) if len(folders) <= 1 else self._merge(self._scan(folders))
 
+    def keys(self, key: Columns) -> DataFrame:
+        """The distinct values of the key columns, which need no merge and no other column."""
+        return self._scan(self._live_folders()).select(*as_list(key)).distinct()
+
     def written_by(self, batch: Batch) -> DataFrame:
         """The rows that the latest batch of a writer added."""
         return self._scan(self._live_folders(batch.folders[-1]))

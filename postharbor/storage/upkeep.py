@@ -82,7 +82,7 @@ def recover_originals(store: DocumentStore, lines: DataFrame, keywords: Iterable
     )
     checked = (
         exclude_keywords(originals, keywords)
-        .join(store.read().select("doc_id", F.lit(True).alias("already_stored")), "doc_id", "left")
+        .join(store.keys("doc_id").withColumn("already_stored", F.lit(True)), "doc_id", "left")
         .fillna(False, "already_stored")
     )
     checked = stage(checked, "originals")

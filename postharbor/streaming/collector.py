@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from postharbor.functions.text import clean_terms
 from postharbor.operators.filters import track
 from postharbor.operators.parsing import parse_feed
-from postharbor.session import defaults
+from postharbor.session import writing_by_cores
+from postharbor.sources.folders import Folder
 from postharbor.sources.landing import LandingFolder
 from postharbor.storage.ledger import Ledger
 from postharbor.storage.table import Batch
@@ -20,8 +21,6 @@ from postharbor.streaming.job import UNTIL_STOPPED, Job, TableJob, Trigger
 from postharbor.terms import TRACK_PHRASES
 
 FEED_SCHEMA = "seq bigint, session_id bigint, received_at timestamp, payload string"
-# A few megabytes can make hundreds of minute files, which are too many to leave to one task.
-MANY_SMALL_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
 
 
 class Collector(Job):
@@ -37,8 +36,13 @@ class Collector(Job):
         self._phrases = clean_terms(phrases)
 
     def start(self, stream: DataFrame, trigger: Trigger = UNTIL_STOPPED) -> StreamingQuery:
+        # The file sink knows batches by number. It would skip a new checkpoint's as already written.
+        if self.landing.folder.names("_spark_metadata") and not Folder(
+            stream.sparkSession, self.checkpoint
+        ).has("offsets"):
+            raise ValueError(f"{self.landing.folder.path} was written under another checkpoint than {self.checkpoint}")
         writer = self.landing.writer(track(parse_feed(stream), self._phrases))
-        with defaults(stream.sparkSession, MANY_SMALL_FILES):
+        with writing_by_cores(stream.sparkSession):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postharbor.functions.constants import constant_array
+from postharbor.session import writing_by_cores
 from postharbor.sources.folders import Folder
 from postharbor.sources.landing import LandingFolder
 from postharbor.sources.tables import LINE_KEY, batch_limit, distinct_lines
@@ -125,14 +126,9 @@ def restore_files(lines: DataFrame, path: str) -> LandingFolder:
 
 
 def _write_lines(lines: DataFrame, folder_by: str, path: str) -> None:
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # JSON treats both line ends alike, and only the first would start a new line in the file.
     one_line = F.replace("line", F.lit("\n"), F.lit("\r"))
-    (
-        distinct_lines(lines)
-        .repartitionByRange(tasks, *LINE_KEY)
-        .sortWithinPartitions(*dict.fromkeys([folder_by, *LINE_KEY]))
-        .select(folder_by, one_line)
-        .write.partitionBy(folder_by)
-        .text(path)
-    )
+    order = dict.fromkeys([folder_by, *LINE_KEY])
+    in_order = distinct_lines(lines).repartitionByRange(*LINE_KEY).sortWithinPartitions(*order)
+    with writing_by_cores(lines.sparkSession):
+        in_order.select(folder_by, one_line).write.partitionBy(folder_by).text(path)

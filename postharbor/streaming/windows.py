@@ -6,12 +6,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from postharbor.functions.clock import MICROS_PER_SECOND, MINUTE, micros_between, period_number, period_start
 from postharbor.operators.filters import is_excluded, kept_posts, only_posts
 from postharbor.operators.keyed import top_by_key
+from postharbor.session import state_partitions
 from postharbor.storage.table import Batch, Table, keep_latest, roll_up
-from postharbor.streaming.job import TableJob
+from postharbor.streaming.job import UNTIL_STOPPED, TableJob, Trigger
 from postharbor.terms import MUSIC_KEYWORDS
 from postharbor.workspace import cached
 
@@ -19,16 +21,22 @@ from postharbor.workspace import cached
 class WindowCounts(TableJob):
     """A streaming aggregation whose changed windows are upserted into ``counts`` after each batch.
 
-    The state holds one row per window, a few thousand a day, so it needs no watermark.
+    The state holds one row per window, a few thousand a day, so it needs no watermark. It also needs
+    few partitions, each of which costs a commit per batch, however large the cluster is.
     """
 
     reads = ("seq", "id", "text", "received_at")
     output_mode = "update"
+    STATE_PARTITIONS = 4
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         super().__init__(f"{folder}/checkpoint")
         self.counts = Table(spark, f"{folder}/counts", schema, keep_latest("window_start", "received"))
 
+    def start(self, stream: DataFrame, trigger: Trigger = UNTIL_STOPPED) -> StreamingQuery:
+        with state_partitions(stream.sparkSession, self.STATE_PARTITIONS):
+            return super().start(stream, trigger)
+
     def write(self, rows: DataFrame, batch: Batch) -> None:
         if self.counts.holds(batch):
             # Spark updates its state only as the rows are computed, so a replay must compute them too.

@@ -98,6 +98,13 @@ def test_a_restarted_collector_lands_nothing_twice_and_keeps_the_total(spark, tm
     assert stored_texts(ingest.run_once(landing.stream()).store) == {"1": "CATS, edited"}
 
 
+def test_a_collector_that_lost_its_checkpoint_is_refused(tmp_path, feed, landing):
+    feed.send([post(1, "tavrinquolby")])
+    Collector(landing, str(tmp_path / "collector")).run_once(feed.stream)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        Collector(landing, str(tmp_path / "new")).run_once(feed.stream)
+
+
 def test_readers_do_not_see_a_file_that_the_collector_did_not_finish(tmp_path, feed, landing, ingest):
     feed.send([post(1, "tavrinquolby")])
     Collector(landing, str(tmp_path / "collector")).run_once(feed.stream)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postharbor.plans.catalog import expected_sql, named_queries
 from postharbor.sources.landing import with_versions
-from postharbor.sources.tables import distinct_lines, read_table
+from postharbor.sources.tables import distinct_lines, read_table, stream_table
 from postharbor.storage import table
 from postharbor.streaming import first_seen, upserts, validation, windows
 from postharbor.streaming.job import CrashDrill
@@ -76,6 +76,13 @@ def test_the_drill_leaves_its_batch_written_but_not_committed(spark, odd_capture
     assert not (tmp_path / "checkpoint/commits/0").exists()
 
 
+def test_window_counts_keep_their_own_state_partitions(spark, odd_capture, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    job = windows.IntervalCounts(spark, str(tmp_path)).run_once(stream_table(spark, odd_capture, "posts"))
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == job.STATE_PARTITIONS != int(before)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_side_tables_hold_what_the_counts_say(spark, odd_capture, tmp_path):
     posts, lines = (
         read_table(spark, odd_capture, "posts"),

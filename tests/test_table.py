@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from postharbor.session import defaults
 from postharbor.storage import table
 from postharbor.storage.ledger import Ledger
 from postharbor.storage.table import Batch, Table, keep_latest, roll_up
@@ -62,6 +63,7 @@ def test_finding_ignores_the_batch_that_asks(spark, tmp_path):
     assert rows_of(latest.find(keys, before=replayed)) == [(1, 2), (3, 1)]
     assert rows_of(latest.lacking(keys, "id", before=replayed)) == [(4,)]
     assert rows_of(latest.find(keys.limit(0), before=replayed)) == []
+    assert rows_of(latest.keys("id")) == [(1,), (2,), (3,), (4,)]
 
 
 def test_the_ledger_opens_once_and_counts_beyond_32_bits(spark, tmp_path):
@@ -70,6 +72,14 @@ def test_the_ledger_opens_once_and_counts_beyond_32_bits(spark, tmp_path):
     assert rows_of(ledger.by_session()) == [(7, 2, 2**33 + 3), (8, 3, 2**33 + 6)]
 
 
+def test_settings_are_lent_and_a_chosen_one_is_left_alone(spark):
+    chosen, free = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    before = spark.conf.get(chosen)
+    with defaults(spark, {chosen: "99", free: "5"}):
+        assert (spark.conf.get(chosen), spark.conf.get(free)) == (before, "5")
+    assert (spark.conf.get(chosen), spark.conf.get(free, None)) == (before, None)
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "job"), scratch_folder(spark, "job")
     assert first != second
