@@ -32,9 +32,8 @@ class Blend:
     @classmethod
     def fit(cls, history: DataFrame) -> Blend:
         """The blend with the least absolute error on rows of :func:`with_recent`, tried in one pass."""
-        trials = history.withColumn("look_back", F.explode(F.lit(list(LOOK_BACKS)))).withColumn(
-            "step", F.explode(F.sequence(F.lit(0), F.lit(WEIGHT_STEPS)))
-        )
+        look_backs, steps = F.lit(list(LOOK_BACKS)), F.sequence(F.lit(0), F.lit(WEIGHT_STEPS))
+        trials = history.withColumn("look_back", F.explode(look_backs)).withColumn("step", F.explode(steps))
         error = F.abs(_blend(F.col("look_back"), F.col("step") / WEIGHT_STEPS) - F.col("actual"))
         best = (
             trials.groupBy("look_back", "step")

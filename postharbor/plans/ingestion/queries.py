@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postharbor.functions.variants import as_string
@@ -47,22 +47,12 @@ def ingest_into_existing_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest three times on one checkpoint, the last time with nothing new, and report each run."""
-    runs = 3
-    journal = _ingest_with_restarts(spark, data_dir, runs).groupBy("run").sum()
-    counts = {name: F.zeroifnull(f"sum({name})") for name in ("lines_read", "posts_kept", "inserted", "replaced")}
-    return (
-        spark.range(1, runs + 1)
-        .select(F.col("id").cast("int").alias("run"))
-        .join(journal, "run", "left")
-        .withColumns(counts)
-        .select(
-            "run",
-            "lines_read",
-            "posts_kept",
-            (F.col("inserted") + F.col("replaced")).alias("ids_written"),
-            _store_size("run"),
-        )
-    )
+    ingest, journal_path = _new_ingest(spark), scratch_folder(spark, "journal")
+    replay = _restart_replay(spark, data_dir, runs=3)
+    # Each run takes all waiting files as one batch, so it writes an id once.
+    for delivery in replay:
+        job = JournaledIngest(ingest, journal_path, run=delivery + 1).run_once(replay.stream())
+    return job.run_report().select("run", "lines_read", "posts_kept", "ids_written", "store_size")
 
 
 def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +70,7 @@ def ingest_catch_up_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = restore_files(read_table(spark, data_dir, "landed_lines"), f"{folder}/landing")
     job = JournaledIngest(_new_ingest(spark), f"{folder}/journal")
     CatchUp(job, landing, FILES_PER_BATCH).run()
-    return job.journal.read().select(
-        "batch", "first_file", "last_file", "lines_read", "inserted", "replaced", _store_size("batch")
-    )
+    return job.batch_report().drop("run", "posts_kept")
 
 
 def micro_batch_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,11 +121,11 @@ def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the schema from the landed files, stream them under it, and count the values of each field."""
     landing = LineReplay.at_once(read_table(spark, data_dir, "landed_lines"))
     schema = infer_schema(landing.read())
+    # Names in JSON can differ by case alone, so the columns are addressed by their place.
     places = {f"field{place}": name for place, name in enumerate(schema.names)}
     filled = F.array(*[F.when(F.col(place).isNotNull(), F.lit(name)) for place, name in places.items()])
-    fields = (
-        landing.stream_json(schema).toDF(*places).select(F.array_compact(filled.cast("array<string>")).alias("fields"))
-    )
+    rows = landing.stream_json(schema).toDF(*places)
+    fields = rows.select(F.array_compact(filled.cast("array<string>")).alias("fields"))
     streamed = append_to_parquet(fields, scratch_folder(spark, "inferred"))
     return streamed.select(F.explode("fields").alias("field")).groupBy("field").agg(F.count("*").alias("filled"))
 
@@ -186,16 +174,3 @@ def _new_ingest(spark: SparkSession) -> Ingest:
 
 def _restart_replay(spark: SparkSession, data_dir: str, runs: int) -> LineReplay:
     return LineReplay(read_table(spark, data_dir, "landed_lines"), F.col("file_name") >= FIRST_FILE_AFTER_RESTART, runs)
-
-
-def _ingest_with_restarts(spark: SparkSession, data_dir: str, runs: int) -> DataFrame:
-    """The journal of several runs. Each takes all waiting files as one batch, so it writes an id once."""
-    ingest, journal_path = _new_ingest(spark), scratch_folder(spark, "journal")
-    replay = _restart_replay(spark, data_dir, runs)
-    for delivery in replay:
-        job = JournaledIngest(ingest, journal_path, run=delivery + 1).run_once(replay.stream())
-    return job.journal.read()
-
-
-def _store_size(order_by: str) -> Column:
-    return F.sum("inserted").over(Window.orderBy(order_by)).alias("store_size")

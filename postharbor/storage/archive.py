@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postharbor.functions.clock import MINUTE, file_minute, floor_div, minute_label, period_start, utc_day, utc_hour
 from postharbor.functions.variants import as_string, entry_texts
-from postharbor.operators.combine import stack
 from postharbor.operators.keyed import with_shard
 from postharbor.operators.parsing import parse_lines
+from postharbor.sources.folders import Folder, escape_glob
 from postharbor.sources.tables import LINE_KEY, distinct_lines
 
 COMPRESSION = "zstd"
-LINE_NUMBERS_PER_BLOCK = 1 << 20
-LINES_PER_COMPACTED_FILE = 2_000_000
+LINE_NUMBERS_PER_BLOCK = 1 << 18
+LINES_PER_COMPACTED_FILE = 500_000
 
 
 class Archive:
@@ -23,11 +25,14 @@ class Archive:
     Fields that are often asked for have their own columns. The whole post is kept in ``post``, a
     variant, which Spark splits into columns file by file; so files stay readable as one table
     when fields come, go or change type. Other lines are set aside, raw, under ``kind=other``.
+
+    Each write adds a new edition of the hours that it covers, and readers take every hour's latest
+    finished one. So an hour is replaced all at once, and a failed write harms nothing.
     """
 
     SCHEMA = (
         "file_name string, line_no bigint, id bigint, text string, user_id bigint, filter_level string, edits bigint,"
-        " hashtags array<string>, post variant, line string, kind string, day date, hour int"
+        " hashtags array<string>, post variant, line string, day date, hour int, edition string, kind string"
     )
     FIELDS = (
         "user: struct<id: bigint>",
@@ -35,17 +40,19 @@ class Archive:
         "edit_info: struct<edits: bigint>",
         "entities: struct<hashtags: variant>",
     )
+    FINISHED = "_finished"
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = path
+        self._folder = Folder(spark, path)
 
     def write(self, lines: DataFrame) -> None:
         """Archive whole hours of numbered lines. Hours archived before are replaced; others stay."""
+        edition = f"{len(self._folder.names(self.FINISHED)):06d}-{uuid.uuid4().hex}"
         minute, is_post = file_minute("file_name"), F.col("id").isNotNull()
-        hour = {"day": utc_day(minute), "hour": utc_hour(minute)}
+        by_hour = distinct_lines(lines).withColumns({"day": utc_day(minute), "hour": utc_hour(minute)})
         rows = (
-            parse_lines(distinct_lines(lines).withColumns(hour).hint("rebalance", *hour), *self.FIELDS)
+            parse_lines(by_hour.hint("rebalance", "day", "hour"), *self.FIELDS)
             .withColumn("post", F.when(is_post, F.try_parse_json("line")))
             .select(
                 *LINE_KEY,
@@ -58,21 +65,14 @@ class Archive:
                 "post",
                 # A variant cannot hold a repeated key, so such a post stays raw as well.
                 F.when(F.col("post").isNull(), F.col("line")).alias("line"),
-                F.when(is_post, "post").otherwise("other").alias("kind"),
                 "day",
                 "hour",
+                F.lit(edition).alias("edition"),
+                F.when(is_post, "post").otherwise("other").alias("kind"),
             )
         )
-        # One empty row per hour replaces the hour's other lines even if it no longer has any.
-        markers = (
-            lines.select("file_name")
-            .distinct()
-            .withColumns(hour)
-            .select(*hour, F.lit("other").alias("kind"))
-            .distinct()
-        )
-        writer = stack(rows, markers).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("kind", "day", "hour").parquet(self._path, compression=COMPRESSION)
+        rows.write.parquet(self._folder.path, "append", ["day", "hour", "edition", "kind"], COMPRESSION)
+        self._folder.create(f"{self.FINISHED}/edition={edition}")
 
     def posts(self) -> DataFrame:
         """All archived posts."""
@@ -80,10 +80,16 @@ class Archive:
 
     def other_lines(self) -> DataFrame:
         """The lines that were not posts."""
-        return self._read("other").where(F.col("line").isNotNull()).select(*LINE_KEY, "day", "hour", "line")
+        return self._read("other").select(*LINE_KEY, "day", "hour", "line")
 
     def _read(self, kind: str) -> DataFrame:
-        return self._spark.read.schema(self.SCHEMA).parquet(self._path).where(F.col("kind") == kind).drop("kind")
+        folder = self._folder
+        finished = set(folder.names(self.FINISHED))
+        hours = [f"{day}/{hour}" for day in folder.names() for hour in folder.names(day)]
+        editions = {hour: finished.intersection(folder.names(hour)) for hour in hours}
+        paths = [escape_glob(f"{folder.path}/{hour}/{max(names)}") for hour, names in editions.items() if names]
+        reader = self._spark.read.schema(self.SCHEMA).options(**({"basePath": folder.path} if paths else {}))
+        return reader.parquet(*paths).where(F.col("kind") == kind).drop("edition", "kind")
 
 
 def compact_lines(lines: DataFrame, path: str, minutes: int = 10) -> DataFrame:

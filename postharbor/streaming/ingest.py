@@ -6,11 +6,11 @@ import json
 import time
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postharbor.functions.text import clean_terms
-from postharbor.operators.combine import side_by_side
+from postharbor.operators.combine import side_by_side, stack
 from postharbor.operators.filters import exclude_keywords
 from postharbor.operators.parsing import parse_posts
 from postharbor.sources.folders import Folder
@@ -57,7 +57,7 @@ class JournaledIngest(TableJob):
     """An ingest job that also records what each batch read and what it did to the store.
 
     Telling inserts from replacements costs a look at the store's keys in every batch. Entries
-    carry ``run``, by which the caller tells one start of the job from the next.
+    carry ``run``, by which the caller numbers the starts of the job from 1.
     """
 
     JOURNAL = (
@@ -72,25 +72,38 @@ class JournaledIngest(TableJob):
         self._run = run
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        store = self.ingest.store
         with cached(self.ingest.documents(rows)) as documents:
-            store.write(documents, batch)
-            ids = documents.groupBy("doc_id").count()
-            entry = side_by_side(
-                rows.agg(
-                    F.min("file_name").alias("first_file"),
-                    F.max("file_name").alias("last_file"),
-                    F.count("*").alias("lines_read"),
-                ),
-                ids.agg(F.zeroifnull(F.sum("count")).alias("posts_kept"), F.count("*").alias("ids")),
-                store.find(ids.select("doc_id"), before=batch).agg(F.count("*").alias("replaced")),
-            )
-            labels = {
-                "run": F.lit(self._run),
-                "batch": F.lit(batch.number),
-                "inserted": F.col("ids") - F.col("replaced"),
-            }
-            self.journal.write(entry.withColumns(labels), batch)
+            self.ingest.store.write(documents, batch)
+            self.journal.write(self._entry(rows, documents, batch), batch)
+
+    def batch_report(self) -> DataFrame:
+        """The journal, with the ``store_size`` that a store which began empty had after each batch."""
+        return self.journal.read().withColumn("store_size", F.sum("inserted").over(Window.orderBy("batch")))
+
+    def run_report(self) -> DataFrame:
+        """The same for each run up to this one, idle ones included. An id counts once per batch that wrote it."""
+        runs = self.journal.spark.range(1, self._run + 1).select(F.col("id").cast("int").alias("run"))
+        counts = ("lines_read", "posts_kept", "inserted", "replaced")
+        return (
+            stack(self.journal.read(), runs)
+            .groupBy("run")
+            .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts])
+            .withColumn("ids_written", F.col("inserted") + F.col("replaced"))
+            .withColumn("store_size", F.sum("inserted").over(Window.orderBy("run")))
+        )
+
+    def _entry(self, lines: DataFrame, documents: DataFrame, batch: Batch) -> DataFrame:
+        ids = self.ingest.store.written_by(batch).select("doc_id")
+        files = [F.min("file_name").alias("first_file"), F.max("file_name").alias("last_file")]
+        counted = side_by_side(
+            lines.agg(*files, F.count("*").alias("lines_read")),
+            documents.agg(F.count("*").alias("posts_kept")),
+            ids.agg(F.count("*").alias("ids")),
+            self.ingest.store.find(ids, before=batch).agg(F.count("*").alias("replaced")),
+        )
+        return counted.withColumns(
+            {"run": F.lit(self._run), "batch": F.lit(batch.number), "inserted": F.col("ids") - F.col("replaced")}
+        )
 
 
 class CatchUp(TableJob):

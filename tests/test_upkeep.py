@@ -111,6 +111,14 @@ def test_archiving_an_hour_again_replaces_only_that_hour(spark, tmp_path):
     assert rows_of(archive.other_lines(), "line") == [("stays broken",)]
 
 
+def test_an_archive_write_that_did_not_finish_replaces_nothing(spark, tmp_path):
+    archive = Archive(spark, str(tmp_path))
+    for text in ("finished", "interrupted"):
+        archive.write(lines_of(spark, **{FILE: [post(1, text)]}))
+    max((tmp_path / Archive.FINISHED).iterdir()).rmdir()
+    assert rows_of(archive.posts(), "text") == [("finished",)]
+
+
 def test_compaction_writes_one_file_per_quiet_period_and_overwrites_nothing(spark, tmp_path):
     lines = lines_of(spark, **{f"posts_2024-03-09-12{minute:02d}.log": ["a", "", "a"] for minute in range(20)})
     assert len(compact_lines(lines, str(tmp_path / "out")).inputFiles()) == 2
