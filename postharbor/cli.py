@@ -9,13 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postharbor.models.music import MusicClassifier
+from postharbor.models.music import MusicClassifier, read_quality, train_and_score
 from postharbor.operators.audit import audit_lines, search_lines
 from postharbor.operators.counters import TICK_SECONDS, progress_report
 from postharbor.plans.catalog import named_queries
 from postharbor.session import start_session
 from postharbor.sources.landing import LandingFolder, NumberedLanding, with_row_order
-from postharbor.sources.tables import batch_limit
+from postharbor.sources.tables import batch_limit, read_table
 from postharbor.storage import upkeep
 from postharbor.storage.archive import Archive
 from postharbor.storage.documents import DocumentStore
@@ -35,6 +35,7 @@ PATHS = {
     "checkpoint": "folder in which this job, and no other, keeps its progress",
     "tables": "folder of the typed table, the quarantine and the job's checkpoint",
     "archive": "folder of the columnar archive",
+    "model": "new folder for the classifier and its quality report",
     "data": "folder that holds each table as <name>.parquet",
 }
 
@@ -127,6 +128,13 @@ def monitor(spark: SparkSession, options: argparse.Namespace) -> None:
         time.sleep(TICK_SECONDS)
 
 
+def train(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Learn a music filter from a capture's labels, and show its held-out quality beside the keywords'."""
+    posts, labels = read_table(spark, options.data, "posts"), read_table(spark, options.data, "post_labels")
+    train_and_score(posts, labels, options.model)
+    read_quality(spark, options.model).show()
+
+
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query on the tables of a capture."""
     _hand_over(named_queries()[options.name](spark, options.data), options)
@@ -179,12 +187,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     auditing = add(audit, "landing", "store")
     add(archive, "landing", "archive")
+    add(train, "data", "model")
 
     querying = add(query, "data")
     querying.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
 
     for command in (ingesting, catching_up):
-        command.add_argument("--model", type=_path, metavar="PATH", help="also drop what this classifier calls music")
+        command.add_argument("--model", type=_path, metavar="PATH", help="also drop music by a filter from `train`")
     for command in (ingesting, catching_up, declaring, backfilling, auditing):
         command.add_argument("--exclude", nargs="*", default=MUSIC_KEYWORDS, help="replaces the music keywords")
     for command in (collecting, ingesting, declaring, monitoring):

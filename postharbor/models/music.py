@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postharbor.functions.text import WORD_PATTERN, term_array
@@ -42,8 +42,8 @@ class MusicClassifier:
         self._model = model
 
     @classmethod
-    def train(cls, examples: DataFrame, path: str) -> MusicClassifier:
-        """Learn from ``text`` and boolean ``label``, and save the model to a new path.
+    def train(cls, examples: DataFrame, folder: str) -> MusicClassifier:
+        """Learn from ``text`` and boolean ``label``, and save the model in a new folder.
 
         Both classes weigh the same, so that music is not missed for being the rarer one. The keyword
         list counts as one example of music and the empty text as one of the opposite, so that there
@@ -71,14 +71,14 @@ class MusicClassifier:
             ),
         ]
         weighted = rows.withColumns({"weight": weight, "label": F.col("label").cast("double")})
-        Pipeline(stages=stages).fit(weighted).save(path)
+        Pipeline(stages=stages).fit(weighted).save(f"{folder}/model")
         # The fitted model drags its training summary into every task; the saved one does not.
-        return cls.load(path)
+        return cls.load(folder)
 
     @classmethod
-    def load(cls, path: str) -> MusicClassifier:
+    def load(cls, folder: str) -> MusicClassifier:
         """A classifier that :meth:`train` saved."""
-        return cls(PipelineModel.load(path))
+        return cls(PipelineModel.load(f"{folder}/model"))
 
     def score(self, posts: DataFrame) -> DataFrame:
         """Add ``probability`` and ``about_music`` to a batch or stream with a non-null ``text``."""
@@ -103,7 +103,12 @@ def held_out_quality(scored: DataFrame) -> DataFrame:
 def train_and_score(deliveries: DataFrame, verdicts: DataFrame, folder: str) -> DataFrame:
     """Train on the train split, write ``model`` and ``quality`` to a new folder, and score every post."""
     posts = stage(split_posts(deliveries, verdicts), "labelled")
-    classifier = MusicClassifier.train(posts.where(F.col("split") == "train"), f"{folder}/model")
+    classifier = MusicClassifier.train(posts.where(F.col("split") == "train"), folder)
     scored = classifier.score(posts)
-    held_out_quality(scored).write.json(f"{folder}/quality")
+    held_out_quality(scored).write.parquet(f"{folder}/quality")
     return scored.select("id", "split", "probability", "about_music")
+
+
+def read_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The held-out quality that :func:`train_and_score` wrote."""
+    return spark.read.parquet(f"{folder}/quality")

@@ -54,7 +54,7 @@ def nearest_marked(nodes: DataFrame) -> DataFrame:
     Nodes have ``id``, ``marked`` and ``links``, a short array of distinct ids. Chains of nodes with
     one link are crossed by :func:`follow_links`, so only the forks are relaxed step by step.
     """
-    nodes = stage(nodes.where(F.col("marked") | (F.size("links") > 0)), "nodes")
+    nodes = _without_false_forks(stage(nodes.where(F.col("marked") | (F.size("links") > 0)), "nodes"))
     unmarked = nodes.where(~F.col("marked"))
     single_links = unmarked.where(F.size("links") == 1).select("id", F.get("links", 0).alias("next"))
     chains = follow_links(single_links).where(F.col("end").isNotNull())
@@ -66,6 +66,17 @@ def nearest_marked(nodes: DataFrame) -> DataFrame:
     return routes.select("id", F.col("best.hops").cast("int").alias("hops"), "best.source_id")
 
 
+def _without_false_forks(nodes: DataFrame) -> DataFrame:
+    """Drop a fork's links to ids that are not among the nodes. Most forks are then part of a chain."""
+    is_fork = ~F.col("marked") & (F.size("links") > 1)
+    if nodes.where(is_fork).isEmpty():
+        return nodes
+    branches = nodes.where(is_fork).select("id", "marked", F.explode("links").alias("next"))
+    live = join_many_to_one(branches, nodes.select(F.col("id").alias("next")), "next", spread_by="id", how="left_semi")
+    forks = live.groupBy("id", "marked").agg(F.collect_list("next").alias("links"))
+    return stack(nodes.where(~is_fork), stage(forks, "forks"))
+
+
 def _settle_forks(forks: DataFrame, chains: DataFrame, marked: DataFrame) -> DataFrame:
     """Improve each fork's best route from those that improved last, until none does."""
     settled = marked.limit(0)

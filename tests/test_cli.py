@@ -83,6 +83,14 @@ def test_declared_ingest_starts_on_an_empty_folder(spark, run, tmp_path):
     assert rows_of(job.quarantine.read(), "reason") == [("retweet_count is not an integer",)]
 
 
+def test_a_trained_filter_can_be_handed_to_ingest(spark, run, empty_capture, tmp_path, capsys):
+    run(f"train --data {empty_capture} --model @model")
+    assert "balanced_accuracy" in capsys.readouterr().out
+    land(tmp_path / "landing", "a.log", [post(1, "band tour song radio music"), post(2, "my husband")])
+    run("ingest --landing @landing --store @store --checkpoint @ingest --model @model --once --exclude")
+    assert stored_texts(DocumentStore(spark, str(tmp_path / "store"))) == {"2": "my husband"}
+
+
 def test_a_named_query_writes_its_result(spark, run, odd_capture, tmp_path):
     run(f"query progress_report --data {odd_capture} --output @report")
     assert spark.read.parquet(str(tmp_path / "report")).columns == [

@@ -6,7 +6,9 @@ import random
 
 import pytest
 
+from postharbor.operators import graph
 from postharbor.operators.graph import follow_links, nearest_marked, page_rank
+from postharbor.workspace import stage
 from tests.support import rows_of, table_of
 
 
@@ -46,6 +48,15 @@ def test_the_nearest_marked_node_through_chains_and_forks(spark, seed):
     )
 
 
+def test_a_long_chain_is_quick_although_every_post_also_links_to_a_dead_end(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(graph, "stage", lambda rows, purpose: steps.append(purpose) or stage(rows, purpose))
+    nodes = [(0, True, []), (-1, False, []), *[(node, False, [node - 1, -1]) for node in range(1, 100)]]
+    routes = nearest_marked(table_of(spark, "id bigint, marked boolean, links array<bigint>", nodes))
+    assert sorted(rows_of(routes)) == [(node, node, 0) for node in range(1, 100)]
+    assert len(steps) < 15
+
+
 def test_page_rank_with_a_hot_source_and_dead_ends(spark, as_if_large):
     weights = {(0, target): target for target in range(1, 15)} | {(1, 0): 1, (2, 1): 3, (2, 0): 1, (20, 2): 5}
     nodes = {node for edge in weights for node in edge}

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postharbor.models.forecast import backtest
-from postharbor.models.music import MusicClassifier, train_and_score
+from postharbor.models.music import MusicClassifier, read_quality, train_and_score
 from postharbor.models.themes import discover_themes
 from postharbor.plans.filtering.queries import music_post_classifier, stored_post_topics
 from postharbor.plans.monitoring.queries import volume_forecast
@@ -29,14 +29,14 @@ def trained(spark, tmp_path_factory):
 
 
 def test_the_classifier_beats_the_keywords_on_held_out_posts(spark, trained):
-    accuracy = dict(rows_of(spark.read.json(str(trained / "quality")), "filter", "balanced_accuracy"))
+    accuracy = dict(rows_of(read_quality(spark, str(trained)), "filter", "balanced_accuracy"))
     assert accuracy["model"] >= 0.85
     assert accuracy["model"] > accuracy["keywords"]
 
 
 def test_ingest_can_use_the_saved_classifier_instead_of_keywords(spark, trained, tmp_path):
     land(tmp_path / "landing", "a.log", [post(1, "new album, concert and lyrics"), post(2, "dinner with her husband")])
-    learned = MusicClassifier.load(str(trained / "model")).drop_music
+    learned = MusicClassifier.load(str(trained)).drop_music
     ingest = Ingest(
         DocumentStore(spark, str(tmp_path / "store")), str(tmp_path / "checkpoint"), keywords=(), extra_filter=learned
     )
