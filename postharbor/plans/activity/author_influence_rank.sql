@@ -13,9 +13,12 @@ WITH RECURSIVE edges AS (
     SELECT iteration + 1, node, dangling, total,
            0.15 / total + 0.85 * (coalesce(passed, 0) + sum(CASE WHEN dangling THEN score ELSE 0 END) OVER () / total)
     FROM ranks
-    LEFT JOIN (SELECT target AS node, sum(score * share) AS passed FROM ranks JOIN edges ON source = node GROUP BY target) USING (node)
+    LEFT JOIN (
+        SELECT target AS node, sum(score * share) AS passed FROM ranks JOIN edges ON source = node GROUP BY target
+    ) USING (node)
     WHERE iteration < 20
 )
-SELECT node AS user_id, (SELECT coalesce(sum(weight), 0) FROM edges WHERE target = node)::BIGINT AS retweets_received, score
+SELECT node AS user_id, (SELECT coalesce(sum(weight), 0) FROM edges WHERE target = node)::BIGINT AS retweets_received,
+       score
 FROM ranks
 WHERE iteration = 20

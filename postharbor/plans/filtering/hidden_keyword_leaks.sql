@@ -3,7 +3,8 @@ WITH stored AS (
 ), searched AS (
     SELECT stored.id, stored.seq,
            [word FOR word IN keywords IF contains(lower(stored.full_text), word)] AS own,
-           [word FOR word IN keywords IF contains(lower(coalesce(original.full_text, original.text)), word)] AS retweeted
+           [word FOR word IN keywords IF contains(lower(coalesce(original.full_text, original.text)), word)]
+               AS retweeted
     FROM terms, stored LEFT JOIN last_deliveries original ON original.id = stored.retweet_of_id
 )
 SELECT id, seq, CASE WHEN len(own) > 0 THEN 'full_text' ELSE 'original' END AS found_in,

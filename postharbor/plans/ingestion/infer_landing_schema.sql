@@ -8,8 +8,9 @@ WITH RECURSIVE nodes(path, value) AS (
     SELECT path, value::VARCHAR = '{}' AS is_empty,
            CASE WHEN regexp_full_match(value::VARCHAR, '-?[0-9]+')
                 THEN CASE WHEN TRY_CAST(value::VARCHAR AS BIGINT) IS NULL THEN 'decimal' ELSE 'bigint' END
-                ELSE CASE json_type(value) WHEN 'OBJECT' THEN 'struct' WHEN 'ARRAY' THEN 'array' WHEN 'DOUBLE' THEN 'double'
-                                           WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VARCHAR' THEN 'string' END END AS kind
+                ELSE CASE json_type(value) WHEN 'OBJECT' THEN 'struct' WHEN 'ARRAY' THEN 'array'
+                                           WHEN 'DOUBLE' THEN 'double' WHEN 'BOOLEAN' THEN 'boolean'
+                                           WHEN 'VARCHAR' THEN 'string' END END AS kind
     FROM nodes
     WHERE path <> ''
 ), typed AS (
@@ -24,5 +25,6 @@ SELECT path[2:] AS path, data_type
 FROM typed
 WHERE always_empty IS NOT TRUE AND NOT EXISTS (
     SELECT 1 FROM typed above
-    WHERE above.data_type = 'string' AND (starts_with(typed.path, above.path || '.') OR starts_with(typed.path, above.path || '['))
+    WHERE above.data_type = 'string'
+        AND (starts_with(typed.path, above.path || '.') OR starts_with(typed.path, above.path || '['))
 )

@@ -24,8 +24,10 @@ WITH terms AS (
 ), json_fields AS (
     SELECT line, obj, obj ->> '$.text' AS text,
            CASE WHEN json_type(obj, '$.id') LIKE '%BIGINT' THEN TRY_CAST(obj ->> '$.id' AS BIGINT) END AS id,
-           CASE WHEN json_type(obj, '$.user.id') LIKE '%BIGINT' THEN TRY_CAST(obj ->> '$.user.id' AS BIGINT) END AS user_id,
-           CASE WHEN json_type(obj, '$.user.screen_name') = 'VARCHAR' THEN obj ->> '$.user.screen_name' END AS screen_name,
+           CASE WHEN json_type(obj, '$.user.id') LIKE '%BIGINT' THEN TRY_CAST(obj ->> '$.user.id' AS BIGINT) END
+               AS user_id,
+           CASE WHEN json_type(obj, '$.user.screen_name') = 'VARCHAR' THEN obj ->> '$.user.screen_name' END
+               AS screen_name,
            CASE WHEN json_type(obj, '$.lang') = 'VARCHAR' THEN obj ->> '$.lang' END AS lang
     FROM json_objects
 ), parsed AS (

@@ -4,7 +4,8 @@ WITH copies AS (
     FROM parsed_lines
     WHERE is_post AND json_type(obj, '$.retweeted_status.id') LIKE '%BIGINT'
 )
-SELECT original_id AS id, last(original_text ORDER BY file_name, line_no) AS text, count(DISTINCT retweet_id) AS retweets,
+SELECT original_id AS id, last(original_text ORDER BY file_name, line_no) AS text,
+       count(DISTINCT retweet_id) AS retweets,
        original_id::VARCHAR IN (SELECT doc_id FROM stored_docs) AS already_stored
 FROM copies
 WHERE original_id IS NOT NULL AND original_text IS NOT NULL
