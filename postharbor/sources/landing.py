@@ -19,6 +19,8 @@ from postharbor.sources.tables import batch_limit
 
 VERSION_TYPE = "struct<file_name: string, written: timestamp, part: bigint, offset: bigint, row: bigint>"
 FOLDER_COLUMNS = {"session_id": "bigint", "minute": "string"}
+# What Spark writes in a folder's name for an empty value.
+EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class LandingFolder:
@@ -156,9 +158,10 @@ def _schema(columns: dict[str, str]) -> str:
 
 def _file_name(uri: Column) -> Column:
     """The landed file that a part belongs to. Spark escapes a folder's value, and the URI escapes it again."""
+    named = _folder_value(uri, "file_name")
     return F.coalesce(
         minute_file_name(_folder_value(uri, "minute")),
-        _unescape(_unescape(_folder_value(uri, "file_name"))),
+        F.when(named == EMPTY_FOLDER_VALUE, "").otherwise(_unescape(_unescape(named))),
         _unescape(F.substring_index(uri, "/", -1)),
     )
 

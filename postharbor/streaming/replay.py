@@ -126,9 +126,16 @@ def restore_files(lines: DataFrame, path: str) -> LandingFolder:
 
 
 def _write_lines(lines: DataFrame, folder_by: str, path: str) -> None:
-    # JSON treats both line ends alike, and only the first would start a new line in the file.
-    one_line = F.replace("line", F.lit("\n"), F.lit("\r"))
     order = dict.fromkeys([folder_by, *LINE_KEY])
     in_order = distinct_lines(lines).repartitionByRange(*LINE_KEY).sortWithinPartitions(*order)
     with writing_by_cores(lines.sparkSession):
-        in_order.select(folder_by, one_line).write.partitionBy(folder_by).text(path)
+        in_order.select(folder_by, _as_text_line(F.col("line"))).write.partitionBy(folder_by).text(path)
+
+
+def _as_text_line(line: Column) -> Column:
+    """Keep a text reader from cutting a line in two, or from mending one that begins with a byte order mark.
+
+    JSON treats a carriage return like a line feed, and a leading space like nothing.
+    """
+    one_line = F.replace(line, F.lit("\n"), F.lit("\r"))
+    return F.when(line.startswith("\N{BYTE ORDER MARK}"), F.concat(F.lit(" "), one_line)).otherwise(one_line)

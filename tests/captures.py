@@ -80,6 +80,10 @@ def write_odd_capture(folder: Path, seed: int = 1) -> str:
         {"file_name": make.hot(FILE_NAMES), "line_no": 3 * number - 50, "line": make.line()} for number in range(300)
     ]
     lines[0]["line_no"] = 2**40
+    lines += [
+        {"file_name": "", "line_no": -(2**63), "line": '\N{BYTE ORDER MARK}{"id":1,"text":"marked"}'},
+        {"file_name": "_x/y", "line_no": 2**63 - 1, "line": '{"id":2,\n"text":"two lines"}'},
+    ]
     doc_ids = [*map(str, IDS[::2]), "consumed_raw_posts", "007", "", "12 "]
     rules = [
         *[("star", "exclude", term) for term in ("song", "SONG", "band", None, "")],
