@@ -38,7 +38,6 @@ class LandingFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.folder.create()
 
     def writer(self, posts: DataFrame) -> DataStreamWriter:
         """Land each post's raw ``line`` under its session and its minute of arrival.
@@ -69,7 +68,9 @@ class LandingFolder:
         """The lines of each new file, as text, so that no schema is needed and no field is lost.
 
         A ``bounded`` batch takes ``max_files`` files at most, or else what suits the cluster's size.
+        The stream may start before the collector has made the folder.
         """
+        self.folder.create()
         limit = batch_limit(self.spark, max_files) if bounded else {}
         return self._lines(self._load(self.spark.readStream.options(**limit), self.folder.path))
 
@@ -79,6 +80,7 @@ class LandingFolder:
 
     def stream_sessions(self) -> DataFrame:
         """The ``session_id`` of each line that a collector lands here."""
+        self.folder.create()
         reader = self.spark.readStream.schema(_schema(self.FILE_COLUMNS | FOLDER_COLUMNS))
         return reader.load(self.folder.path, self.FORMAT, lineSep="\n").select("session_id")
 
@@ -98,11 +100,16 @@ class LandingFolder:
     def _lines(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("file_name", _file_name(F.col("_metadata.file_path"))).select(
             "file_name",
-            "line",
+            self._line().alias("line"),
             F.col("_metadata.file_modification_time").alias("landed_at"),
             self._version().alias("version"),
         )
 
+    def _line(self) -> Column:
+        """Fail on the other layout's files, whose bytes would pass for bad lines and be skipped for good."""
+        wrong_layout = F.raise_error(f"{self.folder.path} is a numbered landing folder, not one of text files")
+        return F.when(F.col("_metadata.file_name").endswith(".parquet"), wrong_layout).otherwise(F.col("line"))
+
     def _version(self) -> Column:
         # A minute grows batch by batch, so its parts follow each other in time, not by name.
         in_minute = _folder_value(F.col("_metadata.file_path"), "minute").isNotNull()
@@ -129,6 +136,9 @@ class NumberedLanding(LandingFolder):
         """The lines with their ``seq`` as ``line_no``."""
         return self.read().select("file_name", F.col("version.row").alias("line_no"), "line")
 
+    def _line(self) -> Column:
+        return F.col("line")
+
     def _version(self) -> Column:
         return _known_version(F.lit(None), F.col("seq"))
 

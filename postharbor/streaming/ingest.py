@@ -117,7 +117,7 @@ class CatchUp(TableJob):
 
     WORK_LIST = "path string"
 
-    def __init__(self, job: Ingest | JournaledIngest, landing: LandingFolder, files_per_batch: int):
+    def __init__(self, job: TableJob, landing: LandingFolder, files_per_batch: int):
         if files_per_batch < 1:
             raise ValueError("files_per_batch must be at least 1")
         super().__init__(job.checkpoint)

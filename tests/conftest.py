@@ -23,9 +23,12 @@ QUICK_ON_TINY_JOBS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The time zone is not UTC and changes to summer time within the captures; no result may notice."""
+    """Failed tasks are tried again, as on a cluster.
+
+    The time zone is not UTC and changes to summer time within the captures; no result may notice.
+    """
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.session.timeZone", "America/New_York")

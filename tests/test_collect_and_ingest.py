@@ -7,6 +7,8 @@ import os
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark import TaskContext
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from postharbor.operators.audit import audit_lines, trace_accounts
@@ -21,6 +23,12 @@ from postharbor.streaming.job import ONCE, CrashDrill
 from tests.support import land, post, rows_of, stored_texts, table_of
 
 NOON = datetime(2024, 3, 9, 12, tzinfo=UTC)
+FILES = {
+    "posts_2024-03-09-1200.log": [post(10, "first"), post(10, "second"), "", post(11, "clean"), '{"id":11,"text":"cu'],
+    "posts_2024-03-09-1201.log": [post(10, "third"), post(11, "now a song"), post(12, "on tour")],
+    "posts_2024-03-09-1202.log": [post(12, "back home"), post(10, "third")],
+}
+FINAL_TEXTS = {"10": "third", "11": "clean", "12": "back home"}
 
 
 class Feed:
@@ -122,6 +130,31 @@ def test_a_numbered_landing_follows_the_feed_when_the_clock_goes_back(spark, tmp
     assert stored_texts(ingest.store) == {"1": "tavrinquolby, edited"}
 
 
+def test_a_numbered_landing_is_not_taken_for_text(spark, tmp_path, feed, landing, ingest):
+    numbered = NumberedLanding(spark, landing.folder.path)
+    feed.send([post(1, "tavrinquolby")])
+    Collector(numbered, str(tmp_path / "collector")).run_once(feed.stream)
+    with pytest.raises(StreamingQueryException, match="numbered landing folder"):
+        ingest.run_once(landing.stream())
+    assert stored_texts(ingest.run_once(numbered.stream()).store) == {"1": "tavrinquolby"}
+
+
+def test_reading_a_landing_folder_that_does_not_exist_is_an_error(landing):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        landing.read()
+
+
+def test_an_interrupted_catch_up_resumes_with_the_same_batch(tmp_path, landing, ingest):
+    for name, lines in FILES.items():
+        land(tmp_path / "landing", name, lines)
+    job = JournaledIngest(ingest, str(tmp_path / "journal"))
+    with pytest.raises(StreamingQueryException, match="crash drill"):
+        CatchUp(CrashDrill(job), landing, files_per_batch=1).run()
+    assert stored_texts(ingest.store) == {"10": "second", "11": "clean"}
+    CatchUp(job, landing, files_per_batch=1).run()
+    assert rows_of(job.batch_report(), "batch", "lines_read", "store_size") == [(0, 5, 2), (1, 3, 2), (2, 2, 3)]
+
+
 def test_both_jobs_run_side_by_side_until_stopped(spark, tmp_path, feed, landing, ingest):
     ledger = Ledger(spark, str(tmp_path / "ledger"))
     queries = CountingCollector(landing, ledger, str(tmp_path / "collector")).start_both(feed.stream)
@@ -136,14 +169,6 @@ def test_both_jobs_run_side_by_side_until_stopped(spark, tmp_path, feed, landing
     assert rows_of(progress_report(ledger.read(), ingest.store.read(), F.lit(1))) == [(2, 1, 2)]
 
 
-FILES = {
-    "posts_2024-03-09-1200.log": [post(10, "first"), post(10, "second"), "", post(11, "clean"), '{"id":11,"text":"cu'],
-    "posts_2024-03-09-1201.log": [post(10, "third"), post(11, "now a song"), post(12, "on tour")],
-    "posts_2024-03-09-1202.log": [post(12, "back home"), post(10, "third")],
-}
-FINAL_TEXTS = {"10": "third", "11": "clean", "12": "back home"}
-
-
 @pytest.mark.parametrize("order", [1, -1])
 def test_the_last_landed_kept_version_wins_whenever_its_file_comes(tmp_path, landing, ingest, order):
     for name in list(FILES)[::order]:
@@ -166,6 +191,23 @@ def test_the_last_line_wins_in_a_file_that_many_tasks_read(spark, tmp_path, land
     assert numbered == list(enumerate(lines, start=1))
 
 
+def test_tasks_that_die_and_are_tried_again_change_nothing(tmp_path, landing, ingest):
+    evidence = tmp_path / "a task died"
+
+    @F.udf("boolean")
+    def dies_once(text):
+        if text == "third" and TaskContext.get().attemptNumber() == 0:
+            evidence.touch()
+            raise OSError("lost on purpose")
+        return True
+
+    for name, lines in FILES.items():
+        land(tmp_path / "landing", name, lines)
+    flaky = Ingest(ingest.store, ingest.checkpoint, extra_filter=lambda posts: posts.where(dies_once("text")))
+    assert stored_texts(flaky.run_once(landing.stream()).store) == FINAL_TEXTS
+    assert evidence.exists()
+
+
 def test_a_new_checkpoint_with_other_keywords_adds_to_the_store(tmp_path, landing, ingest):
     for name, lines in FILES.items():
         land(tmp_path / "landing", name, lines)
