@@ -22,6 +22,11 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._at("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, by which a task can find it without Spark's settings."""
+        return self._files.makeQualified(self._at("")).toUri().toASCIIString()
+
     def create(self, name: str = "") -> None:
         """Make a folder unless it exists."""
         self._files.mkdirs(self._at(name))
