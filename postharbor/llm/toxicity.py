@@ -25,11 +25,11 @@ from postharbor.llm.trees import sigmoid
 
 THRESHOLD = 0.5
 # The lengths of the word beginnings that serve as cues. 0 stands for the whole word.
-STEM_LENGTHS = (0, 4, 5, 6)
-# The G statistic from which a cue is tried; chance reaches it about once in two thousand cues.
-MIN_ASSOCIATION = 11.0
-# The log odds of a sentence without cues: low enough for a million of them to stay harmless.
-CLEAN_LOGIT = -16.0
+STEM_LENGTHS = (0, 4, 5, 6, 7, 8)
+# The G statistic from which a cue is tried; chance reaches it about once in three hundred cues.
+MIN_ASSOCIATION = 7.5
+# The log odds from which a sentence's cues start.
+CLEAN_LOGIT = -4.0
 ASSESSMENT = "struct<score: double, sentences: array<struct<start: long, end: long, score: double>>>"
 
 _WORD_BYTES = byte_class([*(ascii_letters + digits).encode(), *range(0x80, 0x100)])
@@ -126,16 +126,24 @@ def _assess(
 ) -> pa.Array:
     sentences = _Sentences(array)
     sentence, cue = sentences.occurrences(cues)
-    logits = CLEAN_LOGIT + np.bincount(sentence, weights[cue], len(sentences.starts))
-    hazard = leak + np.bincount(sentences.text, np.logaddexp(0, logits), len(array))
-    offending = np.flatnonzero(sigmoid(logits) >= threshold)
+    hazards = _hazards(np.bincount(sentence, weights[cue], len(sentences.starts)))
+    hazard, scores = leak + np.bincount(sentences.text, hazards, len(array)), -np.expm1(-hazards)
+    offending = np.flatnonzero(scores >= threshold)
     starts, ends, texts = sentences.starts[offending], sentences.ends[offending], sentences.texts
     spans = pa.StructArray.from_arrays(
-        [texts.code_points(starts), texts.code_points(ends), sigmoid(logits[offending])], ["start", "end", "score"]
+        [texts.code_points(starts), texts.code_points(ends), scores[offending]], ["start", "end", "score"]
     )
     return pa.StructArray.from_arrays([-np.expm1(-hazard), texts.lists(starts, spans)], ["score", "sentences"])
 
 
+def _hazards(evidence: np.ndarray) -> np.ndarray:
+    """``-log(1 - score)`` of sentences with these sums of cue weights, which noisy-or simply adds up.
+
+    The logistic curve is shifted so that a sentence without cues scores 0, and length alone is harmless.
+    """
+    return np.maximum(np.logaddexp(0, CLEAN_LOGIT + evidence) - np.logaddexp(0, CLEAN_LOGIT), 0)
+
+
 def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many documents, and how many toxic ones, each stem occurs."""
     for batch in batches:
@@ -172,13 +180,12 @@ def _likely_cues(sample: DataFrame, max_cues: int) -> tuple[pa.Array, ...]:
 
 
 def _fit_noisy_or(
-    bags: pa.ListArray, labels: np.ndarray, n_cues: int, steps: int = 400, penalty: float = 0.1, pace: float = 0.3
+    bags: pa.ListArray, labels: np.ndarray, n_cues: int, steps: int = 300, penalty: float = 0.5, pace: float = 0.2
 ) -> tuple[np.ndarray, float]:
     """Non-negative, sparse cue weights and the leak, by projected gradient steps.
 
-    A bag's hazard is the leak plus ``-log(1 - score)`` of its sentences, and ``1 - exp(-hazard)``
-    its probability of being toxic. The log odds of a clean sentence sink to ``CLEAN_LOGIT`` step by
-    step, since at that level no cue would get a gradient to begin with.
+    A bag's hazard is the leak plus those of its sentences, and ``1 - exp(-hazard)`` is its probability
+    of being toxic. The leak takes the blame for labels that no cue explains.
     """
     if not labels.any():
         return np.zeros(n_cues), 0.0
@@ -188,13 +195,12 @@ def _fit_noisy_or(
     bag = keys >> 32
 
     weights, scale, leak = np.zeros(n_cues), np.zeros(n_cues), 0.01
-    for step in range(steps):
-        clean_logit = CLEAN_LOGIT * min(1.0, 0.2 + step / (0.75 * steps))
-        logits = clean_logit + np.bincount(sentence, weights[cue], len(keys))
-        hazard = leak + np.bincount(bag, np.logaddexp(0, logits), len(labels))
+    for _ in range(steps):
+        evidence = np.bincount(sentence, weights[cue], len(keys))
+        hazard = leak + np.bincount(bag, _hazards(evidence), len(labels))
         odds_against = np.exp(-hazard) / -np.expm1(-hazard)
         slope = np.where(labels == 1, -odds_against, 1.0)
-        gradient = np.bincount(cue, (slope[bag] * sigmoid(logits))[sentence], n_cues) + penalty
+        gradient = np.bincount(cue, (slope[bag] * sigmoid(CLEAN_LOGIT + evidence))[sentence], n_cues) + penalty
         scale = 0.9 * scale + 0.1 * gradient**2
         weights = np.maximum(weights - pace * gradient / (np.sqrt(scale) + 1.0), 0)
         leak = (leak * (odds_against + 1)[labels == 1].sum() + 0.5) / (len(labels) + 1)
