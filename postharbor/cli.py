@@ -11,20 +11,20 @@ from pyspark.sql import functions as F
 
 from postharbor.models.music import MusicClassifier, read_quality, train_and_score
 from postharbor.operators.audit import audit_lines, search_lines
-from postharbor.operators.counters import TICK_SECONDS, progress_report
+from postharbor.operators.counters import TICK_SECONDS
 from postharbor.plans.catalog import named_queries
 from postharbor.session import start_session
 from postharbor.sources.landing import LandingFolder, NumberedLanding, with_row_order
-from postharbor.sources.tables import batch_limit, read_table
+from postharbor.sources.tables import file_stream, read_table
 from postharbor.storage import upkeep
 from postharbor.storage.archive import Archive
 from postharbor.storage.documents import DocumentStore
 from postharbor.storage.ledger import Ledger
-from postharbor.streaming.collector import FEED_SCHEMA, CountingCollector
+from postharbor.streaming.collector import FEED_SCHEMA, Collector, RollingCollector
 from postharbor.streaming.health import HealthMonitor
 from postharbor.streaming.ingest import CatchUp, Ingest
 from postharbor.streaming.job import ONCE, UNTIL_STOPPED
-from postharbor.streaming.validation import DeclaredIngest
+from postharbor.streaming.validation import DeclaredIngest, LineParser
 from postharbor.terms import MUSIC_KEYWORDS, TRACK_PHRASES
 
 PATHS = {
@@ -33,7 +33,7 @@ PATHS = {
     "ledger": "folder of the received counter",
     "store": "folder of the document store",
     "checkpoint": "folder in which this job, and no other, keeps its progress",
-    "tables": "folder of the typed table, the quarantine and the job's checkpoint",
+    "tables": "folder of the job's tables and its checkpoint",
     "archive": "folder of the columnar archive",
     "model": "new folder for the classifier and its quality report",
     "data": "folder that holds each table as <name>.parquet",
@@ -48,15 +48,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def collect(spark: SparkSession, options: argparse.Namespace) -> None:
     """Land the feed's posts on the tracked topic, and count them."""
-    feed = spark.readStream.schema(FEED_SCHEMA).options(**batch_limit(spark)).load(options.feed, options.feed_format)
-    collector = CountingCollector(
-        _landing(spark, options), Ledger(spark, options.ledger), options.checkpoint, options.track
-    )
-    if options.once:
-        collector.run_once(feed)
-    else:
-        collector.start_both(feed)
-        spark.streams.awaitAnyTermination()
+    if options.minute_files and options.numbered:
+        raise SystemExit("--minute-files writes text, so it cannot be combined with --numbered")
+    feed = file_stream(spark).schema(FEED_SCHEMA).load(options.feed, options.feed_format)
+    kind, ledger = RollingCollector if options.minute_files else Collector, Ledger(spark, options.ledger)
+    collector = kind(_landing(spark, options), options.checkpoint, options.track, ledger)
+    collector.start(feed, ONCE if options.once else UNTIL_STOPPED).awaitTermination()
+    if options.minute_files:
+        collector.close()
 
 
 def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -81,13 +80,24 @@ def ingest_declared(spark: SparkSession, options: argparse.Namespace) -> None:
     job.start(_landing(spark, options).stream(), ONCE if options.once else UNTIL_STOPPED).awaitTermination()
 
 
+def parse(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep every landed line beside its status and fields, so that bad lines can be looked at."""
+    lines = _landing(spark, options).stream()
+    LineParser(spark, options.tables).start(lines, ONCE if options.once else UNTIL_STOPPED).awaitTermination()
+
+
+def snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fold all writes to the store into one indexed snapshot, so that reads and lookups open few files."""
+    DocumentStore(spark, options.store).snapshot()
+
+
 def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest the named files again without overwriting documents written since they landed."""
     landing = _landing(spark, options)
-    parts = landing.files()
-    if unknown := sorted(set(options.files) - set(parts)):
+    parts = landing.files().where(F.col("file_name").isin(options.files)).collect()
+    if unknown := sorted(set(options.files) - {part.file_name for part in parts}):
         raise SystemExit(f"not in the landing folder: {', '.join(unknown)}")
-    lines = with_row_order(landing.read([path for name in set(options.files) for path in parts[name]]))
+    lines = with_row_order(landing.read([part.path for part in parts]))
     files = lines.groupBy("file_name").agg(F.max("landed_at").alias("closed_at"))
     _hand_over(upkeep.backfill(DocumentStore(spark, options.store), lines, files, options.exclude), options)
 
@@ -120,8 +130,8 @@ def monitor(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the total, unique and session counts every 30 seconds."""
     ledger, store = Ledger(spark, options.ledger), DocumentStore(spark, options.store)
     while True:
-        session = ledger.latest_session() if options.session is None else F.lit(options.session)
-        report = progress_report(ledger.read(), store.keys("doc_id"), session).first()
+        session = None if options.session is None else F.lit(options.session)
+        report = ledger.progress(store.unique_count(), session).first()
         print("  ".join(f"{name}={count}" for name, count in report.asDict().items()), flush=True)
         if options.once:
             return
@@ -161,6 +171,9 @@ def build_parser() -> argparse.ArgumentParser:
     collecting = add(collect, "feed", "landing", "ledger", "checkpoint")
     collecting.add_argument("--feed-format", default="parquet", choices=["parquet", "json", "orc"])
     collecting.add_argument("--track", nargs="+", default=TRACK_PHRASES, metavar="PHRASE", help="the phrases to follow")
+    collecting.add_argument(
+        "--minute-files", action="store_true", help="publish one closed file per minute instead of parts at once"
+    )
 
     ingesting = add(ingest, "landing", "store", "checkpoint")
     ingesting.add_argument("--max-files", type=int, help="files per micro-batch at most")
@@ -173,6 +186,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     declaring = add(ingest_declared, "landing", "tables")
 
+    parsing = add(parse, "landing", "tables")
+    add(snapshot, "store")
+
     backfilling = add(backfill, "landing", "store")
     backfilling.add_argument("files", nargs="+", metavar="FILE_NAME")
 
@@ -196,7 +212,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--model", type=_path, metavar="PATH", help="also drop music by a filter from `train`")
     for command in (ingesting, catching_up, declaring, backfilling, auditing):
         command.add_argument("--exclude", nargs="*", default=MUSIC_KEYWORDS, help="replaces the music keywords")
-    for command in (collecting, ingesting, declaring, monitoring):
+    for command in (collecting, ingesting, declaring, parsing, monitoring):
         command.add_argument("--once", action="store_true", help="deal with what is there now, then stop")
     for command in (backfilling, searching, looking_up, auditing, querying):
         command.add_argument("--output", type=_path, metavar="PATH", help="write the whole result there, as Parquet")

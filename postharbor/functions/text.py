@@ -51,11 +51,6 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)
 
 
-def substrings(text: Column | str, length: int) -> Column:
-    """All substrings of the given length, overlapping, found in one pass over the text."""
-    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}})).?"), 1)
-
-
 def strip_line(line: Column | str) -> Column:
     """Remove spaces, line ends and all other characters up to U+0020 from both ends."""
     return F.btrim(line, F.lit(SPACE_AND_CONTROLS))

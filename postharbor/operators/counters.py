@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postharbor.functions.clock import (
+    DAY,
     MICROS_PER_SECOND,
     MINUTE,
     floor_div,
@@ -18,11 +19,12 @@ from postharbor.functions.clock import (
 )
 from postharbor.functions.text import is_decimal
 from postharbor.operators.combine import side_by_side, stack
-from postharbor.operators.filters import is_excluded, is_tracked, kept_posts, only_posts
+from postharbor.operators.filters import is_excluded, is_tracked, only_posts
 from postharbor.operators.keyed import latest_by_key
 from postharbor.operators.ordered import SLICE, with_running_sums
 from postharbor.operators.parsing import parse_feed
 from postharbor.terms import MUSIC_KEYWORDS, TRACK_PHRASES
+from postharbor.workspace import stage
 
 TICK_SECONDS = 30
 TICKS_PER_ARRAY = 10_000
@@ -59,12 +61,16 @@ def current_session(sessions: DataFrame) -> Column:
     return sessions.agg(F.max_by("session_id", F.struct("started_at", "session_id"))).scalar()
 
 
-def progress_report(counts: DataFrame, documents: DataFrame, session: Column) -> DataFrame:
-    """One row with the three headline counters. ``counts`` holds ``session_id`` and ``n``."""
-    received = counts.withColumn("in_session", F.when(F.col("session_id") == session, F.col("n"))).agg(
+def received_report(counts: DataFrame, session: Column) -> DataFrame:
+    """One row with the posts ever received and those of one session. ``counts`` holds ``session_id`` and ``n``."""
+    return counts.withColumn("in_session", F.when(F.col("session_id") == session, F.col("n"))).agg(
         F.zeroifnull(F.sum("n")).alias("total_received"), F.zeroifnull(F.sum("in_session")).alias("session_received")
     )
-    return side_by_side(received, unique_stored(documents)).select(
+
+
+def progress_report(counts: DataFrame, documents: DataFrame, session: Column) -> DataFrame:
+    """One row with the three headline counters."""
+    return side_by_side(received_report(counts, session), unique_stored(documents)).select(
         "total_received", "unique_stored", "session_received"
     )
 
@@ -72,53 +78,55 @@ def progress_report(counts: DataFrame, documents: DataFrame, session: Column) ->
 def progress_ticks(deliveries: DataFrame, sessions: DataFrame, keywords: Iterable[str] = MUSIC_KEYWORDS) -> DataFrame:
     """The three counters as the monitor shows them at the start of each session and every 30 seconds.
 
-    Ticks and arrivals are put on one time line and summed along it, so no tick is compared
-    with any single arrival.
+    One scan finds the ticks. A second counts the arrivals between one tick and the next, and the running
+    sums then cover a few rows per tick, however many posts came.
     """
-    arrivals = only_posts(deliveries).groupBy("session_id", "received_at").agg(F.count("*").alias("arrived"))
-    first_stored = (
-        kept_posts(deliveries, keywords)
-        .groupBy("id")
-        .agg(F.min("received_at").alias("at"))
-        .groupBy("at")
-        .agg(F.count("*").alias("stored"))
-    )
+    posts = only_posts(deliveries)
+    ticks = stage(_session_ticks(posts, sessions), "ticks")
+    kept_id = F.when(~is_excluded(keywords), F.col("id")).alias("id")
+    arrivals = _since_last_tick(posts.select("session_id", "received_at", kept_id), ticks)
+    arrivals = stage(arrivals.groupBy("session_id", "at", "id").agg(F.count("*").alias("arrived")), "arrivals")
+    first_stored = arrivals.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("at").alias("at"))
     time_line = stack(
-        _session_ticks(arrivals, sessions).withColumn("at", F.col("tick_at")),
-        arrivals.select(F.col("received_at").alias("at"), "arrived"),
-        first_stored,
-    ).withColumns({SLICE: period_number("at", MINUTE), "after_tick": F.col("tick_at").isNull()})
-    sums = {"total_received": F.zeroifnull("arrived"), "unique_stored": F.zeroifnull("stored")}
+        ticks.withColumn("at", F.col("tick_at")),
+        arrivals.groupBy("session_id", "at").agg(F.sum("arrived").alias("arrived")),
+        first_stored.groupBy("at").agg(F.count("*").alias("stored")),
+    ).withColumns({SLICE: period_number("at", DAY), "after_tick": F.col("tick_at").isNull()})
+
+    order, arrived = ["at", "after_tick"], F.zeroifnull("arrived")
+    sums = {"total_received": arrived, "unique_stored": F.zeroifnull("stored")}
     return (
-        with_running_sums(time_line, (), ["at", "after_tick"], sums)
+        with_running_sums(stage(time_line, "time-line"), (), order, sums)
+        .withColumn("session_received", F.sum(arrived).over(Window.partitionBy("session_id").orderBy(*order)))
         .where(~F.col("after_tick"))
         .select("session_id", "tick_at", "total_received", "unique_stored", "session_received")
     )
 
 
-def _session_ticks(arrivals: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Every tick of every session that received posts, with the session's own count so far."""
+def _session_ticks(posts: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Every tick of every session that received posts, up to the first after its last post."""
     tick_micros = TICK_SECONDS * MICROS_PER_SECOND
-    next_tick = F.greatest(floor_div(micros_between("started_at", "received_at"), tick_micros) + 1, F.lit(0))
-    counted = (
-        arrivals.join(sessions.select("session_id", "started_at"), "session_id")
-        .groupBy("session_id", "started_at", next_tick.alias("tick"))
-        .agg(F.sum("arrived").alias("arrived"))
-    )
-    array_end = F.least(F.col("from") + TICKS_PER_ARRAY - 1, F.col("last"))
-    every_tick = (
-        counted.groupBy("session_id", "started_at")
-        .agg(F.max("tick").alias("last"))
-        .withColumn("from", F.explode(F.sequence(F.lit(0), "last", F.lit(TICKS_PER_ARRAY))))
-        .select("session_id", "started_at", F.explode(F.sequence("from", array_end)).alias("tick"))
-    )
-    return every_tick.join(counted, ["session_id", "started_at", "tick"], "left").select(
-        "session_id",
-        F.timestamp_micros(F.unix_micros("started_at") + F.col("tick") * tick_micros).alias("tick_at"),
-        F.sum(F.zeroifnull("arrived")).over(Window.partitionBy("session_id").orderBy("tick")).alias("session_received"),
+    last = F.greatest(floor_div(micros_between("started_at", "received_at"), tick_micros) + 1, F.lit(0))
+    tick_at = F.timestamp_micros(F.unix_micros("started_at") + F.col("tick") * tick_micros)
+    return (
+        posts.groupBy("session_id")
+        .agg(F.max("received_at").alias("received_at"))
+        .join(sessions.select("session_id", "started_at"), "session_id")
+        .withColumn("from", F.explode(F.sequence(F.lit(0), last, F.lit(TICKS_PER_ARRAY))))
+        .withColumn("tick", F.explode(F.sequence("from", F.least(F.col("from") + TICKS_PER_ARRAY - 1, last))))
+        .select("session_id", tick_at.alias("tick_at"))
     )
 
 
+def _since_last_tick(arrivals: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Add ``at``: the arrival time moved back as far as it goes within its half minute without passing a tick."""
+    slot = period_start("tick_at", TICK_SECONDS).alias("slot")
+    slots = ticks.groupBy(slot).agg(F.collect_set("tick_at").alias("ticks"))
+    passed = F.array_max(F.filter("ticks", lambda tick: tick <= F.col("received_at")))
+    slotted = arrivals.withColumn("slot", period_start("received_at", TICK_SECONDS))
+    return slotted.join(stage(slots, "tick-slots"), "slot", "left").withColumn("at", F.coalesce(passed, "slot"))
+
+
 def summarise_sessions(sessions: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per collector run: the downtime before it, what it received, and how much of that was new."""
     received = (
@@ -185,5 +193,5 @@ def funnel_by_minute(
         )
         .withColumn("is_new", is_new)
         .groupBy("minute")
-        .agg(*[F.sum(stage).alias(stage) for stage in stages], F.count_if("is_new").alias("new_ids"))
+        .agg(*[F.sum(name).alias(name) for name in stages], F.count_if("is_new").alias("new_ids"))
     )

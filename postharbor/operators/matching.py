@@ -2,66 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain, groupby, islice
+from operator import attrgetter
+
 import ahocorasick
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
-from postharbor.functions.constants import constant_array
-from postharbor.functions.text import evaluate_once, substrings
-from postharbor.operators.keyed import Columns, as_list
-from postharbor.operators.skew import join_many_to_one
+from postharbor.workspace import stage
 
-MAX_SCANNED_TERMS = 24
-MAX_INLINE_TERMS = 10_000
-PREFIX_LENGTH = 6
+TERMS_PER_AUTOMATON = 100_000
 
 
 class TermMatcher:
     """Finds the rows of a term table whose ``term`` occurs in a text.
 
-    The table may have further string columns, which come along with each match. Null and empty
-    terms match nothing. The table's length, which is checked, decides how the work is done:
-
-    * a few terms are searched for one by one;
-    * up to ``MAX_INLINE_TERMS`` are found in a single pass over the text by an Aho-Corasick
-      automaton, which for a few hundred terms is several times faster;
-    * more are not sent to every task, but joined to the texts on their first characters.
+    The table may have further string columns, which come along with each match. Null and empty terms
+    match nothing. An Aho-Corasick automaton finds ``TERMS_PER_AUTOMATON`` terms in one pass over a
+    batch of texts. A longer table takes a pass for each such part, so no task holds more than one.
     """
 
     def __init__(self, terms: DataFrame):
-        self._terms = terms.where(F.col("term") != "").distinct()
-        first_rows = self._terms.limit(MAX_INLINE_TERMS + 1).collect()
-        self._inline = sorted(first_rows, key=lambda row: row.term) if len(first_rows) <= MAX_INLINE_TERMS else None
-
-    def with_matches(self, rows: DataFrame, text: Column, row_key: Columns) -> DataFrame:
-        """Add ``matches``, the matching term rows in ascending order. Case counts.
-
-        ``row_key`` must identify a text: rows that share it must have the same one.
-        """
-        if self._inline is None:
-            rows = rows.join(self._candidates(rows, text, as_list(row_key)), row_key, "left")
-            return rows.withColumn("matches", _occurring(F.coalesce("matches", F.array()), text))
-        entries = constant_array([row.asDict() for row in self._inline], ArrayType(self._terms.schema))
-        if len(self._inline) <= MAX_SCANNED_TERMS:
-            return rows.withColumn("matches", _occurring(entries, text))
-        places = _places_of_occurring([row.term for row in self._inline], text)
-        return rows.withColumn("matches", F.transform(places, lambda place: entries[place]))
-
-    def _candidates(self, rows: DataFrame, text: Column, row_key: list[str]) -> DataFrame:
-        """Per text, the terms whose first characters it holds."""
-        terms = self._terms.select(F.substring("term", 1, PREFIX_LENGTH).alias("_prefix"), F.struct("*").alias("entry"))
-        lengths = [length for (length,) in terms.select(F.length("_prefix")).distinct().collect()]
-        every_piece = F.array_distinct(F.concat(*[substrings("_text", length) for length in lengths]))
-        pieces = rows.select(*row_key, text.alias("_text")).select(
-            *row_key, F.xxhash64(*row_key).alias("_row"), F.explode(every_piece).alias("_prefix")
-        )
-        return (
-            join_many_to_one(pieces, terms, "_prefix", spread_by="_row", how="inner")
-            .groupBy(*row_key)
-            .agg(F.array_sort(F.collect_set("entry")).alias("matches"))
-        )
+        self._terms = stage(terms.where(F.col("term") != "").distinct(), "terms")
+
+    def with_matches(self, rows: DataFrame, text: Column) -> DataFrame:
+        """Add ``matches``, the matching term rows in ascending order. Case counts."""
+        parts = self._parts()
+        rows = rows.withColumn("matches", _occurring(next(parts, []), self._terms.schema, text))
+        for part in parts:
+            more = _occurring(part, self._terms.schema, text)
+            rows = stage(rows, "matches").withColumn("matches", F.concat("matches", more))
+        return rows
+
+    def _parts(self) -> Iterator[list[Row]]:
+        terms = self._terms.orderBy("term", *self._terms.columns).toLocalIterator()
+        return iter(lambda: list(islice(terms, TERMS_PER_AUTOMATON)), [])
 
 
 def rule_terms(rules: DataFrame, topic: str, action: str) -> DataFrame:
@@ -70,21 +50,26 @@ def rule_terms(rules: DataFrame, topic: str, action: str) -> DataFrame:
     return rules.where(chosen).select(F.lower("term").alias("term"))
 
 
-def _occurring(entries: Column, text: Column) -> Column:
-    return evaluate_once(text, lambda value: F.filter(entries, lambda entry: value.contains(entry["term"])))
-
-
-def _places_of_occurring(terms: list[str], text: Column) -> Column:
-    """The ascending places in ``terms`` of those that the text holds."""
-    automaton = ahocorasick.Automaton()
-    for place, term in enumerate(terms):
-        automaton.add_word(term, (*automaton.get(term, ()), place))
+def _occurring(terms: list[Row], schema: StructType, text: Column) -> Column:
+    """Those of the sorted ``terms`` that the text holds. The texts of a batch are searched as one string."""
+    if not terms:
+        return F.array().cast(ArrayType(schema))
+    by_term = {term: [row.asDict() for row in rows] for term, rows in groupby(terms, attrgetter("term"))}
+    entries = pa.array(by_term.values(), pa.list_(pa.struct(to_arrow_schema(schema))))
+    lengths, automaton = np.array([len(term) for term in by_term]), ahocorasick.Automaton()
+    for number, term in enumerate(by_term):
+        automaton.add_word(term, number)
     automaton.make_automaton()
 
     def search(texts: pa.Array) -> pa.Array:
-        hits = (automaton.iter(value or "") for value in texts.to_pylist())
-        return pa.array(
-            [sorted({place for _, places in hit for place in places}) for hit in hits], pa.list_(pa.int32())
-        )
-
-    return F.arrow_udf(search, "array<int>")(text)
+        values = texts.fill_null("").to_numpy(zero_copy_only=False)
+        bounds = np.cumsum([0, *map(len, values)])
+        last, term = np.fromiter(chain.from_iterable(automaton.iter("".join(values))), np.int64).reshape(-1, 2).T
+        row = np.searchsorted(bounds, last, side="right") - 1
+        within_text = last + 1 - lengths[term] >= bounds[row]
+        row, term = np.divmod(np.unique((row * len(lengths) + term)[within_text]), len(lengths))
+        found = entries.take(term)
+        offsets = found.offsets.take(np.searchsorted(row, np.arange(len(texts) + 1)))
+        return pa.ListArray.from_arrays(offsets, found.values)
+
+    return F.arrow_udf(search, ArrayType(schema))(text)

@@ -70,3 +70,19 @@ def with_running_sums(rows: DataFrame, key: Columns, order_by: Columns, sums: Ma
         .withColumns({name: F.col(name) + F.coalesce(F.col("_carried")[name], F.lit(0)) for name in sums})
         .drop("_carried")
     )
+
+
+def with_running_max(rows: DataFrame, order_by: str, value: Column, name: str) -> DataFrame:
+    """Add the greatest ``value`` of all rows up to this one."""
+    earlier_slices = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        rows.groupBy(SLICE)
+        .agg(F.max(value).alias("_greatest"))
+        .select(SLICE, F.max("_greatest").over(earlier_slices).alias("_carried"))
+    )
+    return (
+        rows.withColumn(name, F.max(value).over(Window.partitionBy(SLICE).orderBy(order_by)))
+        .join(carried, SLICE)
+        .withColumn(name, F.greatest(name, "_carried"))
+        .drop("_carried")
+    )

@@ -6,16 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postharbor.functions.clock import FILE_NAME_PATTERN
-from postharbor.operators.counters import progress_report, settled_batches
+from postharbor.operators.counters import settled_batches
 from postharbor.operators.filters import only_posts, track
 from postharbor.operators.parsing import classify_lines, parse_feed, parse_posts, trim_payloads
 from postharbor.sources.landing import LandingFolder, NumberedLanding
 from postharbor.sources.tables import read_table, stream_table
 from postharbor.storage.documents import DocumentStore
 from postharbor.storage.ledger import Ledger
-from postharbor.streaming.collector import Collector, CountingCollector
+from postharbor.streaming.collector import Collector, RollingCollector
 from postharbor.streaming.ingest import Ingest
-from postharbor.streaming.replay import Replay, replay_in_order
+from postharbor.streaming.replay import replay_in_order
 from postharbor.streaming.upserts import DeleteAwareIngest
 from postharbor.workspace import scratch_folder
 
@@ -61,14 +61,22 @@ def minute_landing_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def roll_minute_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect the feed, with a restart, into one closed file per minute, and read back each line with its place."""
+    folder = scratch_folder(spark, "roll")
+    collector = RollingCollector(LandingFolder(spark, f"{folder}/landing"), f"{folder}/checkpoint")
+    collector.landing.folder.create()
+    replay_in_order(collector, read_table(spark, data_dir, "feed_messages")).close()
+    return collector.landing.numbered_lines().withColumnRenamed("line_no", "position")
+
+
 def collect_across_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop and restart the collector midway, and report each session's count and the all-time count."""
     folder = scratch_folder(spark, "collect")
     feed = read_table(spark, data_dir, "feed_messages")
     ledger = Ledger(spark, f"{folder}/ledger").open_with(settled_batches(read_table(spark, data_dir, "counter_ledger")))
-    Replay.in_order(feed).through(
-        CountingCollector(LandingFolder(spark, f"{folder}/landing"), ledger, f"{folder}/checkpoint")
-    )
+    landing = LandingFolder(spark, f"{folder}/landing")
+    replay_in_order(Collector(landing, f"{folder}/checkpoint", ledger=ledger), feed)
     return ledger.by_session(feed)
 
 
@@ -80,9 +88,9 @@ def feed_to_store_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "end-to-end")
     landing = NumberedLanding(spark, f"{folder}/landing")
     ledger, store = Ledger(spark, f"{folder}/ledger"), DocumentStore(spark, f"{folder}/store")
-    CountingCollector(landing, ledger, f"{folder}/collector").run_once(stream_table(spark, data_dir, "feed_messages"))
+    Collector(landing, f"{folder}/collector", ledger=ledger).run_once(stream_table(spark, data_dir, "feed_messages"))
     Ingest(store, f"{folder}/ingest").run_once(landing.stream())
-    progress_report(ledger.read(), store.keys("doc_id"), ledger.latest_session()).write.json(f"{folder}/report")
+    ledger.progress(store.unique_count()).write.json(f"{folder}/report")
     return parse_posts(store.read(), column="doc").select("doc_id", "text", _minute())
 
 

@@ -49,7 +49,6 @@ def ingest_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest three times on one checkpoint, the last time with nothing new, and report each run."""
     ingest, journal_path = _new_ingest(spark), scratch_folder(spark, "journal")
     replay = _restart_replay(spark, data_dir, runs=3)
-    # Each run takes all waiting files as one batch, so it writes an id once.
     for delivery in replay:
         job = JournaledIngest(ingest, journal_path, run=delivery + 1).run_once(replay.stream())
     return job.run_report().select("run", "lines_read", "posts_kept", "ids_written", "store_size")
@@ -57,11 +56,11 @@ def ingest_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that a restarted ingest job writes: only those from files that came while it was down."""
-    ingest = _new_ingest(spark)
+    ingest, journal_path = _new_ingest(spark), scratch_folder(spark, "journal")
     replay = _restart_replay(spark, data_dir, runs=2)
-    replay.through(ingest)
-    resumed = ingest.store.read().where(F.col("file_name") == replay.name_of(1))
-    return resumed.select("doc_id", "doc")
+    for delivery in replay:
+        job = JournaledIngest(ingest, journal_path, run=delivery + 1).run_once(replay.stream())
+    return job.written_in_run().select("doc_id", "doc")
 
 
 def ingest_catch_up_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +106,7 @@ def upsert_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the landed lines as a stream, keeping each beside its status and fields."""
     job = LineParser(spark, scratch_folder(spark, "parse"))
-    return job.run_once(stream_table(spark, data_dir, "landed_lines")).lines.read()
+    return job.run_once(stream_table(spark, data_dir, "landed_lines")).lines.read().drop("version")
 
 
 def json_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:

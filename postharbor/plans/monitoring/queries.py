@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +14,10 @@ from postharbor.sources.tables import read_table
 from postharbor.storage.documents import DocumentStore
 from postharbor.streaming.health import HealthMonitor
 from postharbor.streaming.ingest import Ingest
-from postharbor.streaming.job import ONCE
 from postharbor.streaming.replay import LineReplay, replay_in_order
 from postharbor.streaming.windows import IntervalCounts
 from postharbor.workspace import scratch_folder, stage
 
-HEALTH_BATCHES = 4
-
 
 def interval_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts received in each 30-second interval, counted by a running stream."""
@@ -104,13 +103,16 @@ def ingest_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each micro-batch of a watched ingest run: its rate, duration, file-to-store delay and overrun alert."""
+    """Each micro-batch of ingest as it runs on its trigger while files arrive: rate, duration, delay and alert."""
     folder = scratch_folder(spark, "health")
-    landing = LineReplay.at_once(read_table(spark, data_dir, "landed_lines"))
-    parts = sum(map(len, landing.files().values()))
+    replay = LineReplay.by_hour(read_table(spark, data_dir, "landed_lines"))
     monitor = HealthMonitor(spark, f"{folder}/health")
-    lines = monitor.observe(landing.stream(max_files=max(parts // HEALTH_BATCHES, 1)))
-    monitor.watch(Ingest(DocumentStore(spark, f"{folder}/store"), f"{folder}/checkpoint").start(lines, ONCE))
+    ingest = Ingest(DocumentStore(spark, f"{folder}/store"), f"{folder}/checkpoint")
+    query = ingest.start(monitor.observe(replay.stream()))
+    with ThreadPoolExecutor(max_workers=1) as beside:
+        watching = beside.submit(monitor.watch, query)
+        replay.feed(query)
+        watching.result()
     return monitor.batches.read().drop("query_id")
 
 

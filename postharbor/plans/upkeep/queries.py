@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from postharbor.operators import history
 from postharbor.operators.filters import kept_posts
 from postharbor.operators.matching import rule_terms
-from postharbor.operators.parsing import parse_posts
+from postharbor.operators.parsing import parse_posts, with_object
 from postharbor.operators.sketches import key_filter, with_maybe_present
 from postharbor.sources.landing import with_versions
 from postharbor.sources.tables import read_table
 from postharbor.storage import upkeep
 from postharbor.storage.archive import Archive, compact_lines
 from postharbor.storage.documents import DocumentStore
-from postharbor.streaming.replay import replay_in_order
+from postharbor.streaming.ingest import Ingest
+from postharbor.streaming.replay import LineReplay, replay_in_order
 from postharbor.streaming.upserts import LoggedUpsert
 from postharbor.workspace import scratch_folder, stage
 
+FIRST_FILE_OF_SECOND_DELIVERY = "posts_2024-03-10"
 RESTORE_MOMENT = "2024-03-10T00:00:00Z"
 STRICT_TOPIC = "star_strict"
 
@@ -34,6 +36,17 @@ def recover_embedded_originals(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.recover_originals(_loaded_store(spark, data_dir), _versioned_lines(spark, data_dir))
 
 
+def snapshot_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest into a loaded store, fold all writes into an indexed snapshot, and read back each document's segment."""
+    store = _loaded_store(spark, data_dir)
+    lines = read_table(spark, data_dir, "landed_lines")
+    replay = LineReplay(lines, F.col("file_name") >= FIRST_FILE_OF_SECOND_DELIVERY, deliveries=2)
+    replay.through(Ingest(store, scratch_folder(spark, "checkpoint")))
+    documents = with_object(store.snapshot().by_segment(), "doc", "text: string")
+    unique = F.lit(store.unique_count()).cast("bigint").alias("unique_stored")
+    return documents.select("doc_id", "json.text", "segment", "first_key", "last_key", unique)
+
+
 def refilter_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the store under the strict keyword list, and tell for each document whether and why it went."""
     folder = scratch_folder(spark, "refilter")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -47,15 +49,31 @@ class Folder:
         if self.has(new) or not self._files.rename(self._at(old), self._at(new)):
             raise OSError(f"could not rename {old} to {new} in {self.path}")
 
-    def publish(self, name: str, text: str, modified_ms: int) -> None:
-        """Write a small new file that readers see whole or not at all, dated where the file system allows."""
-        stream = self._files.create(self._at(f"_{name}"))
+    def publish(self, name: str, text: str) -> None:
+        """Write a small new file that readers see whole or not at all."""
+        unfinished = posixpath.join(posixpath.dirname(name), f"_{uuid.uuid4().hex}")
+        stream = self._files.create(self._at(unfinished))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self._files.setTimes(self._at(f"_{name}"), modified_ms, -1)
-        self.rename(f"_{name}", name)
+        self.rename(unfinished, name)
+
+    def read(self, name: str) -> str:
+        """The text of a small file."""
+        stream = self._files.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
+    def set_date(self, name: str, modified_ms: int) -> None:
+        """Date a file, where the file system allows."""
+        self._files.setTimes(self._at(name), modified_ms, -1)
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -2,33 +2,34 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from postharbor.functions.clock import minute_file_name, minute_label
-from postharbor.functions.constants import constant_array
 from postharbor.operators.ordered import SLICE, with_running_sums
 from postharbor.operators.parsing import parse_as
-from postharbor.session import listing_by_cores
+from postharbor.session import listing_by_cores, writing_by_cores
 from postharbor.sources.folders import Folder, escape_glob
-from postharbor.sources.tables import batch_limit
+from postharbor.sources.tables import file_stream
 
-VERSION_TYPE = "struct<file_name: string, written: timestamp, part: bigint, offset: bigint, row: bigint>"
-FOLDER_COLUMNS = {"session_id": "bigint", "minute": "string"}
+VERSION_TYPE = "struct<file_name: string, batch: bigint, part: bigint, offset: bigint, row: bigint>"
 # What Spark writes in a folder's name for an empty value.
 EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# Readers skip folders whose names begin like this one's.
+UNFINISHED = "_unfinished"
 
 
 class LandingFolder:
     """A folder of JSON-lines files.
 
     A landed file is either a plain file, such as ``posts_2024-03-09-2100.log``, or a folder of
-    parts, which many tasks can write at once: ``minute=2024-03-09-2100`` stands for that same file,
-    and ``file_name=...`` for a file of any name. Readers get ``file_name``, ``line``, ``landed_at``
+    parts, which many tasks can write at once: ``batch=7/minute=2024-03-09-2100`` holds a stretch of that
+    same file, and ``file_name=...`` a file of any name. Readers get ``file_name``, ``line``, ``landed_at``
     and a ``version`` that orders lines by file name and then by their place in the file.
     """
 
@@ -39,16 +40,20 @@ class LandingFolder:
         self.spark = spark
         self.folder = Folder(spark, path)
 
-    def writer(self, posts: DataFrame) -> DataStreamWriter:
-        """Land each post's raw ``line`` under its session and its minute of arrival.
+    def land(self, posts: DataFrame, batch: int) -> None:
+        """Land each post's raw ``line`` under its minute of arrival, unless this batch has landed before.
 
-        Quiet minutes are gathered into one file each and busy ones split over many tasks. Spark's
-        file sink lists finished files in a log that readers of the folder follow, so they see no
-        half-written file and nothing twice.
+        Parts are consecutive stretches of a minute in the order of ``seq``, so a quiet minute gets one
+        and a busy one is shared by many tasks. The batch appears all at once, by one rename.
         """
-        rows = posts.withColumn("minute", minute_label("received_at")).select(*self.FILE_COLUMNS, *FOLDER_COLUMNS)
-        writer = rows.hint("rebalance", *FOLDER_COLUMNS).writeStream.partitionBy(*FOLDER_COLUMNS)
-        return writer.format(self.FORMAT).option("path", self.folder.path)
+        if self.folder.has(finished := f"batch={batch}"):
+            return
+        unfinished, order = f"{UNFINISHED}/{uuid.uuid4().hex}", ("minute", "seq")
+        rows = posts.withColumn("minute", minute_label("received_at")).repartitionByRange(*order)
+        writer = rows.sortWithinPartitions(*order).select(*self.FILE_COLUMNS, "minute").write.partitionBy("minute")
+        with writing_by_cores(self.spark):
+            writer.save(f"{self.folder.path}/{unfinished}", self.FORMAT, maxRecordsPerFile=0)
+        self.folder.rename(unfinished, finished)
 
     def read(self, paths: Sequence[str] | None = None) -> DataFrame:
         """All landed lines, or those of some of the paths that :meth:`files` returned."""
@@ -56,42 +61,28 @@ class LandingFolder:
         return self._lines(self._load(self.spark.read, [escape_glob(path) for path in chosen]))
 
     def numbered_lines(self) -> DataFrame:
-        """``file_name``, ``line_no`` and ``line``, the form in which the audits and archives take lines.
+        """``file_name``, ``line_no`` and ``line``, the form in which the audits and archives take lines."""
+        return with_line_numbers(with_row_order(self.read())).select("file_name", "line_no", "line")
 
-        Lines are counted from 1 within each block of a file, and the blocks' counts are added up.
-        """
-        lines = with_row_order(self.read()).withColumn(SLICE, F.col("version").dropFields("row"))
-        numbered = with_running_sums(lines, "file_name", "version", {"line_no": F.lit(1)})
-        return numbered.select("file_name", "line_no", "line")
-
-    def stream(self, max_files: int | None = None, bounded: bool = True) -> DataFrame:
+    def stream(self, max_files: int | None = None) -> DataFrame:
         """The lines of each new file, as text, so that no schema is needed and no field is lost.
 
-        A ``bounded`` batch takes ``max_files`` files at most, or else what suits the cluster's size.
-        The stream may start before the collector has made the folder.
+        A batch takes ``max_files`` files at most, or else what suits the cluster's size. The stream
+        may start before the collector has made the folder.
         """
         self.folder.create()
-        limit = batch_limit(self.spark, max_files) if bounded else {}
-        return self._lines(self._load(self.spark.readStream.options(**limit), self.folder.path))
+        return self._lines(self._load(file_stream(self.spark, max_files), self.folder.path))
 
     def stream_json(self, schema: StructType | str) -> DataFrame:
         """The rows of each new file in the given schema; a bad line gives a row of nulls."""
         return parse_as(self.stream(), schema)
 
-    def stream_sessions(self) -> DataFrame:
-        """The ``session_id`` of each line that a collector lands here."""
-        self.folder.create()
-        reader = self.spark.readStream.schema(_schema(self.FILE_COLUMNS | FOLDER_COLUMNS))
-        return reader.load(self.folder.path, self.FORMAT, lineSep="\n").select("session_id")
-
-    def files(self) -> dict[str, list[str]]:
-        """The paths of the finished parts of every landed file, by file name."""
-        listed = constant_array(self.read().inputFiles(), "array<string>")
-        uris, uri = self.spark.range(1).select(F.explode(listed).alias("uri")), F.col("uri")
-        parts: dict[str, list[str]] = {}
-        for name, path in uris.select(_file_name(uri), _unescape(uri)).collect():
-            parts.setdefault(name, []).append(path)
-        return parts
+    def files(self) -> DataFrame:
+        """The ``path`` of each finished part that is not empty, and the ``file_name`` that it belongs to."""
+        with listing_by_cores(self.spark):
+            listing = self.spark.read.load(escape_glob(self.folder.path), "binaryFile", recursiveFileLookup=True)
+        uri = F.col("_metadata.file_path")
+        return listing.select(_file_name(uri).alias("file_name"), _unescape(uri).alias("path"))
 
     def _load(self, reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
         with listing_by_cores(self.spark):
@@ -111,11 +102,9 @@ class LandingFolder:
         return F.when(F.col("_metadata.file_name").endswith(".parquet"), wrong_layout).otherwise(F.col("line"))
 
     def _version(self) -> Column:
-        # A minute grows batch by batch, so its parts follow each other in time, not by name.
-        in_minute = _folder_value(F.col("_metadata.file_path"), "minute").isNotNull()
         return F.struct(
             F.col("file_name"),
-            F.when(in_minute, F.col("_metadata.file_modification_time")),
+            F.regexp_extract("_metadata.file_path", r"/batch=(\d+)/minute=[^/]+/[^/]+$", 1).try_cast("bigint"),
             F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("bigint"),
             F.col("_metadata.file_block_start"),
             F.lit(None),
@@ -125,8 +114,8 @@ class LandingFolder:
 class NumberedLanding(LandingFolder):
     """A landing folder of Parquet files that keep the feed's ``seq`` beside each raw line.
 
-    Plain text can order two deliveries of a post only by where they landed. Use this layout
-    when the feed's own order must decide, whatever the clock and the batches did.
+    Plain text orders two deliveries of a post by their minute first. Use this layout when the feed's
+    own order must decide even though the clock went back or the feed's files came out of order.
     """
 
     FORMAT = "parquet"
@@ -158,6 +147,12 @@ def with_row_order(lines: DataFrame) -> DataFrame:
     return lines.withColumn("version", F.col("version").withField("row", row))
 
 
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Add ``line_no``, from 1 in each file, to lines with complete versions. Each block is counted apart."""
+    blocks = lines.withColumn(SLICE, F.col("version").dropFields("row"))
+    return with_running_sums(blocks, "file_name", "version", {"line_no": F.lit(1)}).drop(SLICE)
+
+
 def _known_version(file_name: Column, number: Column) -> Column:
     return F.struct(file_name, F.lit(None), F.lit(None), F.lit(None), number).cast(VERSION_TYPE)
 

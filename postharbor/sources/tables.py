@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from postharbor.sources.folders import escape_glob
 
 BATCH_BYTES_PER_CORE = 1 << 30
+# By default Spark skips, without a word, every file that is a week older than the newest it has seen.
+NO_AGE_LIMIT = {"maxFileAge": "100000d"}
 LINE_KEY = ["file_name", "line_no"]
 
 
-def batch_limit(spark: SparkSession, max_files: int | None = None) -> dict[str, int]:
-    """Options that bound a file stream's batches: by count if given, else by the cluster's size."""
+def file_stream(spark: SparkSession, max_files: int | None = None, bounded: bool = True) -> DataStreamReader:
+    """A reader that takes every new file, however old its date.
+
+    A ``bounded`` batch has ``max_files`` files at most, or else as many bytes as suit the cluster's size.
+    """
+    reader = spark.readStream.options(**NO_AGE_LIMIT)
     if max_files is not None:
-        return {"maxFilesPerTrigger": max_files}
-    return {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+        return reader.option("maxFilesPerTrigger", max_files)
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", batch_bytes) if bounded else reader
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,7 +34,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream a table where it lies, in no particular order."""
     only_this_table = f"{escape_glob(data_dir)}/{{{name}.parquet}}"
     schema = read_table(spark, data_dir, name).schema
-    return spark.readStream.schema(schema).options(**batch_limit(spark)).parquet(only_this_table)
+    return file_stream(spark).schema(schema).parquet(only_this_table)
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postharbor.operators.counters import session_totals, total_received
+from postharbor.operators.counters import received_report, session_totals, total_received
 from postharbor.storage.table import Batch, Table, roll_up
 
 
@@ -27,6 +27,12 @@ class Ledger(Table):
         """The id of the last session that received anything."""
         return self.read().agg(F.max("session_id")).scalar()
 
+    def progress(self, unique_stored: int, session: Column | None = None) -> DataFrame:
+        """One row with the three headline counters, by default for the latest session."""
+        received = received_report(self.read(), self.latest_session() if session is None else session)
+        unique = F.lit(unique_stored).cast("bigint").alias("unique_stored")
+        return received.select("total_received", unique, "session_received")
+
     def by_session(self, sessions: DataFrame | None = None) -> DataFrame:
         """Each session's own count and the all-time count at its end.
 

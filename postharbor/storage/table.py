@@ -1,13 +1,14 @@
 """Parquet tables that a stream can write to batch by batch without ever writing a batch twice.
 
-Nothing is rewritten or removed. Each batch goes to a new folder and counts once Spark has put
-its ``_SUCCESS`` file there, so a write costs only as much as its batch, a crashed write stays
-invisible, and a replayed batch is recognised. A table's ``merge`` step turns its batches into
-one result when it is read: the latest row per key for an upsert, sums for a counter.
+Nothing is rewritten or removed. Each batch goes to a new folder and counts once its ``_SUCCESS``
+file is there, so a write costs only as much as its batch, a crashed write stays invisible, and a
+replayed batch is recognised. A table's ``merge`` step turns its batches into one result when it
+is read: the latest row per key for an upsert, sums for a counter.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
@@ -20,11 +21,14 @@ from pyspark.sql.types import StructType
 from postharbor.operators.keyed import Columns, as_list, latest_by_key
 from postharbor.operators.skew import join_many_to_one
 from postharbor.sources.folders import Folder, escape_glob
+from postharbor.storage.segments import Segment, in_segments, index_of, touched_by
 
 Merge = Callable[[DataFrame], DataFrame]
 
 BATCHES_PER_GROUP = 64
 ATTEMPT = "attempt-"
+STANDS_ALONE = "single-"
+FINISHED, INDEX = "_SUCCESS", "_INDEX"
 
 
 @dataclass(frozen=True)
@@ -35,7 +39,7 @@ class Batch:
     jobs can share a table and starting afresh overwrites nothing.
     """
 
-    writer: str = field(default_factory=lambda: uuid.uuid4().hex)
+    writer: str = field(default_factory=lambda: f"{STANDS_ALONE}{uuid.uuid4().hex}")
     number: int = 0
 
     @property
@@ -50,8 +54,10 @@ class Table:
     """An append-only log of batches; with ``merge``, whatever that step makes of the log.
 
     ``merge`` must keep the columns and give the same result when applied to its own results.
-    Each full group of batches is merged into one folder that stands in for them from then on,
-    so a reader opens few folders however long the stream has run.
+    Each full group of batches is merged into one folder that stands in for them from then on, and
+    each full group of those again. A writer thus leaves up to 127 live folders, and one more for
+    every 4,096 batches. With ``sorted_by``, a column of strings or integers, merged folders consist
+    of indexed segments in that order, and a search opens only those that its keys touch.
     """
 
     def __init__(
@@ -61,12 +67,15 @@ class Table:
         schema: StructType | str,
         merge: Merge | None = None,
         partition_by: Columns = (),
+        sorted_by: str | None = None,
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self._folder = Folder(spark, path)
         self._merge = merge or (lambda rows: rows)
         self._partition_by = as_list(partition_by)
+        self._sorted_by = sorted_by
+        self._indexes: dict[str, list[Segment] | None] = {}
 
     def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add the rows, unless this batch was added before."""
@@ -74,7 +83,8 @@ class Table:
         self._merge_full_groups(batch)
         if not self.holds(batch):
             typed = rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
-            self._attempt(self._merge(typed), batch.folders[-1])
+            attempt = self._attempt(self._merge(typed), batch.folders[-1])
+            self._commit(attempt, self._note_on(attempt, batch))
 
     def holds(self, batch: Batch) -> bool:
         """Whether this batch was written to the end."""
@@ -91,18 +101,27 @@ class Table:
 
     def written_by(self, batch: Batch) -> DataFrame:
         """The rows that the latest batch of a writer added."""
-        return self._scan(self._live_folders(batch.folders[-1]))
+        return self._scan(self._finished_in(batch.folders[-1]))
 
     def find(self, keys: DataFrame, before: Batch, spread_by: str | None = None) -> DataFrame:
         """The rows that agree with ``keys`` in all its columns, as they stood before a batch.
 
-        Ids and times rise, so the range of the keys lets Parquet skip most of a long history. To
-        search one column whose values can repeat very often, name one that tells such rows apart
+        To search one column whose values can repeat very often, name one that tells such rows apart
         in ``spread_by``.
         """
-        folders = [name for name in self._live_folders() if not name.startswith(f"{before.folders[-1]}/")]
-        rows = self._scan(folders)
-        if not folders:
+        return self._merge(self._matching(keys, before, spread_by))
+
+    def lacking(self, rows: DataFrame, key: Columns, before: Batch) -> DataFrame:
+        """Those of the rows whose key the table did not hold before a batch."""
+        return rows.join(self._matching(rows.select(*as_list(key)), before), key, "left_anti")
+
+    def _matching(self, keys: DataFrame, before: Batch, spread_by: str | None = None) -> DataFrame:
+        """Indexes rule out segments. The range of the keys then lets Parquet skip within the other files."""
+        paths = self._live_folders(before)
+        if self._sorted_by in keys.columns:
+            paths = self._narrowed(paths, lambda segments: touched_by(keys.select(self._sorted_by), segments))
+        rows = self._scan(paths)
+        if not paths:
             return rows
         for name, (low, high) in zip(keys.columns, _value_ranges(keys)):
             rows = rows.where(F.col(name).between(low, high))
@@ -110,11 +129,21 @@ class Table:
             found = join_many_to_one(rows, keys.distinct(), *keys.columns, spread_by, "left_semi")
         else:
             found = rows.join(keys.distinct(), keys.columns, "left_semi")
-        return self._merge(found.select(*self.schema.names))
-
-    def lacking(self, rows: DataFrame, key: Columns, before: Batch) -> DataFrame:
-        """Those of the rows whose key the table did not hold before a batch."""
-        return rows.join(self.find(rows.select(*as_list(key)), before), key, "left_anti")
+        return found.select(*self.schema.names)
+
+    def _narrowed(self, folders: list[str], choose: Callable[[list[Segment]], list[Segment]]) -> list[str]:
+        """The folders without an index, and the chosen segments of the others."""
+        segments = [segment for folder in folders for segment in self._index(folder) or ()]
+        whole = [folder for folder in folders if self._index(folder) is None]
+        return whole + [segment.file for segment in (choose(segments) if segments else ())]
+
+    def _index(self, folder: str) -> list[Segment] | None:
+        if folder not in self._indexes:
+            self._indexes[folder] = None
+            if self._folder.has(f"{folder}/{INDEX}"):
+                entries = json.loads(self._folder.read(f"{folder}/{INDEX}"))
+                self._indexes[folder] = [Segment(f"{folder}/{file}", *rest) for file, *rest in entries]
+        return self._indexes[folder]
 
     def _merge_full_groups(self, batch: Batch) -> None:
         """Merge the groups that ended with the previous batch, which can no longer be replayed."""
@@ -123,30 +152,70 @@ class Table:
         previous = Batch(batch.writer, batch.number - 1)
         for group in (previous.folders[1], previous.folders[0]):
             if group not in batch.folders and not self._finished_attempt(group):
-                merged = self._merge(self._scan(self._live_folders(group)))
-                self._attempt(merged.hint("rebalance", *self._partition_by), group)
-
-    def _attempt(self, rows: DataFrame, folder: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self._partition_by).parquet(f"{self._folder.path}/{folder}/{ATTEMPT}{uuid.uuid4().hex}")
+                if members := [folder for folder in self._live_folders() if folder.startswith(f"{group}/")]:
+                    self._commit(self._fold(members, group), self._note(members[-1]))
+
+    def _fold(self, folders: list[str], target: str) -> str:
+        """Merge some folders into a new attempt, which is yet to be committed."""
+        merged = self._merge(self._scan(folders))
+        if not self._sorted_by:
+            return self._attempt(merged.hint("rebalance", *self._partition_by), target)
+        attempt = self._attempt(in_segments(merged, self._sorted_by, sum(map(self._folder.size, folders))), target)
+        self._folder.publish(f"{attempt}/{INDEX}", json.dumps(index_of(self._files([attempt]), self._sorted_by)))
+        return attempt
+
+    def _attempt(self, rows: DataFrame, folder: str) -> str:
+        attempt = f"{folder}/{ATTEMPT}{uuid.uuid4().hex}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.partitionBy(*self._partition_by).parquet(f"{self._folder.path}/{attempt}")
+        return attempt
+
+    def _note_on(self, attempt: str, batch: Batch) -> dict:
+        """What is committed together with a batch. A merged group keeps the note of its last one."""
+        return {}
+
+    def _commit(self, attempt: str, note: dict) -> None:
+        self._folder.publish(f"{attempt}/{FINISHED}", json.dumps(note))
+
+    def _note(self, attempt: str) -> dict:
+        return json.loads(self._folder.read(f"{attempt}/{FINISHED}") or "{}")
 
     def _finished_attempt(self, folder: str) -> str | None:
         attempts = (f"{folder}/{name}" for name in self._folder.names(folder) if name.startswith(ATTEMPT))
-        return next((attempt for attempt in attempts if self._folder.has(f"{attempt}/_SUCCESS")), None)
+        return next((attempt for attempt in attempts if self._folder.has(f"{attempt}/{FINISHED}")), None)
 
-    def _live_folders(self, folder: str = ".") -> list[str]:
+    def _live_folders(self, before: Batch | None = None) -> list[str]:
+        """The finished attempts that make up the table, each writer's in order, without the batch ``before``."""
+        return without(before, [folder for writer in self._folder.names() for folder in self._finished_in(writer)])
+
+    def _finished_in(self, folder: str, after: int = -1) -> list[str]:
+        """The outermost finished attempts in a folder that hold batches numbered above ``after``."""
         if finished := self._finished_attempt(folder):
-            return [finished.removeprefix("./")]
-        inner = (name for name in self._folder.names(folder) if not name.startswith(ATTEMPT))
-        return [live for name in inner for live in self._live_folders(f"{folder}/{name}")]
+            return [finished]
+        inner = [f"{folder}/{number}" for number in sorted(map(int, filter(str.isdigit, self._folder.names(folder))))]
+        return [attempt for name in inner if last_batch(name) > after for attempt in self._finished_in(name, after)]
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
             return self.spark.range(1).select(*nulls).limit(0)
+        return self._files(paths).select(*self.schema.names)
+
+    def _files(self, paths: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("ignoreInvalidPartitionPaths", "true")
-        paths = [escape_glob(f"{self._folder.path}/{folder}") for folder in folders]
-        return reader.parquet(*paths).select(*self.schema.names)
+        return reader.parquet(*[escape_glob(f"{self._folder.path}/{path}") for path in paths])
+
+
+def last_batch(folder: str) -> int:
+    """The number of the last batch that belongs in a writer's folder, or in an attempt there."""
+    digits = [int(name) for name in folder.split("/")[1:] if name.isdigit()]
+    outer, inner, place = digits + [BATCHES_PER_GROUP - 1] * (3 - len(digits))
+    return (outer * BATCHES_PER_GROUP + inner) * BATCHES_PER_GROUP + place
+
+
+def without(batch: Batch | None, folders: list[str]) -> list[str]:
+    """The folders other than a batch's own."""
+    return [folder for folder in folders if not (batch and folder.startswith(f"{batch.folders[-1]}/"))]
 
 
 def keep_latest(key: Columns, order_by: Columns) -> Merge:

@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postharbor.functions.clock import feed_time
 from postharbor.functions.variants import as_integer, as_string, entry_texts
+from postharbor.operators.combine import stack
 from postharbor.operators.filters import exclude_keywords, only_posts
 from postharbor.operators.keyed import latest_by_key
 from postharbor.operators.matching import TermMatcher
 from postharbor.operators.parsing import parse_lines, parse_posts, with_object
 from postharbor.storage.documents import DocumentStore, as_documents
 from postharbor.terms import MUSIC_KEYWORDS
-from postharbor.workspace import stage
+from postharbor.workspace import cached, stage
 
-MAX_PUSHED_DOWN_FILES = 1000
+FILES_PER_SCAN = 1000
 
 
 def missed_files(listing: DataFrame) -> DataFrame:
@@ -36,10 +38,7 @@ def backfill(
     inserted, replaced or skipped. Documents are dated to the closing of their file, so running
     again changes nothing.
     """
-    names = [row.file_name for row in files.limit(MAX_PUSHED_DOWN_FILES + 1).collect()]
-    if len(names) <= MAX_PUSHED_DOWN_FILES:
-        lines = lines.where(F.col("file_name").isin(names))
-    posts = exclude_keywords(parse_posts(lines.join(files, "file_name")), keywords)
+    posts = exclude_keywords(parse_posts(_lines_of(lines, files).join(files, "file_name")), keywords)
     candidates = latest_by_key(as_documents(posts, F.col("closed_at"), "text"), "doc_id", "version")
     stored = store.read().select("doc_id", F.struct("written_at", "version").alias("stored"))
     action = (
@@ -55,6 +54,15 @@ def backfill(
     return decided.select("doc_id", "file_name", "text", "action")
 
 
+def _lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Copy out the lines of some files. Each scan is told a bounded run of names, and skips all other files."""
+    names = (row.file_name for row in files.select("file_name").distinct().orderBy("file_name").toLocalIterator())
+    copies = [lines.limit(0)]
+    while run := list(islice(names, FILES_PER_SCAN)):
+        copies.append(stage(lines.where(F.col("file_name").isin(run)), "missed-lines"))
+    return stack(*copies)
+
+
 def recover_originals(store: DocumentStore, lines: DataFrame, keywords: Iterable[str] = MUSIC_KEYWORDS) -> DataFrame:
     """Insert the posts that are embedded in retweets and missing from the store; replace nothing.
 
@@ -100,14 +108,11 @@ def refilter(documents: DataFrame, terms: DataFrame, new_store: DocumentStore, r
     Those go to a new table at ``removed_path`` with the terms they ``matched``, and are returned.
     Documents without a readable text stay.
     """
-    matched = TermMatcher(terms).with_matches(
-        with_object(documents, "doc", "text: string"), F.lower("json.text"), "doc_id"
-    )
-    failing = matched.where(F.size("matches") > 0).select(*documents.columns, F.col("matches.term").alias("matched"))
-    failing.write.parquet(removed_path)
-    removed = documents.sparkSession.read.schema(failing.schema).parquet(removed_path)
-    new_store.load(documents.join(removed, "doc_id", "left_anti"))
-    return removed
+    matched = TermMatcher(terms).with_matches(with_object(documents, "doc", "text: string"), F.lower("json.text"))
+    with cached(matched.select(*documents.columns, F.col("matches.term").alias("matched"))) as judged:
+        judged.where(F.size("matched") > 0).write.parquet(removed_path)
+        new_store.load(judged.where(F.size("matched") == 0))
+    return documents.sparkSession.read.schema(judged.schema).parquet(removed_path)
 
 
 class NormalizedStore:

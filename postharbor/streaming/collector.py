@@ -2,73 +2,145 @@
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Iterable
-from typing import Self
+from dataclasses import asdict, dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postharbor.functions.clock import MINUTE, period_number
 from postharbor.functions.text import clean_terms
 from postharbor.operators.filters import track
+from postharbor.operators.ordered import SLICE, with_running_max
 from postharbor.operators.parsing import parse_feed
 from postharbor.session import writing_by_cores
-from postharbor.sources.folders import Folder
-from postharbor.sources.landing import LandingFolder
+from postharbor.sources.folders import Folder, escape_glob
+from postharbor.sources.landing import UNFINISHED, LandingFolder
 from postharbor.storage.ledger import Ledger
 from postharbor.storage.table import Batch
-from postharbor.streaming.job import UNTIL_STOPPED, Job, TableJob, Trigger
+from postharbor.streaming.job import UNTIL_STOPPED, TableJob, Trigger
 from postharbor.terms import TRACK_PHRASES
+from postharbor.workspace import cached
 
 FEED_SCHEMA = "seq bigint, session_id bigint, received_at timestamp, payload string"
+# Arrival numbers are unique, so a slice of this many bits of them bounds the rows of a task.
+SEQ_BITS_PER_SLICE = 18
 
 
-class Collector(Job):
+class Collector(TableJob):
     """Lands the raw JSON of every post that mentions a tracked phrase, redeliveries included.
 
     The feed is any stream with the columns of ``FEED_SCHEMA``. Notices, keep-alives and broken
-    payloads are skipped.
+    payloads are skipped. A ``ledger`` gets each batch's count once the batch has landed.
     """
 
-    def __init__(self, landing: LandingFolder, checkpoint: str, phrases: Iterable[str] = TRACK_PHRASES):
+    def __init__(
+        self,
+        landing: LandingFolder,
+        checkpoint: str,
+        phrases: Iterable[str] = TRACK_PHRASES,
+        ledger: Ledger | None = None,
+    ):
         super().__init__(checkpoint)
         self.landing = landing
         self._phrases = clean_terms(phrases)
+        self._ledger = ledger
 
     def start(self, stream: DataFrame, trigger: Trigger = UNTIL_STOPPED) -> StreamingQuery:
-        # The file sink knows batches by number. It would skip a new checkpoint's as already written.
-        if self.landing.folder.names("_spark_metadata") and not Folder(
-            stream.sparkSession, self.checkpoint
-        ).has("offsets"):
+        # Landed batches and minutes are known by name. A new checkpoint's would pass for landed already.
+        if not Folder(stream.sparkSession, self.checkpoint).has("offsets") and self.landing.folder.has(UNFINISHED):
             raise ValueError(f"{self.landing.folder.path} was written under another checkpoint than {self.checkpoint}")
-        writer = self.landing.writer(track(parse_feed(stream), self._phrases))
-        with writing_by_cores(stream.sparkSession):
-            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        return super().start(stream, trigger)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return track(parse_feed(stream), self._phrases).select("seq", "session_id", "received_at", "line")
 
-class ReceivedCounter(TableJob):
-    """Adds landed lines to the ledger. It follows the landing folder, so it never runs ahead of it."""
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        with cached(rows) as posts:
+            self._land(posts, batch.number)
+            if self._ledger:
+                self._ledger.write(posts.select("session_id", F.lit(1).alias("n")), batch)
 
-    def __init__(self, ledger: Ledger, checkpoint: str):
-        super().__init__(checkpoint)
-        self.ledger = ledger
+    def _land(self, posts: DataFrame, batch: int) -> None:
+        self.landing.land(posts, batch)
 
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        self.ledger.write(rows.withColumn("n", F.lit(1)), batch)
 
+@dataclass(frozen=True)
+class _OpenMinute:
+    """The minute being collected, counted from the epoch, and the first batch that holds lines of it."""
 
-class CountingCollector(Collector):
-    """A collector and its counter, started and stopped together."""
+    minute: int | None = None
+    since: int = 0
 
-    def __init__(self, landing: LandingFolder, ledger: Ledger, checkpoint: str, phrases: Iterable[str] = TRACK_PHRASES):
-        super().__init__(landing, f"{checkpoint}/landing", phrases)
-        self.counter = ReceivedCounter(ledger, f"{checkpoint}/counter")
 
-    def start_both(self, stream: DataFrame) -> list[StreamingQuery]:
-        """Run both until they are stopped."""
-        return [self.start(stream), self.counter.start(self.landing.stream_sessions())]
+class RollingCollector(Collector):
+    """A collector that publishes one closed text file per minute, with its lines in the order of ``seq``.
+
+    A post joins the latest minute seen so far, so a clock that goes back reopens nothing. The open
+    minute waits beside the checkpoint, batch by batch, and is published when a later one begins or
+    on ``close``. The feed must come in the order of ``seq``. One task writes a minute's file; for a
+    feed too busy for that, or for a delay of seconds, use ``Collector``.
+    """
 
-    def run_once(self, stream: DataFrame) -> Self:
-        super().run_once(stream)
-        self.counter.run_once(self.landing.stream_sessions())
-        return self
+    WAITING = "minute bigint, seq bigint, line string"
+
+    @property
+    def _waiting(self) -> Folder:
+        return Folder(self.landing.spark, f"{self.checkpoint}/waiting")
+
+    def close(self) -> None:
+        """Publish the open minute of a stopped collector. Posts that still come join the next one."""
+        if (last := max(map(int, self._waiting.names()), default=None)) is not None:
+            current = self._open_after(last)
+            self._publish(current, last, before=None if current.minute is None else current.minute + 1)
+
+    def _land(self, posts: DataFrame, batch: int) -> None:
+        previous = self._open_after(batch - 1) if batch else _OpenMinute()
+        if not self._waiting.has(str(batch)):
+            self._set_aside(posts, batch, previous)
+        current = self._open_after(batch)
+        if current.minute != previous.minute:
+            self._publish(previous, batch, before=current.minute)
+
+    def _set_aside(self, posts: DataFrame, batch: int, previous: _OpenMinute) -> None:
+        """Keep a batch's lines under their minutes, together with the minute that it leaves open."""
+        self.landing.folder.create(UNFINISHED)
+        earliest = previous.minute
+        if earliest is not None and self.landing.folder.has(_file_name(earliest)):
+            earliest += 1
+        minute = F.greatest(period_number("received_at", MINUTE), F.lit(earliest))
+        sliced = posts.withColumn(SLICE, F.shiftright("seq", SEQ_BITS_PER_SLICE))
+        unfinished = f"{UNFINISHED}-{uuid.uuid4().hex}"
+        lines = with_running_max(sliced, "seq", minute, "minute").select("minute", "seq", "line")
+        lines.write.parquet(f"{self._waiting.path}/{unfinished}")
+        latest = posts.agg(F.max(minute)).first()[0]
+        current = previous if latest in (None, previous.minute) else _OpenMinute(latest, batch)
+        self._waiting.publish(f"{unfinished}/_open", json.dumps(asdict(current)))
+        self._waiting.rename(unfinished, str(batch))
+
+    def _open_after(self, batch: int) -> _OpenMinute:
+        return _OpenMinute(**json.loads(self._waiting.read(f"{batch}/_open")))
+
+    def _publish(self, first: _OpenMinute, last_batch: int, before: int | None) -> None:
+        """Publish the minutes from ``first`` up to ``before``, oldest first, except those already there."""
+        spark, folder = self.landing.spark, self.landing.folder
+        paths = [escape_glob(f"{self._waiting.path}/{batch}") for batch in range(first.since, last_batch + 1)]
+        lines = spark.read.schema(self.WAITING).parquet(*paths).where(F.col("minute") < before)
+        if first.minute is not None:
+            lines = lines.where(F.col("minute") >= first.minute)
+        unfinished = f"{UNFINISHED}/{uuid.uuid4().hex}"
+        in_order = lines.repartition("minute").sortWithinPartitions("minute", "seq").select("minute", "line")
+        with writing_by_cores(spark):
+            in_order.write.partitionBy("minute").option("maxRecordsPerFile", 0).text(f"{folder.path}/{unfinished}")
+        for minute in sorted(int(name.removeprefix("minute=")) for name in folder.names(unfinished)):
+            (part,) = folder.names(f"{unfinished}/minute={minute}")
+            if not folder.has(_file_name(minute)):
+                folder.rename(f"{unfinished}/minute={minute}/{part}", _file_name(minute))
+
+
+def _file_name(minute: int) -> str:
+    return f"posts_{datetime.fromtimestamp(minute * MINUTE, UTC):%Y-%m-%d-%H%M}.log"

@@ -36,7 +36,8 @@ class FirstDeliveries(TableJob):
     def __init__(self, spark: SparkSession, folder: str, keywords: Iterable[str] = MUSIC_KEYWORDS):
         super().__init__(f"{folder}/checkpoint")
         self._keywords = tuple(keywords)
-        self.output = Table(spark, f"{folder}/output", "id bigint, seq bigint, received_at timestamp, text string")
+        schema = "id bigint, seq bigint, received_at timestamp, text string"
+        self.output = Table(spark, f"{folder}/output", schema, sorted_by="id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return kept_posts(stream, self._keywords).select(*self.output.schema.names)
@@ -59,7 +60,7 @@ class EventTimeCounts(TableJob):
         super().__init__(f"{folder}/checkpoint")
         self._closes_after = (1 + grace_minutes) * MINUTE * MICROS_PER_SECOND
         post = "id bigint, seq bigint, created_at timestamp, received_at timestamp, text string"
-        self._seen = Table(spark, f"{folder}/seen", f"{post}, minute timestamp, late boolean")
+        self._seen = Table(spark, f"{folder}/seen", f"{post}, minute timestamp, late boolean", sorted_by="id")
         self.late_posts = Table(spark, f"{folder}/late_posts", post)
         self.counts = Table(
             spark,
@@ -97,7 +98,7 @@ class ReplyPairs(TableJob):
         super().__init__(f"{folder}/checkpoint")
         self._within = within_minutes * MINUTE * MICROS_PER_SECOND
         seen = "id bigint, seq bigint, received_at timestamp, user_id bigint, in_reply_to_id bigint"
-        self._seen = Table(spark, f"{folder}/seen", seen)
+        self._seen = Table(spark, f"{folder}/seen", seen, sorted_by="id")
         self.pairs = Table(spark, f"{folder}/pairs", self.PAIRS, keep_latest("reply_id", "matched"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import json
 import time
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, Window
@@ -13,8 +13,9 @@ from postharbor.functions.text import clean_terms
 from postharbor.operators.combine import side_by_side, stack
 from postharbor.operators.filters import exclude_keywords
 from postharbor.operators.parsing import parse_posts
-from postharbor.sources.folders import Folder
+from postharbor.sources.folders import Folder, escape_glob
 from postharbor.sources.landing import LandingFolder, with_row_order
+from postharbor.sources.tables import file_stream
 from postharbor.storage.documents import DocumentStore, as_documents
 from postharbor.storage.table import Batch, Table
 from postharbor.streaming.job import TableJob
@@ -28,8 +29,8 @@ class Ingest(TableJob):
     """Upserts every landed post without an excluded keyword, whole, under its id.
 
     Run it on ``LandingFolder.stream()``. Lines that are not posts are skipped. A batch costs one
-    JSON parse and one shuffle, and never reads the store. ``extra_filter`` may drop further
-    posts by their ``id``, ``text`` or raw ``line``.
+    JSON parse, one shuffle, and a look at the ids of the store's segments that it touches, for the
+    unique count. ``extra_filter`` may drop further posts by their ``id``, ``text`` or raw ``line``.
     """
 
     def __init__(
@@ -68,27 +69,33 @@ class JournaledIngest(TableJob):
     def __init__(self, ingest: Ingest, journal_path: str, run: int = 1):
         super().__init__(ingest.checkpoint)
         self.ingest = ingest
-        self.journal = Table(ingest.store.spark, journal_path, self.JOURNAL)
+        self.journal = Table(ingest.store.spark, f"{journal_path}/batches", self.JOURNAL)
+        self._written = Table(ingest.store.spark, f"{journal_path}/ids", "run int, doc_id string")
         self._run = run
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         with cached(self.ingest.documents(rows)) as documents:
             self.ingest.store.write(documents, batch)
+            self._written.write(self.ingest.store.written_by(batch).withColumn("run", F.lit(self._run)), batch)
             self.journal.write(self._entry(rows, documents, batch), batch)
 
+    def written_in_run(self) -> DataFrame:
+        """The stored documents whose ids this run's batches wrote."""
+        return self.ingest.store.read().join(self._written.read().where(F.col("run") == self._run), "doc_id", "semi")
+
     def batch_report(self) -> DataFrame:
         """The journal, with the ``store_size`` that a store which began empty had after each batch."""
         return self.journal.read().withColumn("store_size", F.sum("inserted").over(Window.orderBy("batch")))
 
     def run_report(self) -> DataFrame:
-        """The same for each run up to this one, idle ones included. An id counts once per batch that wrote it."""
+        """The same for each run up to this one, idle ones included, and the distinct ids that it wrote."""
         runs = self.journal.spark.range(1, self._run + 1).select(F.col("id").cast("int").alias("run"))
-        counts = ("lines_read", "posts_kept", "inserted", "replaced")
+        ids = self._written.read().groupBy("run").agg(F.count_distinct("doc_id").alias("ids_written"))
+        counts = ("lines_read", "posts_kept", "inserted", "replaced", "ids_written")
         return (
-            stack(self.journal.read(), runs)
+            stack(self.journal.read(), ids, runs)
             .groupBy("run")
             .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts])
-            .withColumn("ids_written", F.col("inserted") + F.col("replaced"))
             .withColumn("store_size", F.sum("inserted").over(Window.orderBy("run")))
         )
 
@@ -130,7 +137,7 @@ class CatchUp(TableJob):
         """Ingest the files that no earlier run took on, finish those that one did, and stop."""
         self._work_lists.create()
         self._list_new_files()
-        lists = self._landing.spark.readStream.schema(self.WORK_LIST).option("maxFilesPerTrigger", 1)
+        lists = file_stream(self._landing.spark, max_files=1).schema(self.WORK_LIST)
         self.run_once(lists.json(self._work_lists.path))
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
@@ -138,18 +145,17 @@ class CatchUp(TableJob):
 
     def _list_new_files(self) -> None:
         """Add work lists, each dated after the one before, which is the order in which the stream takes them."""
-        backlog, lists_before = self._unlisted_files(), len(self._work_lists.names())
-        now_ms = time.time_ns() // 1_000_000
-        for number, first in enumerate(range(0, len(backlog), self._files_per_batch), start=lists_before):
-            paths = [path for parts in backlog[first : first + self._files_per_batch] for path in parts]
-            entries = "\n".join(json.dumps({"path": path}) for path in paths)
-            self._work_lists.publish(f"{number:09d}.json", entries, modified_ms=now_ms + number)
-
-    def _unlisted_files(self) -> list[list[str]]:
-        """The parts of each landed file that are on no work list yet, in the order of the file names."""
-        listed = set()
-        if self._work_lists.names():
-            earlier = self._landing.spark.read.json(self._work_lists.path, self.WORK_LIST)
-            listed = {row.path for row in earlier.toLocalIterator()}
-        files = (parts for _, parts in sorted(self._landing.files().items()))
-        return [unlisted for parts in files if (unlisted := [path for path in parts if path not in listed])]
+        lists, parts = self._work_lists, self._landing.files()
+        if lists_before := len(lists.names()):
+            parts = parts.join(parts.sparkSession.read.json(escape_glob(lists.path), self.WORK_LIST), "path", "anti")
+        # One row per landed file, so a single window is enough.
+        place = F.row_number().over(Window.orderBy("file_name")) - 1
+        number = F.floor(place / self._files_per_batch) + lists_before
+        numbered = parts.join(parts.select("file_name").distinct().withColumn("list", number), "file_name")
+        draft, now_ms = f"_{uuid.uuid4().hex}", time.time_ns() // 1_000_000
+        writer = numbered.select("list", "path").repartition("list").write.partitionBy("list")
+        writer.option("maxRecordsPerFile", 0).json(f"{lists.path}/{draft}")
+        for number in range(lists_before, lists_before + len(lists.names(draft))):
+            (part,) = lists.names(folder := f"{draft}/list={number}")
+            lists.set_date(f"{folder}/{part}", now_ms + number)
+            lists.rename(f"{folder}/{part}", f"{number:09d}.json")

@@ -6,17 +6,19 @@ time into the folder that the job watches. It never adds a row or changes what o
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from postharbor.functions.constants import constant_array
 from postharbor.session import writing_by_cores
 from postharbor.sources.folders import Folder
 from postharbor.sources.landing import LandingFolder
-from postharbor.sources.tables import LINE_KEY, batch_limit, distinct_lines
+from postharbor.sources.tables import LINE_KEY, distinct_lines, file_stream
 from postharbor.streaming.job import Job
 from postharbor.workspace import scratch_folder
 
@@ -59,12 +61,13 @@ class Replay:
     def __iter__(self) -> Iterator[int]:
         for number in range(self._deliveries):
             if self._folder.has(f"waiting/delivery={number}"):
+                self._on_arrival(f"waiting/delivery={number}")
                 self._folder.rename(f"waiting/delivery={number}", f"arrived/file_name={self.name_of(number)}")
             yield number
 
     def stream(self, bounded: bool = False) -> DataFrame:
         """The arrived rows. A batch holds whole deliveries unless it is ``bounded`` in size."""
-        reader = self._spark.readStream.schema(self._schema).options(**(batch_limit(self._spark) if bounded else {}))
+        reader = file_stream(self._spark, bounded=bounded).schema(self._schema)
         return reader.option("recursiveFileLookup", "true").parquet(f"{self._folder.path}/arrived")
 
     def through(self, job: AnyJob, bounded: bool = False) -> AnyJob:
@@ -75,14 +78,23 @@ class Replay:
         return job
 
     def while_running(self, job: AnyJob) -> AnyJob:
-        """Start a job on its regular trigger, and let each delivery arrive once it has caught up."""
-        query = job.start(self.stream())
+        """Start a job on its regular trigger, and let the deliveries arrive while it runs."""
+        self.feed(job.start(self.stream()))
+        return job
+
+    def feed(self, query: StreamingQuery) -> None:
+        """Let each delivery arrive once a running query has caught up, and then stop the query."""
         try:
             for _ in self:
                 query.processAllAvailable()
         finally:
             query.stop()
-        return job
+
+    def _on_arrival(self, delivery: str) -> None:
+        """Date a delivery's files to their arrival, from which a monitor measures the delay."""
+        now_ms = time.time_ns() // 1_000_000
+        for part in self._folder.names(delivery):
+            self._folder.set_date(f"{delivery}/{part}", now_ms)
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.partitionBy("delivery").parquet(path)
@@ -103,12 +115,21 @@ class LineReplay(Replay):
         next(iter(replay))
         return replay.landing()
 
+    @classmethod
+    def by_hour(cls, lines: DataFrame) -> LineReplay:
+        """One delivery for each hour that has files. Hours beyond ``MAX_DELIVERIES`` share the last."""
+        hour = F.substring("file_name", 1, len("posts_yyyy-MM-dd-HH"))
+        hours = lines.select(hour.alias("hour")).distinct().orderBy("hour").limit(MAX_DELIVERIES).collect()
+        borders = constant_array([row.hour for row in hours[1:]], "array<string>")
+        return cls(lines, F.size(F.filter(borders, lambda border: border <= hour)), max(len(hours), 1))
+
     def landing(self) -> LandingFolder:
         """The folder in which the deliveries arrive."""
         return LandingFolder(self._spark, f"{self._folder.path}/arrived")
 
     def stream(self, bounded: bool = False) -> DataFrame:
-        return self.landing().stream(bounded=bounded)
+        """The arrived lines. Their versions order them, so batches are always bounded, as those of the real job."""
+        return self.landing().stream()
 
     def _write(self, rows: DataFrame, path: str) -> None:
         _write_lines(rows, "delivery", path)

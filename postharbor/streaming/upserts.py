@@ -23,7 +23,7 @@ class PostUpsert(TableJob):
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, keywords: Iterable[str] = MUSIC_KEYWORDS):
         super().__init__(f"{folder}/checkpoint")
-        self.store = Table(spark, f"{folder}/store", schema, keep_latest("id", "seq"))
+        self.store = Table(spark, f"{folder}/store", schema, keep_latest("id", "seq"), sorted_by="id")
         self._passes = ~is_excluded(keywords)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -50,9 +50,8 @@ class CountedUpsert(PostUpsert):
         return stream.withColumns({"received": received, "kept": received & self._passes})
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows) as deliveries:
-            self.store.write(deliveries.where("kept"), batch)
-            self.counters.write(deliveries, batch)
+        self.store.write(rows.where("kept"), batch)
+        self.counters.write(rows, batch)
 
     def session_report(self) -> DataFrame:
         """Per session: posts received, posts kept, and stored posts whose latest delivery it made."""
@@ -96,7 +95,7 @@ class RuledUpsert(TableJob):
         return only_posts(stream).select("id", "seq", "text", F.lit(self._topic).alias("rules"))
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        matched = self._excluded_terms.with_matches(rows, F.lower("text"), "seq")
+        matched = self._excluded_terms.with_matches(rows, F.lower("text"))
         self.store.write(matched.where(F.size("matches") == 0), batch)
 
 
@@ -122,7 +121,7 @@ class TopicRouter(TableJob):
         def topics(action: str):
             return F.filter("matches", lambda rule: rule["action"] == action)["topic"]
 
-        matched = self._rules.with_matches(rows, F.lower("text"), "seq")
+        matched = self._rules.with_matches(rows, F.lower("text"))
         self._store.write(
             matched.withColumn("topic", F.explode(F.array_except(topics("track"), topics("exclude")))), batch
         )
@@ -209,7 +208,7 @@ class AuthorUpsert(TableJob):
     def __init__(self, spark: SparkSession, folder: str, keywords: Iterable[str] = MUSIC_KEYWORDS):
         super().__init__(f"{folder}/checkpoint")
         self._keywords = tuple(keywords)
-        self._counted_posts = Table(spark, f"{folder}/counted_posts", "id bigint, user_id bigint")
+        self._counted_posts = Table(spark, f"{folder}/counted_posts", "id bigint, user_id bigint", sorted_by="id")
         self._authors = Table(
             spark, f"{folder}/authors", self.AUTHORS, roll_up("user_id", self.TOTALS | {"unique_posts": F.sum})
         )

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from postharbor.operators import counters, matching, skew, traffic
 from postharbor.storage import archive, upkeep
+from postharbor.streaming import collector
 from postharbor.workspace import SHARED_FOLDER_SETTING
 from tests.captures import write_capture, write_odd_capture
 
@@ -57,11 +58,12 @@ def empty_capture(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="class")
 def as_if_large(spark):
-    """Make small inputs take the paths of large ones: hot keys are split and nothing is broadcast or inlined."""
+    """Make small inputs take the paths of large ones: hot keys are split and nothing is broadcast."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "HOT_KEY_ROWS", 5)
-        patch.setattr(matching, "MAX_INLINE_TERMS", 1)
-        patch.setattr(upkeep, "MAX_PUSHED_DOWN_FILES", 1)
+        patch.setattr(matching, "TERMS_PER_AUTOMATON", 5)
+        patch.setattr(upkeep, "FILES_PER_SCAN", 2)
+        patch.setattr(collector, "SEQ_BITS_PER_SLICE", 4)
         patch.setattr(archive, "LINE_NUMBERS_PER_BLOCK", 64)
         patch.setattr(archive, "LINES_PER_COMPACTED_FILE", 25)
         patch.setattr(counters, "TICKS_PER_ARRAY", 7)

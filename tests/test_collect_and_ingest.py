@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import os
+import time
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -13,13 +14,16 @@ from pyspark.sql import functions as F
 
 from postharbor.operators.audit import audit_lines, trace_accounts
 from postharbor.operators.counters import progress_report
+from postharbor.sources.folders import Folder
 from postharbor.sources.landing import LandingFolder, NumberedLanding
+from postharbor.sources.tables import file_stream
 from postharbor.storage.documents import DocumentStore
 from postharbor.storage.ledger import Ledger
-from postharbor.streaming.collector import FEED_SCHEMA, Collector, CountingCollector
+from postharbor.streaming.collector import FEED_SCHEMA, Collector, RollingCollector
 from postharbor.streaming.health import HealthMonitor
 from postharbor.streaming.ingest import CatchUp, Ingest, JournaledIngest
 from postharbor.streaming.job import ONCE, CrashDrill
+from postharbor.streaming.validation import LineParser
 from tests.support import land, post, rows_of, stored_texts, table_of
 
 NOON = datetime(2024, 3, 9, 12, tzinfo=UTC)
@@ -37,7 +41,7 @@ class Feed:
     def __init__(self, spark, folder):
         folder.mkdir()
         self._spark, self._path, self._seq = spark, str(folder), 0
-        self.stream = spark.readStream.schema(FEED_SCHEMA).parquet(self._path)
+        self.stream = file_stream(spark).schema(FEED_SCHEMA).parquet(self._path)
 
     def send(self, payloads, session=1, minute=0):
         rows = [
@@ -77,7 +81,7 @@ def test_on_topic_posts_land_and_those_without_keywords_are_stored(spark, tmp_pa
     lines = [post(number, text, user={"screen_name": "ann"}) for number, text in enumerate(texts, start=1)]
     feed.send([f"\t{line}\r\n" for line in lines] + [None, "\r\n", '{"limit":{"track":7}}', lines[2][:-3]])
     ledger = Ledger(spark, str(tmp_path / "ledger"))
-    CountingCollector(landing, ledger, str(tmp_path / "collector")).run_once(feed.stream)
+    Collector(landing, str(tmp_path / "collector"), ledger=ledger).run_once(feed.stream)
     ingest.run_once(landing.stream())
 
     assert rows_of(landing.read(), "file_name", "line") == [("posts_2024-03-09-1200.log", line) for line in lines[:4]]
@@ -100,7 +104,7 @@ def test_a_restarted_collector_lands_nothing_twice_and_keeps_the_total(spark, tm
     ledger = Ledger(spark, str(tmp_path / "ledger"))
     for session, texts in [(9, ["cats, first", "dogs"]), (10, ["CATS, edited"]), (11, [])]:
         feed.send([post(1, text) for text in texts], session)
-        CountingCollector(landing, ledger, str(tmp_path / "collector"), phrases=["Cats"]).run_once(feed.stream)
+        Collector(landing, str(tmp_path / "collector"), ["Cats"], ledger).run_once(feed.stream)
     assert landing.read().count() == 2
     assert sorted(rows_of(ledger.by_session())) == [(9, 1, 1), (10, 1, 2)]
     assert stored_texts(ingest.run_once(landing.stream()).store) == {"1": "CATS, edited"}
@@ -113,12 +117,124 @@ def test_a_collector_that_lost_its_checkpoint_is_refused(tmp_path, feed, landing
         Collector(landing, str(tmp_path / "new")).run_once(feed.stream)
 
 
-def test_readers_do_not_see_a_file_that_the_collector_did_not_finish(tmp_path, feed, landing, ingest):
+def crash_at_rename(monkeypatch, prefix):
+    """Make the next rename to a name with this prefix fail, as if the process had died just before it."""
+    rename, crashed = Folder.rename, []
+
+    def failing(folder, old, new):
+        if new.startswith(prefix) and not crashed:
+            crashed.append(new)
+            raise RuntimeError("died on purpose")
+        rename(folder, old, new)
+
+    monkeypatch.setattr(Folder, "rename", failing)
+
+
+def test_readers_do_not_see_a_file_that_the_collector_did_not_finish(tmp_path, feed, landing, ingest, monkeypatch):
+    collector = Collector(landing, str(tmp_path / "collector"))
     feed.send([post(1, "tavrinquolby")])
-    Collector(landing, str(tmp_path / "collector")).run_once(feed.stream)
-    land(next((tmp_path / "landing").glob("session_id=*/minute=*")), "part-00009-orphan.txt", [post(2, "tavrinquolby")])
-    assert landing.read().count() == sum(map(len, landing.files().values())) == 1
+    collector.run_once(feed.stream)
+    feed.send([post(2, "tavrinquolby")])
+    crash_at_rename(monkeypatch, "batch=")
+    with pytest.raises(StreamingQueryException, match="died on purpose"):
+        collector.run_once(feed.stream)
+    assert len(list(tmp_path.glob("landing/**/part-*"))) == 2
+    assert landing.read().count() == landing.files().count() == 1
     assert stored_texts(ingest.run_once(landing.stream()).store) == {"1": "tavrinquolby"}
+    assert collector.run_once(feed.stream).landing.read().count() == 2
+
+
+def test_the_later_edit_wins_through_text_parts_of_many_tasks_and_after_a_crash(spark, tmp_path, feed, landing, ingest):
+    ledger, sent = Ledger(spark, str(tmp_path / "ledger")), []
+    collector = Collector(landing, str(tmp_path / "collector"), ledger=ledger)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for _ in range(2):
+            for session, size in [(2, 5), (1, 40), (3, 20)]:
+                sent += [post(at % 4, f"tavrinquolby {at}") for at in range(len(sent), len(sent) + size)]
+                feed.send(sent[-size:], session)
+            CrashDrill(collector).run_once(feed.stream)
+            collector.run_once(feed.stream)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert landing.files().count() == 6
+    assert sorted(rows_of(landing.numbered_lines(), "line_no", "line")) == list(enumerate(sent, start=1))
+    ingest.run_once(landing.stream())
+    assert stored_texts(ingest.store) == {str(at % 4): f"tavrinquolby {at}" for at in range(126, 130)}
+    assert rows_of(ledger.progress(ingest.store.unique_count())) == [(130, 4, 40)]
+
+
+def test_minute_files_close_once_and_in_order_across_crashes(tmp_path, feed, landing, monkeypatch):
+    def closed():
+        return {path.name[-8:-4]: path.read_text().splitlines() for path in (tmp_path / "landing").glob("*.log")}
+
+    collector = RollingCollector(landing, str(tmp_path / "collector"))
+    lines = [post(1, f"tavrinquolby {at}") for at in range(7)]
+    for line in lines[:2]:
+        feed.send([line], minute=0)
+        CrashDrill(collector).run_once(feed.stream)
+        collector.run_once(feed.stream)
+    assert closed() == {}
+
+    for line, minute in zip(lines[2:6], (0, 2, 1, 3)):
+        feed.send([line], minute=minute)
+    crash_at_rename(monkeypatch, "posts_2024-03-09-1202")
+    with pytest.raises(StreamingQueryException, match="died on purpose"):
+        collector.run_once(feed.stream)
+    assert closed() == {"1200": lines[:3]}
+    collector.run_once(feed.stream).close()
+    feed.send([lines[6]], minute=3)
+    collector.run_once(feed.stream).close()
+    assert closed() == {"1200": lines[:3], "1202": lines[3:5], "1203": [lines[5]], "1204": [lines[6]]}
+
+
+def test_a_month_old_file_is_not_skipped_by_either_job(tmp_path, feed, landing, ingest):
+    collector, long_ago = Collector(landing, str(tmp_path / "collector")), (time.time() - 31 * 86_400,) * 2
+    feed.send([post(1, "tavrinquolby")])
+    collector.run_once(feed.stream)
+    ingest.run_once(landing.stream())
+
+    fresh = set(tmp_path.glob("feed/part-*"))
+    feed.send([post(2, "tavrinquolby")])
+    land(tmp_path / "landing", "copied.log", [post(3, "copied late")])
+    for path in {*tmp_path.glob("feed/part-*"), tmp_path / "landing/copied.log"} - fresh:
+        os.utime(path, long_ago)
+    collector.run_once(feed.stream)
+    assert set(stored_texts(ingest.run_once(landing.stream()).store)) == {"1", "2", "3"}
+
+
+def test_batches_start_every_two_seconds(tmp_path, landing, ingest):
+    query = ingest.start(landing.stream())
+    try:
+        for name, lines in FILES.items():
+            land(tmp_path / "elsewhere", name, lines)
+            (tmp_path / "elsewhere" / name).rename(tmp_path / "landing" / name)
+            query.processAllAvailable()
+        interval = query._jsq.streamingQuery().trigger().intervalMs()
+    finally:
+        query.stop()
+    assert (interval, stored_texts(ingest.store)) == (2000, FINAL_TEXTS)
+
+
+def test_a_run_counts_an_id_once_over_its_batches_and_shows_a_reread(tmp_path, landing, ingest):
+    def run(job, number):
+        return JournaledIngest(job, str(tmp_path / "journal"), number).run_once(landing.stream(max_files=1))
+
+    for name in list(FILES)[:2]:
+        land(tmp_path / "landing", name, FILES[name])
+    run(ingest, 1)
+    land(tmp_path / "landing", list(FILES)[2], FILES[list(FILES)[2]])
+    assert rows_of(run(ingest, 2).written_in_run(), "doc_id") == [("10",), ("12",)]
+    forgetful = run(Ingest(ingest.store, str(tmp_path / "another checkpoint")), 3)
+    assert rows_of(forgetful.written_in_run(), "doc_id") == [("10",), ("11",), ("12",)]
+    assert rows_of(forgetful.run_report(), "run", "lines_read", "ids_written") == [(1, 8, 2), (2, 2, 2), (3, 10, 3)]
+
+
+def test_lines_of_a_landing_folder_are_parsed_as_a_stream(spark, tmp_path, landing):
+    name = next(iter(FILES))
+    land(tmp_path / "landing", name, [*FILES[name], FILES[name][0]])
+    parsed = LineParser(spark, str(tmp_path / "parsed")).run_once(landing.stream()).lines.read().orderBy("version")
+    assert [row.status for row in parsed.collect()] == ["post", "post", "blank", "post", "malformed", "post"]
 
 
 def test_a_numbered_landing_follows_the_feed_when_the_clock_goes_back(spark, tmp_path, feed, ingest):
@@ -157,7 +273,7 @@ def test_an_interrupted_catch_up_resumes_with_the_same_batch(tmp_path, landing,
 
 def test_both_jobs_run_side_by_side_until_stopped(spark, tmp_path, feed, landing, ingest):
     ledger = Ledger(spark, str(tmp_path / "ledger"))
-    queries = CountingCollector(landing, ledger, str(tmp_path / "collector")).start_both(feed.stream)
+    queries = [Collector(landing, str(tmp_path / "collector"), ledger=ledger).start(feed.stream)]
     queries.append(ingest.start(landing.stream()))
     try:
         feed.send([post(1, "tavrinquolby"), post(2, "tavrinquolby song")])

@@ -79,15 +79,14 @@ def test_terms_are_literal_and_case_does_not_matter(spark, texts, keywords):
     assert kept_numbers(exclude_keywords(texts_of(spark, texts), keywords)) == expected
 
 
-@pytest.mark.parametrize(("scanned", "inline"), [(99, 99), (0, 99), (0, 0)], ids=["scan", "automaton", "join"])
+@pytest.mark.parametrize("terms_per_automaton", [99, 2])
 @slow
 @given(texts=texts, short_terms=terms)
-def test_a_term_table_matches_alike_at_every_length(spark, scanned, inline, texts, short_terms):
-    terms = [*short_terms, *short_terms, texts[0], texts[1][1:], None]
+def test_a_term_table_matches_alike_at_every_length(spark, terms_per_automaton, texts, short_terms):
+    terms = [*short_terms, *short_terms, texts[0], texts[1][1:], texts[0][-1:] + texts[1][:1], None]
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(matching, "MAX_SCANNED_TERMS", scanned)
-        patch.setattr(matching, "MAX_INLINE_TERMS", inline)
+        patch.setattr(matching, "TERMS_PER_AUTOMATON", terms_per_automaton)
         matcher = TermMatcher(table_of(spark, "term string", [(term,) for term in terms]))
-        matched = matcher.with_matches(texts_of(spark, [*texts, None]), F.col("text"), "seq")
+        matched = matcher.with_matches(texts_of(spark, [*texts, None]), F.col("text"))
     expected = {seq: sorted({term for term in terms if term and term in text}) for seq, text in enumerate(texts)}
     assert dict(rows_of(matched, "seq", "matches.term")) == expected | {len(texts): []}
