@@ -6,13 +6,16 @@ and plans do not grow.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postharbor.operators.combine import stack
 from postharbor.operators.skew import HotKeys, join_many_to_one
 from postharbor.workspace import cached, stage
 
+MAX_BRANCHES = 16
+BRANCHES_BEHIND = 6
+
 
 def follow_links(links: DataFrame) -> DataFrame:
     """Walk from each ``id`` along ``next`` to the ``end``: the first id that has no link.
@@ -52,7 +55,7 @@ def nearest_marked(nodes: DataFrame) -> DataFrame:
     """For each unmarked node that can reach a marked one: the least ``hops``, and the smallest ``source_id`` there.
 
     Nodes have ``id``, ``marked`` and ``links``, a short array of distinct ids. Chains of nodes with
-    one link are crossed by :func:`follow_links`, so only the forks are relaxed step by step.
+    one link are crossed by :func:`follow_links`, so only the forks need :func:`_settle_forks`.
     """
     nodes = _without_false_forks(stage(nodes.where(F.col("marked") | (F.size("links") > 0)), "nodes"))
     unmarked = nodes.where(~F.col("marked"))
@@ -78,24 +81,64 @@ def _without_false_forks(nodes: DataFrame) -> DataFrame:
 
 
 def _settle_forks(forks: DataFrame, chains: DataFrame, marked: DataFrame) -> DataFrame:
-    """Improve each fork's best route from those that improved last, until none does."""
-    settled = marked.limit(0)
+    """Find each fork's best route by doubling.
+
+    A fork keeps its best route so far and the branches that may still lead to a better one. Each
+    iteration replaces a branch by those of the fork at its end, so the reach doubles. A few branches
+    just ``behind`` the front are kept too: they expose the detours that would otherwise widen it. Only
+    open forks are written again, and the work ends when no route improves.
+    """
     if forks.isEmpty():
-        return settled
-    branches = stage(_cross_chains(forks.select("id", F.explode("links").alias("next")), chains), "branches")
-    hot = HotKeys.of(branches, "end")
-    improved = marked
-    while not improved.isEmpty():
-        offers = _extend(branches, improved, hot).withColumnRenamed("best", "offer")
-        compared = (
-            stack(settled, offers)
-            .groupBy("id")
-            .agg(F.min("best").alias("before"), F.min(F.coalesce("best", "offer")).alias("best"))
-            .select("id", "best", (~F.col("best").eqNullSafe(F.col("before"))).alias("improved"))
-        )
-        routes = stage(compared, "forks")
-        settled, improved = routes.drop("improved"), routes.where("improved").drop("improved")
-    return settled
+        return marked.limit(0)
+    branches = _cross_chains(forks.select("id", F.explode("links").alias("next")), chains)
+    no_route = F.lit(None).cast(marked.schema["best"].dataType).alias("best")
+    listed = F.collect_list(_branch(F.col("end"), F.col("steps"), F.lit(False)))
+    listed = F.array_append(listed, _branch(F.col("id"), F.lit(0), F.lit(True))).alias("branches")
+    open_forks = stage(branches.groupBy("id").agg(no_route, listed), "forks")
+    settled = [marked.withColumn("branches", F.array().cast(open_forks.schema["branches"].dataType))]
+    while True:
+        advanced = stage(_advance(open_forks, stack(open_forks, *settled)), "forks")
+        routes = advanced.drop("improved")
+        open_forks = routes.where(F.size("branches") > 0)
+        settled.append(routes.where((F.size("branches") == 0) & F.col("best").isNotNull()))
+        if not all(advanced.agg(F.bool_or("improved"), F.max(F.size("branches"))).first()):
+            return stack(open_forks, *settled[1:]).where(F.col("best").isNotNull()).select("id", "best")
+
+
+def _branch(end: Column, steps: Column, behind: Column) -> Column:
+    return F.struct(end.alias("end"), steps.cast("bigint").alias("steps"), behind.alias("behind"))
+
+
+def _advance(open_forks: DataFrame, known: DataFrame) -> DataFrame:
+    """One doubling step. A fork that would get over ``MAX_BRANCHES`` keeps its own, and learns through them."""
+
+    def lengthened(branch: Column) -> Column:
+        return _branch(branch["end"], branch["steps"] + F.col("steps"), branch["behind"] | F.col("behind"))
+
+    def may_help(branch: Column) -> Column:
+        short_enough = F.coalesce(branch["steps"] <= F.col("best.hops"), F.lit(True))
+        return ~branch["behind"] & (branch["end"] != F.col("id")) & short_enough
+
+    ahead = known.select(F.col("id").alias("end"), F.struct("best", "branches").alias("ahead"))
+    joined = join_many_to_one(open_forks.select("id", "best", F.inline("branches")), ahead, "end", spread_by="id")
+    offer = F.col("ahead.best").withField("hops", F.col("ahead.best.hops") + F.col("steps"))
+    gathered = joined.groupBy("id").agg(
+        F.min("best").alias("before"),
+        F.min(F.least("best", offer)).alias("best"),
+        F.collect_list(F.when(F.size("ahead.branches") > 0, F.struct("end", "steps", "behind"))).alias("own"),
+        F.sort_array(F.flatten(F.collect_list(F.transform("ahead.branches", lengthened)))).alias("onward"),
+    )
+    shortest = F.filter("onward", lambda branch, place: ~branch["end"].eqNullSafe(F.get("onward", place - 1)["end"]))
+    gathered = gathered.withColumn("onward", shortest)
+    narrow = F.size(F.filter("onward", may_help)) <= MAX_BRANCHES
+    gathered = gathered.withColumn("onward", F.when(narrow, F.col("onward")).otherwise(F.col("own")))
+
+    front = F.filter("onward", may_help)
+    behind = F.filter("onward", lambda branch: branch["behind"])
+    farthest = F.array_sort(behind, lambda one, other: F.signum(other["steps"] - one["steps"]).cast("int"))
+    branches = F.when(F.size(front) > 0, F.concat(front, F.slice(farthest, 1, BRANCHES_BEHIND))).otherwise(front)
+    improved = ~F.col("best").eqNullSafe(F.col("before"))
+    return gathered.select("id", "best", branches.alias("branches"), improved.alias("improved"))
 
 
 def _cross_chains(links: DataFrame, chains: DataFrame) -> DataFrame:

@@ -57,6 +57,25 @@ def test_a_long_chain_is_quick_although_every_post_also_links_to_a_dead_end(spar
     assert len(steps) < 15
 
 
+def test_a_ladder_of_a_thousand_forks_takes_few_iterations(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(graph, "stage", lambda rows, purpose: steps.append(purpose) or stage(rows, purpose))
+    links = {node: [node - 2, node - 1] for node in range(1000)}
+    nodes = [(node, node < 2, links[node]) for node in links]
+    routes = nearest_marked(table_of(spark, "id bigint, marked boolean, links array<bigint>", nodes))
+    assert {node: (hops, source) for node, hops, source in rows_of(routes)} == search_level_by_level(links, {0, 1})
+    assert len(steps) < 16
+
+
+def test_forks_in_circles_and_with_too_many_branches(spark, monkeypatch):
+    monkeypatch.setattr(graph, "MAX_BRANCHES", 3)
+    draw = random.Random(5)
+    links = {node: draw.sample(range(60), 2) for node in range(60)} | {60: [61, 62], 61: [60, 62], 62: [60, 61]}
+    nodes = [(node, node < 2, links[node]) for node in links]
+    routes = nearest_marked(table_of(spark, "id bigint, marked boolean, links array<bigint>", nodes))
+    assert {node: (hops, source) for node, hops, source in rows_of(routes)} == search_level_by_level(links, {0, 1})
+
+
 def test_page_rank_with_a_hot_source_and_dead_ends(spark, as_if_large):
     weights = {(0, target): target for target in range(1, 15)} | {(1, 0): 1, (2, 1): 3, (2, 0): 1, (20, 2): 5}
     nodes = {node for edge in weights for node in edge}
