@@ -24,6 +24,8 @@ from postharbor.sources.tables import LINE_KEY
 
 # A path is a list of steps: a dot and a key, or the step into an array's elements.
 ELEMENTS = "[]"
+# All up to the next number outside a string that is not an integer, as group 1, and then that number.
+NEXT_FRACTION = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d]++|\d++(?![.eE]))*+)\d[\d.eE+-]*+'
 NUMBER_TYPES = ("bigint", "decimal", "double")
 SCALAR_TYPES = {
     "boolean": BooleanType(),
@@ -79,14 +81,16 @@ def infer_schema(lines: DataFrame) -> StructType:
 def _one_line_per_shape(lines: DataFrame) -> DataFrame:
     """Reduce the lines, in the JVM, to one example of each combination of fields and types.
 
-    Spark's type of a line does not tell 1.0 from a long integer, so such lines stand for themselves.
+    Spark's type of a line does not tell 1.0 or 1e30 from a long integer, so every number with a fraction
+    or an exponent is first made 0.5. A double then means an integer of over 38 digits, and only such
+    lines stand for themselves.
     """
-    shape = F.col("shape")
+    shape, plain_fractions = F.col("shape"), F.regexp_replace("line", NEXT_FRACTION, "$10.5")
     return (
         with_object(lines.select("line"), "line", "id: string")
         .where(F.col("json").isNotNull())
-        .withColumn("shape", F.schema_of_variant(F.try_parse_json("line")))
-        .groupBy(F.when(~shape.rlike(r"DOUBLE|DECIMAL\(\d+,0\)"), shape).otherwise(F.col("line")))
+        .withColumn("shape", F.schema_of_variant(F.try_parse_json(plain_fractions)))
+        .groupBy(F.when(~shape.contains("DOUBLE"), shape).otherwise(F.col("line")))
         .agg(F.min("line").alias("line"))
     )
 

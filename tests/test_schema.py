@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from postharbor.operators import schema as inference
 from postharbor.operators.schema import field_types, infer_schema
 from postharbor.sources.landing import LandingFolder
 from postharbor.streaming.job import append_to_parquet
@@ -49,3 +50,12 @@ def test_the_schema_is_the_one_spark_infers_and_a_stream_accepts_it(spark, tmp_p
     assert rows_of(append_to_parquet(stream, str(tmp_path / "out")), "id", "user.id") == rows_of(
         by_spark, "id", "user.id"
     )
+
+
+def test_lines_with_doubles_are_reduced_to_their_shapes_before_python_sees_them(spark):
+    numbers = [f"{at}.0" for at in range(50)] + [f"-{at}e30" for at in range(50)]
+    lines = [f'{{"id":{at},"a\\"1.5":"2.5 \\\\","x":[{number}]}}' for at, number in enumerate(numbers)]
+    lines = table_of(spark, "line string", [(line,) for line in [*lines, '{"y":1.0}', '{"y":%d}' % 10**20]])
+    assert inference._one_line_per_shape(lines).count() == 3
+    expected = [('a"1.5', "string"), ("id", "bigint"), ("x", "array"), ("x[]", "double"), ("y", "double")]
+    assert sorted(rows_of(inference.field_types(lines), "path", "data_type")) == expected
