@@ -6,7 +6,10 @@ present, the plans built here are the plain ones. Results never depend on what w
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,25 +22,29 @@ MAX_SPLITS = 4096
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The most frequent values of a column, and into how many pieces to split each."""
+    """The most frequent values of a column, and into how many pieces to split each: a power of two."""
 
     values: tuple
-    splits: int
+    pieces: tuple[int, ...]
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, row_count: int | None = None) -> HotKeys:
         """Count the keys, in a pass that shuffles nothing else. A known, small ``row_count`` saves it."""
         if row_count is not None and row_count <= HOT_KEY_ROWS:
-            return cls((), 1)
+            return cls((), ())
         counts = rows.groupBy(key).count().where(F.col("count") > HOT_KEY_ROWS)
         hot = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-        splits = sum(count for _, count in hot) // HOT_KEY_ROWS + 1
-        return cls(tuple(value for value, _ in hot), min(splits, MAX_SPLITS))
+        pieces = (min(1 << (count // HOT_KEY_ROWS).bit_length(), MAX_SPLITS) for _, count in hot)
+        return cls(tuple(value for value, _ in hot), tuple(pieces))
+
+    @property
+    def splits(self) -> int:
+        """The pieces of all hot keys together."""
+        return min(sum(self.pieces), MAX_SPLITS)
 
     def hold(self, key: str) -> Column:
         """Whether a row's key is one of the hot ones."""
-        listed = F.col(key).isin([value for value in self.values if value is not None])
-        return listed | F.col(key).isNull() if None in self.values else listed
+        return _is_one_of(key, self.values)
 
     def join_columns(self, key: str) -> list[str]:
         """The columns on which a salted and a replicated side meet."""
@@ -47,20 +54,29 @@ class HotKeys:
         """Deal out the rows of hot keys by a hash, so that a retried task deals them alike."""
         if not self.values:
             return rows
-        piece = F.pmod(F.xxhash64(spread_by), F.lit(self.splits)).cast("int")
-        return rows.withColumn("_salt", F.when(self.hold(key), piece).otherwise(0))
+        piece = F.pmod(F.xxhash64(spread_by), self._pieces_of(key)).cast("int")
+        return rows.withColumn("_salt", piece)
 
     def replicate(self, rows: DataFrame, key: str) -> DataFrame:
         """Repeat the rows of hot keys once for every salt."""
         if not self.values:
             return rows
-        last = F.when(self.hold(key), self.splits - 1).otherwise(0)
-        return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
+        return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._pieces_of(key) - 1)))
 
     def join(self, many: DataFrame, one: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
         """Join with the hot keys of ``many`` salted and their partners in ``one`` replicated."""
         return self.salt(many, key, spread_by).join(self.replicate(one, key), self.join_columns(key), how).drop("_salt")
 
+    def _pieces_of(self, key: str) -> Column:
+        by_pieces = groupby(zip(self.pieces, self.values), itemgetter(0))
+        cases = [F.when(_is_one_of(key, [value for _, value in group]), pieces) for pieces, group in by_pieces]
+        return F.coalesce(*cases, F.lit(1))
+
+
+def _is_one_of(key: str, values: Sequence) -> Column:
+    listed = F.col(key).isin([value for value in values if value is not None])
+    return listed | F.col(key).isNull() if None in values else listed
+
 
 def join_many_to_one(many: DataFrame, one: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
     """Join rows in which a key may repeat very often to a table that holds each key once.
