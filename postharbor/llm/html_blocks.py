@@ -43,6 +43,8 @@ ARTICLE_NAMES = re.compile(r"\b(article|entry|post|story)([ -]?(body|content|tex
 MAIN_NAMES = re.compile(r"(^| )(article|content|entry|main|main-content|post|story)( |$)")
 _STATE_NAMES = re.compile(r"\b(category|has|no|tag|with)-\S+")
 _WORD_GAP = re.compile(r"_|(?<=[a-z])(?=[A-Z0-9])")
+# Eight digits are beyond Unicode already, and Python refuses to read thousands.
+_NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 OUTSIDE, UNMARKED, IN_MAIN, IN_ARTICLE = -1, 0, 1, 2
@@ -77,7 +79,7 @@ class _Element:
 def text_blocks(html: str) -> list[Block]:
     """The visible blocks of a page, in order, with references decoded and white space made single."""
     parser = _BlockParser()
-    parser.feed(html)
+    parser.feed(_NUMERIC_REFERENCE.sub(r"&#\1", html))
     parser.close()
     return parser.finish()
 
@@ -141,6 +143,10 @@ class _BlockParser(HTMLParser):
             self._parts.append(data)
             self._linked_characters += len("".join(data.split())) if self._stack[-1].linked else 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Read ``<![...>`` as a comment, as browsers do, instead of failing on it."""
+        return self.parse_bogus_comment(i)
+
     def finish(self) -> list[Block]:
         """Mark the furniture. An element with the headline and most of the words wraps the page, whatever its name."""
         self._end_block()

@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
+from string import punctuation
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -101,7 +102,7 @@ def _revisits(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
 
 def _open(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=punctuation))
 
 
 def _page_record(page: dict, date: str) -> bytes:
