@@ -11,6 +11,7 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from postharbor.llm.texts import Texts, bounds_of, distinct_pairs, owners
 
@@ -36,14 +37,20 @@ class ShingleSets:
         self._numbers = self._columns[0]
         for column in self._columns[1:]:
             self._numbers = pd.factorize(self._numbers * (absent + 1) + column)[0]
-        self.universe = int(self._numbers.max(initial=-1)) + 1
+        self._marked = np.zeros(self._numbers.max(initial=-1) + 1, bool)
         text, self.members = distinct_pairs(text, self._numbers)
         self.bounds = np.searchsorted(text, np.arange(len(array) + 1))
         self.sizes = np.diff(self.bounds)
 
-    def of(self, text: int) -> np.ndarray:
-        """The set of one text."""
-        return self.members[self.bounds[text] : self.bounds[text + 1]]
+    def overlaps(self, text: int, others: np.ndarray) -> np.ndarray:
+        """How many shingles a text shares with each of some others."""
+        own = self.members[self.bounds[text] : self.bounds[text + 1]]
+        bounds = bounds_of(self.sizes[others])
+        places = np.arange(bounds[-1]) + np.repeat(self.bounds[others] - bounds[:-1], self.sizes[others])
+        self._marked[own] = True
+        shared = bounds_of(self._marked[self.members[places]])
+        self._marked[own] = False
+        return np.diff(shared[bounds])
 
     def hashes(self) -> np.ndarray:
         """A 32-bit hash for each of ``members`` that is the same in every batch."""
@@ -53,7 +60,7 @@ class ShingleSets:
         combined = np.zeros(len(self._numbers), np.uint64)
         for column in self._columns:
             combined = (combined ^ combined >> np.uint64(29) ^ by_word[column]) * _ODD_MULTIPLIER
-        by_number = np.empty(self.universe, np.uint32)
+        by_number = np.empty(len(self._marked), np.uint32)
         by_number[self._numbers] = combined >> np.uint64(32)
         return by_number[self.members]
 
@@ -122,21 +129,11 @@ class MinHash:
         """Whether sets of these sizes can be similar enough at all."""
         return 100 * np.minimum(sizes, other_sizes) >= self.min_percent * np.maximum(sizes, other_sizes)
 
-    def confirm(self, texts: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether each pair of texts is linked, by their full sets. Pairs should come sorted by ``left``."""
-        sets = ShingleSets(texts, self.shingle_words)
-        in_left, common, marked = np.zeros(sets.universe, bool), np.zeros(len(left), np.int64), 0
-        for pair, (one, other) in enumerate(zip(left.tolist(), right.tolist(), strict=True)):
-            if pair == 0 or one != marked:
-                in_left[sets.of(marked)], in_left[sets.of(one)], marked = False, True, one
-            common[pair] = np.count_nonzero(in_left[sets.of(other)])
-        return 100 * common >= self.min_percent * (sets.sizes[left] + sets.sizes[right] - common)
-
 
 def surviving_pairs(
     signatures: np.ndarray, left: np.ndarray, right: np.ndarray, required: list[tuple[int, int]]
-) -> tuple[np.ndarray, np.ndarray]:
-    """The indices of the pairs that the sequential test does not give up, and their matching values."""
+) -> np.ndarray:
+    """The indices of the pairs that the sequential test does not give up."""
     alive, matches, compared = np.arange(len(left)), np.zeros(len(left), np.int64), 0
     for upto, fewest in required:
         if not len(alive):
@@ -144,41 +141,67 @@ def surviving_pairs(
         batch = signatures[:, compared:upto]
         matches = matches + np.count_nonzero(batch[left[alive]] == batch[right[alive]], axis=1)
         alive, matches, compared = alive[matches >= fewest], matches[matches >= fewest], upto
-    return alive, matches
+    return alive
+
+
+def prune_tiles(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.RecordBatch]:
+    """Of each tile's ``members``, those that are in a surviving pair."""
+    for batch in batches:
+        members = batch["members"].flatten()
+        involved = np.zeros(len(members), bool)
+        for _, left, right in _candidates(batch, minhash):
+            involved[left] = involved[right] = True
+        tiles = batch.drop_columns("members").take(pc.list_parent_indices(batch["members"]).filter(involved))
+        yield tiles.append_column("member", members.filter(involved))
 
 
-def compare_tiles(batches: Iterator[pa.RecordBatch], minhash: MinHash, best: int | None) -> Iterator[pa.RecordBatch]:
-    """Test the seekers of each tile against its targets in other components, and emit the survivors.
+def verify_tiles(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.RecordBatch]:
+    """Edges between components, confirmed on the full sets of the members' ``text``.
 
-    A pair that shares several bands is left to the first. With ``best``, a seeker keeps only so many
-    of its most similar targets.
+    A pair is skipped if the tile's earlier edges already connect it, so there are fewer edges than members.
     """
-    required = minhash.required_matches()
     for batch in batches:
-        members = batch["members"].flatten()
-        signatures = minhash.signatures(members.field("signature"))
-        component, size, seeks, in_largest = (
-            members.field(name).to_numpy(zero_copy_only=False)
-            for name in ("component", "n_shingles", "seeks", "in_largest")
-        )
-        bounds = bounds_of(batch["members"].value_lengths().to_numpy()).tolist()
-        for band, start, end in zip(batch["band"].to_pylist(), bounds, bounds[1:]):
-            tile = np.arange(start, end)
-            seekers, targets = tile[seeks[tile]][:, None], tile[~seeks[tile]]
-            wanted = in_largest[targets] | (component[targets] < component[seekers])
-            row, column = np.nonzero(wanted & minhash.may_link(size[seekers], size[targets]))
-            alive, matches = surviving_pairs(signatures, seekers[row, 0], targets[column], required)
-            if not len(alive):
-                continue
-            left, right = seekers[row[alive], 0], targets[column[alive]]
+        members, edges = batch["members"].flatten(), []
+        component = members.field("component").to_numpy()
+        for tile, left, right in _candidates(batch, minhash):
+            sets = ShingleSets(members.field("text")[tile], minhash.shingle_words)
+            joined = component[tile].copy()
+            for seeker, targets in zip(*_grouped(left - tile.start, right - tile.start), strict=True):
+                targets = targets[joined[targets] != joined[seeker]]
+                common = sets.overlaps(seeker, targets)
+                linked = 100 * common >= minhash.min_percent * (sets.sizes[seeker] + sets.sizes[targets] - common)
+                for other in np.unique(joined[targets[linked]]):
+                    edges.append((joined[seeker], other))
+                    joined[joined == other] = joined[seeker]
+        yield pa.record_batch(list(np.array(edges, np.int64).reshape(-1, 2).T), ["left", "right"])
+
+
+def _candidates(batch: pa.RecordBatch, minhash: MinHash) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """For each tile that has any: its place among the batch's members, and its surviving pairs by seeker.
+
+    A seeker is paired with the targets in the bucket's largest component and in components with smaller
+    ids. A pair that shares several bands is left to the first.
+    """
+    members, required = batch["members"].flatten(), minhash.required_matches()
+    signatures = minhash.signatures(members.field("signature"))
+    fields = map(members.field, ("component", "n_shingles", "seeks", "in_largest"))
+    component, size, seeks, in_largest = (field.to_numpy(zero_copy_only=False) for field in fields)
+    bounds = bounds_of(batch["members"].value_lengths().to_numpy()).tolist()
+    for band, start, end in zip(batch["band"].to_pylist(), bounds, bounds[1:]):
+        tile = np.arange(start, end)
+        seekers, targets = tile[seeks[tile]][:, None], tile[~seeks[tile]]
+        wanted = in_largest[targets] | (component[targets] < component[seekers])
+        row, column = np.nonzero(wanted & minhash.may_link(size[seekers], size[targets]))
+        alive = surviving_pairs(signatures, seekers[row, 0], targets[column], required)
+        left, right = seekers[row[alive], 0], targets[column[alive]]
+        if band and len(left):
             earlier = signatures[:, : band * minhash.rows]
-            shared = (earlier[left] == earlier[right]).reshape(len(left), band, minhash.rows).all(axis=2)
-            order = np.lexsort((-matches, left))
-            order = order[~shared.any(axis=1)[order]]
-            if best is not None:
-                order = order[np.arange(len(order)) - np.searchsorted(left[order], left[order]) < best]
-            if len(order):
-                ends = members.take(left[order]), members.take(right[order])
-                fields = [end.field(name) for end in ends for name in ("doc_id", "component", "bytes")]
-                names = ["left", "left_component", "left_bytes", "right", "right_component", "right_bytes", "matches"]
-                yield pa.record_batch([*fields, pa.array(matches[order])], names)
+            shared = (earlier[left] == earlier[right]).reshape(len(left), band, -1).all(axis=2).any(axis=1)
+            left, right = left[~shared], right[~shared]
+        if len(left):
+            yield slice(start, end), left, right
+
+
+def _grouped(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    distinct, first = np.unique(keys, return_index=True)
+    return distinct, np.split(values, first[1:])

@@ -2,14 +2,15 @@
 
 Copies are set aside first, and the other texts are put in buckets by the bands of their signatures.
 Groups need only enough links to hold together, so candidates are tried in three rounds, and a pair
-that earlier links already connect is never tried:
+that earlier rounds have connected is never tried:
 
-1. every member of a bucket against the bucket's first, which settles most groups in linear time;
-2. every member that is still apart against its few most similar fellows;
-3. all pairs in a bucket that are still apart, so that no link between groups is lost.
+1. every member of a bucket against the bucket's first, which settles most groups;
+2. every member that is still apart against one block of its bucket;
+3. those still apart after that against the whole bucket, so that no link between groups is lost.
 
-In each round the signatures prune the candidates, and the survivors are verified on their full
-shingle sets. Buckets and groups of any size are cut into tiles of bounded size.
+The first two take linear time. Buckets of any size are cut into tiles of bounded size, and the pairs
+of a tile exist only inside its task. Signatures prune them; texts are sent only for the survivors,
+which are verified on their full shingle sets; and only links that join two groups come out.
 """
 
 from __future__ import annotations
@@ -18,24 +19,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postharbor.llm.components import connected_components, relabel
 from postharbor.llm.corpus import one_row_per_id, with_ids, without_ids
-from postharbor.llm.minhash import SKETCH, VALUE, MinHash, compare_tiles, surviving_pairs
+from postharbor.llm.minhash import SKETCH, VALUE, MinHash, prune_tiles, surviving_pairs, verify_tiles
 from postharbor.llm.texts import per_text, valid_text
-from postharbor.session import SHUFFLE_PARTITIONS
 from postharbor.workspace import stage
 
-BEST_PARTNERS = 3
-# Each side of a tile holds about so many texts, and where texts are verified, about so many bytes.
-TILE_TEXTS = 256
-TILE_BYTES = 1 << 20
-CANDIDATES = (
-    "left long, left_component long, left_bytes long, right long, right_component long, right_bytes long, matches long"
-)
+# A block holds about so many texts, and no more than about so many bytes. A tile is two blocks.
+BLOCK_TEXTS = 256
+BLOCK_BYTES = 1 << 20
+TILE = ["band", "bucket", "row", "column"]
 
 
 def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -59,10 +55,10 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 def _components(docs: DataFrame, minhash: MinHash) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    size = F.octet_length("text").cast("long").alias("bytes")
-    sketched = docs.select("doc_id", size, per_text(minhash.sketch, SKETCH, "text").alias("sketch"))
-    sketches = stage(sketched.select("doc_id", "bytes", "sketch.*"), "sketches")
-    shared = [F.first(name).alias(name) for name in ("bytes", "n_shingles", "signature")]
+    share = F.greatest(F.octet_length("text") / BLOCK_BYTES, F.lit(1 / BLOCK_TEXTS)).cast("float")
+    sketched = docs.select("doc_id", share.alias("share"), per_text(minhash.sketch, SKETCH, "text").alias("sketch"))
+    sketches = stage(sketched.select("doc_id", "share", "sketch.*"), "sketches")
+    shared = [F.first(name).alias(name) for name in ("share", "n_shingles", "signature")]
     originals = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *shared)
     originals = stage(originals, "originals")
     sketch_of = originals.drop("digest")
@@ -70,12 +66,14 @@ def _components(docs: DataFrame, minhash: MinHash) -> DataFrame:
     members = _bucket_members(sketch_of, minhash)
     merged = connected_components(_verify(_against_first(members, sketch_of, minhash), docs, minhash))
     unsettled = members.where((F.col("size") > 2) & (F.col("doc_id") != F.col("first")))
-    for best in (BEST_PARTNERS, None):
+    for whole_bucket in (False, True):
         unsettled = _still_apart(unsettled, merged)
-        candidates = stage(_against_fellows(unsettled, sketch_of, minhash, best), "candidates")
-        if candidates.isEmpty():
+        survivors = _against_fellows(unsettled, sketch_of, minhash, whole_bucket)
+        merged = connected_components(_verify(survivors, docs, minhash), merged)
+        # A bucket of one block has been searched whole.
+        unsettled = unsettled.where("target_blocks > 1")
+        if unsettled.isEmpty():
             break
-        merged = connected_components(_verify(candidates, docs, minhash), merged)
 
     original_of = originals.select("digest", F.col("doc_id").alias("component_id"))
     rows = sketches.select("doc_id", "n_shingles", "digest").join(original_of, "digest", "left")
@@ -88,29 +86,35 @@ def _bucket_members(sketch_of: DataFrame, minhash: MinHash) -> DataFrame:
     width = minhash.rows * VALUE.itemsize
     bands = sketch_of.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(minhash.bands - 1))))
     values = F.substring("signature", F.col("band") * width + 1, width)
-    entries = bands.select("band", F.xxhash64("band", values).alias("bucket"), "doc_id")
+    entries = bands.select("band", F.xxhash64("band", values).alias("bucket"), "doc_id", "share")
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
     return stage(entries.join(stage(buckets.where("size > 1"), "buckets"), "bucket"), "bucket-members")
 
 
 def _against_first(members: DataFrame, sketch_of: DataFrame, minhash: MinHash) -> DataFrame:
-    """The surviving pairs of a bucket's member and its first member."""
+    """Tiles of one text and a block of the texts that survive against it, from all buckets where it is first."""
 
     def survives(left: pa.Array, right: pa.Array, left_size: pa.Array, right_size: pa.Array) -> pa.Array:
         signatures = np.concatenate([minhash.signatures(left), minhash.signatures(right)])
         pairs = np.flatnonzero(minhash.may_link(left_size.to_numpy(), right_size.to_numpy()))
-        alive, _ = surviving_pairs(signatures, pairs, pairs + len(left), minhash.required_matches())
+        alive = surviving_pairs(signatures, pairs, pairs + len(left), minhash.required_matches())
         return pa.array(np.isin(np.arange(len(left)), pairs[alive]))
 
-    pairs = members.select(F.col("doc_id").alias("left"), F.col("first").alias("right"))
-    pairs = pairs.where(F.col("left") != F.col("right")).distinct()
-    for side in ("left", "right"):
-        named = [F.col(name).alias(f"{side}_{name}") for name in ("bytes", "n_shingles", "signature")]
-        ends = sketch_of.select(F.col("doc_id").alias(side), F.col("doc_id").alias(f"{side}_component"), *named)
-        pairs = pairs.join(ends, side)
-    test = F.arrow_udf(survives, "boolean")("left_signature", "right_signature", "left_n_shingles", "right_n_shingles")
-    columns = [f"{side}{suffix}" for side in ("left", "right") for suffix in ("", "_component", "_bytes")]
-    return stage(pairs.where(test).select(*columns), "candidates")
+    def as_member(seeks: bool) -> Column:
+        role = [F.col("doc_id").alias("component"), F.lit(seeks).alias("seeks"), F.lit(not seeks).alias("in_largest")]
+        return F.struct("doc_id", "n_shingles", "signature", *role)
+
+    pairs = members.where(F.col("doc_id") != F.col("first")).select("doc_id", "first").distinct()
+    pairs = pairs.join(sketch_of.select("doc_id", "share", as_member(True).alias("seeker")), "doc_id")
+    pairs = pairs.join(sketch_of.select(F.col("doc_id").alias("first"), as_member(False).alias("target")), "first")
+    inputs = [f"{side}.{name}" for name in ("signature", "n_shingles") for side in ("seeker", "target")]
+    pairs = stage(pairs.where(F.arrow_udf(survives, "boolean")(*inputs)), "candidates")
+
+    blocks = stage(pairs.groupBy("first").agg(F.ceil(F.sum("share")).alias("blocks")), "blocks")
+    tile = [F.lit(0), F.col("first"), _block("blocks"), F.lit(0).cast("long")]
+    placed = pairs.join(blocks, "first").withColumns(dict(zip(TILE, tile, strict=True)))
+    targets = placed.select(*TILE, "target").dropDuplicates(TILE)
+    return placed.select(*TILE, F.col("seeker").alias("member")).union(targets)
 
 
 def _still_apart(members: DataFrame, merged: DataFrame) -> DataFrame:
@@ -119,75 +123,48 @@ def _still_apart(members: DataFrame, merged: DataFrame) -> DataFrame:
     Those outside a bucket's largest component seek links, and all are targets. The work on a bucket
     is thus in proportion to its size when a huge group shares it with a few strangers.
     """
-    labelled = members.select("band", "bucket", "doc_id", F.col("doc_id").alias("component"))
+    labelled = members.select("band", "bucket", "doc_id", "share", F.col("doc_id").alias("component"))
     labelled = stage(relabel(labelled, "component", merged), "labelled-members")
-    parts = labelled.groupBy("bucket", "component").count()
+    parts = labelled.groupBy("bucket", "component").agg(F.sum("share").alias("share"))
     buckets = parts.groupBy("bucket").agg(
-        F.max_by("component", F.struct("count", "component")).alias("largest"),
-        F.sum("count").alias("targets"),
-        (F.sum("count") - F.max("count")).alias("seekers"),
+        F.count("*").alias("components"),
+        F.max_by("component", F.struct("share", "component")).alias("largest"),
+        F.ceil(F.sum("share")).alias("target_blocks"),
+        F.ceil(F.sum("share") - F.max("share")).alias("seeker_blocks"),
     )
-    return labelled.join(stage(buckets.where("seekers > 0"), "open-buckets"), "bucket")
+    return labelled.join(stage(buckets.where("components > 1"), "open-buckets"), "bucket")
 
 
-def _against_fellows(unsettled: DataFrame, sketch_of: DataFrame, minhash: MinHash, best: int | None) -> DataFrame:
-    """The surviving pairs of members in different components: all of them, or each seeker's ``best``."""
+def _against_fellows(unsettled: DataFrame, sketch_of: DataFrame, minhash: MinHash, whole_bucket: bool) -> DataFrame:
+    """Tiles of a block of seekers and a block of targets, reduced to the members of surviving pairs."""
 
     def places(seeks: bool, own: str, other: str) -> Column:
-        block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(own) / TILE_TEXTS))
-
         def place(other_block: Column) -> Column:
-            row, column = (block, other_block) if seeks else (other_block, block)
+            row, column = (_block(own), other_block) if seeks else (other_block, _block(own))
             return F.struct(F.lit(seeks).alias("seeks"), row.alias("row"), column.alias("column"))
 
-        return F.transform(F.sequence(F.lit(0), F.ceil(F.col(other) / TILE_TEXTS) - 1), place)
+        last = F.col(other) - 1 if whole_bucket or not seeks else F.lit(0).cast("long")
+        wanted = ~F.col("in_largest") if seeks else F.lit(whole_bucket) | (_block(own) == 0)
+        return F.when(wanted, F.transform(F.sequence(F.lit(0), last), place)).otherwise(F.array())
 
-    as_target, as_seeker = places(False, "targets", "seekers"), places(True, "seekers", "targets")
+    roles = F.concat(places(True, "seeker_blocks", "target_blocks"), places(False, "target_blocks", "seeker_blocks"))
     rows = unsettled.join(sketch_of, "doc_id").withColumn("in_largest", F.col("component") == F.col("largest"))
-    roles = F.when(F.col("in_largest"), as_target).otherwise(F.concat(as_target, as_seeker))
-    placed = rows.select("*", F.inline(roles))
-    member = F.struct("doc_id", "component", "bytes", "n_shingles", "signature", "seeks", "in_largest")
-    tiles = placed.groupBy("band", "bucket", "row", "column").agg(F.collect_list(member).alias("members"))
-    pairs = tiles.select("band", "members").mapInArrow(partial(compare_tiles, minhash=minhash, best=best), CANDIDATES)
-    if best is None:
-        return pairs
-    rank = F.row_number().over(Window.partitionBy("left").orderBy(F.desc("matches"), "right"))
-    return pairs.withColumn("rank", rank).where(F.col("rank") <= best).drop("rank")
+    member = F.struct("doc_id", "n_shingles", "signature", "component", "seeks", "in_largest").alias("member")
+    placed = rows.select("*", F.inline(roles)).select(*TILE, member)
+    return _tiles(placed).mapInArrow(partial(prune_tiles, minhash=minhash), placed.schema.toNullable())
 
 
-def _verify(candidates: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame:
-    """The edges between components that the candidates' full sets confirm.
+def _verify(survivors: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame:
+    """The edges between components that the full sets of the tiles' members confirm."""
+    survivors = stage(survivors.withColumn("doc_id", F.col("member.doc_id")), "survivors")
+    member = F.col("member").withField("text", valid_text("text")).alias("member")
+    placed = with_ids(docs, survivors).join(survivors, "doc_id").select(*TILE, member)
+    return _tiles(placed).mapInArrow(partial(verify_tiles, minhash=minhash), "left long, right long")
+
+
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), blocks)
 
-    The pairs that lead into one component share tiles, so a text is sent once per tile, not per pair.
-    """
 
-    def confirmed(pairs: pa.Table, texts: pa.Table) -> pa.Table:
-        pairs = pairs.sort_by("left")
-        left, right = (pc.index_in(pairs[side], texts["doc_id"]).to_numpy() for side in ("left", "right"))
-        linked = pairs.filter(minhash.confirm(texts["text"].combine_chunks(), left, right))
-        return linked.group_by(["left_component", "right_component"]).aggregate([]).rename_columns(["left", "right"])
-
-    pairs = stage(_in_tiles(candidates), "tiled-pairs")
-    needed = pairs.select("tile", F.explode(F.array("left", "right")).alias("doc_id")).distinct()
-    needed = stage(needed, "tile-texts")
-    texts = with_ids(docs, needed).join(needed, "doc_id").select("tile", "doc_id", valid_text("text").alias("text"))
-    return pairs.groupBy("tile").cogroup(texts.groupBy("tile")).applyInArrow(confirmed, "left long, right long")
-
-
-def _in_tiles(candidates: DataFrame) -> DataFrame:
-    """Cut the pairs that lead into each component into tiles, and bundle small tiles."""
-
-    def end(side: str) -> Column:
-        share = F.greatest(F.col(f"{side}_bytes") / TILE_BYTES, F.lit(1 / TILE_TEXTS))
-        return F.struct(F.lit(side).alias("side"), F.col(side).alias("doc_id"), share.alias("share"))
-
-    sides = ("left", "right")
-    ends = candidates.select("right_component", F.inline(F.array(*map(end, sides)))).distinct()
-    shares = ends.groupBy("right_component").pivot("side", list(sides)).sum("share")
-    shares = stage(shares.toDF("right_component", "left_share", "right_share"), "tile-shares")
-    load = F.col("left_share") * F.ceil("right_share") + F.col("right_share") * F.ceil("left_share")
-    tasks = int(candidates.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    bundles = max(int(shares.agg(F.sum(load)).first()[0] or 0), 4 * tasks)
-    blocks = [F.pmod(F.xxhash64(side), F.ceil(f"{side}_share")) for side in sides]
-    tile = F.pmod(F.xxhash64("right_component", *blocks), bundles).alias("tile")
-    return candidates.join(shares, "right_component").select(tile, *sides, "left_component", "right_component")
+def _tiles(placed: DataFrame) -> DataFrame:
+    return placed.groupBy(*TILE).agg(F.collect_list("member").alias("members"))
