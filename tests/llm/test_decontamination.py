@@ -35,8 +35,8 @@ def test_windows_of_every_length_are_found_across_segments_and_broadcast_parts(s
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", 600)
     draw = random.Random(4)
     texts = ["".join(draw.choices(["a ", "B-", "c,\n", "é_", "É "], k=draw.randrange(60))) for _ in range(200)]
-    items = [(9, "a b c a b c"), (10, "A B C A"), (10, "c c é"), (None, "é é é É"), (11, "É É"), (12, "..."), (13, None)]
-    items += [(14, texts[0]), (14, texts[0])]
+    items = [(9, "a b c a b c"), (10, "A B C A"), (10, "c c é"), (None, "é é é É"), (11, "É É")]
+    items += [(12, "..."), (13, None), (14, texts[0]), (14, texts[0])]
     found = find_contamination(documents(spark, texts), table_of(spark, BENCHMARK, items), window_words=4)
     assert sorted(rows_of(found.drop("spans"))) == list(brute_force(texts, items, 4))
 

@@ -43,7 +43,8 @@ def test_each_count_is_the_poisson_quantile_and_sources_reach_their_weights(docs
 
 
 def test_the_mix_depends_on_the_seed_and_not_on_the_layout(docs):
-    first, again, other = (mix_sources(docs.repartition(n), seed=seed).collect() for n, seed in [(1, 0), (5, 0), (1, 1)])
+    runs = [(1, 0), (5, 0), (1, 1)]
+    first, again, other = (mix_sources(docs.repartition(parts), seed=seed).collect() for parts, seed in runs)
     assert first == again != other
 
 

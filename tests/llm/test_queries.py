@@ -39,7 +39,8 @@ def results(spark):
 
 
 def column(table, name, key="doc_id"):
-    rows = pq.read_table(f"{capture('sf0.01')}/{table}.parquet").to_pydict() if isinstance(table, str) else table.to_pydict()
+    """A column by id, of a result or of the capture's table with that name."""
+    rows = (pq.read_table(f"{capture('sf0.01')}/{table}.parquet") if isinstance(table, str) else table).to_pydict()
     return dict(zip(rows[key], rows[name], strict=True))
 
 
@@ -86,7 +87,9 @@ def test_word_count_scores_and_held_out_code_lengths(results):
     assert len(held_out) == len(texts) - len(training) and held_out[len(held_out) // 2] < 2.6
 
 
-@pytest.mark.parametrize(("name", "label", "least"), [("toxicity_scores", "toxic", 0.94), ("quality_scores", "quality", 0.98)])
+@pytest.mark.parametrize(
+    ("name", "label", "least"), [("toxicity_scores", "toxic", 0.94), ("quality_scores", "quality", 0.98)]
+)
 def test_held_out_accuracy(results, name, label, least):
     predicted, held_out = column(results[name], "predicted"), column(results[name], "held_out")
     assert held_out == {doc_id: fold(doc_id, 5) == 0 for doc_id in held_out}

@@ -20,8 +20,8 @@ BASE_PATTERNS = {
     "access": (r"(AKIA[A-Z0-9]+)", 16),
     "hex": (r"([0-9a-f]+)", 32),
 }
-PIECES = ["token", "SeCrEt", "api", "_", "key", "passw", "d", "ord", "=", ":", " ", "'", '"', "AKIA", "X7Y8Z9", "é", "\n"]
-PIECES += ["0123456789abcdef", "e", "toKen=", " " * 250, "\N{KELVIN SIGN}", "🙂"]
+PIECES = ["token", "SeCrEt", "api", "_", "key", "passw", "d", "ord", "=", ":", " ", "'", '"', "AKIA"]
+PIECES += ["X7Y8Z9", "é", "\n", "0123456789abcdef", "e", "toKen=", " " * 250, "\N{KELVIN SIGN}", "🙂"]
 SCANNER = SecretScanner()
 
 
@@ -46,14 +46,18 @@ def test_findings_equal_those_of_regular_expressions(texts):
 
 
 @pytest.mark.parametrize(
-    "text", ["token=secret: abcdefghij", "secret=" + "f" * 2000, "AKIA" * 3 + "ABC", "AKIA" * 4, "a" * 31, "token==1234567"]
+    "text",
+    ["token=secret: abcdefghij", "secret=" + "f" * 2000, "AKIA" * 3 + "ABC", "AKIA" * 4, "a" * 31, "token==1234567"],
 )
 def test_borderline_matches(text):
     assert scan(SecretScanner(BASE_RULES), [text]) == [base_findings(text)]
 
 
 @settings(deadline=None)
-@given(st.sampled_from(["(ab|c)+d?", "a{2,3}[^a]", "(a|b)*c(a|)b{2}", r"a.\x62{1,}", "(?:a?b){2}"]), st.text("abcd", max_size=30))
+@given(
+    st.sampled_from(["(ab|c)+d?", "a{2,3}[^a]", "(a|b)*c(a|)b{2}", r"a.\x62{1,}", "(?:a?b){2}"]),
+    st.text("abcd", max_size=30),
+)
 def test_any_rule_gives_its_leftmost_longest_matches(pattern, text):
     expected, start = [], 0
     while start < len(text):

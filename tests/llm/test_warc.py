@@ -68,7 +68,9 @@ def test_damage_is_reported_as_rows_beside_the_later_records(spark, tmp_path):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.booleans(), st.dictionaries(st.integers(0, 5), st.tuples(st.floats(0, 1), st.binary(max_size=9))), st.booleans())
+@given(
+    st.booleans(), st.dictionaries(st.integers(0, 5), st.tuples(st.floats(0, 1), st.binary(max_size=9))), st.booleans()
+)
 def test_every_untouched_record_is_recovered_and_every_byte_accounted_for(compress, damage, cut):
     parts = [gzip.compress(record(number), mtime=0) if compress else record(number) for number in range(6)]
     for number, (share, junk) in damage.items():
