@@ -40,7 +40,8 @@ def run(spark, tmp_path):
 
 def test_a_gap_is_more_than_30_seconds_and_ties_go_by_arrival_number(run):
     gaps = run("arrival_gaps", posts=posts(0, 30, 30, 60 + TICK, 60 + TICK, (100, {"session_id": 2})))
-    assert rows_of(gaps, "last_seq", "next_seq", "gap_ms", "cause") == [(2, 3, 30_000, "stall"), (4, 5, 39_999, "restart")]
+    expected = [(2, 3, 30_000, "stall"), (4, 5, 39_999, "restart")]
+    assert rows_of(gaps, "last_seq", "next_seq", "gap_ms", "cause") == expected
 
 
 @pytest.mark.parametrize(("last", "alerts"), [(9, []), (10, [(10, 45, "spike")]), (1, [])])
@@ -102,7 +103,8 @@ def test_the_monitor_scans_the_posts_twice(spark, monkeypatch):
 
 def test_keywords_inside_words_and_in_replaced_versions(run):
     texts = ["HUSBAND", "band band-aid", "band on tour", "radio"]
-    deliveries = posts(*((0, {"text": text}) for text in texts), (1, {"id": 3, "text": "quiet"}), (2, {"id": 0, "text": None}))
+    edits = [(1, {"id": 3, "text": "quiet"}), (2, {"id": 0, "text": None})]
+    deliveries = posts(*((0, {"text": text}) for text in texts), *edits)
     assert rows_of(run("keyword_hit_report", posts=deliveries).where("hits > 0")) == [
         ("band", 3, 2, 2, 1),
         ("tour", 1, 0, 1, 1),
@@ -110,7 +112,7 @@ def test_keywords_inside_words_and_in_replaced_versions(run):
 
 
 def test_the_funnel_counts_an_id_as_new_in_the_minute_of_its_first_kept_delivery(run):
-    payloads = [post(1, "tavrinquolby song"), None, post(2, "weather"), post(1, "tavrinquolby"), post(1, "tavrinquolby")]
+    payloads = [post(1, "tavrinquolby song"), None, post(2, "weather"), *[post(1, "tavrinquolby")] * 2]
     messages = [
         {"seq": seq, "session_id": 1, "received_at": at(seconds), "payload": payload}
         for seq, (seconds, payload) in enumerate(zip((0, 1, 60 - TICK, 60, 120), payloads))

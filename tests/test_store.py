@@ -58,7 +58,7 @@ def test_a_snapshot_replaces_all_writers_and_upserts_go_on(spark, store, monkeyp
 
     for number in (2, 3, 3, 4):
         store.write(documents(spark, [100, 300 + number], second=2 + number), Batch("job", number))
-    assert rows_of(store.get([100, 304, 999]), "doc_id", "doc") == [("100", '{"text": "v6"}'), ("304", '{"text": "v6"}')]
+    assert dict(rows_of(store.get([100, 304, 999]), "doc_id", "doc")) == dict.fromkeys(["100", "304"], '{"text": "v6"}')
     assert store.unique_count() == store.snapshot().unique_count() == store.read().count() - 1 == 106
 
 
