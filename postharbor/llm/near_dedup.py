@@ -129,10 +129,28 @@ def _still_apart(members: DataFrame, merged: DataFrame) -> DataFrame:
     buckets = parts.groupBy("bucket").agg(
         F.count("*").alias("components"),
         F.max_by("component", F.struct("share", "component")).alias("largest"),
-        F.ceil(F.sum("share")).alias("target_blocks"),
-        F.ceil(F.sum("share") - F.max("share")).alias("seeker_blocks"),
+        F.sum("share").alias("targets"),
+        (F.sum("share") - F.max("share")).alias("seekers"),
     )
-    return labelled.join(stage(buckets.where("components > 1"), "open-buckets"), "bucket")
+    buckets = stage(buckets.where("components > 1").drop("components"), "open-buckets")
+    blocks = {"target_blocks": F.ceil("targets"), "seeker_blocks": F.ceil("seekers")}
+    return _pooled(labelled.join(buckets, "bucket"), buckets).withColumns(blocks)
+
+
+def _pooled(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Make one bucket of those with the same largest component, where that sends fewer texts to tiles.
+
+    A tight group fills a bucket in every band with much the same texts. Its pool holds each once, and
+    all the pairs that its buckets held.
+    """
+    traffic = F.col("targets") * F.ceil("seekers") + F.col("seekers") * F.ceil("targets")
+    texts = stage(members.select("largest", "doc_id", "share", "component").distinct(), "pool-members")
+    seeking = F.when(F.col("component") != F.col("largest"), F.col("share"))
+    pools = texts.groupBy("largest").agg(F.sum("share").alias("targets"), F.sum(seeking).alias("seekers"))
+    apart = buckets.groupBy("largest").agg(F.sum(traffic).alias("apart"))
+    pools = stage(pools.join(apart, "largest").where(traffic < F.col("apart")).drop("apart"), "pools")
+    pooled = texts.join(pools, "largest").withColumns({"band": F.lit(0), "bucket": F.xxhash64("largest")})
+    return members.join(pools, "largest", "left_anti").unionByName(pooled)
 
 
 def _against_fellows(unsettled: DataFrame, sketch_of: DataFrame, minhash: MinHash, whole_bucket: bool) -> DataFrame:
