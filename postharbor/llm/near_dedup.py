@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from postharbor.llm.components import connected_components, relabel
 from postharbor.llm.corpus import one_row_per_id, with_ids, without_ids
 from postharbor.llm.minhash import SKETCH, VALUE, MinHash, prune_tiles, surviving_pairs, verify_tiles
-from postharbor.llm.texts import per_text, valid_text
+from postharbor.llm.texts import per_text, small_batches, valid_text
 from postharbor.workspace import stage
 
 # A block holds about so many texts, and no more than about so many bytes. A tile is two blocks.
@@ -43,13 +43,15 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     count whole. Null and repeated ids are treated by ``one_row_per_id``. Other columns are ignored,
     and an empty table gives an empty one.
     """
-    return _components(one_row_per_id(docs.select("doc_id", "text")), minhash)
+    with small_batches(docs.sparkSession):
+        return _components(one_row_per_id(docs.select("doc_id", "text")), minhash)
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The documents that ``near_duplicates`` keeps, with all their columns unchanged."""
     docs = one_row_per_id(docs)
-    dropped = _components(docs, minhash).where(~F.col("kept"))
+    with small_batches(docs.sparkSession):
+        dropped = _components(docs, minhash).where(~F.col("kept"))
     return without_ids(docs, stage(dropped.select("doc_id"), "near-copies"))
 
 

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from string import whitespace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from postharbor.session import defaults
+
 # No UTF-8 text holds this byte, so it can stand between texts.
 END = 0xFF
 # Work arrays take some tens of bytes per byte of text, so a batch is handled in pieces of this size.
@@ -41,6 +44,11 @@ def per_text(function: Callable[[pa.Array], pa.Array], returns: str, text: str |
     return F.arrow_udf(apply, returns)(valid_text(text))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand rows to Python a few pieces at a time. Both the executor and its worker hold a batch, off the heap."""
+    return defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * PIECE_BYTES)})
+
+
 def pieces(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch between texts into pieces of about ``PIECE_BYTES``. No text is ever cut."""
     number = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64) // PIECE_BYTES
