@@ -1,8 +1,8 @@
 """Near duplicates by MinHash, with sequential Bayesian pruning and exact verification.
 
 Copies are set aside first, and the other texts are put in buckets by the bands of their signatures.
-Groups need only enough links to hold together, so candidates are tried in three rounds, and a pair
-that earlier rounds have connected is never tried:
+Groups need only enough links to hold together, so candidates are tried in three passes, and a pair
+that earlier passes have connected is never tried:
 
 1. every member of a bucket against the bucket's first, which settles most groups;
 2. every member that is still apart against one block of its bucket;
