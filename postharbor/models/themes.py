@@ -3,54 +3,69 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postharbor.functions.constants import constant_array
 from postharbor.functions.text import contains_any, words
+from postharbor.operators.keyed import top_by_key
 from postharbor.operators.parsing import parse_posts
 from postharbor.terms import MUSIC_KEYWORDS, TRACK_PHRASES
 from postharbor.workspace import stage
 
-# Words that give music talk away although the keyword filter does not list them.
-MUSIC_TALK = ("album", "chorus", "concert", "encore", "lyrics", "playlist", "remix", "singing", "studio", "vocals")
+# Words and stems that give music talk away although the keyword filter does not list them.
+MUSIC_TALK = {
+    "english": ("album", "chorus", "concert", "encore", "lyrics", "playlist", "remix", "singing", "studio", "vocals"),
+    "french": ("chanson", "chanteu", "musique", "refrain"),
+    "german": ("gesang", "konzert", "lieder", "musik", "sänger"),
+    "italian": ("canzon",),
+    "portuguese": ("canção", "canções", "cantor"),
+    "spanish": ("álbum", "canción", "cancion", "cantante", "concierto", "músic"),
+    "turkish": ("müzik", "şarkı"),
+    "russian": ("альбом", "концерт", "музык", "песн"),
+    "arabic": ("أغني", "موسيق"),
+    "japanese and chinese": ("音楽", "音乐", "歌", "アルバム"),
+    "korean": ("노래", "음악"),
+}
+STOP_WORD_LANGUAGES = ("english", "french", "german", "italian", "portuguese", "russian", "spanish", "turkish")
 NAMES_AND_LINKS = r"^RT\b|@\w+|https?://\S+|&\w+;"
-VOCABULARY_SIZE = 20_000
 MAX_SHARE_OF_TEXTS = 0.3
+BUCKETS_PER_WORD = 8
 
 
-def discover_themes(documents: DataFrame, topics: int = 12, terms: int = 10, seed: int = 7) -> DataFrame:
+def discover_themes(
+    documents: DataFrame, topics: int = 12, terms: int = 10, seed: int = 7, max_buckets: int = 1 << 18
+) -> DataFrame:
     """One row per topic of a latent Dirichlet allocation over the stored posts.
 
-    Each post counts for its strongest topic; those without a known word come under a null one.
-    ``music_share`` is the part of a topic's posts that speak of music, and ``example_doc_id``
-    its most typical post. Equal texts are learned from once, so a viral post is not a theme.
+    Words are hashed, so the model's size is bounded and no word is too rare to count. Each post counts
+    for its strongest topic; those without a telling word come under a null one. ``terms`` are the
+    words in most of a topic's texts, ``music_share`` is the part of its posts that speak of music,
+    and ``example_doc_id`` its most typical post. Equal texts are learned from once, so a viral post
+    is not a theme.
     """
     texts = stage(_distinct_texts(documents), "texts")
-    counter = CountVectorizer(
-        inputCol="content",
-        outputCol="features",
-        vocabSize=VOCABULARY_SIZE,
-        minDF=2,
-        maxDF=max(MAX_SHARE_OF_TEXTS * texts.count(), 2),
-        binary=True,
-    ).fit(texts)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return _summarise(texts.withColumn("mix", F.array(F.lit(0.0))), [])
+    counts = stage(texts.select(F.explode("words").alias("word")).groupBy("word").count(), "word-counts")
+    # So few words can be this common that they would fit in four average texts.
+    is_commonplace = F.col("count") > max(MAX_SHARE_OF_TEXTS * texts.count(), 2)
+    commonplaces = [row.word for row in counts.where(is_commonplace).collect()]
+    texts = texts.withColumn("words", F.array_except("words", constant_array(commonplaces, "array<string>")))
+    if not (vocabulary := counts.count() - len(commonplaces)):
+        return _summarise(texts.withColumn("mix", F.array(F.lit(0.0))), terms)
 
-    counted = counter.transform(texts)
+    buckets = min(BUCKETS_PER_WORD * vocabulary, max_buckets)
+    counted = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets, binary=True).transform(texts)
     lda = LDA(k=topics, seed=seed, maxIter=20, subsamplingRate=0.5, learningOffset=1.0, optimizeDocConcentration=False)
-    model = lda.fit(counted)
-    described = sorted(model.describeTopics(terms).collect())
-    top_terms = [[vocabulary[index] for index in topic.termIndices] for topic in described]
-    return _summarise(model.transform(counted).withColumn("mix", vector_to_array("topicDistribution")), top_terms)
+    mixed = lda.fit(counted).transform(counted)
+    return _summarise(mixed.select(*texts.columns, vector_to_array("topicDistribution").alias("mix")), terms)
 
 
 def _distinct_texts(documents: DataFrame) -> DataFrame:
     """Each text once, with its number of posts and its words, less those that say nothing of a theme."""
+    music_talk = [*MUSIC_KEYWORDS, *(term for terms in MUSIC_TALK.values() for term in terms)]
+    stop_words = [word for language in STOP_WORD_LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(language)]
     texts = (
         parse_posts(documents, column="doc")
         .groupBy("text")
@@ -58,27 +73,36 @@ def _distinct_texts(documents: DataFrame) -> DataFrame:
         .select(
             "posts",
             "doc_id",
-            contains_any("text", MUSIC_KEYWORDS + MUSIC_TALK).alias("music"),
-            words(F.regexp_replace("text", NAMES_AND_LINKS, " ")).alias("words"),
+            contains_any("text", music_talk).alias("music"),
+            F.array_distinct(words(F.regexp_replace("text", NAMES_AND_LINKS, " "))).alias("all_words"),
         )
     )
-    stop_words = StopWordsRemover.loadDefaultStopWords("english") + " ".join(TRACK_PHRASES).split()
-    return StopWordsRemover(inputCol="words", outputCol="content", stopWords=stop_words).transform(texts).drop("words")
+    stop_words += " ".join(TRACK_PHRASES).split()
+    remover = StopWordsRemover(inputCol="all_words", outputCol="words", stopWords=stop_words)
+    return remover.transform(texts).drop("all_words")
 
 
-def _summarise(texts: DataFrame, top_terms: list[list[str]]) -> DataFrame:
+def _summarise(texts: DataFrame, terms: int) -> DataFrame:
     strength = F.array_max("mix")
     topic = F.when(strength > 0, F.array_position("mix", strength) - 1).cast("int")
+    texts = stage(texts.withColumns({"topic": topic, "strength": strength}).drop("mix"), "topics")
+    counts = texts.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    names = (
+        top_by_key(counts, "topic", [F.desc("count"), F.asc("word")], terms)
+        .groupBy("topic")
+        .agg(F.array_sort(F.collect_list(F.struct("rank", "word")))["word"].alias("terms"))
+    )
     return (
-        texts.groupBy(topic.alias("topic"))
+        texts.groupBy("topic")
         .agg(
             F.sum("posts").alias("posts"),
             F.sum(F.when(F.col("music"), F.col("posts")).otherwise(0)).alias("music_posts"),
-            F.max_by("doc_id", F.struct(strength, "doc_id")).alias("example_doc_id"),
+            F.max_by("doc_id", F.struct("strength", "doc_id")).alias("example_doc_id"),
         )
+        .join(names, "topic", "left")
         .select(
             "topic",
-            F.get(constant_array(top_terms, "array<array<string>>"), "topic").alias("terms"),
+            "terms",
             "posts",
             (F.col("posts") / F.sum("posts").over(Window.partitionBy())).alias("share"),
             (F.col("music_posts") / F.col("posts")).alias("music_share"),

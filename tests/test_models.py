@@ -126,3 +126,10 @@ def test_planted_themes_are_found_and_music_talk_is_pointed_out(spark):
 
 def test_themes_cover_every_stored_post_of_odd_documents(spark, odd_capture):
     assert sum(share for (share,) in rows_of(stored_post_topics(spark, odd_capture), "share")) == pytest.approx(1)
+
+
+def test_rare_words_get_a_topic_and_music_talk_is_seen_in_other_languages(spark):
+    texts = [f"{word} rare{number}" for number, word in enumerate(["música", "Konzert", "песня", "canzone"])]
+    documents = [(str(number), json.dumps({"id": number, "text": text})) for number, text in enumerate(texts)]
+    found = discover_themes(table_of(spark, "doc_id string, doc string", documents), topics=2, max_buckets=4)
+    assert all(topic is not None and share == 1 for topic, share in rows_of(found, "topic", "music_share"))
