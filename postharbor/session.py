@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import threading
+import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 COMMAND_LINE_DEFAULTS = {
@@ -16,8 +16,6 @@ COMMAND_LINE_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-_OVERRIDING = threading.Lock()
-
 
 def start_session(name: str) -> SparkSession:
     """A session for the command line. What ``spark-submit`` was told takes precedence."""
@@ -48,16 +46,19 @@ def writing_by_cores(spark: SparkSession) -> AbstractContextManager[None]:
     return defaults(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"})
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give a stream that starts in this block its own number of state partitions, which its checkpoint keeps."""
-    with _OVERRIDING:
-        before = spark.conf.get(SHUFFLE_PARTITIONS)
-        spark.conf.set(SHUFFLE_PARTITIONS, count)
-        try:
-            yield
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, before)
+def with_state_partitions(stream: DataFrame, count: int) -> DataFrame:
+    """The stream in a session of its own, with a number of state partitions that no other query picks up."""
+    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for setting, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(setting):
+            own.conf.set(setting, value)
+    own.conf.set(SHUFFLE_PARTITIONS, count)
+    stream.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def _set_unless_chosen(spark: SparkSession, settings: dict[str, str]) -> list[str]:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postharbor.functions.clock import MICROS_PER_SECOND, MINUTE, micros_between, period_number, period_start
 from postharbor.operators.filters import is_excluded, kept_posts, only_posts
 from postharbor.operators.keyed import top_by_key
-from postharbor.session import state_partitions
+from postharbor.session import with_state_partitions
 from postharbor.storage.table import Batch, Table, keep_latest, roll_up
 from postharbor.streaming.job import UNTIL_STOPPED, TableJob, Trigger
 from postharbor.terms import MUSIC_KEYWORDS
@@ -34,8 +34,7 @@ class WindowCounts(TableJob):
         self.counts = Table(spark, f"{folder}/counts", schema, keep_latest("window_start", "received"))
 
     def start(self, stream: DataFrame, trigger: Trigger = UNTIL_STOPPED) -> StreamingQuery:
-        with state_partitions(stream.sparkSession, self.STATE_PARTITIONS):
-            return super().start(stream, trigger)
+        return super().start(with_state_partitions(stream, self.STATE_PARTITIONS), trigger)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         if self.counts.holds(batch):
