@@ -54,10 +54,15 @@ def test_raw_json_is_scanned_once(spark, odd_capture, name):
         "ingest_backlog",
         "arrival_gaps",
         "volume_alerts",
-        "landing_search",
         "lookup_by_id",
         "delivery_audit",
     ],
 )
 def test_nothing_is_broadcast_by_force_or_joined_pair_by_pair(spark, odd_capture, name):
     assert not re.search("Broadcast|CartesianProduct|Python", plan_of(QUERIES[name](spark, odd_capture)))
+
+
+def test_a_search_is_one_batched_pass_without_a_join(spark, odd_capture):
+    plan = plan_of(QUERIES["landing_search"](spark, odd_capture))
+    steps = re.findall(r"^\(\d+\) (\w*(?:Broadcast|Join|Cartesian|Python)\w*)", plan, re.MULTILINE)
+    assert steps == ["ArrowEvalPython"]

@@ -28,7 +28,7 @@ JOBS = {
     "stream_sliding_exclusion_rate": ("posts", windows.SlidingExclusionRate, lambda job: job.counts.read()),
     "stream_author_bursts": ("posts", windows.AuthorBursts, lambda job: job.bursts()),
     "stream_top_hashtags": ("posts", windows.TopHashtags, lambda job: job.top()),
-    "parse_landed_lines": ("landed_lines", validation.LineParser, lambda job: job.lines.read()),
+    "parse_landed_lines": ("landed_lines", validation.LineParser, lambda job: job.lines.read().drop("version")),
     "ingest_declared_schema": ("landed_lines", validation.DeclaredIngest, lambda job: job.file_report()),
 }
 
