@@ -22,7 +22,7 @@ from postharbor.llm.trees import Forest, fit_tree
 
 # In a labelled page, every block of the main text begins with this mark.
 MAIN_TEXT_MARK = "¶"
-TREE_DEPTH = 7
+TREE_DEPTH = 9
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ FEATURES = (
     "article_zone",
     "link_density",
     "words",
-    "container_share",
+    "in_main_container",
     "previous_link_density",
     "next_link_density",
     "previous_words",
@@ -48,6 +48,8 @@ _NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 OUTSIDE, UNMARKED, IN_MAIN, IN_ARTICLE = -1, 0, 1, 2
+# The shares of a page's unlinked words from which a marked zone, or any container, counts as the main one.
+MAIN_ZONE_SHARE, MAIN_CONTAINER_SHARE = 0.25, 0.4
 
 
 @dataclass(slots=True)
@@ -92,7 +94,7 @@ def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
             prose[block.container] += block.words * (1 - block.link_density)
             zones[block.zone] += block.words * (1 - block.link_density)
     total = max(prose.total(), 1)
-    main_zone = next((zone for zone in (IN_ARTICLE, IN_MAIN) if zones[zone] >= total / 4), UNMARKED)
+    main_zone = next((zone for zone in (IN_ARTICLE, IN_MAIN) if zones[zone] >= total * MAIN_ZONE_SHARE), UNMARKED)
     edge = Block("", 0, 1.0, "", 0, UNMARKED)
     return [
         (
@@ -100,7 +102,7 @@ def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
             main_zone and (main_zone if block.zone >= main_zone else OUTSIDE),
             block.link_density,
             block.words,
-            prose[block.container] / total,
+            prose[block.container] >= total * MAIN_CONTAINER_SHARE,
             before.link_density,
             after.link_density,
             before.words,
