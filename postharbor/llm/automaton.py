@@ -40,9 +40,16 @@ class Automaton:
 
     @classmethod
     def of(cls, patterns: Sequence[Pattern], anywhere: bool = False, backwards: bool = False) -> Automaton:
-        """Matches begin at the first byte, or with ``anywhere`` at any. No match spans an ``END`` byte."""
+        """Matches begin at the first byte, or with ``anywhere`` at any. No match spans an ``END`` byte.
+
+        From anywhere, a match is followed only until it first accepts. That still shows every start,
+        whereas the open tails of several patterns would multiply the states.
+        """
         positions = _Positions(backwards)
         finals = [positions.add(pattern) for pattern in patterns]
+        if anywhere:
+            for position in frozenset().union(*finals):
+                positions.follows[position] = set()
         return _minimised(*_subset_construction(positions, finals, anywhere))
 
     def run(self, data: np.ndarray) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Find and redact credentials with one deterministic automaton for all rules.
 
-One pass over the bytes tells where matches of any rule end, at a cost that does not depend on the
-number of rules. Only around these rare places do a rule's own automata trace a match back to its
+One pass over the bytes tells where matches of any rule first end, at a cost that does not depend on
+the number of rules. Only around these rare places do a rule's own automata trace a match back to its
 start and forth to its longest end. Scanning needs no shuffle.
 """
 
