@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postharbor.llm.corpus import one_row_per_id
-from postharbor.llm.texts import END, Texts, Tokens, bounds_of
+from postharbor.llm.texts import END, Texts, Tokens, bounds_of, small_batches
 from postharbor.llm.token_sums import count_tokens, sum_per_document
 from postharbor.workspace import stage
 
@@ -45,7 +45,8 @@ def context_tree_scores(docs: DataFrame, trains: Column, depth: int = DEPTH) ->
     if not CROWN_DEPTH <= depth <= MAX_DEPTH:
         raise ValueError(f"the depth must lie between {CROWN_DEPTH} and {MAX_DEPTH}")
     docs, tokenize = _marked(docs, trains), partial(_sequences, depth=depth)
-    lengths = stage(_code_lengths(count_tokens(docs, tokenize, "long"), depth), "code-lengths")
+    with small_batches(docs.sparkSession):
+        lengths = stage(_code_lengths(count_tokens(docs, tokenize, "long"), depth), "code-lengths")
     return sum_per_document(docs, tokenize, lengths, ["bits"]).select(
         "doc_id",
         (F.col("tokens") - 1).alias("n_bytes"),
@@ -62,7 +63,8 @@ def word_count_scores(docs: DataFrame, trains: Column) -> DataFrame:
     tokens. Odd input is treated as by ``context_tree_scores``.
     """
     docs = _marked(docs, trains)
-    counts = stage(count_tokens(docs, _words, "string"), "word-counts")
+    with small_batches(docs.sparkSession):
+        counts = stage(count_tokens(docs, _words, "string"), "word-counts")
     words, distinct = counts.agg(F.sum("count"), F.count_if(F.col("count") > 0)).first()
     ends = docs.where("trains").count()
     total, distinct = (words or 0) + ends, distinct + (ends > 0)

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postharbor.llm.texts import Tokens, owners, per_text, pieces, valid_text
+from postharbor.llm.texts import Tokens, owners, per_text, pieces, small_batches, valid_text
 from postharbor.workspace import stage
 
 Tokenizer = Callable[[pa.Array], Tokens]
@@ -65,7 +65,8 @@ def sum_per_document(docs: DataFrame, tokenize: Tokenizer, table: DataFrame, val
 
     fields = ", ".join(f"{name}: double" for name in values)
     sums = per_text(sum_frequent, f"struct<tokens: long, rest: array<{token_type}>, {fields}>", "text")
-    partial = stage(docs.select("doc_id", sums.alias("sums")).select("doc_id", "sums.*"), "frequent-sums")
+    with small_batches(docs.sparkSession):
+        partial = stage(docs.select("doc_id", sums.alias("sums")).select("doc_id", "sums.*"), "frequent-sums")
     rest = partial.select("doc_id", F.explode("rest").alias("token")).join(table.where(~is_frequent), "token")
     parts = partial.drop("rest").unionByName(rest.select("doc_id", F.lit(0).alias("tokens"), *numbers))
     return parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ("tokens", *values)))
