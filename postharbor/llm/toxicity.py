@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postharbor.llm.texts import Texts, bounds_of, byte_class, distinct_pairs, owners, per_text, pieces
+from postharbor.llm.texts import Texts, bounds_of, byte_class, distinct_pairs, owners, per_text, pieces, small_batches
 from postharbor.llm.training import labelled_sample
 from postharbor.llm.trees import sigmoid
 
@@ -28,6 +28,9 @@ THRESHOLD = 0.5
 STEM_LENGTHS = (0, 4, 5, 6, 7, 8)
 # The G statistic from which a cue is tried; chance reaches it about once in three hundred cues.
 MIN_ASSOCIATION = 7.5
+# A cue must also close this part of the gap between the share of toxic documents and certainty. Noisy-or has
+# no use for a stem that clean documents have nearly as often, and such stems are most of all occurrences.
+MIN_LIFT = 0.25
 # The log odds from which a sentence's cues start.
 CLEAN_LOGIT = -4.0
 ASSESSMENT = "struct<score: double, sentences: array<struct<start: long, end: long, score: double>>>"
@@ -61,7 +64,8 @@ class ToxicityModel:
         where these occur is collected. Without a toxic example, every text scores 0.
         """
         sample = labelled_sample(docs, labels, label, max_rows, max_bytes)
-        cues = _likely_cues(sample, max_cues)
+        with small_batches(docs.sparkSession):
+            cues = _likely_cues(sample, max_cues)
         occurrences = per_text(lambda texts: _Sentences(texts).cue_lists(cues), "array<long>", "text")
         bags = sample.select("doc_id", "label", occurrences.alias("cues")).toArrow().sort_by("doc_id")
         weights, leak = _fit_noisy_or(bags["cues"].combine_chunks(), bags["label"].to_numpy(), sum(map(len, cues)))
@@ -174,7 +178,7 @@ def _likely_cues(sample: DataFrame, max_cues: int) -> tuple[pa.Array, ...]:
 
     documents, toxic = F.col("documents"), F.col("toxic")
     association = surprise(toxic, documents * share) + surprise(documents - toxic, documents * (1 - share))
-    likely = totals.where((toxic > documents * share) & (association >= MIN_ASSOCIATION))
+    likely = totals.where((toxic >= documents * (share + MIN_LIFT * (1 - share))) & (association >= MIN_ASSOCIATION))
     best = likely.orderBy(association.desc(), "length", "stem").limit(max_cues).collect()
     return tuple(pa.array([cue.stem for cue in best if cue.length == n], pa.large_string()) for n in STEM_LENGTHS)
 
