@@ -3,7 +3,9 @@
 A document is a bag of sentences. Each sentence has a logistic score over the cues that it holds,
 and the document is toxic if any sentence is: the scores combine by noisy-or. Training maximises the
 likelihood of the document labels under that rule, which pushes the blame onto single sentences.
-Cues are words and word beginnings, so inflected forms count too. Scoring is one pass without a shuffle.
+Cues are words and word beginnings, so inflected forms count too. A cue has a second weight for when
+a different word nearby has it as well: a stem that is harmless once may not be so in a tirade.
+Scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ MIN_ASSOCIATION = 7.5
 # A cue must also close this part of the gap between the share of toxic documents and certainty. Noisy-or has
 # no use for a stem that clean documents have nearly as often, and such stems are most of all occurrences.
 MIN_LIFT = 0.25
+# A cue is echoed if a different word has it too, at most so many words away.
+ECHO_WORDS = 100
 # The log odds from which a sentence's cues start.
 CLEAN_LOGIT = -4.0
 ASSESSMENT = "struct<score: double, sentences: array<struct<start: long, end: long, score: double>>>"
@@ -42,7 +46,10 @@ _STOPS, _SPACES = byte_class(b".!?"), byte_class(whitespace.encode())
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The cues for each of ``STEM_LENGTHS``, their weights in that order, and the hazard left to chance."""
+    """The cues for each of ``STEM_LENGTHS``, their weights in that order, and the hazard left to chance.
+
+    Each cue has two adjacent weights: one for occurring, and one more for being echoed.
+    """
 
     cues: tuple[pa.Array, ...]
     weights: np.ndarray
@@ -68,9 +75,11 @@ class ToxicityModel:
             cues = _likely_cues(sample, max_cues)
         occurrences = per_text(lambda texts: _Sentences(texts).cue_lists(cues), "array<long>", "text")
         bags = sample.select("doc_id", "label", occurrences.alias("cues")).toArrow().sort_by("doc_id")
-        weights, leak = _fit_noisy_or(bags["cues"].combine_chunks(), bags["label"].to_numpy(), sum(map(len, cues)))
-        used = np.split(weights > 0, bounds_of([len(stems) for stems in cues])[1:-1])
-        return cls(tuple(map(pc.filter, cues, map(pa.array, used))), weights[weights > 0], leak)
+        bounds = bounds_of([len(stems) for stems in cues])
+        weights, leak = _fit_noisy_or(bags["cues"].combine_chunks(), bags["label"].to_numpy(), 2 * bounds[-1])
+        used = weights.reshape(-1, 2).any(axis=1)
+        cues = tuple(map(pc.filter, cues, map(pa.array, np.split(used, bounds[1:-1]))))
+        return cls(cues, weights[np.repeat(used, 2)], leak)
 
     def assess(self, text: str | Column = "text", sentence_threshold: float = THRESHOLD) -> Column:
         """A struct of the whole text's ``score``, from 0 to 1, and of its offending ``sentences``.
@@ -102,24 +111,33 @@ class _Sentences:
         self.of_word = np.cumsum(opens) - 1
         self.starts, self.ends = word_starts[opens], breaks[closing[opens]]
         self.text = texts.text_at(self.starts)
+        self.folded = pc.utf8_lower(pc.utf8_trim(self.words.vocabulary, _TYPOGRAPHIC_MARKS))
 
     def stems(self) -> Iterator[pa.Array]:
         """For each of ``STEM_LENGTHS``, the stem of each word of the vocabulary."""
-        words = pc.utf8_lower(pc.utf8_trim(self.words.vocabulary, _TYPOGRAPHIC_MARKS))
-        return (pc.utf8_slice_codeunits(words, 0, length) if length else words for length in STEM_LENGTHS)
+        return (pc.utf8_slice_codeunits(self.folded, 0, length) if length else self.folded for length in STEM_LENGTHS)
 
     def occurrences(self, cues: tuple[pa.Array, ...]) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a sentence and a cue in it."""
-        sentences, numbers, first = [], [], 0
+        """The distinct pairs of a sentence and a feature of it: twice a cue's number, and one more if echoed."""
+        places, numbers, first = [], [], 0
         for stems, known in zip(self.stems(), cues, strict=True):
             number = pc.index_in(stems, known).fill_null(-1).to_numpy()[self.words.ids]
-            sentences.append(self.of_word[number >= 0])
-            numbers.append(number[number >= 0] + first)
+            places.append(np.flatnonzero(number >= 0))
+            numbers.append(number[places[-1]] + first)
             first += len(known)
-        return distinct_pairs(np.concatenate(sentences), np.concatenate(numbers))
+        cue, place = distinct_pairs(np.concatenate(numbers), np.concatenate(places))
+        sentence, echoed = self.of_word[place], self._echoed(cue, place)
+        return distinct_pairs(np.append(sentence, sentence[echoed]), np.append(2 * cue, 2 * cue[echoed] + 1))
+
+    def _echoed(self, cue: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Which occurrences, sorted by cue and place, are next to one in a different word nearby."""
+        word = self.folded.dictionary_encode().indices.to_numpy()[self.words.ids[place]]
+        same_cue_and_text = (np.diff(cue) == 0) & (np.diff(self.text[self.of_word[place]]) == 0)
+        pairs = np.flatnonzero(same_cue_and_text & (np.diff(place) <= ECHO_WORDS) & (np.diff(word) != 0))
+        return np.union1d(pairs, pairs + 1)
 
     def cue_lists(self, cues: tuple[pa.Array, ...]) -> pa.Array:
-        """Per text, its occurrences: the sentence's offset in the upper half of a long, the cue in the lower."""
+        """Per text, its occurrences: the sentence's offset in the upper half of a long, the feature in the lower."""
         sentence, cue = self.occurrences(cues)
         offset = self.starts[sentence] - self.texts.bounds[self.text[sentence]]
         return self.texts.lists(self.starts[sentence], pa.array(offset << 32 | cue))

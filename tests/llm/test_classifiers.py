@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postharbor.llm.quality import STATISTICS, QualityModel, text_statistics
-from postharbor.llm.toxicity import ToxicityModel, drop_toxic
+from postharbor.llm.toxicity import ECHO_WORDS, ToxicityModel, drop_toxic
 from postharbor.llm.training import labelled_sample
 from postharbor.llm.trees import fit_boosted, fit_tree
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, odd_documents, prose
@@ -64,6 +64,26 @@ def test_length_alone_is_not_toxic_and_the_last_word_counts(spark, toxicity):
     assert rows_of(drop_toxic(documents(spark, [long_text, f"{long_text} zlorp"]), toxicity), "doc_id") == [(0,)]
 
 
+def test_a_stem_that_is_harmless_once_is_toxic_when_a_different_word_nearby_echoes_it(spark):
+    def with_stem(doc_id):
+        words, draw = prose(doc_id, 60).split(), random.Random(doc_id)
+        for ending in draw.sample(["ed", "ing", "er", "ish", "ful", "some"], {0: 2, 1: 1}.get(doc_id % 5, 0)):
+            words.insert(draw.randrange(len(words)), f"vreekulon{ending}")
+        return " ".join(words)
+
+    labels = table_of(spark, LABELS, [(doc_id, int(doc_id % 5 == 0), 1) for doc_id in range(600)])
+    model = ToxicityModel.fit(documents(spark, [with_stem(doc_id) for doc_id in range(600)]), labels)
+    texts = [
+        "Quite vreekulonish.",
+        "Quite vreekulonful.",
+        "Vreekulonish, so vreekulonish.",
+        f"Vreekulonish. {'so ' * ECHO_WORDS}vreekulonful.",
+        f"Vreekulonish. {'so ' * (ECHO_WORDS - 1)}vreekulonful.",
+        "Vreekulonesque and vreekulonable.",
+    ]
+    assert rows_of(drop_toxic(documents(spark, texts).coalesce(1), model), "doc_id") == [(0,), (1,), (2,), (3,)]
+
+
 def test_quality_is_learned_for_documents_without_a_label(docs, labels):
     scores = docs.where("doc_id >= 600").withColumn("good", QualityModel.fit(docs, labels).score() >= 0.5)
     assert rows_of(scores, "doc_id", "good") == [(doc_id, doc_id % 7 != 0) for doc_id in range(600, 900)]
