@@ -33,12 +33,16 @@ class TextExtractor:
 
     @classmethod
     def fit(cls, labelled_pages: Iterable[str] | None = None, depth: int = TREE_DEPTH) -> TextExtractor:
-        """Learn from a few pages whose main blocks begin with ``MAIN_TEXT_MARK``."""
+        """Learn from a few pages whose main blocks begin with ``MAIN_TEXT_MARK``.
+
+        Features are taken without the marks, which would otherwise count as unlinked text.
+        """
         rows, labels = [], []
         for page in bundled_pages() if labelled_pages is None else labelled_pages:
-            blocks = text_blocks(page)
-            rows += block_features(blocks)
-            labels += [block.text.startswith(MAIN_TEXT_MARK) for block in blocks]
+            rows += block_features(text_blocks(page.replace(MAIN_TEXT_MARK, "")))
+            labels += [block.text.startswith(MAIN_TEXT_MARK) for block in text_blocks(page)]
+            if len(rows) != len(labels):
+                raise ValueError(f"{MAIN_TEXT_MARK} must stand in the block of the text that it marks")
         return cls(fit_tree(_matrix(rows), np.array(labels), depth))
 
     def main_text(self, html: str | Column = "html") -> Column:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import filterfalse
+from operator import attrgetter
 
 FEATURES = (
     "furniture",
@@ -18,6 +21,7 @@ FEATURES = (
     "previous_words",
     "next_words",
     "heading",
+    "paragraph",
 )
 
 # Kinds of HTML elements.
@@ -54,7 +58,7 @@ MAIN_ZONE_SHARE, MAIN_CONTAINER_SHARE = 0.25, 0.4
 
 @dataclass(slots=True)
 class Block:
-    """A run of text between block-level tags."""
+    """A run of text between block-level tags. ``article`` numbers the innermost such element around it, if any."""
 
     text: str
     words: int
@@ -62,8 +66,13 @@ class Block:
     tag: str
     container: int
     zone: int
+    article: int = 0
     furniture: bool = False
 
+    @property
+    def is_headline(self) -> bool:
+        return self.tag == "h1" and self.link_density < 1
+
 
 @dataclass(slots=True)
 class _Element:
@@ -72,6 +81,7 @@ class _Element:
     container: int
     outer_container: int
     zone: int
+    article: int = 0
     unseen: bool = False
     linked: bool = False
     breaks: bool = False
@@ -87,18 +97,28 @@ def text_blocks(html: str) -> list[Block]:
 
 
 def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
-    """A row of ``FEATURES`` for each block. Beyond the page's ends lie empty blocks of links."""
+    """A row of ``FEATURES`` for each block. Beyond the page's ends lie empty blocks of links.
+
+    A marked zone with a headline and text of its own is the main one, however short. Beside an
+    article of that kind, the articles without a headline are comments or teasers.
+    """
+    unfurnished = [block for block in blocks if not block.furniture]
+    headed_articles = _headed(unfurnished, attrgetter("article")) - {0}
+
+    def surrounds(block: Block) -> bool:
+        return block.furniture or bool(headed_articles and block.article and block.article not in headed_articles)
+
     prose, zones = Counter(), Counter()
-    for block in blocks:
-        if not block.furniture:
-            prose[block.container] += block.words * (1 - block.link_density)
-            zones[block.zone] += block.words * (1 - block.link_density)
+    for block in filterfalse(surrounds, blocks):
+        prose[block.container] += block.words * (1 - block.link_density)
+        zones[block.zone] += block.words * (1 - block.link_density)
     total = max(prose.total(), 1)
-    main_zone = next((zone for zone in (IN_ARTICLE, IN_MAIN) if zones[zone] >= total * MAIN_ZONE_SHARE), UNMARKED)
+    likely = {zone for zone, words in zones.items() if words >= total * MAIN_ZONE_SHARE}
+    main_zone = max(likely | _headed(unfurnished, attrgetter("zone")), default=UNMARKED)
     edge = Block("", 0, 1.0, "", 0, UNMARKED)
     return [
         (
-            block.furniture,
+            surrounds(block),
             main_zone and (main_zone if block.zone >= main_zone else OUTSIDE),
             block.link_density,
             block.words,
@@ -108,11 +128,18 @@ def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
             before.words,
             after.words,
             block.tag in HEADINGS,
+            block.tag == "p",
         )
         for before, block, after in zip([edge, *blocks], blocks, [*blocks[1:], edge])
     ]
 
 
+def _headed(blocks: list[Block], part_of: Callable[[Block], int]) -> set[int]:
+    """The parts of a page that have both a headline and some text below the headings."""
+    with_text = {part_of(block) for block in blocks if block.tag not in HEADINGS and block.link_density < 1}
+    return with_text & {part_of(block) for block in blocks if block.is_headline}
+
+
 class _BlockParser(HTMLParser):
     """Keeps a stack of open elements, and closes those that sloppy pages leave open."""
 
@@ -157,7 +184,7 @@ class _BlockParser(HTMLParser):
         words, headlines, depth = [0], [0], [0] * (len(self._blocks) + 1)
         for block in self._blocks:
             words.append(words[-1] + block.words)
-            headlines.append(headlines[-1] + (block.tag == "h1" and block.link_density < 1))
+            headlines.append(headlines[-1] + block.is_headline)
         for span in self._furniture:
             most_words = 4 * (words[span.stop] - words[span.start]) > 3 * words[-1]
             if not (most_words and headlines[span.stop] > headlines[span.start]):
@@ -170,7 +197,7 @@ class _BlockParser(HTMLParser):
 
     def _open_element(self, tag: str, attributes: dict[str, str | None]) -> None:
         outer = self._stack[-1]
-        element = _Element(tag, outer.block_tag, outer.container, outer.outer_container, outer.zone)
+        element = _Element(tag, outer.block_tag, outer.container, outer.outer_container, outer.zone, outer.article)
         element.unseen = outer.unseen or tag in UNSEEN or "hidden" in attributes
         element.unseen = element.unseen or bool(_INVISIBLE.search(attributes.get("style") or ""))
         element.linked = outer.linked or (tag == "a" and "href" in attributes)
@@ -188,6 +215,8 @@ class _BlockParser(HTMLParser):
         if tag in CONTAINERS:
             self._containers += 1
             element.container, element.outer_container = self._containers, outer.container
+        if tag == "article":
+            element.article = element.container
         self._stack.append(element)
         self._open[tag] += 1
 
@@ -209,7 +238,8 @@ class _BlockParser(HTMLParser):
             element, text = self._stack[-1], " ".join(words)
             container = element.outer_container if element.block_tag in CONTAINERS else element.container
             density = self._linked_characters / (len(text) - len(words) + 1)
-            self._blocks.append(Block(text, len(words), density, element.block_tag, container, element.zone))
+            place = (element.block_tag, container, element.zone, element.article)
+            self._blocks.append(Block(text, len(words), density, *place))
         self._parts, self._linked_characters = [], 0
 
 

@@ -20,6 +20,9 @@ LAYOUTS = {
     "classes": f"<div id='mainNav'>{MENU}</div><div class='cookie_bar'>{BLURB}</div><div class='entry-content'>@</div>"
     f"<div class='commentList'><p>{BLURB}</p><p>{BLURB}</p></div>",
     "wrapped": f"<form><div class='page has-sidebar'><nav>{MENU}</nav><article>@</article></div></form>",
+    "outweighed": f"<div><p>{BLURB}</p></div><article>@</article><div>{f'<p>{BLURB}</p>' * 30}</div>",
+    "answers_beside": f"<main><article>@</article><div>{f'<article><p>{BLURB}</p></article>' * 9}</div></main>",
+    "answers_inside": f"<article>@{f'<article><h3>Ann</h3><p>{BLURB}</p></article>' * 9}</article>",
     "bare": f"<div>{MENU}</div><div>@</div><div>{MENU}</div><div><p>All rights reserved</p></div>",
 }
 
@@ -32,6 +35,15 @@ def test_the_article_and_nothing_else(layout, lengths):
     assert EXTRACTOR.extract([LAYOUTS[layout].replace("@", article)]) == ["\n".join(["The title", *paragraphs])]
 
 
+def test_a_body_nested_below_a_lone_headline_is_no_comment():
+    page = f"<article><h1>The title</h1><article><p>{BLURB}</p><p><a href='/more'>More</a></p></article></article>"
+    assert EXTRACTOR.extract([page]) == [f"The title\n{BLURB}\nMore"]
+
+
+def test_a_page_of_menus_and_notices_has_no_main_text():
+    assert EXTRACTOR.extract([f"{MENU}<div class='cookie'>{BLURB}</div><footer>{BLURB}</footer>"]) == [""]
+
+
 def test_markup_is_dropped_references_decoded_and_space_made_single():
     page = (
         "<head><title>No</title><style>p{}</style><script>var t='</p><p>no';</script></head><article><!-- <p>no -->"
@@ -44,8 +56,10 @@ def test_markup_is_dropped_references_decoded_and_space_made_single():
 def test_held_out_pages_of_the_labelled_table():
     pages, right, total = bundled_pages(), 0, 0
     for page in pages:
-        kept = TextExtractor.fit(other for other in pages if other != page).extract([page])[0].split("\n")
-        verdicts = [(block.text in kept) == block.text.startswith(MAIN_TEXT_MARK) for block in text_blocks(page)]
+        extractor = TextExtractor.fit(other for other in pages if other != page)
+        kept = extractor.extract([page.replace(MAIN_TEXT_MARK, "")])[0].split("\n")
+        texts = [block.text for block in text_blocks(page)]
+        verdicts = [(text.removeprefix(MAIN_TEXT_MARK) in kept) == text.startswith(MAIN_TEXT_MARK) for text in texts]
         right, total = right + sum(verdicts), total + len(verdicts)
     assert right / total > 0.9
 
