@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postharbor.llm.texts import Texts, bounds_of, byte_class, distinct_pairs, owners, per_text, pieces, small_batches
-from postharbor.llm.training import labelled_sample
+from postharbor.llm.training import labelled_sample, one_label_per_text
 from postharbor.llm.trees import sigmoid
 
 THRESHOLD = 0.5
@@ -63,20 +63,20 @@ class ToxicityModel:
         label: str = "toxic",
         max_rows: int = 20_000,
         max_bytes: int = 96 << 20,
-        max_cues: int = 4096,
     ) -> ToxicityModel:
         """Learn from the ``labelled_sample`` within ``max_rows`` and ``max_bytes``.
 
-        Spark counts the sample's cues and picks the ``max_cues`` that go most with the label; only
-        where these occur is collected. Without a toxic example, every text scores 0.
+        Texts that differ only in case count once, also towards these bounds. Spark counts the sample's
+        cues, and all that go with the label take part in the fit, however many they are; only where
+        these occur is collected. Without a toxic example, every text scores 0.
         """
-        sample = labelled_sample(docs, labels, label, max_rows, max_bytes)
+        sample = labelled_sample(docs, one_label_per_text(docs, labels, label), label, max_rows, max_bytes)
+        bags = sample.select("doc_id", "label").toArrow().sort_by("doc_id")
         with small_batches(docs.sparkSession):
-            cues = _likely_cues(sample, max_cues)
-        occurrences = per_text(lambda texts: _Sentences(texts).cue_lists(cues), "array<long>", "text")
-        bags = sample.select("doc_id", "label", occurrences.alias("cues")).toArrow().sort_by("doc_id")
+            cues = _likely_cues(sample, pc.mean(bags["label"]).as_py() or 0.0)
+            sentences = _distinct_sentences(sample, cues)
         bounds = bounds_of([len(stems) for stems in cues])
-        weights, leak = _fit_noisy_or(bags["cues"].combine_chunks(), bags["label"].to_numpy(), 2 * bounds[-1])
+        weights, leak = _fit_noisy_or(sentences, bags, 2 * bounds[-1])
         used = weights.reshape(-1, 2).any(axis=1)
         cues = tuple(map(pc.filter, cues, map(pa.array, np.split(used, bounds[1:-1]))))
         return cls(cues, weights[np.repeat(used, 2)], leak)
@@ -136,11 +136,12 @@ class _Sentences:
         pairs = np.flatnonzero(same_cue_and_text & (np.diff(place) <= ECHO_WORDS) & (np.diff(word) != 0))
         return np.union1d(pairs, pairs + 1)
 
-    def cue_lists(self, cues: tuple[pa.Array, ...]) -> pa.Array:
-        """Per text, its occurrences: the sentence's offset in the upper half of a long, the feature in the lower."""
-        sentence, cue = self.occurrences(cues)
-        offset = self.starts[sentence] - self.texts.bounds[self.text[sentence]]
-        return self.texts.lists(self.starts[sentence], pa.array(offset << 32 | cue))
+    def feature_lists(self, cues: tuple[pa.Array, ...]) -> pa.Array:
+        """Per text, the ascending features of each of its sentences that has any."""
+        sentence, feature = self.occurrences(cues)
+        with_cues, counts = np.unique(sentence, return_counts=True)
+        features = pa.ListArray.from_arrays(bounds_of(counts).astype(np.int32), feature.astype(np.int32))
+        return self.texts.lists(self.starts[with_cues], features)
 
 
 def _assess(
@@ -185,9 +186,8 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def _likely_cues(sample: DataFrame, max_cues: int) -> tuple[pa.Array, ...]:
-    """The stems that occur in toxic documents far more often than chance would have it."""
-    share = sample.agg(F.avg("label")).first()[0] or 0.0
+def _likely_cues(sample: DataFrame, share: float) -> tuple[pa.Array, ...]:
+    """All stems that occur in toxic documents far more often than the ``share`` of those would have it."""
     counts = sample.mapInArrow(_count_stems, "length int, stem string, documents long, toxic long")
     totals = counts.groupBy("length", "stem").agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
 
@@ -197,32 +197,45 @@ def _likely_cues(sample: DataFrame, max_cues: int) -> tuple[pa.Array, ...]:
     documents, toxic = F.col("documents"), F.col("toxic")
     association = surprise(toxic, documents * share) + surprise(documents - toxic, documents * (1 - share))
     likely = totals.where((toxic >= documents * (share + MIN_LIFT * (1 - share))) & (association >= MIN_ASSOCIATION))
-    best = likely.orderBy(association.desc(), "length", "stem").limit(max_cues).collect()
-    return tuple(pa.array([cue.stem for cue in best if cue.length == n], pa.large_string()) for n in STEM_LENGTHS)
+    cues = likely.select("length", "stem").toArrow().sort_by("stem")
+    stems = cues["stem"].cast(pa.large_string())
+    return tuple(stems.filter(pc.equal(cues["length"], length)).combine_chunks() for length in STEM_LENGTHS)
+
+
+def _distinct_sentences(sample: DataFrame, cues: tuple[pa.Array, ...]) -> pa.Table:
+    """Each set of ``features`` that a sentence has, with ``doc_ids``: the document of every such sentence.
+
+    Near copies share most of their sentences, so the many cues of a much copied text are collected once.
+    """
+    features = per_text(lambda texts: _Sentences(texts).feature_lists(cues), "array<array<int>>", "text")
+    sentences = sample.select("doc_id", F.explode_outer(features).alias("features")).dropna(subset="features")
+    distinct = sentences.groupBy("features").agg(F.sort_array(F.collect_list("doc_id")).alias("doc_ids"))
+    return distinct.withColumn("order", F.xxhash64("features")).toArrow().sort_by("order")
 
 
 def _fit_noisy_or(
-    bags: pa.ListArray, labels: np.ndarray, n_cues: int, steps: int = 300, penalty: float = 0.5, pace: float = 0.2
+    sentences: pa.Table, bags: pa.Table, n_cues: int, steps: int = 300, penalty: float = 0.5, pace: float = 0.2
 ) -> tuple[np.ndarray, float]:
     """Non-negative, sparse cue weights and the leak, by projected gradient steps.
 
     A bag's hazard is the leak plus those of its sentences, and ``1 - exp(-hazard)`` is its probability
     of being toxic. The leak takes the blame for labels that no cue explains.
     """
+    labels = bags["label"].to_numpy()
     if not labels.any():
         return np.zeros(n_cues), 0.0
-    packed = bags.flatten().to_numpy()
-    cue, bag_of_cue = packed & 0xFFFFFFFF, pc.list_parent_indices(bags).to_numpy()
-    keys, sentence = np.unique(bag_of_cue << 32 | packed >> 32, return_inverse=True)
-    bag = keys >> 32
+    features, doc_ids = sentences["features"].combine_chunks(), sentences["doc_ids"].combine_chunks()
+    cue, sentence = features.flatten().to_numpy(), pc.list_parent_indices(features).to_numpy()
+    bag, held = pc.index_in(doc_ids.flatten(), bags["doc_id"]).to_numpy(), pc.list_parent_indices(doc_ids).to_numpy()
 
     weights, scale, leak = np.zeros(n_cues), np.zeros(n_cues), 0.01
     for _ in range(steps):
-        evidence = np.bincount(sentence, weights[cue], len(keys))
-        hazard = leak + np.bincount(bag, _hazards(evidence), len(labels))
+        evidence = np.bincount(sentence, weights[cue], len(sentences))
+        hazard = leak + np.bincount(bag, _hazards(evidence)[held], len(labels))
         odds_against = np.exp(-hazard) / -np.expm1(-hazard)
         slope = np.where(labels == 1, -odds_against, 1.0)
-        gradient = np.bincount(cue, (slope[bag] * sigmoid(CLEAN_LOGIT + evidence))[sentence], n_cues) + penalty
+        blame = np.bincount(held, slope[bag], len(sentences)) * sigmoid(CLEAN_LOGIT + evidence)
+        gradient = np.bincount(cue, blame[sentence], n_cues) + penalty
         scale = 0.9 * scale + 0.1 * gradient**2
         weights = np.maximum(weights - pace * gradient / (np.sqrt(scale) + 1.0), 0)
         leak = (leak * (odds_against + 1)[labels == 1].sum() + 0.5) / (len(labels) + 1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postharbor.llm.corpus import one_row_per_id
 from postharbor.llm.texts import valid_text
 from postharbor.workspace import stage
 
@@ -16,8 +17,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     the tables are stored. Null labels and labels of unknown ids are ignored. An id with conflicting
     labels counts as 1, and one with several texts is represented by the greatest.
     """
-    known = labels.where(F.col(label).isNotNull()).join(docs.select("doc_id"), "doc_id", "left_semi")
-    verdicts = known.groupBy("doc_id").agg(F.max((F.col(label).cast("int") != 0).cast("int")).alias("label"))
+    verdicts = _verdicts(labels.join(docs.select("doc_id"), "doc_id", "left_semi"), label)
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = F.broadcast(verdicts.orderBy(*order).limit(max_rows))
     texts = docs.select("doc_id", valid_text("text").alias("text")).join(chosen, "doc_id")
@@ -26,3 +26,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     sizes = sample.select("doc_id", F.octet_length("text").alias("bytes")).where(F.col("bytes") <= max_bytes)
     fitting = sizes.withColumn("so_far", F.sum("bytes").over(Window.orderBy(*order)))
     return sample.join(F.broadcast(fitting.where(F.col("so_far") <= max_bytes)), "doc_id", "left_semi")
+
+
+def one_label_per_text(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """Labels in which the least id stands for all labelled documents with the same lower-cased text.
+
+    It gets the label that most of them have, and 1 in a tie. Copies are compared by a digest.
+    """
+    digest = F.unhex(F.sha2(F.lower(valid_text("text")), 256)).alias("digest")
+    digests = one_row_per_id(docs.select("doc_id", "text")).select("doc_id", digest)
+    copies = digests.join(_verdicts(labels, label), "doc_id").groupBy("digest")
+    return copies.agg(F.min("doc_id").alias("doc_id"), (F.avg("label") >= 0.5).cast("int").alias(label)).drop("digest")
+
+
+def _verdicts(labels: DataFrame, label: str) -> DataFrame:
+    known = labels.where(F.col(label).isNotNull())
+    return known.groupBy("doc_id").agg(F.max((F.col(label).cast("int") != 0).cast("int")).alias("label"))

@@ -84,6 +84,31 @@ def test_a_stem_that_is_harmless_once_is_toxic_when_a_different_word_nearby_echo
     assert rows_of(drop_toxic(documents(spark, texts).coalesce(1), model), "doc_id") == [(0,), (1,), (2,), (3,)]
 
 
+def with_copies(spark, docs, labels, texts, verdicts):
+    """The documents and labels, and further labelled texts under ids from 1,000 on."""
+    more_docs = documents(spark, texts).withColumn("doc_id", F.col("doc_id") + 1000)
+    more_labels = table_of(spark, LABELS, [(1000 + number, toxic, 1) for number, toxic in enumerate(verdicts)])
+    return docs.unionByName(more_docs), labels.unionByName(more_labels)
+
+
+@pytest.mark.parametrize(("exact", "near"), [(300, 0), (200, 200)])
+def test_copies_of_one_long_toxic_text_do_not_push_out_other_insults(spark, docs, labels, exact, near):
+    words = [*prose(1, 2500, 10**9).split(), "zlorp"]
+    texts = [" ".join(words)] * exact + [" ".join([*words[:n], f"edit{n}", *words[n + 1 :]]) for n in range(near)]
+    model = ToxicityModel.fit(*with_copies(spark, docs, labels, texts, [1] * len(texts)))
+    kept = rows_of(drop_toxic(docs.where("doc_id >= 600"), model), "doc_id")
+    assert kept == [(doc_id,) for doc_id in range(600, 900) if doc_id % 5]
+    assert rows_of(drop_toxic(documents(spark, [texts[-1], " ".join(words[:-1])]), model), "doc_id") == [(1,)]
+
+
+def test_copies_in_any_case_count_once_with_the_label_of_most_and_leave_room_in_the_sample(spark, docs, labels):
+    text = f"{prose(1, 50)} Été"
+    once = ToxicityModel.fit(*with_copies(spark, docs, labels, [text], [0]), max_rows=601)
+    copies = with_copies(spark, docs, labels, [text, text.upper(), text.lower()] * 100, [1] + [0] * 299)
+    often = ToxicityModel.fit(*copies, max_rows=601)
+    assert (often.cues, list(often.weights), often.leak) == (once.cues, list(once.weights), once.leak)
+
+
 def test_quality_is_learned_for_documents_without_a_label(docs, labels):
     scores = docs.where("doc_id >= 600").withColumn("good", QualityModel.fit(docs, labels).score() >= 0.5)
     assert rows_of(scores, "doc_id", "good") == [(doc_id, doc_id % 7 != 0) for doc_id in range(600, 900)]
