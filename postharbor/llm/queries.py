@@ -24,6 +24,7 @@ from postharbor.llm.mixing import mix_sources
 from postharbor.llm.near_dedup import near_duplicates
 from postharbor.llm.quality import QualityModel
 from postharbor.llm.secret_scan import BASE_RULES, SecretScanner
+from postharbor.llm.substring_dedup import cut_repeats
 from postharbor.llm.warc import page_id_of, read_archives, write_archives
 from postharbor.sources.tables import read_table
 from postharbor.workspace import scratch_folder
@@ -122,6 +123,19 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score", "bits_per_byte")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses if every copy of a repeated 400-byte string goes, and a digest of what it keeps."""
+    cut = cut_repeats(read_table(spark, data_dir, "documents"), keep_first=False)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def expected_sql(query: Callable[[SparkSession, str], DataFrame]) -> str | None:
     """A DuckDB statement of a query's result over views named like the tables, if it has one."""
     statement = resources.files(__package__) / f"{query.__name__}.sql"

@@ -19,6 +19,7 @@ from postharbor.workspace import stage
 from tests.llm.corpora import DOCUMENTS, ODD_ROWS, odd_documents, prose
 from tests.llm.test_language_model import word_count_model
 from tests.llm.test_secret_scan import base_findings
+from tests.llm.test_substring_dedup import plain_cut
 from tests.support import assert_same_result, capture, plan_of, rows_of, run_sql, table_of
 
 QUERIES = {
@@ -87,6 +88,15 @@ def test_word_count_scores_and_held_out_code_lengths(results):
     assert len(held_out) == len(texts) - len(training) and held_out[len(held_out) // 2] < 2.6
 
 
+def test_repeated_passages_equal_those_from_counting_every_window(results):
+    cut = plain_cut(column("documents", "text"), keep_first=False)
+    expected = [
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, (size, spans, kept) in cut.items()
+    ]
+    assert [tuple(row.values()) for row in results["repeated_passages"].sort_by("doc_id").to_pylist()] == expected
+
+
 @pytest.mark.parametrize(
     ("name", "label", "least"), [("toxicity_scores", "toxic", 0.94), ("quality_scores", "quality", 0.98)]
 )
