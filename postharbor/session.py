@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
+import threading
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 COMMAND_LINE_DEFAULTS = {
@@ -16,6 +17,9 @@ COMMAND_LINE_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_lending = threading.Lock()
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def start_session(name: str) -> SparkSession:
     """A session for the command line. What ``spark-submit`` was told takes precedence."""
@@ -26,13 +30,19 @@ def start_session(name: str) -> SparkSession:
 
 @contextmanager
 def defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for a while, those of the settings that the user has not chosen."""
-    changed = _set_unless_chosen(spark, settings)
+    """Apply, for a while, those of the settings that the user has not chosen. The last thread to end undoes them."""
+    with _lending:
+        borrowed = [setting for setting in settings if _borrowers[spark, setting]] + _set_unless_chosen(spark, settings)
+        _borrowers.update((spark, setting) for setting in borrowed)
     try:
         yield
     finally:
-        for setting in changed:
-            spark.conf.unset(setting)
+        with _lending:
+            for setting in borrowed:
+                _borrowers[spark, setting] -= 1
+                if not _borrowers[spark, setting]:
+                    del _borrowers[spark, setting]
+                    spark.conf.unset(setting)
 
 
 def listing_by_cores(spark: SparkSession) -> AbstractContextManager[None]:
@@ -46,21 +56,6 @@ def writing_by_cores(spark: SparkSession) -> AbstractContextManager[None]:
     return defaults(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"})
 
 
-def with_state_partitions(stream: DataFrame, count: int) -> DataFrame:
-    """The stream in a session of its own, with a number of state partitions that no other query picks up."""
-    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
-    own = spark.newSession()
-    for setting, value in spark.conf.getAll.items():
-        if own.conf.isModifiable(setting):
-            own.conf.set(setting, value)
-    own.conf.set(SHUFFLE_PARTITIONS, count)
-    stream.createGlobalTempView(view)
-    try:
-        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)
-
-
 def _set_unless_chosen(spark: SparkSession, settings: dict[str, str]) -> list[str]:
     unset = [setting for setting in settings if spark.conf.get(setting, None) is None]
     for setting in unset:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +16,14 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def first_missing(exists: Callable[[int], bool], start: int = 0) -> int:
+    """The end of a series that is numbered without gaps, found from ``start`` on in few questions and no listing."""
+    stride = 1
+    while exists(start + stride - 1):
+        start, stride = start + stride, 2 * stride
+    return start + bisect_left(range(start, start + stride - 1), True, key=lambda number: not exists(number))
+
+
 class Folder:
     """A folder on the file system that its path names. Methods take paths relative to it."""
 
@@ -29,6 +39,11 @@ class Folder:
         """The folder's full address, by which a task can find it without Spark's settings."""
         return self._files.makeQualified(self._at("")).toUri().toASCIIString()
 
+    @property
+    def full_path(self) -> str:
+        """The path with its file system and from the root, which no reader can take for a relative one."""
+        return self._files.makeQualified(self._at("")).toString()
+
     def create(self, name: str = "") -> None:
         """Make a folder unless it exists."""
         self._files.mkdirs(self._at(name))
