@@ -26,9 +26,7 @@ def search_lines(lines: DataFrame, names: DataFrame, line_key: Columns = LINE_KE
     """
     key = as_list(line_key)
     matcher = TermMatcher(names.select(F.col("screen_name").alias("term")))
-    hits = matcher.with_matches(lines, F.col("line")).select(
-        *key, "line", F.explode("matches.term").alias("screen_name")
-    )
+    hits = matcher.matches(lines.select(*key, "line"), F.col("line")).withColumnRenamed("term", "screen_name")
     found = with_object(hits.dropDuplicates([*key, "screen_name"]), "line", "id: bigint")
     return found.select("screen_name", *key, F.col("json.id").alias("post_id"), "line")
 

@@ -1,47 +1,93 @@
-"""Match texts against a table of literal terms, however long the table is."""
+"""Match texts against a table of literal terms by equi-joins, however long the table is.
 
-from __future__ import annotations
+A text is not cut into all its substrings. It is probed at regular steps, so short that every
+occurrence of a term covers one probe. A first sieve tells from the probed bytes where a term could
+begin and how long it would be. Only those substrings are cut out, and only those that pass a second
+sieve are joined to the terms. Both sieves are hash bits of bounded size. Terms that share a prefix
+share their entries in the first, so no probe is multiplied by their number.
+"""
 
-from collections.abc import Iterator
-from itertools import chain, groupby, islice
-from operator import attrgetter
+from __future__ import annotations
 
-import ahocorasick
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
 
+from postharbor.functions.constants import constant_array
+from postharbor.operators.keyed import Columns, as_list
 from postharbor.workspace import stage
 
-TERMS_PER_AUTOMATON = 100_000
+# A sieve is broadcast. It has as many slots as keep it within this many rows, of 64 bits each.
+SIEVE_ROWS = 1 << 20
+# A term is found through its first bytes, its width. Terms of similar lengths share the width of their shortest.
+GREATEST_WIDTH = 16
 
 
 class TermMatcher:
-    """Finds the rows of a term table whose ``term`` occurs in a text.
+    """Finds the rows of a term table whose ``term`` occurs in a text. Case counts.
 
-    The table may have further string columns, which come along with each match. Null and empty terms
-    match nothing. An Aho-Corasick automaton finds ``TERMS_PER_AUTOMATON`` terms in one pass over a
-    batch of texts. A longer table takes a pass for each such part, so no task holds more than one.
+    The table is copied as it stands, and may have further columns. Null and empty terms match nothing,
+    and repeated rows count once. No term comes to the session, only the different lengths of the terms.
     """
 
     def __init__(self, terms: DataFrame):
         self._terms = stage(terms.where(F.col("term") != "").distinct(), "terms")
-
-    def with_matches(self, rows: DataFrame, text: Column) -> DataFrame:
-        """Add ``matches``, the matching term rows in ascending order. Case counts."""
-        parts = self._parts()
-        rows = rows.withColumn("matches", _occurring(next(parts, []), self._terms.schema, text))
-        for part in parts:
-            more = _occurring(part, self._terms.schema, text)
-            rows = stage(rows, "matches").withColumn("matches", F.concat("matches", more))
-        return rows
-
-    def _parts(self) -> Iterator[list[Row]]:
-        terms = self._terms.orderBy("term", *self._terms.columns).toLocalIterator()
-        return iter(lambda: list(islice(terms, TERMS_PER_AUTOMATON)), [])
+        lengths = sorted(self._terms.agg(F.collect_set(F.octet_length("term"))).first()[0]) or [GREATEST_WIDTH]
+        self._widths: list[int] = []
+        for width in (min(length, GREATEST_WIDTH) for length in lengths):
+            if not self._widths or width > 2 * self._widths[-1]:
+                self._widths.append(width)
+
+        term = F.col("term").cast("binary")
+        width = self._width_of(F.length(term))
+        offsets = F.explode(F.sequence(F.lit(0), _step(width) - 1))
+        probed = self._terms.withColumn("_length", F.length(term)).withColumn("_offset", offsets)
+        places = len(lengths) * GREATEST_WIDTH // 2
+        self._beginnings = _Sieve(probed, _probe(term, F.col("_offset"), width), ["_offset", "_length"], places)
+        self._wholes = _Sieve(self._terms, F.col("term"), [], 1)
+
+    def matches(self, rows: DataFrame, text: Column) -> DataFrame:
+        """Each row once for every term row that its text holds, with the columns of both. Works on streams too."""
+        width, start, length = F.col("_width"), F.col("_probe") - F.col("_offset"), F.col("_length")
+        probes = (
+            rows.withColumn("_bytes", text.cast("binary"))
+            .withColumn("_width", F.explode(constant_array(self._widths, "array<int>")))
+            .withColumn("_probe", F.explode(F.sequence(F.lit(0), F.length("_bytes"), _step(width))))
+        )
+        substrings = (
+            self._beginnings.sift(probes, _probe(F.col("_bytes"), F.col("_probe"), width))
+            .where((self._width_of(length) == width) & (start >= 0) & (start + length <= F.length("_bytes")))
+            .withColumn("term", F.substr("_bytes", start + 1, length).cast("string"))
+        )
+        is_first_occurrence = F.octet_length(F.expr("substring_index(string(_bytes), term, 1)")) == start
+        matched = self._wholes.sift(substrings, F.col("term"), is_first_occurrence).join(self._terms, "term")
+        return matched.drop("_bytes", "_width", "_probe", "_offset", "_length")
+
+    def without_matches(self, rows: DataFrame, text: Column, key: Columns) -> DataFrame:
+        """Of rows that ``key`` tells apart, those whose text holds no term."""
+        return rows.join(self.matches(rows, text).select(*as_list(key)), key, "left_anti")
+
+    def _width_of(self, length: Column) -> Column:
+        return F.coalesce(*(F.when(length >= width, width) for width in reversed(self._widths)))
+
+
+class _Sieve:
+    """One bit for the hash of each value, apart for each of at most ``kinds`` combinations of the ``kept`` columns."""
+
+    def __init__(self, rows: DataFrame, value: Column, kept: list[str], kinds: int):
+        self._slots = max(SIEVE_ROWS // kinds, 1)
+        slot, bit = self._place_of(value)
+        self.bits = rows.groupBy(slot.alias("_slot"), *kept).agg(F.bit_or(bit).alias("_bits"))
+
+    def sift(self, rows: DataFrame, value: Column, check: Column | bool = True) -> DataFrame:
+        """The rows whose value may be in the sieve, with its kept columns. A costly ``check`` sees only those."""
+        slot, bit = self._place_of(value)
+        passes = F.when(F.col("_bits").bitwiseAND(bit) != 0, check)
+        return rows.join(F.broadcast(self.bits), (slot == F.col("_slot")) & passes).drop("_slot", "_bits")
+
+    def _place_of(self, value: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(value)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+        return F.shiftrightunsigned(hashed, 6) % self._slots, bit
 
 
 def rule_terms(rules: DataFrame, topic: str, action: str) -> DataFrame:
@@ -50,26 +96,10 @@ def rule_terms(rules: DataFrame, topic: str, action: str) -> DataFrame:
     return rules.where(chosen).select(F.lower("term").alias("term"))
 
 
-def _occurring(terms: list[Row], schema: StructType, text: Column) -> Column:
-    """Those of the sorted ``terms`` that the text holds. The texts of a batch are searched as one string."""
-    if not terms:
-        return F.array().cast(ArrayType(schema))
-    by_term = {term: [row.asDict() for row in rows] for term, rows in groupby(terms, attrgetter("term"))}
-    entries = pa.array(by_term.values(), pa.list_(pa.struct(to_arrow_schema(schema))))
-    lengths, automaton = np.array([len(term) for term in by_term]), ahocorasick.Automaton()
-    for number, term in enumerate(by_term):
-        automaton.add_word(term, number)
-    automaton.make_automaton()
-
-    def search(texts: pa.Array) -> pa.Array:
-        values = texts.fill_null("").to_numpy(zero_copy_only=False)
-        bounds = np.cumsum([0, *map(len, values)])
-        last, term = np.fromiter(chain.from_iterable(automaton.iter("".join(values))), np.int64).reshape(-1, 2).T
-        row = np.searchsorted(bounds, last, side="right") - 1
-        within_text = last + 1 - lengths[term] >= bounds[row]
-        row, term = np.divmod(np.unique((row * len(lengths) + term)[within_text]), len(lengths))
-        found = entries.take(term)
-        offsets = found.offsets.take(np.searchsorted(row, np.arange(len(texts) + 1)))
-        return pa.ListArray.from_arrays(offsets, found.values)
-
-    return F.arrow_udf(search, ArrayType(schema))(text)
+def _step(width: Column) -> Column:
+    return F.shiftright(width + 1, 1)
+
+
+def _probe(text: Column, offset: Column, width: Column) -> Column:
+    """As many bytes from an offset on as let any ``width`` bytes hold one whole probe."""
+    return F.substr(text, offset + 1, width - _step(width) + 1)

@@ -108,10 +108,11 @@ def refilter(documents: DataFrame, terms: DataFrame, new_store: DocumentStore, r
     Those go to a new table at ``removed_path`` with the terms they ``matched``, and are returned.
     Documents without a readable text stay.
     """
-    matched = TermMatcher(terms).with_matches(with_object(documents, "doc", "text: string"), F.lower("json.text"))
-    with cached(matched.select(*documents.columns, F.col("matches.term").alias("matched"))) as judged:
-        judged.where(F.size("matched") > 0).write.parquet(removed_path)
-        new_store.load(judged.where(F.size("matched") == 0))
+    matches = TermMatcher(terms).matches(with_object(documents, "doc", "text: string"), F.lower("json.text"))
+    matched = matches.groupBy("doc_id").agg(F.sort_array(F.collect_list("term")).alias("matched"))
+    with cached(documents.join(matched, "doc_id", "left")) as judged:
+        judged.where(F.col("matched").isNotNull()).write.parquet(removed_path)
+        new_store.load(judged.where(F.col("matched").isNull()))
     return documents.sparkSession.read.schema(judged.schema).parquet(removed_path)
 
 

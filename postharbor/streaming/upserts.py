@@ -95,8 +95,7 @@ class RuledUpsert(TableJob):
         return only_posts(stream).select("id", "seq", "text", F.lit(self._topic).alias("rules"))
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        matched = self._excluded_terms.with_matches(rows, F.lower("text"))
-        self.store.write(matched.where(F.size("matches") == 0), batch)
+        self.store.write(self._excluded_terms.without_matches(rows, F.lower("text"), "seq"), batch)
 
 
 class TopicRouter(TableJob):
@@ -115,16 +114,11 @@ class TopicRouter(TableJob):
         self._rules = TermMatcher(rules.select(F.lower("term").alias("term"), "topic", "action"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return only_posts(stream).select("id", "seq", "text")
+        return self._rules.matches(only_posts(stream).select("id", "seq", "text"), F.lower("text"))
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        def topics(action: str):
-            return F.filter("matches", lambda rule: rule["action"] == action)["topic"]
-
-        matched = self._rules.with_matches(rows, F.lower("text"))
-        self._store.write(
-            matched.withColumn("topic", F.explode(F.array_except(topics("track"), topics("exclude")))), batch
-        )
+        passes = F.bool_or(F.col("action") == "track") & ~F.bool_or(F.col("action") == "exclude")
+        self._store.write(rows.groupBy(*self._store.schema.names).agg(passes.alias("passes")).where("passes"), batch)
 
     def posts(self, topic: str | None = None) -> DataFrame:
         """The stored posts of one topic, read from its folders alone, or of all topics."""

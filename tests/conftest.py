@@ -61,7 +61,7 @@ def as_if_large(spark):
     """Make small inputs take the paths of large ones: hot keys are split and nothing is broadcast."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "HOT_KEY_ROWS", 5)
-        patch.setattr(matching, "TERMS_PER_AUTOMATON", 5)
+        patch.setattr(matching, "SIEVE_ROWS", 5)
         patch.setattr(upkeep, "FILES_PER_SCAN", 2)
         patch.setattr(collector, "SEQ_BITS_PER_SLICE", 4)
         patch.setattr(archive, "LINE_NUMBERS_PER_BLOCK", 64)

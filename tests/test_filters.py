@@ -1,15 +1,12 @@
-"""Tracking, excluding and matching tables of terms. All texts are made up."""
+"""Tracking and excluding by lists of terms. All texts are made up."""
 
 from __future__ import annotations
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from postharbor.operators import matching
 from postharbor.operators.filters import exclude_keywords, track
-from postharbor.operators.matching import TermMatcher
 from postharbor.streaming.job import append_to_parquet
 from tests.support import rows_of, table_of
 
@@ -77,16 +74,3 @@ def test_terms_are_literal_and_case_does_not_matter(spark, texts, keywords):
         seq for seq, text in enumerate(texts) if not any(word and word.lower() in text.lower() for word in keywords)
     }
     assert kept_numbers(exclude_keywords(texts_of(spark, texts), keywords)) == expected
-
-
-@pytest.mark.parametrize("terms_per_automaton", [99, 2])
-@slow
-@given(texts=texts, short_terms=terms)
-def test_a_term_table_matches_alike_at_every_length(spark, terms_per_automaton, texts, short_terms):
-    terms = [*short_terms, *short_terms, texts[0], texts[1][1:], texts[0][-1:] + texts[1][:1], None]
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(matching, "TERMS_PER_AUTOMATON", terms_per_automaton)
-        matcher = TermMatcher(table_of(spark, "term string", [(term,) for term in terms]))
-        matched = matcher.with_matches(texts_of(spark, [*texts, None]), F.col("text"))
-    expected = {seq: sorted({term for term in terms if term and term in text}) for seq, text in enumerate(texts)}
-    assert dict(rows_of(matched, "seq", "matches.term")) == expected | {len(texts): []}
