@@ -42,7 +42,7 @@ def snapshot_store(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "landed_lines")
     replay = LineReplay(lines, F.col("file_name") >= FIRST_FILE_OF_SECOND_DELIVERY, deliveries=2)
     replay.through(Ingest(store, scratch_folder(spark, "checkpoint")))
-    documents = with_object(store.snapshot().by_segment(), "doc", "text: string")
+    documents = with_object(store.by_segment(), "doc", "text: string")
     unique = F.lit(store.unique_count()).cast("bigint").alias("unique_stored")
     return documents.select("doc_id", "json.text", "segment", "first_key", "last_key", unique)
 

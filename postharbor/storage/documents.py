@@ -2,40 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterable
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from postharbor.functions.constants import constant_array
 from postharbor.functions.text import is_decimal
 from postharbor.sources.landing import VERSION_TYPE
-from postharbor.storage.table import STANDS_ALONE, Batch, Table, keep_latest, last_batch, without
-
-SNAPSHOTS = "_snapshots"
-INDEX_SCHEMA = "file string, segment int, first_key string, last_key string"
-
-
-@dataclass(frozen=True)
-class _Snapshot:
-    """A folder that stands in for all earlier writes, and its number of posts.
-
-    Per writer, ``folded`` has the last batch in it, and ``inserted`` that batch's running count.
-    """
-
-    folder: str | None = None
-    posts: int = 0
-    folded: dict[str, int] = field(default_factory=dict)
-    inserted: dict[str, int] = field(default_factory=dict)
+from postharbor.storage.table import Batch, Table, keep_latest
 
 
 class DocumentStore(Table):
     """Writing inserts new ids and replaces known ones; nothing is ever deleted.
 
-    Of two documents with one id, the greater ``version`` wins: the one that landed later, no
-    matter which was ingested first. ``file_name`` tells where a document came from. Each write is
-    committed together with the number of posts that its writer has inserted so far.
+    Of two documents with one id, the greater ``version`` wins: the one that landed later, no matter which
+    was ingested first. ``file_name`` tells where a document came from. The note of each write counts the
+    documents that it ``inserted`` and ``replaced``. That takes one look at the stored ids, unless there are none.
     """
 
     SCHEMA = f"doc_id string, doc string, written_at timestamp, file_name string, version {VERSION_TYPE}"
@@ -45,104 +28,54 @@ class DocumentStore(Table):
 
     def get(self, post_ids: Iterable[int]) -> DataFrame:
         """The documents of a few ids, read from the segments that can hold them and the batches since."""
-        keys = [str(post_id) for post_id in post_ids]
-        paths = self._narrowed(
-            self._live_folders(),
-            lambda segments: [one for one in segments if any(one.first_key <= key <= one.last_key for key in keys)],
-        )
-        return self._merge(self._scan(paths).where(F.col("doc_id").isin(keys)))
+        wanted, (snapshot, batches) = [str(post_id) for post_id in post_ids], self._state()
+        keys = self.spark.range(1).select(F.explode(constant_array(wanted, "array<string>")).alias("doc_id"))
+        return self._merge(self._rows(snapshot["folds"], batches, keys).where(F.col("doc_id").isin(wanted)))
 
     def unique_count(self) -> int:
         """The number of posts, from the commits alone. A key that is not a post id does not count.
 
         Two writers that insert one id at the same moment both count it, until the next snapshot.
         """
-        snapshot = self._latest_snapshot()
-        latest = {folder.partition("/")[0]: folder for folder in self._written_since(snapshot)}
-        since = (self._inserted(folder) - snapshot.inserted.get(writer, 0) for writer, folder in latest.items())
-        return snapshot.posts + sum(since)
-
-    def snapshot(self) -> DocumentStore:
-        """Fold the writes of all writers into one indexed folder in the order of ``doc_id``.
-
-        Readers see it whole or not at all, and then no longer open what it replaces. Writers may go on meanwhile.
-        """
-        previous = self._latest_snapshot()
-        since = self._written_since(previous)
-        if since:
-            latest = {folder.partition("/")[0]: folder for folder in since}
-            generation = max(map(int, self._folder.names(SNAPSHOTS)), default=0) + 1
-            attempt = self._fold([*filter(None, [previous.folder]), *since], f"{SNAPSHOTS}/{generation}")
-            note = {
-                "posts": _post_ids(self._scan([attempt])).count(),
-                "folded": previous.folded | {writer: last_batch(folder) for writer, folder in latest.items()},
-                "inserted": previous.inserted | {writer: self._inserted(folder) for writer, folder in latest.items()},
-            }
-            self._commit(attempt, note)
-        return self
+        return self._counted(*self._state())
 
     def by_segment(self) -> DataFrame:
-        """The documents of the latest snapshot with their ``segment``, and its ``first_key`` and ``last_key``."""
-        folder = self._latest_snapshot().folder
-        segments = self._index(folder) if folder else []
-        columns = {
-            "file": [segment.file.rpartition("/")[2] for segment in segments],
-            "segment": list(range(len(segments))),
-            "first_key": [segment.first_key for segment in segments],
-            "last_key": [segment.last_key for segment in segments],
-        }
-        index = self.spark.createDataFrame(pa.table(columns), INDEX_SCHEMA)
-        file = F.col("_metadata.file_name") if folder else F.lit("")
-        documents = (self._files([folder]) if folder else self._scan([])).withColumn("file", file)
-        return documents.join(index, "file").drop("file")
+        """Take a snapshot, and read its documents with their ``segment`` and its ``first_key`` and ``last_key``."""
+        if not self.snapshot()._state()[0]["folds"]:
+            self.load(self.read()).snapshot()
+        segments = self._segments(self._state()[0]["folds"][0])
+        return segments.rows.join(F.broadcast(segments.index), "segment")
 
     def load(self, documents: DataFrame) -> DocumentStore:
         """Take over the documents of another store: at least ``doc_id``, ``doc`` and ``written_at``.
 
         Those that come without a version are replaced by any landed post with their id.
         """
-        self.write(
-            documents.withColumns(
-                {name: F.lit(None) for name in ("file_name", "version") if name not in documents.columns}
-            )
-        )
+        lacking = [name for name in ("file_name", "version") if name not in documents.columns]
+        self.write(documents.withColumns({name: F.lit(None) for name in lacking}))
         return self
 
-    def _note_on(self, attempt: str, batch: Batch) -> dict:
-        snapshot = self._latest_snapshot()
-        own = self._finished_in(batch.writer, snapshot.folded.get(batch.writer, -1))
-        so_far = self._inserted(own[-1]) if own else snapshot.inserted.get(batch.writer, 0)
-        return {"inserted": so_far + self.lacking(_post_ids(self._scan([attempt])), "doc_id", batch).count()}
-
-    def _inserted(self, folder: str) -> int:
-        return self._note(folder).get("inserted", 0)
-
-    def _live_folders(self, before: Batch | None = None) -> list[str]:
-        snapshot = self._latest_snapshot(before)
-        return [*filter(None, [snapshot.folder]), *without(before, self._written_since(snapshot))]
-
-    def _written_since(self, snapshot: _Snapshot) -> list[str]:
-        """A merged group may overlap the snapshot, which is harmless where the latest version wins."""
-        return [
-            folder
-            for writer in self._folder.names()
-            if not (writer.startswith(STANDS_ALONE) and writer in snapshot.folded)
-            for folder in self._finished_in(writer, snapshot.folded.get(writer, -1))
-        ]
-
-    def _latest_snapshot(self, before: Batch | None = None) -> _Snapshot:
-        """A batch that is replayed must not see itself, so it gets the latest snapshot taken without it."""
-        earlier = (one for one in self._snapshots() if not before or one.folded.get(before.writer, -1) < before.number)
-        return next(earlier, _Snapshot())
-
-    def _snapshots(self) -> Iterator[_Snapshot]:
-        for generation in sorted(map(int, self._folder.names(SNAPSHOTS)), reverse=True):
-            if attempt := self._finished_attempt(f"{SNAPSHOTS}/{generation}"):
-                yield _Snapshot(attempt, **self._note(attempt))
-
-
-def _post_ids(documents: DataFrame) -> DataFrame:
-    return documents.select("doc_id").where(is_decimal(F.col("doc_id")))
+    def _write_batch(self, rows: DataFrame, attempt: str) -> dict:
+        # These rows come from the merge's shuffle, so Spark counts a task that is run again only once.
+        counts, observed = [F.count("*").alias("keys"), F.count_if(_is_post()).alias("posts")], Observation()
+        note = super()._write_batch(rows.observe(observed, *counts), attempt)
+        written, known, (snapshot, batches) = observed.get, {"keys": 0, "posts": 0}, self._state()
+        if written["keys"] and (batches or snapshot["folds"]):
+            ids = self._scan([attempt]).select("doc_id")
+            known = self._rows(snapshot["folds"], batches, ids).select("doc_id").intersect(ids).agg(*counts).first()
+        new = {"inserted": written["keys"] - known["keys"], "new_posts": written["posts"] - known["posts"]}
+        return note | new | {"replaced": known["keys"]}
+
+    def _totals(self, previous: dict, batches: list[Batch], folds: list[str]) -> dict:
+        whole = len(folds) == 1
+        return {"posts": self._rows(folds, []).where(_is_post()).count() if whole else self._counted(previous, batches)}
+
+    def _counted(self, snapshot: dict, batches: list[Batch]) -> int:
+        return snapshot.get("posts", 0) + sum(self._note(batch.folder)["new_posts"] for batch in batches)
+
+
+def _is_post() -> Column:
+    return is_decimal(F.col("doc_id"))
 
 
 def as_documents(posts: DataFrame, written_at: Column, *keep: str) -> DataFrame:

@@ -1,50 +1,63 @@
-"""Segments: files that cover ascending, disjoint ranges of a key, and the index by which to skip them."""
+"""A table in the order of a key, partitioned into segments, beside an index table of their key ranges."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from functools import cached_property
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-SEGMENT_BYTES = 128 << 20
-MIN_SEGMENTS = 8
-
-
-class Segment(NamedTuple):
-    """One file, its least and greatest key, and its number of rows."""
-
-    file: str
-    first_key: str | int
-    last_key: str | int
-    rows: int
-
-
-def in_segments(rows: DataFrame, key: str, total_bytes: int) -> DataFrame:
-    """Arrange rows so that each task writes one segment."""
-    return rows.repartitionByRange(max(total_bytes // SEGMENT_BYTES + 1, MIN_SEGMENTS), key).sortWithinPartitions(key)
-
-
-def index_of(files: DataFrame, key: str) -> list[Segment]:
-    """The segments that a scan reads, in the order of their keys. Only the key column is read."""
-    keyed = files.where(F.col(key).isNotNull()).groupBy(F.col("_metadata.file_name"))
-    segments = [Segment(*row) for row in keyed.agg(F.min(key), F.max(key), F.count("*")).collect()]
-    return sorted(segments, key=lambda segment: segment.first_key)
-
-
-def touched_by(keys: DataFrame, segments: list[Segment]) -> list[Segment]:
-    """The segments whose range holds a value of the single column of ``keys``."""
-    firsts = np.array([segment.first_key for segment in segments], object)
-    lasts = np.array([segment.last_key for segment in segments], object)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        touched = np.zeros(len(firsts), bool)
-        for batch in batches:
-            values = batch[0].drop_null().sort().to_numpy(zero_copy_only=False).astype(object)
-            touched |= np.searchsorted(values, firsts) < np.searchsorted(values, lasts, side="right")
-        yield pa.record_batch({"number": np.flatnonzero(touched)})
-
-    return [segments[number] for (number,) in keys.mapInArrow(search, "number bigint").distinct().collect()]
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from postharbor.functions.arrays import leading_count
+from postharbor.functions.text import evaluate_once
+from postharbor.sources.folders import escape_glob
+
+SEGMENT_BYTES = 256 << 20
+# Beyond the upper number segments grow instead, so that every task can hold the index.
+FEWEST_SEGMENTS, MOST_SEGMENTS = 8, 1 << 16
+
+
+class Segments:
+    """The two tables ``rows`` and ``index`` in one folder, which is written once. ``order`` begins with the key."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, order: list[str]):
+        self._spark, self._path, self._schema, self._order = spark, path, schema, order
+
+    def write(self, rows: DataFrame, total_bytes: int) -> None:
+        """Sort the rows into segments. With further columns in the order, a frequent key may fill several."""
+        count, key = min(max(total_bytes // SEGMENT_BYTES + 1, FEWEST_SEGMENTS), MOST_SEGMENTS), self._order[0]
+        numbered = rows.repartitionByRange(count, *self._order).withColumn("segment", F.spark_partition_id())
+        in_order = numbered.sortWithinPartitions("segment", *self._order)
+        in_order.write.partitionBy("segment").parquet(f"{self._path}/rows")
+        ranges = self.rows.groupBy("segment").agg(F.min(key).alias("first_key"), F.max(key).alias("last_key"))
+        ranges.where(F.col("first_key").isNotNull()).coalesce(1).write.parquet(f"{self._path}/index")
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """All rows, each with its ``segment``."""
+        return self._read("rows", *self._schema)
+
+    @cached_property
+    def index(self) -> DataFrame:
+        """Each ``segment`` with its ``first_key`` and ``last_key``."""
+        key_type = self._schema[self._order[0]].dataType
+        return self._read("index", StructField("first_key", key_type), StructField("last_key", key_type))
+
+    def around(self, keys: DataFrame) -> DataFrame:
+        """The rows of the segments that can hold one of the keys. Spark prunes the other partitions as it runs."""
+        key, entry = F.col(self._order[0]), F.struct("segment", "first_key", "last_key")
+
+        def holding_the_key(index: Column) -> Column:
+            before = leading_count(index, lambda segment: segment["last_key"] < key)
+            through = leading_count(index, lambda segment: segment["first_key"] <= key)
+            return F.slice(index, before + 1, through - before)["segment"]
+
+        index = self.index.coalesce(1).agg(F.sort_array(F.collect_list(entry))).scalar()
+        touched = keys.select(key, index.alias("index")).select(
+            F.explode(evaluate_once(F.col("index"), holding_the_key)).alias("touched")
+        )
+        return self.rows.where(F.array_contains(touched.agg(F.collect_set("touched")).scalar(), F.col("segment")))
+
+    def _read(self, table: str, *fields: StructField) -> DataFrame:
+        schema = StructType([*fields, StructField("segment", IntegerType())])
+        return self._spark.read.schema(schema).parquet(escape_glob(f"{self._path}/{table}"))

@@ -1,9 +1,9 @@
 """Parquet tables that a stream can write to batch by batch without ever writing a batch twice.
 
-Nothing is rewritten or removed. Each batch goes to a new folder and counts once its ``_SUCCESS``
-file is there, so a write costs only as much as its batch, a crashed write stays invisible, and a
-replayed batch is recognised. A table's ``merge`` step turns its batches into one result when it
-is read: the latest row per key for an upsert, sums for a counter.
+Nothing is changed or removed. Each batch goes to a new folder and counts once its ``_SUCCESS``
+note is there, so a crashed write stays invisible and a replayed batch is recognised. A table's
+``merge`` step turns its batches into one result when it is read: the latest row per key for an upsert,
+sums for a counter. No write touches an earlier one. Folding them is a job of its own.
 """
 
 from __future__ import annotations
@@ -12,23 +12,23 @@ import json
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from functools import partial
+from functools import lru_cache, partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postharbor.operators.combine import stack
 from postharbor.operators.keyed import Columns, as_list, latest_by_key
 from postharbor.operators.skew import join_many_to_one
-from postharbor.sources.folders import Folder, escape_glob
-from postharbor.storage.segments import Segment, in_segments, index_of, touched_by
+from postharbor.sources.folders import Folder, escape_glob, first_missing
+from postharbor.storage.segments import Segments
 
 Merge = Callable[[DataFrame], DataFrame]
 
 BATCHES_PER_GROUP = 64
-ATTEMPT = "attempt-"
-STANDS_ALONE = "single-"
-FINISHED, INDEX = "_SUCCESS", "_INDEX"
+STANDS_ALONE, SNAPSHOTS, FINISHED = "single-", "_snapshots", "_SUCCESS"
 
 
 @dataclass(frozen=True)
@@ -43,21 +43,15 @@ class Batch:
     number: int = 0
 
     @property
-    def folders(self) -> list[str]:
-        """Its folder and the two groups around it, outermost first."""
-        groups, place = divmod(self.number, BATCHES_PER_GROUP)
-        outer, inner = divmod(groups, BATCHES_PER_GROUP)
-        return [f"{self.writer}/{outer}", f"{self.writer}/{outer}/{inner}", f"{self.writer}/{outer}/{inner}/{place}"]
+    def folder(self) -> str:
+        return f"{self.writer}/{self.number // BATCHES_PER_GROUP}/{self.number}"
 
 
 class Table:
     """An append-only log of batches; with ``merge``, whatever that step makes of the log.
 
-    ``merge`` must keep the columns and give the same result when applied to its own results.
-    Each full group of batches is merged into one folder that stands in for them from then on, and
-    each full group of those again. A writer thus leaves up to 127 live folders, and one more for
-    every 4,096 batches. With ``sorted_by``, a column of strings or integers, merged folders consist
-    of indexed segments in that order, and a search opens only those that its keys touch.
+    ``merge`` must keep the columns and give the same result when applied to its own results. With
+    ``sorted_by``, folded batches become ``Segments``, which a search by its first column skips.
     """
 
     def __init__(
@@ -67,47 +61,45 @@ class Table:
         schema: StructType | str,
         merge: Merge | None = None,
         partition_by: Columns = (),
-        sorted_by: str | None = None,
+        sorted_by: Columns = (),
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self._folder = Folder(spark, path)
         self._merge = merge or (lambda rows: rows)
-        self._partition_by = as_list(partition_by)
-        self._sorted_by = sorted_by
-        self._indexes: dict[str, list[Segment] | None] = {}
+        self._partition_by, self._sorted_by = as_list(partition_by), as_list(sorted_by)
+        self._note = lru_cache(16 * BATCHES_PER_GROUP)(lambda name: json.loads(self._folder.read(f"{name}/{FINISHED}")))
+        self._segments = lru_cache(lambda name: Segments(spark, self._path(name), self.schema, self._sorted_by))
 
-    def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add the rows, unless this batch was added before."""
+    def write(self, rows: DataFrame, batch: Batch | None = None) -> dict:
+        """Add the rows, unless this batch was added before. Returns the note that was committed with them."""
         batch = batch or Batch()
-        self._merge_full_groups(batch)
-        if not self.holds(batch):
-            typed = rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
-            attempt = self._attempt(self._merge(typed), batch.folders[-1])
-            self._commit(attempt, self._note_on(attempt, batch))
-
-    def holds(self, batch: Batch) -> bool:
-        """Whether this batch was written to the end."""
-        return self._finished_attempt(batch.folders[-1]) is not None
+        if self._is_finished(batch.folder):
+            return self._note(batch.folder)
+        typed = rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
+        note = self._write_batch(self._merge(typed), _new_attempt(batch.folder))
+        self._commit(batch.folder, note)
+        return note
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes do not change the returned rows."""
-        folders = self._live_folders()
-        return self._scan(folders) if len(folders) <= 1 else self._merge(self._scan(folders))
+        snapshot, batches = self._state()
+        rows = self._rows(snapshot["folds"], batches)
+        return rows if len(snapshot["folds"]) + len(batches) <= 1 else self._merge(rows)
 
     def keys(self, key: Columns) -> DataFrame:
         """The distinct values of the key columns, which need no merge and no other column."""
-        return self._scan(self._live_folders()).select(*as_list(key)).distinct()
+        snapshot, batches = self._state()
+        return self._rows(snapshot["folds"], batches).select(*as_list(key)).distinct()
 
     def written_by(self, batch: Batch) -> DataFrame:
-        """The rows that the latest batch of a writer added."""
-        return self._scan(self._finished_in(batch.folders[-1]))
+        """The rows that a finished batch added."""
+        return self._rows([], [batch])
 
-    def find(self, keys: DataFrame, before: Batch, spread_by: str | None = None) -> DataFrame:
-        """The rows that agree with ``keys`` in all its columns, as they stood before a batch.
+    def find(self, keys: DataFrame, before: Batch | None = None, spread_by: str | None = None) -> DataFrame:
+        """The rows that agree with ``keys`` in all its columns, as they stand or as they stood before a batch.
 
-        To search one column whose values can repeat very often, name one that tells such rows apart
-        in ``spread_by``.
+        To search one column whose values can repeat very often, name one that tells such rows apart in ``spread_by``.
         """
         return self._merge(self._matching(keys, before, spread_by))
 
@@ -115,107 +107,93 @@ class Table:
         """Those of the rows whose key the table did not hold before a batch."""
         return rows.join(self._matching(rows.select(*as_list(key)), before), key, "left_anti")
 
-    def _matching(self, keys: DataFrame, before: Batch, spread_by: str | None = None) -> DataFrame:
-        """Indexes rule out segments. The range of the keys then lets Parquet skip within the other files."""
-        paths = self._live_folders(before)
-        if self._sorted_by in keys.columns:
-            paths = self._narrowed(paths, lambda segments: touched_by(keys.select(self._sorted_by), segments))
-        rows = self._scan(paths)
-        if not paths:
-            return rows
-        for name, (low, high) in zip(keys.columns, _value_ranges(keys)):
-            rows = rows.where(F.col(name).between(low, high))
-        if spread_by:
-            found = join_many_to_one(rows, keys.distinct(), *keys.columns, spread_by, "left_semi")
+    def snapshot(self) -> Self:
+        """Fold all writes of all writers into one. Readers see that whole or not at all, and writers may go on."""
+        snapshot, batches = self._state()
+        if batches or len(snapshot["folds"]) > 1:
+            self._fold(snapshot, batches, lambda fold_bytes, new_bytes: True)
+        return self
+
+    def compact(self) -> None:
+        """Like ``snapshot`` once a group of batches is waiting, but leave earlier folds alone that are far larger.
+
+        So a row is rewritten, and a table keeps folds, only as often as the table doubles.
+        """
+        snapshot, batches = self._state()
+        if len(batches) >= BATCHES_PER_GROUP:
+            self._fold(snapshot, batches, lambda fold_bytes, new_bytes: fold_bytes <= 2 * new_bytes)
+
+    def _fold(self, snapshot: dict, batches: list[Batch], takes_in: Callable[[int, int], bool]) -> None:
+        kept, size = list(snapshot["folds"]), sum(self._folder.size(batch.folder) for batch in batches)
+        while kept and takes_in(self._folder.size(kept[-1]), size):
+            size += self._folder.size(kept.pop())
+        rows, number = self._merge(self._rows(snapshot["folds"][len(kept) :], batches)), snapshot["number"] + 1
+        attempt = _new_attempt(f"{SNAPSHOTS}/{number}")
+        if self._sorted_by:
+            self._segments(attempt).write(rows, size)
         else:
-            found = rows.join(keys.distinct(), keys.columns, "left_semi")
-        return found.select(*self.schema.names)
-
-    def _narrowed(self, folders: list[str], choose: Callable[[list[Segment]], list[Segment]]) -> list[str]:
-        """The folders without an index, and the chosen segments of the others."""
-        segments = [segment for folder in folders for segment in self._index(folder) or ()]
-        whole = [folder for folder in folders if self._index(folder) is None]
-        return whole + [segment.file for segment in (choose(segments) if segments else ())]
-
-    def _index(self, folder: str) -> list[Segment] | None:
-        if folder not in self._indexes:
-            self._indexes[folder] = None
-            if self._folder.has(f"{folder}/{INDEX}"):
-                entries = json.loads(self._folder.read(f"{folder}/{INDEX}"))
-                self._indexes[folder] = [Segment(f"{folder}/{file}", *rest) for file, *rest in entries]
-        return self._indexes[folder]
-
-    def _merge_full_groups(self, batch: Batch) -> None:
-        """Merge the groups that ended with the previous batch, which can no longer be replayed."""
-        if batch.number == 0:
-            return
-        previous = Batch(batch.writer, batch.number - 1)
-        for group in (previous.folders[1], previous.folders[0]):
-            if group not in batch.folders and not self._finished_attempt(group):
-                if members := [folder for folder in self._live_folders() if folder.startswith(f"{group}/")]:
-                    self._commit(self._fold(members, group), self._note(members[-1]))
-
-    def _fold(self, folders: list[str], target: str) -> str:
-        """Merge some folders into a new attempt, which is yet to be committed."""
-        merged = self._merge(self._scan(folders))
-        if not self._sorted_by:
-            return self._attempt(merged.hint("rebalance", *self._partition_by), target)
-        attempt = self._attempt(in_segments(merged, self._sorted_by, sum(map(self._folder.size, folders))), target)
-        self._folder.publish(f"{attempt}/{INDEX}", json.dumps(index_of(self._files([attempt]), self._sorted_by)))
-        return attempt
+            self._write_batch(rows.hint("rebalance", *self._partition_by), attempt)
+        folded = snapshot["folded"] | {batch.writer: batch.number for batch in batches}
+        note = {"number": number, "folds": [*kept, attempt], "folded": folded}
+        self._commit(f"{SNAPSHOTS}/{number}", note | self._totals(snapshot, batches, note["folds"]))
 
-    def _attempt(self, rows: DataFrame, folder: str) -> str:
-        attempt = f"{folder}/{ATTEMPT}{uuid.uuid4().hex}"
+    def _write_batch(self, rows: DataFrame, attempt: str) -> dict:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.partitionBy(*self._partition_by).parquet(f"{self._folder.path}/{attempt}")
-        return attempt
+        writer.partitionBy(*self._partition_by).parquet(self._path(attempt))
+        return {"attempt": attempt}
 
-    def _note_on(self, attempt: str, batch: Batch) -> dict:
-        """What is committed together with a batch. A merged group keeps the note of its last one."""
+    def _totals(self, previous: dict, batches: list[Batch], folds: list[str]) -> dict:
+        """What a kind of table adds to the note of a snapshot."""
         return {}
 
-    def _commit(self, attempt: str, note: dict) -> None:
-        self._folder.publish(f"{attempt}/{FINISHED}", json.dumps(note))
-
-    def _note(self, attempt: str) -> dict:
-        return json.loads(self._folder.read(f"{attempt}/{FINISHED}") or "{}")
-
-    def _finished_attempt(self, folder: str) -> str | None:
-        attempts = (f"{folder}/{name}" for name in self._folder.names(folder) if name.startswith(ATTEMPT))
-        return next((attempt for attempt in attempts if self._folder.has(f"{attempt}/{FINISHED}")), None)
-
-    def _live_folders(self, before: Batch | None = None) -> list[str]:
-        """The finished attempts that make up the table, each writer's in order, without the batch ``before``."""
-        return without(before, [folder for writer in self._folder.names() for folder in self._finished_in(writer)])
+    def _state(self, before: Batch | None = None) -> tuple[dict, list[Batch]]:
+        """The latest snapshot's note and the finished batches since. A replayed batch must not see itself."""
+        taken = first_missing(lambda number: self._is_finished(f"{SNAPSHOTS}/{number}"))
+        notes = (self._note(f"{SNAPSHOTS}/{number}") for number in reversed(range(taken)))
+        earlier = (note for note in notes if not before or note["folded"].get(before.writer, -1) < before.number)
+        snapshot = next(earlier, {"number": -1, "folds": [], "folded": {}})
+        batches = [batch for writer in self._folder.names() for batch in self._since(writer, snapshot["folded"])]
+        return snapshot, [batch for batch in batches if batch != before and self._is_finished(batch.folder)]
+
+    def _since(self, writer: str, folded: dict[str, int]) -> list[Batch]:
+        first = folded.get(writer, -1) + 1
+        if first and writer.startswith(STANDS_ALONE):
+            return []
+        groups = [group for group in self._folder.names(writer) if int(group) >= first // BATCHES_PER_GROUP]
+        numbers = sorted(int(name) for group in groups for name in self._folder.names(f"{writer}/{group}"))
+        return [Batch(writer, number) for number in numbers if number >= first]
+
+    def _matching(self, keys: DataFrame, before: Batch | None, spread_by: str | None = None) -> DataFrame:
+        snapshot, batches = self._state(before)
+        rows = self._rows(snapshot["folds"], batches, keys)
+        if spread_by:
+            return join_many_to_one(rows, keys.distinct(), *keys.columns, spread_by, "left_semi").select(*rows.columns)
+        return rows.join(keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
 
-    def _finished_in(self, folder: str, after: int = -1) -> list[str]:
-        """The outermost finished attempts in a folder that hold batches numbered above ``after``."""
-        if finished := self._finished_attempt(folder):
-            return [finished]
-        inner = [f"{folder}/{number}" for number in sorted(map(int, filter(str.isdigit, self._folder.names(folder))))]
-        return [attempt for name in inner if last_batch(name) > after for attempt in self._finished_in(name, after)]
+    def _rows(self, folds: list[str], batches: list[Batch], keys: DataFrame | None = None) -> DataFrame:
+        """The unmerged rows of some folds and batches, without the segments that cannot hold any of ``keys``."""
+        attempts = [self._note(batch.folder)["attempt"] for batch in batches]
+        if not self._sorted_by:
+            return self._scan(folds + attempts)
+        prunes = keys is not None and self._sorted_by[0] in keys.columns
+        folded = [self._segments(fold).around(keys) if prunes else self._segments(fold).rows for fold in folds]
+        return stack(self._scan(attempts), *folded).drop("segment")
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
+    def _scan(self, attempts: list[str]) -> DataFrame:
+        if not attempts:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
             return self.spark.range(1).select(*nulls).limit(0)
-        return self._files(paths).select(*self.schema.names)
-
-    def _files(self, paths: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("ignoreInvalidPartitionPaths", "true")
-        return reader.parquet(*[escape_glob(f"{self._folder.path}/{path}") for path in paths])
-
+        return reader.parquet(*[escape_glob(self._path(attempt)) for attempt in attempts]).select(*self.schema.names)
 
-def last_batch(folder: str) -> int:
-    """The number of the last batch that belongs in a writer's folder, or in an attempt there."""
-    digits = [int(name) for name in folder.split("/")[1:] if name.isdigit()]
-    outer, inner, place = digits + [BATCHES_PER_GROUP - 1] * (3 - len(digits))
-    return (outer * BATCHES_PER_GROUP + inner) * BATCHES_PER_GROUP + place
+    def _commit(self, folder: str, note: dict) -> None:
+        self._folder.publish(f"{folder}/{FINISHED}", json.dumps(note))
 
+    def _is_finished(self, folder: str) -> bool:
+        return self._folder.has(f"{folder}/{FINISHED}")
 
-def without(batch: Batch | None, folders: list[str]) -> list[str]:
-    """The folders other than a batch's own."""
-    return [folder for folder in folders if not (batch and folder.startswith(f"{batch.folders[-1]}/"))]
+    def _path(self, name: str) -> str:
+        return f"{self._folder.path}/{name}"
 
 
 def keep_latest(key: Columns, order_by: Columns) -> Merge:
@@ -228,12 +206,5 @@ def roll_up(key: Columns, totals: Mapping[str, Callable[[str], Column]]) -> Merg
     return lambda rows: rows.groupBy(*as_list(key)).agg(*[total(name).alias(name) for name, total in totals.items()])
 
 
-def _value_ranges(keys: DataFrame) -> list[tuple[Column, Column]]:
-    """Each column's least and greatest value. Times travel as numbers, clear of local time zones."""
-    times = {name for name, type_name in keys.dtypes if type_name == "timestamp"}
-    plain = keys.withColumns({name: F.unix_micros(name) for name in times})
-    ends = plain.agg(*[F.array(F.min(name), F.max(name)) for name in keys.columns]).first()
-    return [
-        tuple(F.timestamp_micros(F.lit(end)) if name in times else F.lit(end) for end in pair)
-        for name, pair in zip(keys.columns, ends)
-    ]
+def _new_attempt(folder: str) -> str:
+    return f"{folder}/attempt-{uuid.uuid4().hex}"

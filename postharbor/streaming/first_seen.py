@@ -99,6 +99,7 @@ class ReplyPairs(TableJob):
         self._within = within_minutes * MINUTE * MICROS_PER_SECOND
         seen = "id bigint, seq bigint, received_at timestamp, user_id bigint, in_reply_to_id bigint"
         self._seen = Table(spark, f"{folder}/seen", seen, sorted_by="id")
+        self._replies = Table(spark, f"{folder}/replies", seen, sorted_by=["in_reply_to_id", "id"])
         self.pairs = Table(spark, f"{folder}/pairs", self.PAIRS, keep_latest("reply_id", "matched"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -107,7 +108,8 @@ class ReplyPairs(TableJob):
     def write(self, rows: DataFrame, batch: Batch) -> None:
         new_posts = append_first_deliveries(self._seen, rows, batch)
         new_replies = new_posts.where(F.col("in_reply_to_id").isNotNull())
-        waiting_replies = self._seen.find(new_posts.select(F.col("id").alias("in_reply_to_id")), batch, spread_by="id")
+        self._replies.write(new_replies, batch)
+        waiting_replies = self._replies.find(new_posts.select(F.col("id").alias("in_reply_to_id")), batch, "id")
         earlier_parents = self._seen.find(new_replies.select(F.col("in_reply_to_id").alias("id")), batch)
         with cached(new_replies.unionByName(waiting_replies)) as replies:
             self.pairs.write(self._pair(replies, new_posts.unionByName(earlier_parents)), batch)

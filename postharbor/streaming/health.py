@@ -43,6 +43,7 @@ class HealthMonitor:
             ]
             if fresh:
                 self._record(fresh, polls)
+                self.batches.compact()
                 polls, last_recorded = Batch(polls.writer, polls.number + 1), fresh[-1].batchId
 
     def _record(self, reports: list, batch: Batch) -> None:

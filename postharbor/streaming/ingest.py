@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postharbor.functions.text import clean_terms
-from postharbor.operators.combine import side_by_side, stack
+from postharbor.operators.combine import stack
 from postharbor.operators.filters import exclude_keywords
-from postharbor.operators.parsing import parse_posts
+from postharbor.operators.parsing import parse_lines
 from postharbor.sources.folders import Folder, escape_glob
 from postharbor.sources.landing import LandingFolder, with_row_order
 from postharbor.sources.tables import file_stream
@@ -29,7 +29,7 @@ class Ingest(TableJob):
     """Upserts every landed post without an excluded keyword, whole, under its id.
 
     Run it on ``LandingFolder.stream()``. Lines that are not posts are skipped. A batch costs one
-    JSON parse, one shuffle, and a look at the ids of the store's segments that it touches, for the
+    JSON parse, one shuffle, and one look at the ids of the store's segments that it touches, for the
     unique count. ``extra_filter`` may drop further posts by their ``id``, ``text`` or raw ``line``.
     """
 
@@ -47,7 +47,11 @@ class Ingest(TableJob):
 
     def documents(self, lines: DataFrame) -> DataFrame:
         """The documents that one batch of lines yields, redeliveries included."""
-        kept = exclude_keywords(parse_posts(with_row_order(lines)), self._keywords)
+        return self.documents_of(parse_lines(with_row_order(lines)))
+
+    def documents_of(self, parsed: DataFrame) -> DataFrame:
+        """The same for lines that are parsed already and have complete versions."""
+        kept = exclude_keywords(parsed, self._keywords)
         return as_documents(self._extra_filter(kept), F.current_timestamp())
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
@@ -57,8 +61,8 @@ class Ingest(TableJob):
 class JournaledIngest(TableJob):
     """An ingest job that also records what each batch read and what it did to the store.
 
-    Telling inserts from replacements costs a look at the store's keys in every batch. Entries
-    carry ``run``, by which the caller numbers the starts of the job from 1.
+    Inserts and replacements are taken from the store's own commit. Entries carry ``run``, by which
+    the caller numbers the starts of the job from 1.
     """
 
     JOURNAL = (
@@ -75,9 +79,9 @@ class JournaledIngest(TableJob):
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         with cached(self.ingest.documents(rows)) as documents:
-            self.ingest.store.write(documents, batch)
+            committed = self.ingest.store.write(documents, batch)
             self._written.write(self.ingest.store.written_by(batch).withColumn("run", F.lit(self._run)), batch)
-            self.journal.write(self._entry(rows, documents, batch), batch)
+            self.journal.write(self._entry(rows, documents, batch, committed), batch)
 
     def written_in_run(self) -> DataFrame:
         """The stored documents whose ids this run's batches wrote."""
@@ -99,17 +103,15 @@ class JournaledIngest(TableJob):
             .withColumn("store_size", F.sum("inserted").over(Window.orderBy("run")))
         )
 
-    def _entry(self, lines: DataFrame, documents: DataFrame, batch: Batch) -> DataFrame:
-        ids = self.ingest.store.written_by(batch).select("doc_id")
-        files = [F.min("file_name").alias("first_file"), F.max("file_name").alias("last_file")]
-        counted = side_by_side(
-            lines.agg(*files, F.count("*").alias("lines_read")),
-            documents.agg(F.count("*").alias("posts_kept")),
-            ids.agg(F.count("*").alias("ids")),
-            self.ingest.store.find(ids, before=batch).agg(F.count("*").alias("replaced")),
-        )
-        return counted.withColumns(
-            {"run": F.lit(self._run), "batch": F.lit(batch.number), "inserted": F.col("ids") - F.col("replaced")}
+    def _entry(self, lines: DataFrame, documents: DataFrame, batch: Batch, committed: dict) -> DataFrame:
+        return stack(lines.select("file_name"), documents.select("doc_id")).agg(
+            F.lit(self._run).alias("run"),
+            F.lit(batch.number).alias("batch"),
+            F.min("file_name").alias("first_file"),
+            F.max("file_name").alias("last_file"),
+            F.count("file_name").alias("lines_read"),
+            F.count("doc_id").alias("posts_kept"),
+            *[F.lit(committed[name]).alias(name) for name in ("inserted", "replaced")],
         )
 
 

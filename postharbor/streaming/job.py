@@ -11,14 +11,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from postharbor.session import listing_by_cores
-from postharbor.storage.table import Batch
+from postharbor.session import defaults, listing_by_cores
+from postharbor.storage.table import Batch, Table
 
 Trigger = Mapping[str, str | bool]
 
 TRIGGER_SECONDS = 2
 UNTIL_STOPPED: Trigger = {"processingTime": f"{TRIGGER_SECONDS} seconds"}
 ONCE: Trigger = {"availableNow": True}
+# Without this, a run over a source that is written in Python would end after replaying a crashed batch.
+UNTIL_CAUGHT_UP = {"spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true"}
+UPKEEP_SECONDS = 30
 
 
 class Job(ABC):
@@ -37,16 +40,28 @@ class Job(ABC):
 
     def run_once(self, stream: DataFrame) -> Self:
         """Work off what has arrived, then stop."""
-        with listing_by_cores(stream.sparkSession):
-            self.start(stream, ONCE).awaitTermination()
+        with listing_by_cores(stream.sparkSession), defaults(stream.sparkSession, UNTIL_CAUGHT_UP):
+            self.attend(self.start(stream, ONCE))
         return self
 
+    def attend(self, query: StreamingQuery, every_seconds: int = UPKEEP_SECONDS) -> None:
+        """Wait for the job's query to end, and meanwhile compact its tables. No micro-batch waits for that."""
+        ended = False
+        while not ended:
+            ended = query.awaitTermination(every_seconds)
+            for table in self.tables():
+                table.compact()
+
+    def tables(self) -> list[Table]:
+        """The tables that this job holds, and those of the jobs that it wraps."""
+        members = vars(self).values()
+        wrapped = [table for member in members if isinstance(member, Job) for table in member.tables()]
+        return [member for member in members if isinstance(member, Table)] + wrapped
+
 
 class TableJob(Job):
     """A job that writes each micro-batch to tables, which ignore a batch they already hold."""
 
-    output_mode = "append"
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs on the stream itself."""
         return stream
@@ -59,8 +74,7 @@ class TableJob(Job):
         query_id: Future[str] = Future()
         query = (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda rows, number: self.write(rows, Batch(query_id.result(), number)))
+            .writeStream.foreachBatch(lambda rows, number: self.write(rows, Batch(query_id.result(), number)))
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()
@@ -79,7 +93,6 @@ class CrashDrill(TableJob):
 
     def __init__(self, job: TableJob):
         super().__init__(job.checkpoint)
-        self.output_mode = job.output_mode
         self._job = job
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from urllib.parse import unquote, urlparse
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from postharbor.plans.catalog import expected_sql
 from postharbor.plans.ingestion.queries import ingest_into_existing_store
@@ -16,7 +17,7 @@ from postharbor.plans.upkeep.queries import snapshot_store
 from postharbor.storage import table
 from postharbor.storage.documents import DocumentStore
 from postharbor.storage.table import Batch, Table
-from tests.support import capture, rows_of, run_sql, stored_texts, table_of
+from tests.support import capture, plan_of, rows_of, run_sql, stored_texts, table_of
 
 
 def documents(spark, ids, second=0):
@@ -31,21 +32,56 @@ def store(spark, tmp_path):
     return DocumentStore(spark, str(tmp_path / "store [1]"))
 
 
-def test_after_130_batches_one_very_old_id_costs_one_segment(spark, tmp_path):
+def spoil_segments_except(folder, key, wanted):
+    """Make every segment unreadable that holds none of the wanted keys, and count those that are left."""
+    files = list(folder.rglob("segment=*/*.parquet"))
+    others = [file for file in files if not wanted.intersection(pq.read_table(file)[key].to_pylist())]
+    for file in others:
+        file.write_bytes(b"deliberately corrupted")
+    return len(files) - len(others)
+
+
+def test_one_very_old_id_costs_one_segment(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table, "BATCHES_PER_GROUP", 4)
     seen = Table(spark, str(tmp_path), "id bigint", sorted_by="id")
-    for number in range(130):
-        seen.write(spark.range(100 * number, 100 * number + 100, numPartitions=1), Batch("job", number))
+    for number in range(13):
+        seen.write(spark.range(1000 * number, 1000 * number + 1000, numPartitions=1), Batch("job", number))
+        seen.compact()
     files = [unquote(urlparse(uri).path) for uri in seen.read().inputFiles()]
     contents = sorted(pq.read_table(file)["id"].to_pylist() for file in files)
-    assert len(files) == 2 * 8 + 2
     assert [value for content in contents for value in content] == list(range(13_000))
 
-    found = seen.find(table_of(spark, "id bigint", [(5,), (12_999,), (13_000,), (None,)]), Batch("job", 130))
+    assert spoil_segments_except(tmp_path, "id", {5}) >= 1
+    found = seen.find(table_of(spark, "id bigint", [(-1,), (5,), (12_999,), (13_000,), (None,)]), Batch("job", 13))
     assert rows_of(found) == [(12_999,), (5,)]
-    assert len(found.inputFiles()) == 1 + 2
 
 
-def test_a_snapshot_replaces_all_writers_and_upserts_go_on(spark, store, monkeypatch):
+def test_a_key_of_most_rows_fills_several_segments_and_is_found_in_all(spark, tmp_path):
+    replies = Table(spark, str(tmp_path), "parent bigint, id bigint", sorted_by=["parent", "id"])
+    replies.write(spark.range(900).withColumn("parent", F.expr("if(id between 200 and 699, 400, id)")))
+    replies.snapshot()
+    assert 4 <= spoil_segments_except(tmp_path, "parent", {400}) < 8
+    assert replies.find(table_of(spark, "parent bigint", [(400,)]), spread_by="id").count() == 500
+
+
+def test_a_write_looks_once_at_the_ids_of_its_segments_and_not_at_all_into_an_empty_store(spark, store, tmp_path):
+    def written(ids):
+        plans, first = [], DataFrame.first
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(DataFrame, "first", lambda rows: plans.append(plan_of(rows)) or first(rows))
+            note = store.write(documents(spark, ids))
+        return note["inserted"], note["replaced"], plans
+
+    assert written([*range(100, 900), 100, "counter"]) == (800, 0, [])
+    store.snapshot()
+    assert spoil_segments_except(tmp_path, "doc_id", {"150"}) == 1
+    inserted, replaced, (probe,) = written([150, 150, 1500, 1])
+    assert (inserted, replaced, store.unique_count()) == (2, 1, 802)
+    assert "Python" not in probe and "doc:string" not in probe
+    assert written([]) == (0, 0, [])
+
+
+def test_a_snapshot_replaces_all_writers_and_upserts_go_on(spark, store, tmp_path, monkeypatch):
     monkeypatch.setattr(table, "BATCHES_PER_GROUP", 2)
     store.load(documents(spark, [*range(100, 200), "counter"])).load(documents(spark, [199, 200], second=1))
     for number in range(3):
@@ -54,12 +90,13 @@ def test_a_snapshot_replaces_all_writers_and_upserts_go_on(spark, store, monkeyp
     assert store.unique_count() == store.snapshot().unique_count() == 104
     assert stored_texts(store) == texts and before.count() == 105
     assert all("/_snapshots/" in file for file in store.read().inputFiles())
-    assert len(store.get([150]).inputFiles()) == 1
 
     for number in (2, 3, 3, 4):
         store.write(documents(spark, [100, 300 + number], second=2 + number), Batch("job", number))
     assert dict(rows_of(store.get([100, 304, 999]), "doc_id", "doc")) == dict.fromkeys(["100", "304"], '{"text": "v6"}')
     assert store.unique_count() == store.snapshot().unique_count() == store.read().count() - 1 == 106
+    assert spoil_segments_except(next(tmp_path.glob("*/_snapshots/1")), "doc_id", {"150"}) == 1
+    assert rows_of(store.get([150]), "doc_id") == [("150",)] and rows_of(store.get([])) == []
 
 
 def test_an_unfinished_snapshot_is_invisible_and_a_replayed_batch_does_not_find_itself(spark, store, tmp_path):
@@ -68,7 +105,7 @@ def test_an_unfinished_snapshot_is_invisible_and_a_replayed_batch_does_not_find_
     keys = table_of(spark, "doc_id string", [("1",), ("2",)])
     assert rows_of(store.lacking(keys, "doc_id", before=Batch("job", 0))) == [("2",)]
     assert rows_of(store.lacking(keys, "doc_id", before=Batch("job", 1))) == []
-    next(tmp_path.glob("*/_snapshots/*/*/_SUCCESS")).unlink()
+    next(tmp_path.glob("*/_snapshots/*/_SUCCESS")).unlink()
     assert not any("/_snapshots/" in file for file in store.read().inputFiles())
     assert store.snapshot().unique_count() == 2
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -47,12 +48,30 @@ def test_what_was_read_does_not_change(spark, sums):
     assert rows_of(before) == [(1, 5)]
 
 
-def test_full_groups_are_merged_without_changing_the_sums(spark, sums, monkeypatch):
+def test_compaction_changes_no_sum_and_no_write_does_it(spark, sums, monkeypatch):
+    def folders():
+        return len({path.rpartition("/")[0] for path in sums.read().inputFiles()})
+
     monkeypatch.setattr(table, "BATCHES_PER_GROUP", 2)
-    for number in (0, 1, 2, 2, 3, 4, 4, 5, 6):
+    for number in (0, 1, 2, 2, 3, 4):
+        sums.write(table_of(spark, SCHEMA, [(1, 10**number)]), Batch("job", number))
+    assert folders() == 5
+    for number in (4, 4, 5, 6, 7):
         sums.write(table_of(spark, SCHEMA, [(1, 10**number)]), Batch("job", number))
-    assert rows_of(sums.read()) == [(1, 1_111_111)]
-    assert len({path.rpartition("/")[0] for path in sums.read().inputFiles()}) == 3
+        sums.compact()
+    assert (rows_of(sums.read()), folders()) == ([(1, 11_111_111)], 2)
+
+
+def test_compaction_leaves_a_large_fold_alone_and_a_snapshot_does_not(spark, sums, monkeypatch):
+    monkeypatch.setattr(table, "BATCHES_PER_GROUP", 1)
+    sums.write(spark.range(50_000).withColumn("n", F.lit(1)))
+    large = set(sums.snapshot().read().inputFiles())
+    for _ in range(2):
+        sums.write(table_of(spark, SCHEMA, [(1, 1)]))
+        sums.compact()
+    assert len(set(sums.read().inputFiles()) ^ large) == 1
+    assert large.isdisjoint(sums.snapshot().read().inputFiles())
+    assert rows_of(sums.read().where("n > 1")) == [(1, 3)]
 
 
 def test_finding_ignores_the_batch_that_asks(spark, tmp_path):
@@ -80,6 +99,16 @@ def test_settings_are_lent_and_a_chosen_one_is_left_alone(spark):
     assert (spark.conf.get(chosen), spark.conf.get(free, None)) == (before, None)
 
 
+def test_a_lent_setting_lasts_until_its_last_borrower_has_ended(spark):
+    setting = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as first:
+        first.enter_context(defaults(spark, {setting: "5"}))
+        with defaults(spark, {setting: "5"}):
+            first.close()
+            assert spark.conf.get(setting) == "5"
+    assert spark.conf.get(setting, None) is None
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "job"), scratch_folder(spark, "job")
     assert first != second
