@@ -45,7 +45,7 @@ def route_by_topic_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sliding_exclusion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of posts that the filter drops, over five-minute windows that advance each minute."""
     job = SlidingExclusionRate(spark, scratch_folder(spark, "exclusion-rate"))
-    return job.run_once(stream_table(spark, data_dir, "posts")).counts.read()
+    return job.run_once(stream_table(spark, data_dir, "posts")).rates()
 
 
 def keyword_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,55 +4,47 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from postharbor.functions.clock import MICROS_PER_SECOND, MINUTE, micros_between, period_number, period_start
 from postharbor.operators.filters import is_excluded, kept_posts, only_posts
 from postharbor.operators.keyed import top_by_key
-from postharbor.session import with_state_partitions
-from postharbor.storage.table import Batch, Table, keep_latest, roll_up
-from postharbor.streaming.job import UNTIL_STOPPED, TableJob, Trigger
+from postharbor.storage.table import Batch, Table, roll_up
+from postharbor.streaming.job import TableJob
 from postharbor.terms import MUSIC_KEYWORDS
 from postharbor.workspace import cached
 
 
 class WindowCounts(TableJob):
-    """A streaming aggregation whose changed windows are upserted into ``counts`` after each batch.
+    """Adds each batch's counts per window to the table ``counts``.
 
-    The state holds one row per window, a few thousand a day, so it needs no watermark. It also needs
-    few partitions, each of which costs a commit per batch, however large the cluster is.
+    A window leaves memory with the batch that counted into it, so the job's state does not grow however
+    long it runs. A watermark would achieve that too, but would drop a row that comes after its window closed.
+    Here such a row is one more addition.
     """
 
     reads = ("seq", "id", "text", "received_at")
-    output_mode = "update"
-    STATE_PARTITIONS = 4
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
+    def __init__(self, spark: SparkSession, folder: str, window: Column, **counted: Column):
         super().__init__(f"{folder}/checkpoint")
-        self.counts = Table(spark, f"{folder}/counts", schema, keep_latest("window_start", "received"))
+        schema = ", ".join(["window_start timestamp", *(f"{name} bigint" for name in counted)])
+        self.counts = Table(spark, f"{folder}/counts", schema, roll_up("window_start", dict.fromkeys(counted, F.sum)))
+        self._window, self._counted = window, counted
 
-    def start(self, stream: DataFrame, trigger: Trigger = UNTIL_STOPPED) -> StreamingQuery:
-        return super().start(with_state_partitions(stream, self.STATE_PARTITIONS), trigger)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        judged = only_posts(stream).withColumns(self._counted)
+        return judged.select(self._window["start"].alias("window_start"), *self._counted)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        if self.counts.holds(batch):
-            # Spark updates its state only as the rows are computed, so a replay must compute them too.
-            rows.write.format("noop").mode("append").save()
-        else:
-            self.counts.write(rows.withColumn("window_start", F.col("window.start")), batch)
+        self.counts.write(rows, batch)
 
 
 class IntervalCounts(WindowCounts):
     """Counts the posts received in each interval."""
 
     def __init__(self, spark: SparkSession, folder: str, every: str = "30 seconds"):
-        super().__init__(spark, folder, "window_start timestamp, received bigint")
-        self._every = every
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return only_posts(stream).groupBy(F.window("received_at", self._every)).agg(F.count("*").alias("received"))
+        super().__init__(spark, folder, F.window("received_at", every), received=F.lit(True))
 
 
 class SlidingExclusionRate(WindowCounts):
@@ -66,20 +58,12 @@ class SlidingExclusionRate(WindowCounts):
         length: str = "5 minutes",
         every: str = "1 minute",
     ):
-        super().__init__(
-            spark, folder, "window_start timestamp, received bigint, excluded bigint, excluded_share double"
-        )
-        self._is_excluded = is_excluded(keywords)
-        self._window = F.window("received_at", length, every)
+        window = F.window("received_at", length, every)
+        super().__init__(spark, folder, window, received=F.lit(True), excluded=is_excluded(keywords))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            only_posts(stream)
-            .select("received_at", self._is_excluded.alias("is_excluded"))
-            .groupBy(self._window)
-            .agg(F.count("*").alias("received"), F.count_if("is_excluded").alias("excluded"))
-            .withColumn("excluded_share", F.col("excluded") / F.col("received"))
-        )
+    def rates(self) -> DataFrame:
+        """The counts so far, with each window's ``excluded_share``."""
+        return self.counts.read().withColumn("excluded_share", F.col("excluded") / F.col("received"))
 
 
 class AuthorBursts(TableJob):
@@ -133,7 +117,7 @@ class TopHashtags(TableJob):
         super().__init__(f"{folder}/checkpoint")
         self._keywords = tuple(keywords)
         self._seconds = minutes * MINUTE
-        self._uses = Table(spark, f"{folder}/uses", "window_start timestamp, id bigint, tag string")
+        self._uses = Table(spark, f"{folder}/uses", "window_start timestamp, id bigint, tag string", sorted_by=self.USE)
         schema = "window_start timestamp, tag string, posts bigint"
         self._counts = Table(spark, f"{folder}/counts", schema, roll_up(["window_start", "tag"], {"posts": F.sum}))
 

@@ -12,7 +12,7 @@ from postharbor.storage import table
 from postharbor.streaming import first_seen, upserts, validation, windows
 from postharbor.streaming.job import CrashDrill
 from postharbor.streaming.replay import Replay
-from tests.support import assert_same_result, rows_of, run_sql
+from tests.support import assert_same_result, rows_of, run_sql, table_of
 
 # By query: the table that is streamed, the job, and how to read its result.
 JOBS = {
@@ -25,7 +25,7 @@ JOBS = {
     "stream_event_time_counts": ("posts", first_seen.EventTimeCounts, lambda job: job.counts.read()),
     "stream_reply_pairs": ("posts", first_seen.ReplyPairs, lambda job: job.pairs.read()),
     "interval_counts": ("posts", windows.IntervalCounts, lambda job: job.counts.read()),
-    "stream_sliding_exclusion_rate": ("posts", windows.SlidingExclusionRate, lambda job: job.counts.read()),
+    "stream_sliding_exclusion_rate": ("posts", windows.SlidingExclusionRate, lambda job: job.rates()),
     "stream_author_bursts": ("posts", windows.AuthorBursts, lambda job: job.bursts()),
     "stream_top_hashtags": ("posts", windows.TopHashtags, lambda job: job.top()),
     "parse_landed_lines": ("landed_lines", validation.LineParser, lambda job: job.lines.read().drop("version")),
@@ -76,11 +76,18 @@ def test_the_drill_leaves_its_batch_written_but_not_committed(spark, odd_capture
     assert not (tmp_path / "checkpoint/commits/0").exists()
 
 
-def test_window_counts_keep_their_own_state_partitions(spark, odd_capture, tmp_path):
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    job = windows.IntervalCounts(spark, str(tmp_path)).run_once(stream_table(spark, odd_capture, "posts"))
-    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == job.STATE_PARTITIONS != int(before)
-    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+def test_window_counts_keep_no_closed_window_and_still_count_a_very_late_row(spark, tmp_path):
+    days = [(day, day * 86_400 + second) for day in range(4) for second in (0, 29, 30)] + [(4, 1)]
+    rows = table_of(spark, "seq int, second int", days).withColumns(
+        {"id": F.lit(1), "text": F.lit(""), "received_at": F.timestamp_seconds("second")}
+    )
+    job, replay = windows.IntervalCounts(spark, str(tmp_path)), Replay(rows, F.col("seq"), deliveries=5)
+    query = job.start(replay.stream(), {"processingTime": "0 seconds"})
+    replay.feed(query)
+    assert [state for progress in query.recentProgress for state in progress.stateOperators] == []
+    assert [job.counts.written_by(table.Batch(str(query.id), day)).count() for day in range(5)] == [2, 2, 2, 2, 1]
+    counts = dict(job.counts.read().select(F.unix_seconds("window_start"), "received").collect())
+    assert counts == {day * 86_400 + start: n for day in range(4) for start, n in [(0, 2), (30, 1)]} | {0: 3}
 
 
 def test_side_tables_hold_what_the_counts_say(spark, odd_capture, tmp_path):
