@@ -17,6 +17,7 @@ from postharbor.functions.variants import as_string
 STANDARD_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 POST_FIELDS = ("id: bigint", "text: string")
 SEAL = "_seal"
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def with_object(rows: DataFrame, column: str, *fields: str) -> DataFrame:

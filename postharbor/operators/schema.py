@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -19,13 +17,19 @@ from pyspark.sql.types import (
 )
 
 from postharbor.functions.variants import json_kind
-from postharbor.operators.parsing import with_members, with_object
+from postharbor.operators.combine import stack
+from postharbor.operators.parsing import JSON_STRING, with_members, with_object
 from postharbor.sources.tables import LINE_KEY
+from postharbor.workspace import stage
 
 # A path is a list of steps: a dot and a key, or the step into an array's elements.
 ELEMENTS = "[]"
-# All up to the next number outside a string that is not an integer, as group 1, and then that number.
-NEXT_FRACTION = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d]++|\d++(?![.eE]))*+)\d[\d.eE+-]*+'
+# All up to the next string that is not a key, as group 1, and then that string.
+NEXT_TEXT = rf'\G((?:[^"]++|{JSON_STRING}(?=\s*+:))*+){JSON_STRING}'
+# The same for the next number, unless it is an integer that may exceed 64 bits. Group 2 marks a fraction.
+LARGE_INTEGER = r"(?:9\d{18}|\d{20,}+)(?![\d.eE])"
+NEXT_NUMBER = rf'\G((?:{JSON_STRING}|[^"\d]++|{LARGE_INTEGER})*+)\d++([.eE]?)[\d.eE+-]*+'
+LEVELS_PER_PASS = 6
 NUMBER_TYPES = ("bigint", "decimal", "double")
 SCALAR_TYPES = {
     "boolean": BooleanType(),
@@ -43,8 +47,7 @@ def field_types(lines: DataFrame) -> DataFrame:
     Objects that never hold a field are left out. ``steps`` is the path taken apart.
     """
     fields = (
-        _one_line_per_shape(lines)
-        .select(F.inline(_fields_in("line")))
+        _values(outlines(lines))
         .groupBy("steps")
         .agg(F.array_remove(F.collect_set("kind"), "null").alias("kinds"), F.bool_or("filled").alias("filled"))
         .withColumn("data_type", _common_type(F.col("kinds")))
@@ -61,10 +64,16 @@ def field_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def infer_schema(lines: DataFrame) -> StructType:
-    """The schema under which a JSON stream reads these lines, with fields sorted by name."""
+def infer_schema(lines: DataFrame, max_fields: int = 100_000) -> StructType:
+    """The schema under which a JSON stream reads these lines, with fields sorted by name.
+
+    More than ``max_fields`` paths, as when keys are data, are an error. ``field_types`` takes any number.
+    """
+    fields = field_types(lines).select("steps", "data_type").orderBy("steps").take(max_fields + 1)
+    if len(fields) > max_fields:
+        raise ValueError(f"the lines have more than {max_fields} field paths")
     below: dict[tuple, list] = {}
-    for steps, data_type in field_types(lines).select("steps", "data_type").orderBy("steps").collect():
+    for steps, data_type in fields:
         below.setdefault(tuple(steps[:-1]), []).append((tuple(steps), data_type))
 
     def build(steps: tuple, data_type: str) -> DataType:
@@ -78,40 +87,60 @@ def infer_schema(lines: DataFrame) -> StructType:
     return build((), "struct")
 
 
-def _one_line_per_shape(lines: DataFrame) -> DataFrame:
-    """Reduce the lines, in the JVM, to one example of each combination of fields and types.
+def outlines(lines: DataFrame) -> DataFrame:
+    """The distinct JSON objects among the lines, as ``inside``, once texts are emptied and numbers made alike."""
+    without_texts = F.regexp_replace("line", NEXT_TEXT, '$1""')
+    objects = with_object(lines.select("line"), "line", "id: string").where(F.col("json").isNotNull())
+    return objects.select(F.regexp_replace(without_texts, NEXT_NUMBER, r"$1\1$2\0").alias("inside")).distinct()
 
-    Spark's type of a line does not tell 1.0 or 1e30 from a long integer, so every number with a fraction
-    or an exponent is first made 0.5. A double then means an integer of over 38 digits, and only such
-    lines stand for themselves.
-    """
-    shape, plain_fractions = F.col("shape"), F.regexp_replace("line", NEXT_FRACTION, "$10.5")
-    return (
-        with_object(lines.select("line"), "line", "id: string")
-        .where(F.col("json").isNotNull())
-        .withColumn("shape", F.schema_of_variant(F.try_parse_json(plain_fractions)))
-        .groupBy(F.when(~shape.contains("DOUBLE"), shape).otherwise(F.col("line")))
-        .agg(F.min("line").alias("line"))
-    )
 
+def _values(outlined: DataFrame) -> DataFrame:
+    """The ``steps`` to every value, its ``kind``, and whether it is ``filled``.
+
+    A pass opens several levels of containers, and what is still closed after it waits for the next.
+    """
+    members, opened = _members(), F.array(F.struct("steps", "kind", "filled", F.lit(None).alias("inside")))
+    and_members = F.when(F.col("inside").isNull(), opened).otherwise(F.concat(opened, members))
+    found, closed = [], outlined.withColumn("steps", F.array().cast("array<string>"))
+    while not found or not closed.isEmpty():
+        values = closed.select(F.inline(members))
+        for _ in range(LEVELS_PER_PASS - 1):
+            values = values.select(F.inline(and_members))
+        found.append(stage(values.distinct(), "fields"))
+        closed = found[-1].where(F.col("inside").isNotNull())
+    return stack(*found)
+
+
+def _members() -> Column:
+    """The values directly ``inside`` an outline. Unlike a variant, a map of texts takes a repeated key."""
+
+    def value(step: Column, json: Column) -> Column:
+        is_container = F.left(json, F.lit(1)).isin("{", "[")
+        return F.struct(
+            F.array_append("steps", step).alias("steps"),
+            _kind(json).alias("kind"),
+            F.coalesce(is_container & (json != "{}"), F.lit(False)).alias("filled"),
+            F.when(json == "[]", "[null]").when(is_container, json).alias("inside"),
+        )
 
-def _fields_in(line: str) -> Column:
-    """Every path in a JSON object, the kind of value found there, and whether that has content."""
-    kinds = {type(None): "null", bool: "boolean", str: "string", float: "double", list: "array", dict: "struct"}
+    members = F.map_entries(F.from_json("inside", "map<string, string>"))
+    of_object = F.transform(members, lambda member: value(F.concat(F.lit("."), member["key"]), member["value"]))
+    of_array = F.transform(F.from_json("inside", "array<string>"), lambda element: value(F.lit(ELEMENTS), element))
+    return F.when(F.col("inside").startswith("["), of_array).otherwise(of_object)
 
-    def fields(text: str) -> list[tuple]:
-        found, pending = set(), [((), json.loads(text))]
-        while pending:
-            steps, value = pending.pop()
-            if isinstance(value, dict):
-                pending += [((*steps, f".{key}"), member) for key, member in value.items()]
-            elif isinstance(value, list):
-                pending += [((*steps, ELEMENTS), element) for element in value or [None]]
-            kind = kinds.get(type(value)) or ("bigint" if -(2**63) <= value < 2**63 else "decimal")
-            found.add((steps, kind, kind == "array" or (kind == "struct" and bool(value))))
-        return [(list(steps), kind, filled) for steps, kind, filled in found if steps]
 
-    return F.udf(fields, "array<struct<steps: array<string>, kind: string, filled: boolean>>", useArrow=True)(line)
+def _kind(json: Column) -> Column:
+    first = F.left(json, F.lit(1))
+    return (
+        F.when(json.isNull(), "null")
+        .when(first == "", "string")
+        .when(first == "{", "struct")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .when(json.rlike("[.eE]"), "double")
+        .when(json.try_cast("bigint").isNull(), "decimal")
+        .otherwise("bigint")
+    )
 
 
 def _common_type(kinds: Column) -> Column:

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import json
+import random
+
+import pytest
+
 from postharbor.operators import schema as inference
 from postharbor.operators.schema import field_types, infer_schema
 from postharbor.sources.landing import LandingFolder
 from postharbor.streaming.job import append_to_parquet
-from tests.support import capture, land, rows_of, table_of
+from postharbor.workspace import stage
+from tests.support import capture, land, plan_of, rows_of, table_of
 
 
 def test_types_widen_or_fall_back_to_string(spark):
@@ -52,10 +58,40 @@ def test_the_schema_is_the_one_spark_infers_and_a_stream_accepts_it(spark, tmp_p
     )
 
 
-def test_lines_with_doubles_are_reduced_to_their_shapes_before_python_sees_them(spark):
+def test_lines_that_differ_only_in_their_values_are_walked_once(spark):
     numbers = [f"{at}.0" for at in range(50)] + [f"-{at}e30" for at in range(50)]
     lines = [f'{{"id":{at},"a\\"1.5":"2.5 \\\\","x":[{number}]}}' for at, number in enumerate(numbers)]
     lines = table_of(spark, "line string", [(line,) for line in [*lines, '{"y":1.0}', '{"y":%d}' % 10**20]])
-    assert inference._one_line_per_shape(lines).count() == 3
+    assert inference.outlines(lines).count() == 4
     expected = [('a"1.5', "string"), ("id", "bigint"), ("x", "array"), ("x[]", "double"), ("y", "double")]
     assert sorted(rows_of(inference.field_types(lines), "path", "data_type")) == expected
+
+
+def plain_types(values, path=""):
+    """The type of each path at and below some values, by recursion over the parsed JSON."""
+    names = {bool: "boolean", str: "string", float: "double", list: "array", dict: "struct"}
+    values = [value for value in values if value is not None]
+    kinds = {names.get(type(value)) or ("bigint" if -(2**63) <= value < 2**63 else "decimal") for value in values}
+    kind = max(kinds) if len(kinds) == 1 or kinds and kinds <= {"bigint", "decimal", "double"} else "string"
+    below = plain_types([element for value in values for element in value], f"{path}[]") if kind == "array" else {}
+    for key in {key for value in values for key in value} if kind == "struct" else ():
+        below |= plain_types([value.get(key) for value in values], f"{path}.{key}")
+    return below if not path or kind == "struct" and not any(values) else below | {path[1:]: kind}
+
+
+def test_lines_that_all_have_a_shape_of_their_own_are_walked_without_python(spark, monkeypatch):
+    def value(depth):
+        scalars = [None, True, "", 'a": {"1', "7", 0, -(2**63), 2**63 - 1, 2**63, -(10**40), 1.0, 1e30, {}, []]
+        below = [value(depth - 1) for _ in range(draw.randrange(3) if depth else 0)]
+        keys = draw.sample(["DOUBLE", "1.5", 'q"', "", "é"], len(below))
+        return draw.choice([draw.choice(scalars), below, dict(zip(keys, below))])
+
+    draw, plans, deep = random.Random(1), [], json.loads('{"a":[' * 9 + "1" + "]}" * 9)
+    objects = [{f"own{at}": value(4), f"shared{at // 2}": value(2)} for at in range(400)] + [deep, {}]
+    texts = [json.dumps(one, indent=draw.choice([None, 1])) for one in objects]
+    lines = table_of(spark, "line string", [(text.replace("{}", "{ }").replace("[]", "[ ]"),) for text in texts])
+    monkeypatch.setattr(inference, "stage", lambda rows, purpose: plans.append(plan_of(rows)) or stage(rows, purpose))
+    assert dict(rows_of(field_types(lines), "path", "data_type")) == plain_types(objects)
+    assert len(plans) == 3 and not any("Python" in plan for plan in plans)
+    with pytest.raises(ValueError, match="more than 100 field paths"):
+        infer_schema(lines.limit(200), max_fields=100)
