@@ -9,13 +9,13 @@ from postharbor.functions.clock import FILE_NAME_PATTERN
 from postharbor.operators.counters import settled_batches
 from postharbor.operators.filters import only_posts, track
 from postharbor.operators.parsing import classify_lines, parse_feed, parse_posts, trim_payloads
-from postharbor.sources.landing import LandingFolder, NumberedLanding
+from postharbor.sources.landing import LandingFolder, PublishedLanding
 from postharbor.sources.tables import read_table, stream_table
 from postharbor.storage.documents import DocumentStore
 from postharbor.storage.ledger import Ledger
 from postharbor.streaming.collector import Collector, RollingCollector
 from postharbor.streaming.ingest import Ingest
-from postharbor.streaming.replay import replay_in_order
+from postharbor.streaming.replay import Replay, replay_in_order
 from postharbor.streaming.upserts import DeleteAwareIngest
 from postharbor.workspace import scratch_folder
 
@@ -49,7 +49,7 @@ def track_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_feed_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the collector over the feed and read back each landed line with its minute of arrival."""
     folder = scratch_folder(spark, "collect")
-    collector = Collector(LandingFolder(spark, f"{folder}/landing"), f"{folder}/checkpoint")
+    collector = Collector(PublishedLanding(spark, f"{folder}/landing"), f"{folder}/checkpoint")
     collector.run_once(stream_table(spark, data_dir, "feed_messages"))
     return collector.landing.read().select(_minute(), "line")
 
@@ -75,7 +75,7 @@ def collect_across_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "collect")
     feed = read_table(spark, data_dir, "feed_messages")
     ledger = Ledger(spark, f"{folder}/ledger").open_with(settled_batches(read_table(spark, data_dir, "counter_ledger")))
-    landing = LandingFolder(spark, f"{folder}/landing")
+    landing = PublishedLanding(spark, f"{folder}/landing")
     replay_in_order(Collector(landing, f"{folder}/checkpoint", ledger=ledger), feed)
     return ledger.by_session(feed)
 
@@ -86,9 +86,10 @@ def feed_to_store_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     The three headline counters are written to ``report`` beside the store.
     """
     folder = scratch_folder(spark, "end-to-end")
-    landing = NumberedLanding(spark, f"{folder}/landing")
+    landing = LandingFolder(spark, f"{folder}/landing")
     ledger, store = Ledger(spark, f"{folder}/ledger"), DocumentStore(spark, f"{folder}/store")
-    Collector(landing, f"{folder}/collector", ledger=ledger).run_once(stream_table(spark, data_dir, "feed_messages"))
+    feed = Replay.in_order(read_table(spark, data_dir, "feed_messages"), at_least=1)
+    feed.through(Collector(landing, f"{folder}/collector", ledger=ledger))
     Ingest(store, f"{folder}/ingest").run_once(landing.stream())
     ledger.progress(store.unique_count()).write.json(f"{folder}/report")
     return parse_posts(store.read(), column="doc").select("doc_id", "text", _minute())

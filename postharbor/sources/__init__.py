@@ -1 +1,7 @@
-"""Where rows come from: captured tables and the landing folder."""
+"""Where lines and tables come from. Task code of this package travels with the jobs."""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,9 +12,10 @@ from pyspark.sql.types import StructType
 
 from postharbor.functions.clock import minute_file_name, minute_label
 from postharbor.operators.ordered import SLICE, with_running_sums
-from postharbor.operators.parsing import parse_as
+from postharbor.operators.parsing import parse_as, with_object
 from postharbor.session import listing_by_cores, writing_by_cores
 from postharbor.sources.folders import Folder, escape_glob
+from postharbor.sources.notes import PUBLISHED, Notes, PublishedLines, visible_files
 from postharbor.sources.tables import file_stream
 
 VERSION_TYPE = "struct<file_name: string, batch: bigint, part: bigint, offset: bigint, row: bigint>"
@@ -46,14 +47,13 @@ class LandingFolder:
         Parts are consecutive stretches of a minute in the order of ``seq``, so a quiet minute gets one
         and a busy one is shared by many tasks. The batch appears all at once, by one rename.
         """
-        if self.folder.has(finished := f"batch={batch}"):
-            return
-        unfinished, order = f"{UNFINISHED}/{uuid.uuid4().hex}", ("minute", "seq")
-        rows = posts.withColumn("minute", minute_label("received_at")).repartitionByRange(*order)
-        writer = rows.sortWithinPartitions(*order).select(*self.FILE_COLUMNS, "minute").write.partitionBy("minute")
-        with writing_by_cores(self.spark):
-            writer.save(f"{self.folder.path}/{unfinished}", self.FORMAT, maxRecordsPerFile=0)
-        self.folder.rename(unfinished, finished)
+        if not self.folder.has(finished := f"batch={batch}"):
+            self._write_parts(posts, unfinished := f"{UNFINISHED}/{uuid.uuid4().hex}")
+            self.folder.rename(unfinished, finished)
+
+    def has_writer(self) -> bool:
+        """Whether a collector has begun to write here."""
+        return self.folder.has(UNFINISHED) or self.folder.has(PUBLISHED)
 
     def read(self, paths: Sequence[str] | None = None) -> DataFrame:
         """All landed lines, or those of some of the paths that :meth:`files` returned."""
@@ -79,12 +79,26 @@ class LandingFolder:
 
     def files(self) -> DataFrame:
         """The ``path`` of each finished part that is not empty, and the ``file_name`` that it belongs to."""
+        self._check_layout()
         with listing_by_cores(self.spark):
             listing = self.spark.read.load(escape_glob(self.folder.path), "binaryFile", recursiveFileLookup=True)
         uri = F.col("_metadata.file_path")
         return listing.select(_file_name(uri).alias("file_name"), _unescape(uri).alias("path"))
 
+    def _write_parts(self, posts: DataFrame, name: str) -> None:
+        order = ("minute", "seq")
+        rows = posts.withColumn("minute", minute_label("received_at")).repartitionByRange(*order)
+        writer = rows.sortWithinPartitions(*order).select(*self.FILE_COLUMNS, "minute").write.partitionBy("minute")
+        with writing_by_cores(self.spark):
+            writer.save(f"{self.folder.path}/{name}", self.FORMAT, maxRecordsPerFile=0)
+
+    def _check_layout(self) -> None:
+        """Each layout's files are hidden from the other's readers, which would wait for ever without a word."""
+        if self.folder.has(PUBLISHED):
+            raise ValueError(f"{self.folder.path} is a published landing folder")
+
     def _load(self, reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
+        self._check_layout()
         with listing_by_cores(self.spark):
             return reader.load(path, self.FORMAT, _schema(self.FILE_COLUMNS), lineSep="\n", recursiveFileLookup=True)
 
@@ -111,6 +125,63 @@ class LandingFolder:
         ).cast(VERSION_TYPE)
 
 
+class PublishedLanding(LandingFolder):
+    """A landing folder of text files that count once a numbered note names them; see ``notes``.
+
+    Use this layout on an object store, and for jobs that run for months. No reader sees part of a batch
+    though nothing is renamed, and a trigger costs as much as the new files, however many there are and
+    however old. The folder has one writer: a collector, or the job that ships another collector's files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.notes = Notes(self.folder.uri)
+
+    def land(self, posts: DataFrame, batch: int) -> None:
+        """Land a batch in parts as any landing folder does, and publish them by the note of the same number."""
+        if batch > len(self.notes):
+            raise ValueError(f"{self.folder.path} lacks the batches before number {batch}")
+        if batch == len(self.notes):
+            self._write_parts(posts, name := f"{PUBLISHED}/files/{uuid.uuid4().hex}/batch={batch}")
+            self.notes.append(visible_files(self.notes.folder, name, recursive=True))
+
+    def record(self) -> DataFrame:
+        """Each published file: its ``file_name``, the number of its ``note``, and its ``path`` within the folder."""
+        notes = [escape_glob(f"{self.folder.path}/{PUBLISHED}/notes")] if len(self.notes) else []
+        texts = self._load(self.spark.read, notes).select("line", "_metadata.file_name")
+        number = F.substring_index("file_name", "-", 1).cast("bigint").alias("note")
+        named = with_object(texts, "line", "files: array<struct<path: string>>").select(number, F.inline("json.files"))
+        as_in_a_uri = F.replace("path", F.lit("%"), F.lit("%25"))
+        return named.select(_file_name(as_in_a_uri).alias("file_name"), "note", "path")
+
+    def files(self) -> DataFrame:
+        """The ``path`` of each published part, and the ``file_name`` that it belongs to."""
+        return self.record().select("file_name", F.concat(F.lit(f"{self.folder.path}/"), "path").alias("path"))
+
+    def read(self, paths: Sequence[str] | None = None) -> DataFrame:
+        return super().read([row.path for row in self.files().collect()] if paths is None else paths)
+
+    def stream(self, max_files: int | None = None) -> DataFrame:
+        """The lines of each new note's files. A batch takes all of those; ``CatchUp`` takes a backlog in parts."""
+        if max_files is not None:
+            raise ValueError("a stream of published files takes whole notes, not a number of files")
+        self._check_layout()
+        self.spark.dataSource.register(PublishedLines)
+        options = {"uri": self.folder.uri, "cores": self.spark.sparkContext.defaultParallelism}
+        file = F.struct(
+            "file_path",
+            F.substring_index("file_path", "/", -1).alias("file_name"),
+            "file_block_start",
+            F.timestamp_millis("published_ms").alias("file_modification_time"),
+        )
+        lines = self.spark.readStream.load(format=PublishedLines.name(), **options)
+        return self._lines(lines.select(F.col("line").cast("string"), file.alias("_metadata")))
+
+    def _check_layout(self) -> None:
+        if self.folder.names():
+            raise ValueError(f"{self.folder.path} holds files that were not published; ship them to a new folder")
+
+
 class NumberedLanding(LandingFolder):
     """A landing folder of Parquet files that keep the feed's ``seq`` beside each raw line.
 

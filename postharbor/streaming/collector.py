@@ -52,7 +52,7 @@ class Collector(TableJob):
 
     def start(self, stream: DataFrame, trigger: Trigger = UNTIL_STOPPED) -> StreamingQuery:
         # Landed batches and minutes are known by name. A new checkpoint's would pass for landed already.
-        if not Folder(stream.sparkSession, self.checkpoint).has("offsets") and self.landing.folder.has(UNFINISHED):
+        if not Folder(stream.sparkSession, self.checkpoint).has("offsets") and self.landing.has_writer():
             raise ValueError(f"{self.landing.folder.path} was written under another checkpoint than {self.checkpoint}")
         return super().start(stream, trigger)
 

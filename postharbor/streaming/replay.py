@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postharbor.functions.arrays import leading_count
 from postharbor.functions.constants import constant_array
 from postharbor.session import writing_by_cores
 from postharbor.sources.folders import Folder
-from postharbor.sources.landing import LandingFolder
+from postharbor.sources.landing import LandingFolder, PublishedLanding
+from postharbor.sources.notes import PUBLISHED, visible_files
 from postharbor.sources.tables import LINE_KEY, distinct_lines, file_stream
 from postharbor.streaming.job import Job
 from postharbor.workspace import scratch_folder
@@ -25,7 +27,6 @@ from postharbor.workspace import scratch_folder
 AnyJob = TypeVar("AnyJob", bound=Job)
 
 DELIVERY_ROWS_PER_CORE = 5_000_000
-MAX_DELIVERIES = 1000
 
 
 class Replay:
@@ -45,13 +46,13 @@ class Replay:
     @classmethod
     def in_order(cls, rows: DataFrame, at_least: int = 2, order_by: str = "seq") -> Replay:
         """Cut the rows into consecutive stretches, more of them where one would not fit a batch."""
-        shares = constant_array([step / MAX_DELIVERIES for step in range(MAX_DELIVERIES)], "array<double>")
-        count, quantiles = rows.agg(F.count("*"), F.percentile_approx(order_by, shares, MAX_DELIVERIES)).first()
         batch_rows = DELIVERY_ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-        deliveries = min(max(at_least, count // batch_rows + 1), MAX_DELIVERIES)
-        borders = [quantiles[step * MAX_DELIVERIES // deliveries] for step in range(1, deliveries)] if count else []
-        passed = F.filter(constant_array(borders, "array<bigint>"), lambda border: border < F.col(order_by))
-        return cls(rows, F.size(passed), deliveries)
+        deliveries, borders = max(at_least, rows.count() // batch_rows + 1), []
+        if deliveries > 1:
+            shares = constant_array([step / deliveries for step in range(1, deliveries)], "array<double>")
+            borders = rows.agg(F.percentile_approx(order_by, shares, 100 * deliveries)).first()[0] or []
+        passed = leading_count(constant_array(borders, "array<bigint>"), lambda border: border < F.col(order_by))
+        return cls(rows, passed, deliveries)
 
     @staticmethod
     def name_of(delivery: int) -> str:
@@ -117,11 +118,11 @@ class LineReplay(Replay):
 
     @classmethod
     def by_hour(cls, lines: DataFrame) -> LineReplay:
-        """One delivery for each hour that has files. Hours beyond ``MAX_DELIVERIES`` share the last."""
+        """One delivery for each hour that has files."""
         hour = F.substring("file_name", 1, len("posts_yyyy-MM-dd-HH"))
-        hours = lines.select(hour.alias("hour")).distinct().orderBy("hour").limit(MAX_DELIVERIES).collect()
-        borders = constant_array([row.hour for row in hours[1:]], "array<string>")
-        return cls(lines, F.size(F.filter(borders, lambda border: border <= hour)), max(len(hours), 1))
+        hours = sorted(lines.agg(F.collect_set(hour)).first()[0])
+        passed = leading_count(constant_array(hours, "array<string>"), lambda border: border < hour)
+        return cls(lines, passed, max(len(hours), 1))
 
     def landing(self) -> LandingFolder:
         """The folder in which the deliveries arrive."""
@@ -135,6 +136,26 @@ class LineReplay(Replay):
         _write_lines(rows, "delivery", path)
 
 
+class ClosingFiles:
+    """Landed lines as the plain files that they were taken from, which close into the folder ``path`` on request."""
+
+    def __init__(self, lines: DataFrame):
+        self._folder = Folder(lines.sparkSession, scratch_folder(lines.sparkSession, "collector"))
+        self.path = self._folder.path
+        in_order = lines.withColumn("file", F.hex("file_name")).repartition("file").dropDuplicates(["file", "line_no"])
+        writer = in_order.sortWithinPartitions("file", "line_no").select("file", "line").write.partitionBy("file")
+        with writing_by_cores(lines.sparkSession):
+            writer.option("maxRecordsPerFile", 0).text(f"{self.path}/_open")
+
+    def close(self, files: DataFrame) -> None:
+        """Close the files with these values of ``file_name``. One that has no lines is empty."""
+        for (name,) in files.select("file_name").toLocalIterator():
+            if parts := self._folder.names(folder := f"_open/file={name.encode().hex().upper()}"):
+                self._folder.rename(f"{folder}/{parts[0]}", name)
+            else:
+                self._folder.publish(name, "")
+
+
 def replay_in_order(job: AnyJob, rows: DataFrame) -> AnyJob:
     """Take rows through a job in ``seq`` order, with a restart between batches. Only what it reads is copied."""
     return Replay.in_order(rows.select(*job.reads)).through(job)
@@ -146,6 +167,14 @@ def restore_files(lines: DataFrame, path: str) -> LandingFolder:
     return LandingFolder(lines.sparkSession, path)
 
 
+def publish_lines(lines: DataFrame, path: str) -> PublishedLanding:
+    """Write landed lines in order, in parts of even size, into a new landing folder, and publish them by one note."""
+    landing, name = PublishedLanding(lines.sparkSession, path), f"{PUBLISHED}/files"
+    _write_lines(lines.withColumn("delivery", F.lit(0)), "delivery", f"{landing.folder.path}/{name}")
+    landing.notes.append(visible_files(landing.notes.folder, name, recursive=True))
+    return landing
+
+
 def _write_lines(lines: DataFrame, folder_by: str, path: str) -> None:
     order = dict.fromkeys([folder_by, *LINE_KEY])
     in_order = distinct_lines(lines).repartitionByRange(*LINE_KEY).sortWithinPartitions(*order)

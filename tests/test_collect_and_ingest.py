@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -17,12 +18,14 @@ from postharbor.operators.counters import progress_report
 from postharbor.sources.folders import Folder
 from postharbor.sources.landing import LandingFolder, NumberedLanding
 from postharbor.sources.tables import file_stream
+from postharbor.storage import table
 from postharbor.storage.documents import DocumentStore
 from postharbor.storage.ledger import Ledger
 from postharbor.streaming.collector import FEED_SCHEMA, Collector, RollingCollector
 from postharbor.streaming.health import HealthMonitor
 from postharbor.streaming.ingest import CatchUp, Ingest, JournaledIngest
 from postharbor.streaming.job import ONCE, CrashDrill
+from postharbor.streaming.replay import LineReplay
 from postharbor.streaming.validation import LineParser
 from tests.support import land, post, rows_of, stored_texts, table_of
 
@@ -375,3 +378,26 @@ def test_health_records_each_batch_and_warns_of_overruns(spark, tmp_path, landin
         for delay, rate in rows_of(batches, "file_to_store_ms", "lines_per_second")
     )
     assert ("batch 2 took" in caplog.text) == overran
+
+
+def test_every_hour_is_a_delivery_of_its_own_however_many_there_are(spark):
+    names = [f"posts_{NOON + timedelta(hours=hour):%Y-%m-%d-%H%M}.log" for hour in range(1001)]
+    lines = table_of(spark, "file_name string, line_no bigint, line string", [(name, 1, name) for name in names])
+    replay = LineReplay.by_hour(lines)
+    assert len(list(replay)) == len(replay.landing().folder.names()) == 1001
+
+
+def test_a_running_job_has_its_store_compacted_beside_it(tmp_path, landing, ingest, monkeypatch):
+    monkeypatch.setattr(table, "BATCHES_PER_GROUP", 2)
+    for name, lines in FILES.items():
+        land(tmp_path / "landing", name, lines)
+    query = ingest.start(landing.stream(max_files=1))
+    with ThreadPoolExecutor(max_workers=1) as beside:
+        upkeep = beside.submit(ingest.attend, query, every_seconds=1)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        upkeep.result()
+    assert any("/_snapshots/" in file for file in ingest.store.read().inputFiles())
+    assert (stored_texts(ingest.store), ingest.store.unique_count()) == (FINAL_TEXTS, 3)
