@@ -1,4 +1,4 @@
-"""One row per key, documents addressed by key, and layouts that keep a key together."""
+"""One row per key, and documents addressed by key."""
 
 from __future__ import annotations
 
@@ -66,10 +66,3 @@ def to_documents(rows: DataFrame, key: str = "id", keep: Columns = ()) -> DataFr
         F.col(key).cast("string").alias("doc_id"),
         F.to_json(F.struct(*[rows[name] for name in rows.columns]), EXACT_TIMES).alias("doc"),
     )
-
-
-def with_shard(rows: DataFrame, shards: int, key: str = "id") -> DataFrame:
-    """Add ``shard``, a number below ``shards`` that depends on the key alone."""
-    if shards < 1:
-        raise ValueError("shards must be at least 1")
-    return rows.withColumn("shard", F.pmod(F.xxhash64(key), F.lit(shards)).cast("int"))

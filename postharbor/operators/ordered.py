@@ -22,13 +22,14 @@ SLICE = "_slice"
 def slice_hot_keys(rows: DataFrame, key: str, order_by: str) -> DataFrame:
     """Add a ``SLICE`` that cuts hot keys at the quantiles of a numeric order column."""
     hot = HotKeys.of(rows, key)
-    if not hot.values:
+    if not hot.splits:
         return rows.withColumn(SLICE, F.lit(None).cast("double"))
     shares = [step / hot.splits for step in range(hot.splits)]
-    borders = rows.where(hot.hold(key)).approxQuantile(order_by, shares, 0.25 / hot.splits)
-    splits = [float("-inf"), *sorted(set(borders)), float("inf")]
+    rows, is_hot = hot.with_pieces(rows, key), F.col("_pieces") > 1
+    borders = rows.where(is_hot).approxQuantile(order_by, shares, 0.25 / hot.splits)
+    splits = [float("-inf"), *sorted(set(borders or [0.0])), float("inf")]
     sliced = Bucketizer(splits=splits, inputCol=order_by, outputCol=SLICE).transform(rows)
-    return sliced.withColumn(SLICE, F.when(hot.hold(key), F.col(SLICE)))
+    return sliced.withColumn(SLICE, F.when(is_hot, F.col(SLICE))).drop("_pieces")
 
 
 def with_previous(rows: DataFrame, key: Columns, order_by: Columns, value: Column, name: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from postharbor.functions.clock import MINUTE, file_minute, floor_div, minute_label, period_start, utc_day, utc_hour
 from postharbor.functions.variants import as_string, entry_texts
-from postharbor.operators.keyed import with_shard
 from postharbor.operators.parsing import parse_lines
 from postharbor.sources.folders import Folder, escape_glob
 from postharbor.sources.tables import LINE_KEY, distinct_lines
@@ -123,13 +122,3 @@ def verify_counts(expected: DataFrame, compacted: DataFrame) -> None:
     wrong = balance.groupBy("period").agg(F.sum("count").alias("missing")).where(F.col("missing") != 0).first()
     if wrong:
         raise ValueError(f"compacted period {wrong.period} is off by {wrong.missing} lines")
-
-
-def write_shards(rows: DataFrame, path: str, shards: int, key: str = "id") -> DataFrame:
-    """Write rows to a new path in folders by shard, all rows of a key in one, and read them back.
-
-    A shard is a folder, not a task: large ones, such as that of a viral post, get several files.
-    """
-    sharded = with_shard(rows, shards, key)
-    sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
-    return rows.sparkSession.read.schema(sharded.schema).parquet(path)

@@ -9,14 +9,17 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from postharbor.operators.keyed import latest_by_key, with_shard
+from postharbor.operators import skew
+from postharbor.operators.keyed import latest_by_key
 from postharbor.operators.ordered import SLICE, slice_hot_keys, with_previous, with_running_sums
 from postharbor.operators.skew import HotKeys, join_many_to_one
 from postharbor.plans.ingestion.queries import keyed_documents, shard_by_post_id
-from tests.support import rows_of, table_of
+from postharbor.storage.shards import ShardedTable
+from tests.support import plan_of, rows_of, table_of
 
 
 def without_nulls(value):
@@ -46,17 +49,32 @@ def test_the_latest_row_is_taken_whole(spark):
 def test_sharding_keeps_all_rows_and_each_id_together(spark, odd_capture):
     sharded = rows_of(shard_by_post_id(spark, odd_capture))
     posts = spark.read.parquet(f"{odd_capture}/posts.parquet")
-    assert sharded == rows_of(with_shard(posts.repartition(5), 32), "seq", "id", "shard")
+    assert sharded == rows_of(posts.withColumn("shard", F.pmod(F.hash("id"), F.lit(32))), "seq", "id", "shard")
     assert len({(post_id, shard) for _, post_id, shard in sharded}) == len({post_id for _, post_id, _ in sharded})
 
 
-def test_ids_that_share_their_low_bits_still_spread(spark):
+def test_ids_that_share_their_low_bits_still_spread(spark, tmp_path):
     ids = spark.range(10_000).select((F.col("id") * 4096 + 2**60).alias("id"))
-    sizes = dict(rows_of(with_shard(ids, 32).groupBy("shard").count()))
+    sizes = dict(rows_of(ShardedTable(spark, str(tmp_path)).append(ids, 32).by_shard().groupBy("shard").count()))
     assert set(sizes) == set(range(32))
     assert max(sizes.values()) < 1.5 * 10_000 / 32
 
 
+def test_the_latest_rows_and_joins_of_sharded_tables_need_no_exchange(spark, tmp_path, as_if_large):
+    path, schema = str(tmp_path / "posts' 100%"), "id bigint, seq int"
+    for rows in ([(1, 1), (2, 2), (None, 3)], [(1, 4), (3, 5)]):
+        ShardedTable(spark, path).append(table_of(spark, schema, rows), 4)
+    for listed in spark.catalog.listTables():
+        spark.sql(f"DROP TABLE {listed.name}")
+    names = ShardedTable(spark, str(tmp_path / "names"))
+    names.append(table_of(spark, "id bigint, name string", [(1, "one"), (3, "three")]), 4)
+    latest = latest_by_key(ShardedTable(spark, path).read(), "id", "seq").join(names.read(), "id", "left")
+    assert "Exchange" not in plan_of(latest)
+    assert rows_of(latest) == [(1, 4, "one"), (2, 2, None), (3, 5, "three"), (None, 3, None)]
+    with pytest.raises(AnalysisException, match="bucketing"):
+        ShardedTable(spark, path).append(table_of(spark, schema, [(1, 6)]), 5)
+
+
 @pytest.fixture
 def skewed(spark, as_if_large):
     """Key 1 holds a third of the rows, bunched together in order, and there is one far outlier."""
@@ -82,5 +100,14 @@ def test_sliced_windows_equal_plain_ones(skewed):
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     names = table_of(spark, "key int, name string", [(key, f"key {key}") for key in range(1, 40)])
-    assert 1 in HotKeys.of(skewed, "key").values
+    assert (1, 21) in rows_of(HotKeys.of(skewed, "key").table)
     assert rows_of(join_many_to_one(skewed, names, "key", "seq", how)) == rows_of(skewed.join(names, "key", how))
+
+
+def test_with_too_many_hot_keys_pieces_grow_and_no_key_exceeds_one(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "FULL_PIECES", 20)
+    rows = spark.range(1, 4000).select("id", F.floor(F.log("id") * 8).alias("key"))
+    hot = HotKeys.of(rows, "key")
+    assert 0 < hot.table.count() < 20
+    sizes = hot.with_pieces(rows, "key").groupBy("key", "_pieces").count()
+    assert max(count / pieces for _, pieces, count in sizes.collect()) <= 4000 / 20

@@ -58,11 +58,17 @@ def test_raw_json_is_scanned_once(spark, odd_capture, name):
         "delivery_audit",
     ],
 )
-def test_nothing_is_broadcast_by_force_or_joined_pair_by_pair(spark, odd_capture, name):
-    assert not re.search("Broadcast|CartesianProduct|Python", plan_of(QUERIES[name](spark, odd_capture)))
-
-
-def test_a_search_is_one_batched_pass_without_a_join(spark, odd_capture):
-    plan = plan_of(QUERIES["landing_search"](spark, odd_capture))
-    steps = re.findall(r"^\(\d+\) (\w*(?:Broadcast|Join|Cartesian|Python)\w*)", plan, re.MULTILINE)
-    assert steps == ["ArrowEvalPython"]
+def test_only_the_bounded_list_of_hot_keys_is_broadcast_and_nothing_is_joined_pair_by_pair(spark, odd_capture, name):
+    plan = plan_of(QUERIES[name](spark, odd_capture))
+    assert not re.search("NestedLoop|CartesianProduct|Python", plan)
+    hot_key_lists = re.findall(r"BroadcastExchange\nInput \[2\]: \[_hot#\w+, _pieces#\w+\]", plan)
+    assert nodes(plan, "BroadcastExchange") == len(hot_key_lists)
+
+
+def test_a_search_is_one_scan_whose_probes_stay_in_generated_code(spark, odd_capture):
+    found = QUERIES["landing_search"](spark, odd_capture)
+    assert len(re.findall(r"Location: .*landed_lines", plan_of(found))) == 1
+    found.collect()
+    final = plan_of(found).partition("== Initial Plan ==")[0]
+    assert not re.search("Python|Arrow|NestedLoop|Cartesian|SortMerge", final)
+    assert final.count("Generate") - 1 == final.count("* Generate") == 3
