@@ -31,12 +31,16 @@ MUSIC_TALK = {
 }
 STOP_WORD_LANGUAGES = ("english", "french", "german", "italian", "portuguese", "russian", "spanish", "turkish")
 NAMES_AND_LINKS = r"^RT\b|@\w+|https?://\S+|&\w+;"
-MAX_SHARE_OF_TEXTS = 0.3
 BUCKETS_PER_WORD = 8
 
 
 def discover_themes(
-    documents: DataFrame, topics: int = 12, terms: int = 10, seed: int = 7, max_buckets: int = 1 << 18
+    documents: DataFrame,
+    topics: int = 12,
+    terms: int = 10,
+    seed: int = 7,
+    max_buckets: int = 1 << 18,
+    stop_word_share: float = 0.3,
 ) -> DataFrame:
     """One row per topic of a latent Dirichlet allocation over the stored posts.
 
@@ -44,12 +48,13 @@ def discover_themes(
     for its strongest topic; those without a telling word come under a null one. ``terms`` are the
     words in most of a topic's texts, ``music_share`` is the part of its posts that speak of music,
     and ``example_doc_id`` its most typical post. Equal texts are learned from once, so a viral post
-    is not a theme.
+    is not a theme. A word in over ``stop_word_share`` of the texts, such as the tracked name, is a stop
+    word; 1 keeps all words.
     """
     texts = stage(_distinct_texts(documents), "texts")
     counts = stage(texts.select(F.explode("words").alias("word")).groupBy("word").count(), "word-counts")
-    # So few words can be this common that they would fit in four average texts.
-    is_commonplace = F.col("count") > max(MAX_SHARE_OF_TEXTS * texts.count(), 2)
+    # So few words can be this common that they would fit in a few average texts.
+    is_commonplace = F.col("count") > max(stop_word_share * texts.count(), 2)
     commonplaces = [row.word for row in counts.where(is_commonplace).collect()]
     texts = texts.withColumn("words", F.array_except("words", constant_array(commonplaces, "array<string>")))
     if not (vocabulary := counts.count() - len(commonplaces)):
