@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import time
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from postharbor.models.music import MusicClassifier, read_quality, train_and_sco
 from postharbor.operators.audit import audit_lines, search_lines
 from postharbor.operators.counters import TICK_SECONDS
 from postharbor.plans.catalog import named_queries
-from postharbor.session import start_session
-from postharbor.sources.landing import LandingFolder, NumberedLanding, with_row_order
+from postharbor.session import defaults, start_session
+from postharbor.sources import shipping
+from postharbor.sources.landing import LandingFolder, NumberedLanding, PublishedLanding, with_row_order
 from postharbor.sources.tables import file_stream, read_table
 from postharbor.storage import upkeep
 from postharbor.storage.archive import Archive
@@ -23,13 +25,17 @@ from postharbor.storage.ledger import Ledger
 from postharbor.streaming.collector import FEED_SCHEMA, Collector, RollingCollector
 from postharbor.streaming.health import HealthMonitor
 from postharbor.streaming.ingest import CatchUp, Ingest
-from postharbor.streaming.job import ONCE, UNTIL_STOPPED
+from postharbor.streaming.job import ONCE, UNTIL_CAUGHT_UP, UNTIL_STOPPED, Job, TableJob
+from postharbor.streaming.repair import Quarantine, QuarantiningIngest
 from postharbor.streaming.validation import DeclaredIngest, LineParser
 from postharbor.terms import MUSIC_KEYWORDS, TRACK_PHRASES
 
 PATHS = {
     "feed": f"folder into which the feed's messages arrive ({FEED_SCHEMA})",
     "landing": "folder of landed files",
+    "source": "folder into which a collector closes its files",
+    "destination": "published landing folder",
+    "quarantine": "folder of the lines that ingest rejected",
     "ledger": "folder of the received counter",
     "store": "folder of the document store",
     "checkpoint": "folder in which this job, and no other, keeps its progress",
@@ -38,6 +44,10 @@ PATHS = {
     "model": "new folder for the classifier and its quality report",
     "data": "folder that holds each table as <name>.parquet",
 }
+LAYOUTS = {
+    "--published": (PublishedLanding, "the landing folder is published by numbered notes, and never listed"),
+    "--numbered": (NumberedLanding, "the landing folder keeps the feed's order, as Parquet"),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -48,25 +58,31 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def collect(spark: SparkSession, options: argparse.Namespace) -> None:
     """Land the feed's posts on the tracked topic, and count them."""
-    if options.minute_files and options.numbered:
-        raise SystemExit("--minute-files writes text, so it cannot be combined with --numbered")
+    if options.minute_files and options.layout is not LandingFolder:
+        raise SystemExit("--minute-files writes plain files, which `ship` can publish; it takes no other layout")
     feed = file_stream(spark).schema(FEED_SCHEMA).load(options.feed, options.feed_format)
     kind, ledger = RollingCollector if options.minute_files else Collector, Ledger(spark, options.ledger)
     collector = kind(_landing(spark, options), options.checkpoint, options.track, ledger)
-    collector.start(feed, ONCE if options.once else UNTIL_STOPPED).awaitTermination()
+    _run(collector, feed, options)
     if options.minute_files:
         collector.close()
 
 
+def ship(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy a collector's closed files to a published landing folder, verify them, and publish each once."""
+    shipping.ship(options.source, PublishedLanding(spark, options.destination))
+
+
 def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Upsert landed posts that are not about music into the store."""
-    job, trigger = _ingest_job(spark, options), ONCE if options.once else UNTIL_STOPPED
-    lines = _landing(spark, options).stream(options.max_files)
-    if options.health:
-        monitor = HealthMonitor(spark, options.health)
-        monitor.watch(job.start(monitor.observe(lines), trigger))
-    else:
-        job.start(lines, trigger).awaitTermination()
+    monitor = HealthMonitor(spark, options.health) if options.health else None
+    _run(_ingest_job(spark, options), _landing(spark, options).stream(options.max_files), options, monitor)
+
+
+def repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Mend the quarantined lines, and store the posts among them that are not outdated."""
+    outcomes = Quarantine(spark, options.quarantine).repair(DocumentStore(spark, options.store), options.exclude)
+    _hand_over(outcomes if options.output else outcomes.groupBy("outcome").count(), options)
 
 
 def catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -76,14 +92,12 @@ def catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def ingest_declared(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest into a typed table, and quarantine the lines that do not fit it."""
-    job = DeclaredIngest(spark, options.tables, options.exclude)
-    job.start(_landing(spark, options).stream(), ONCE if options.once else UNTIL_STOPPED).awaitTermination()
+    _run(DeclaredIngest(spark, options.tables, options.exclude), _landing(spark, options).stream(), options)
 
 
 def parse(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep every landed line beside its status and fields, so that bad lines can be looked at."""
-    lines = _landing(spark, options).stream()
-    LineParser(spark, options.tables).start(lines, ONCE if options.once else UNTIL_STOPPED).awaitTermination()
+    _run(LineParser(spark, options.tables), _landing(spark, options).stream(), options)
 
 
 def snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -163,9 +177,10 @@ def build_parser() -> argparse.ArgumentParser:
         for name in paths:
             command.add_argument(f"--{name}", required=True, type=_path, metavar="PATH", help=PATHS[name])
         if "landing" in paths:
-            command.add_argument(
-                "--numbered", action="store_true", help="the landing folder keeps the feed's order, as Parquet"
-            )
+            command.set_defaults(layout=LandingFolder)
+            layouts = command.add_mutually_exclusive_group()
+            for flag, (layout, meaning) in LAYOUTS.items():
+                layouts.add_argument(flag, dest="layout", action="store_const", const=layout, help=meaning)
         return command
 
     collecting = add(collect, "feed", "landing", "ledger", "checkpoint")
@@ -188,6 +203,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     parsing = add(parse, "landing", "tables")
     add(snapshot, "store")
+    add(ship, "source", "destination")
+    repairing = add(repair, "quarantine", "store")
 
     backfilling = add(backfill, "landing", "store")
     backfilling.add_argument("files", nargs="+", metavar="FILE_NAME")
@@ -210,11 +227,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     for command in (ingesting, catching_up):
         command.add_argument("--model", type=_path, metavar="PATH", help="also drop music by a filter from `train`")
-    for command in (ingesting, catching_up, declaring, backfilling, auditing):
+        command.add_argument("--quarantine", type=_path, metavar="PATH", help="keep rejected lines there for `repair`")
+    for command in (ingesting, catching_up, declaring, backfilling, auditing, repairing):
         command.add_argument("--exclude", nargs="*", default=MUSIC_KEYWORDS, help="replaces the music keywords")
     for command in (collecting, ingesting, declaring, parsing, monitoring):
         command.add_argument("--once", action="store_true", help="deal with what is there now, then stop")
-    for command in (backfilling, searching, looking_up, auditing, querying):
+    for command in (backfilling, searching, looking_up, auditing, repairing, querying):
         command.add_argument("--output", type=_path, metavar="PATH", help="write the whole result there, as Parquet")
     return parser
 
@@ -232,10 +250,23 @@ def _path(text: str) -> str:
     return text
 
 
+def _run(job: Job, stream: DataFrame, options: argparse.Namespace, monitor: HealthMonitor | None = None) -> None:
+    with defaults(stream.sparkSession, UNTIL_CAUGHT_UP), ThreadPoolExecutor(max_workers=1) as beside:
+        query = job.start(monitor.observe(stream) if monitor else stream, ONCE if options.once else UNTIL_STOPPED)
+        watching = beside.submit(monitor.watch, query) if monitor else None
+        try:
+            job.attend(query)
+        finally:
+            query.stop()
+        if watching:
+            watching.result()
+
+
 def _landing(spark: SparkSession, options: argparse.Namespace) -> LandingFolder:
-    return (NumberedLanding if options.numbered else LandingFolder)(spark, options.landing)
+    return options.layout(spark, options.landing)
 
 
-def _ingest_job(spark: SparkSession, options: argparse.Namespace) -> Ingest:
+def _ingest_job(spark: SparkSession, options: argparse.Namespace) -> TableJob:
     learned_filter = MusicClassifier.load(options.model).drop_music if options.model else None
-    return Ingest(DocumentStore(spark, options.store), options.checkpoint, options.exclude, learned_filter)
+    job = Ingest(DocumentStore(spark, options.store), options.checkpoint, options.exclude, learned_filter)
+    return QuarantiningIngest(job, Quarantine(spark, options.quarantine)) if options.quarantine else job

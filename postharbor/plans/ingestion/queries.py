@@ -7,21 +7,24 @@ from pyspark.sql import functions as F
 
 from postharbor.functions.variants import as_string
 from postharbor.operators.filters import only_posts
-from postharbor.operators.keyed import latest_with_count, to_documents
+from postharbor.operators.keyed import latest_deliveries, latest_with_count, to_documents
 from postharbor.operators.parsing import with_object
 from postharbor.operators.schema import field_drift, field_types, infer_schema
-from postharbor.sources.landing import with_versions
+from postharbor.sources.landing import PublishedLanding, with_versions
+from postharbor.sources.shipping import read_back, ship
 from postharbor.sources.tables import distinct_lines, read_table, stream_table
-from postharbor.storage.archive import write_shards
 from postharbor.storage.documents import DocumentStore
+from postharbor.storage.shards import ShardedTable
 from postharbor.streaming.ingest import CatchUp, Ingest, JournaledIngest
 from postharbor.streaming.job import CrashDrill, append_to_parquet
-from postharbor.streaming.replay import LineReplay, Replay, replay_in_order, restore_files
+from postharbor.streaming.repair import Quarantine, QuarantiningIngest
+from postharbor.streaming.replay import ClosingFiles, LineReplay, Replay, publish_lines, replay_in_order, restore_files
 from postharbor.streaming.upserts import CountedUpsert, PostUpsert
 from postharbor.streaming.validation import DeclaredIngest, LineParser
 from postharbor.workspace import scratch_folder
 
 FIRST_FILE_AFTER_RESTART = "posts_2024-03-10"
+MIDNIGHT = "2024-03-10T00:00:00Z"
 FILES_PER_BATCH = 60
 SHARDS = 32
 
@@ -96,6 +99,30 @@ def ingest_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.through(DeclaredIngest(spark, scratch_folder(spark, "declared")), bounded=True).file_report()
 
 
+def ship_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ship the closed files in two runs, ingest from their destination after each, and report every shipped file."""
+    source = ClosingFiles(read_table(spark, data_dir, "landed_lines"))
+    destination, ingest = PublishedLanding(spark, scratch_folder(spark, "shipped")), _new_ingest(spark)
+    notes_after_run = []
+    for closed in _around_midnight(read_table(spark, data_dir, "landing_files"), "closed_at"):
+        source.close(closed)
+        ship(source.path, destination)
+        ingest.run_once(destination.stream())
+        notes_after_run.append(len(destination.notes))
+    stored = ingest.store.read().groupBy("file_name").agg(F.count("*").alias("stored"))
+    run = F.when(F.col("note") < notes_after_run[0], 1).otherwise(2).alias("run")
+    shipped = read_back(destination).join(stored, "file_name", "left").fillna(0, "stored")
+    return shipped.select("file_name", run, "lines", F.col("size").alias("bytes"), "sha256", "stored")
+
+
+def repair_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest with a quarantine, replay the lines that can be mended, and tell what became of every rejected line."""
+    ingest, quarantine = _new_ingest(spark), Quarantine(spark, scratch_folder(spark, "quarantine"))
+    QuarantiningIngest(ingest, quarantine).run_once(with_versions(stream_table(spark, data_dir, "landed_lines")))
+    outcomes = quarantine.repair(ingest.store)
+    return outcomes.select("file_name", F.col("version.row").alias("line_no"), "repair", "id", "text", "outcome")
+
+
 def upsert_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert kept posts batch by batch, and read back the latest delivery of each."""
     posts = read_table(spark, data_dir, "posts")
@@ -110,8 +137,8 @@ def parse_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posts of the landed files as a stream delivers them under a declared schema."""
-    landing = LineReplay.at_once(read_table(spark, data_dir, "landed_lines"))
+    """The posts of the published files as a stream that follows their notes delivers them under a declared schema."""
+    landing = publish_lines(read_table(spark, data_dir, "landed_lines"), scratch_folder(spark, "landing"))
     posts = only_posts(landing.stream_json("id bigint, text string, lang string"))
     return append_to_parquet(posts, scratch_folder(spark, "declared"))
 
@@ -153,8 +180,8 @@ def latest_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_by_post_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all deliveries to 32 shards by post id, and read back where each went."""
-    sharded = write_shards(read_table(spark, data_dir, "posts"), scratch_folder(spark, "shards"), SHARDS)
-    return sharded.select("seq", "id", "shard")
+    sharded = ShardedTable(spark, scratch_folder(spark, "shards")).append(read_table(spark, data_dir, "posts"), SHARDS)
+    return sharded.by_shard().select("seq", "id", "shard")
 
 
 def repartition_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,6 +193,19 @@ def repartition_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def latest_from_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append each day's last deliveries to shards by post id, and take every post's last one without a shuffle."""
+    sharded = ShardedTable(spark, scratch_folder(spark, "shards"))
+    for deliveries in _around_midnight(read_table(spark, data_dir, "posts"), "received_at"):
+        sharded.append(latest_deliveries(deliveries), SHARDS)
+    return latest_deliveries(sharded.read()).select("id", "seq", "received_at", "user_id", "text")
+
+
+def _around_midnight(rows: DataFrame, time: str) -> list[DataFrame]:
+    is_earlier = F.col(time) < F.lit(MIDNIGHT).cast("timestamp")
+    return [rows.where(is_earlier), rows.where(~is_earlier)]
+
+
 def _new_ingest(spark: SparkSession) -> Ingest:
     folder = scratch_folder(spark, "ingest")
     return Ingest(DocumentStore(spark, f"{folder}/store"), f"{folder}/checkpoint")

@@ -74,6 +74,15 @@ def test_checks_and_repairs_on_real_folders(spark, run, tmp_path):
     ]
 
 
+def test_ship_ingest_and_repair(spark, run, tmp_path):
+    land(tmp_path / "closed", "a.log", [post(1, "whole"), post("2", "quoted"), "broken"])
+    run("ship --source @closed --destination @landing")
+    run("ingest --published --landing @landing --store @store --checkpoint @ingest --quarantine @rejected --once")
+    run("repair --quarantine @rejected --store @store --output @outcomes")
+    assert rows_of(spark.read.parquet(str(tmp_path / "outcomes")), "outcome") == [("stored",), ("unrepaired",)]
+    assert stored_texts(DocumentStore(spark, str(tmp_path / "store"))) == {"1": "whole", "2": "quoted"}
+
+
 def test_declared_ingest_starts_on_an_empty_folder(spark, run, tmp_path):
     run("ingest-declared --landing @landing --tables @tables --once")
     land(tmp_path / "landing", "a.log", [post(1, "old"), post(1, "new"), post(1, "quoted", retweet_count="7")])
