@@ -1,8 +1,8 @@
 """Extract the main text of web pages with a decision tree over their flat blocks of text.
 
-A block is judged by its word count and link density, by those of its neighbours, and by what the
-markup around it says. The tree is learned from a small table of labelled blocks: by default, those
-of the pages in ``labelled_pages.html``. Extraction is one pass without a shuffle.
+A block is judged by its word count and link density and by those of its neighbours. What the markup
+around it says is only a further hint. The tree is learned from a small table of labelled blocks: by default
+those of ``labelled_pages.html`` and ``labelled_parts.html``. Extraction is one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ class TextExtractor:
         Features are taken without the marks, which would otherwise count as unlinked text.
         """
         rows, labels = [], []
-        for page in bundled_pages() if labelled_pages is None else labelled_pages:
+        for page in bundled_pages() + composed_pages() if labelled_pages is None else labelled_pages:
             rows += block_features(text_blocks(page.replace(MAIN_TEXT_MARK, "")))
             labels += [block.text.startswith(MAIN_TEXT_MARK) for block in text_blocks(page)]
             if len(rows) != len(labels):
@@ -50,7 +50,8 @@ class TextExtractor:
 
         References are decoded, and white space and ``<br>`` within a block become one space. Null and
         empty pages, and those without main text, give the empty string; broken markup is read as far
-        as it goes. As a column it fits any table, whatever else that holds.
+        as it goes. As a column it fits any table, whatever else that holds: repeated rows get the same
+        text, and an empty table stays empty.
         """
         return per_text(lambda pages: pa.array(self.extract(pages.to_pylist()), pa.string()), "string", html)
 
@@ -65,8 +66,17 @@ class TextExtractor:
 
 def bundled_pages() -> list[str]:
     """The hand-labelled pages that come with the library, in a range of layouts."""
-    pages = (resources.files(__package__) / "labelled_pages.html").read_text(encoding="utf-8")
-    return pages.split("<!DOCTYPE html>")[1:]
+    return _bundled("labelled_pages.html").split("<!DOCTYPE html>")[1:]
+
+
+def composed_pages() -> list[str]:
+    """A few labelled articles, each in several layouts. They show the tree what does not depend on the article."""
+    layouts, *articles = _bundled("labelled_parts.html").split("<!-- article -->")
+    return [layout.replace("§", article) for layout in layouts.split("<!-- layout -->")[1:] for article in articles]
+
+
+def _bundled(name: str) -> str:
+    return (resources.files(__package__) / name).read_text(encoding="utf-8")
 
 
 def _matrix(rows: list[tuple[float, ...]]) -> np.ndarray:

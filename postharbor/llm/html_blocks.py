@@ -7,41 +7,38 @@ from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import filterfalse
+from itertools import accumulate, filterfalse
 from operator import attrgetter
 
-FEATURES = (
-    "furniture",
-    "article_zone",
-    "link_density",
-    "words",
-    "in_main_container",
-    "previous_link_density",
-    "next_link_density",
-    "previous_words",
-    "next_words",
-    "heading",
-    "paragraph",
-)
+NEIGHBOUR_FEATURES = ("previous_link_density", "next_link_density", "previous_words", "next_words", "words_around")
+HINTS = ("heading", "paragraph", "in_main_container", "in_main_zone", "in_landmark", "named")
+FEATURES = ("link_density", "words", *NEIGHBOUR_FEATURES, *HINTS)
 
 # Kinds of HTML elements.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("article body center div main section td".split())
-FURNITURE = frozenset("aside dialog footer form menu nav".split())
-BLOCKS = HEADINGS | CONTAINERS | FURNITURE | frozenset(
+LANDMARKS = frozenset("aside dialog footer form menu nav".split())
+LANDMARK_ROLES = frozenset("alert banner complementary contentinfo dialog menu navigation search".split())
+BLOCKS = HEADINGS | CONTAINERS | LANDMARKS | frozenset(
     "address blockquote caption dd details dl dt fieldset figcaption figure header hr html legend li ol p pre "
     "summary table th tr ul".split()
 )
 
-# Words in a class, id or role by which sites mark what surrounds an article, and the article itself.
+# Words in a class or id by which sites mark what surrounds an article, and words that only say where or how.
 FURNITURE_NAMES = re.compile(
-    r"\b(ads?|adv|advert\w*|alert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|"
-    r"copyright|dialog|disqus|footer|gdpr|login|masthead|menu\w*|modal|nav|navbar|navigation|newsletter|notices?|"
-    r"pager|pagination|popup|promo\w*|recommended|related|replies|search|share|sharing|sidebar|signup|social|"
-    r"sponsor\w*|subscribe|toolbar|topbar|widgets?)\b"
+    r"ads?|adv|advert\w*|alert\w*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|dialog|disqus|footer|"
+    r"gdpr|login|masthead|menu\w*|modal|nav|navbar|navigation|newsletter|notices?|pager|pagination|popup|promo\w*|"
+    r"recommended|related|replies|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|topbar|"
+    r"widgets?"
+)
+LAYOUT_NAMES = re.compile(
+    r"\d*|area|articles?|bar|block|body|bottom|box|buttons?|container|content|form|global|icons?|inline|inner|items?|"
+    r"left|links?|list|main|page|panel|posts?|primary|right|secondary|section|site|slot|stories|text|thread|top|unit|"
+    r"user|wrap|wrapper"
 )
+# Names of the page's header, and of the article itself.
 HEADER_NAMES = re.compile(r"\bheader\b")
 ARTICLE_NAMES = re.compile(r"\b(article|entry|post|story)([ -]?(body|content|text))\b")
 MAIN_NAMES = re.compile(r"(^| )(article|content|entry|main|main-content|post|story)( |$)")
@@ -51,7 +48,7 @@ _WORD_GAP = re.compile(r"_|(?<=[a-z])(?=[A-Z0-9])")
 _NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-OUTSIDE, UNMARKED, IN_MAIN, IN_ARTICLE = -1, 0, 1, 2
+UNMARKED, IN_MAIN, IN_ARTICLE = 0, 1, 2
 # The shares of a page's unlinked words from which a marked zone, or any container, counts as the main one.
 MAIN_ZONE_SHARE, MAIN_CONTAINER_SHARE = 0.25, 0.4
 
@@ -67,12 +64,20 @@ class Block:
     container: int
     zone: int
     article: int = 0
-    furniture: bool = False
+    in_landmark: bool = False
+    named: bool = False
 
     @property
     def is_headline(self) -> bool:
         return self.tag == "h1" and self.link_density < 1
 
+    @property
+    def unlinked_words(self) -> float:
+        return self.words * (1 - self.link_density)
+
+
+_EDGE = Block("", 0, 1.0, "", 0, UNMARKED)
+
 
 @dataclass(slots=True)
 class _Element:
@@ -84,8 +89,8 @@ class _Element:
     article: int = 0
     unseen: bool = False
     linked: bool = False
-    breaks: bool = False
-    first_furniture_block: int | None = None
+    hint: str | None = None
+    first_block: int = 0
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -99,38 +104,42 @@ def text_blocks(html: str) -> list[Block]:
 def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
     """A row of ``FEATURES`` for each block. Beyond the page's ends lie empty blocks of links.
 
-    A marked zone with a headline and text of its own is the main one, however short. Beside an
-    article of that kind, the articles without a headline are comments or teasers.
+    ``words_around`` counts the unlinked words of the two blocks before or of the two after, whichever are fewer.
+    ``in_main_zone`` is 1 or -1 on a page that marks its article, and 0 on any other. A marked zone with a
+    headline and text of its own is the main one, however short. Beside an article of that kind, the articles
+    without a headline are comments or teasers, and count as landmarks.
     """
-    unfurnished = [block for block in blocks if not block.furniture]
-    headed_articles = _headed(unfurnished, attrgetter("article")) - {0}
+    unhinted = [block for block in blocks if not (block.in_landmark or block.named)]
+    headed_articles = _headed(unhinted, attrgetter("article")) - {0}
 
-    def surrounds(block: Block) -> bool:
-        return block.furniture or bool(headed_articles and block.article and block.article not in headed_articles)
+    def in_landmark(block: Block) -> bool:
+        return block.in_landmark or bool(headed_articles and block.article and block.article not in headed_articles)
 
     prose, zones = Counter(), Counter()
-    for block in filterfalse(surrounds, blocks):
-        prose[block.container] += block.words * (1 - block.link_density)
-        zones[block.zone] += block.words * (1 - block.link_density)
+    for block in filterfalse(in_landmark, unhinted):
+        prose[block.container] += block.unlinked_words
+        zones[block.zone] += block.unlinked_words
     total = max(prose.total(), 1)
     likely = {zone for zone, words in zones.items() if words >= total * MAIN_ZONE_SHARE}
-    main_zone = max(likely | _headed(unfurnished, attrgetter("zone")), default=UNMARKED)
-    edge = Block("", 0, 1.0, "", 0, UNMARKED)
+    main_zone = max(likely | _headed(unhinted, attrgetter("zone")), default=UNMARKED)
+    padded = [*[_EDGE] * 2, *blocks, *[_EDGE] * 2]
     return [
         (
-            surrounds(block),
-            main_zone and (main_zone if block.zone >= main_zone else OUTSIDE),
             block.link_density,
             block.words,
-            prose[block.container] >= total * MAIN_CONTAINER_SHARE,
             before.link_density,
             after.link_density,
             before.words,
             after.words,
+            min(earlier.unlinked_words + before.unlinked_words, after.unlinked_words + later.unlinked_words),
             block.tag in HEADINGS,
-            block.tag == "p",
+            block.tag in ("p", "pre"),
+            prose[block.container] >= total * MAIN_CONTAINER_SHARE,
+            main_zone and (1 if block.zone >= main_zone else -1),
+            in_landmark(block),
+            block.named,
         )
-        for before, block, after in zip([edge, *blocks], blocks, [*blocks[1:], edge])
+        for earlier, before, block, after, later in zip(*(padded[shift:] for shift in range(5)))
     ]
 
 
@@ -147,7 +156,7 @@ class _BlockParser(HTMLParser):
         super().__init__()
         self._stack, self._open = [_Element("", "", 0, 0, UNMARKED)], Counter()
         self._blocks: list[Block] = []
-        self._furniture: list[slice] = []
+        self._hinted: dict[str, list[slice]] = {"in_landmark": [], "named": []}
         self._parts: list[str] = []
         self._linked_characters = self._containers = 0
 
@@ -177,22 +186,22 @@ class _BlockParser(HTMLParser):
         return self.parse_bogus_comment(i)
 
     def finish(self) -> list[Block]:
-        """Mark the furniture. An element with the headline and most of the words wraps the page, whatever its name."""
+        """Hand the elements' hints to their blocks. One with a title and most of the words only wraps the page."""
         self._end_block()
         while len(self._stack) > 1:
             self._close(self._stack[-1].tag)
-        words, headlines, depth = [0], [0], [0] * (len(self._blocks) + 1)
-        for block in self._blocks:
-            words.append(words[-1] + block.words)
-            headlines.append(headlines[-1] + block.is_headline)
-        for span in self._furniture:
-            most_words = 4 * (words[span.stop] - words[span.start]) > 3 * words[-1]
-            if not (most_words and headlines[span.stop] > headlines[span.start]):
-                depth[span.start] += 1
-                depth[span.stop] -= 1
-        for number, block in enumerate(self._blocks):
-            depth[number + 1] += depth[number]
-            block.furniture = depth[number] > 0
+        words = list(accumulate((block.unlinked_words for block in self._blocks), initial=0))
+        titles = list(accumulate((block.tag in ("h1", "h2") for block in self._blocks), initial=0))
+        marked = list(accumulate((block.is_headline and block.zone > UNMARKED for block in self._blocks), initial=0))
+        for hint, spans in self._hinted.items():
+            depth = [0] * (len(self._blocks) + 1)
+            for span in spans:
+                most_words = 4 * (words[span.stop] - words[span.start]) > 3 * words[-1]
+                if not (most_words and titles[span.stop] > titles[span.start] and not marked[span.start]):
+                    depth[span.start] += 1
+                    depth[span.stop] -= 1
+            for block, around in zip(self._blocks, accumulate(depth)):
+                setattr(block, hint, around > 0)
         return self._blocks
 
     def _open_element(self, tag: str, attributes: dict[str, str | None]) -> None:
@@ -201,17 +210,20 @@ class _BlockParser(HTMLParser):
         element.unseen = outer.unseen or tag in UNSEEN or "hidden" in attributes
         element.unseen = element.unseen or bool(_INVISIBLE.search(attributes.get("style") or ""))
         element.linked = outer.linked or (tag == "a" and "href" in attributes)
-        names = "" if tag in ("html", "body") else _names(attributes)
+        is_inline = tag not in BLOCKS and "-" not in tag
+        names = "" if is_inline or tag in ("html", "body") else _names(attributes)
         if tag == "article" or ARTICLE_NAMES.search(names):
             element.zone = IN_ARTICLE
         elif tag == "main" or MAIN_NAMES.search(names):
             element.zone = max(element.zone, IN_MAIN)
-        page_header = (tag == "header" or HEADER_NAMES.search(names)) and element.zone == UNMARKED
-        if tag in FURNITURE or page_header or (tag != "a" and FURNITURE_NAMES.search(names)):
-            self._end_block()
-            element.breaks, element.first_furniture_block = True, len(self._blocks)
+        at_page_level = element.zone == UNMARKED
+        if tag in LANDMARKS or attributes.get("role") in LANDMARK_ROLES or (tag == "header" and at_page_level):
+            element.hint = "in_landmark"
+        elif tag not in HEADINGS and (_names_furniture(names) or (at_page_level and HEADER_NAMES.search(names))):
+            element.hint = "named"
+        element.first_block = len(self._blocks)
         if tag in BLOCKS:
-            element.breaks, element.block_tag = True, tag
+            element.block_tag = tag
         if tag in CONTAINERS:
             self._containers += 1
             element.container, element.outer_container = self._containers, outer.container
@@ -224,12 +236,12 @@ class _BlockParser(HTMLParser):
         """Close the innermost element of this kind, if any is open, and all inside it."""
         remaining = self._open[tag] - 1
         while self._open[tag] > remaining >= 0:
-            if self._stack[-1].breaks:
+            if self._stack[-1].tag in BLOCKS:
                 self._end_block()
             element = self._stack.pop()
             self._open[element.tag] -= 1
-            if element.first_furniture_block is not None:
-                self._furniture.append(slice(element.first_furniture_block, len(self._blocks)))
+            if element.hint:
+                self._hinted[element.hint].append(slice(element.first_block, len(self._blocks)))
 
     def _end_block(self) -> None:
         if not self._parts:
@@ -246,3 +258,9 @@ class _BlockParser(HTMLParser):
 def _names(attributes: dict[str, str | None]) -> str:
     names = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))
     return names and _STATE_NAMES.sub("", _WORD_GAP.sub("-", names).lower())
+
+
+def _names_furniture(names: str) -> bool:
+    """Whether a name says nothing but furniture and layout, as ``cookie-bar`` does and ``binary-search`` does not."""
+    telling = [list(filterfalse(LAYOUT_NAMES.fullmatch, name.split("-"))) for name in names.split()]
+    return any(words and all(map(FURNITURE_NAMES.fullmatch, words)) for words in telling)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from postharbor.llm.extraction import MAIN_TEXT_MARK, TextExtractor, bundled_pages
-from postharbor.llm.html_blocks import text_blocks
+from postharbor.llm.extraction import MAIN_TEXT_MARK, TextExtractor, bundled_pages, composed_pages
+from postharbor.llm.html_blocks import FEATURES, NEIGHBOUR_FEATURES, block_features, text_blocks
 from tests.llm.corpora import LONG_TEXT, odd_documents, prose
 from tests.support import rows_of
 
@@ -53,15 +56,56 @@ def test_markup_is_dropped_references_decoded_and_space_made_single():
     assert EXTRACTOR.extract([page]) == ["Fish & chips <b> café!\nunclosed 1 < 2\none more"]
 
 
-def test_held_out_pages_of_the_labelled_table():
-    pages, right, total = bundled_pages(), 0, 0
-    for page in pages:
-        extractor = TextExtractor.fit(other for other in pages if other != page)
-        kept = extractor.extract([page.replace(MAIN_TEXT_MARK, "")])[0].split("\n")
-        texts = [block.text for block in text_blocks(page)]
-        verdicts = [(text.removeprefix(MAIN_TEXT_MARK) in kept) == text.startswith(MAIN_TEXT_MARK) for text in texts]
-        right, total = right + sum(verdicts), total + len(verdicts)
-    assert right / total > 0.9
+@pytest.mark.parametrize(
+    ("markup", "lines"),
+    [
+        ('<h2 id="related-work">Related work</h2>', ["Related work"]),
+        (f'<section id="binary-search"><h2>Binary search</h2><p>{BLURB}</p></section>', ["Binary search", BLURB]),
+        (f'<section id="search"><h2>Search</h2><p>{BLURB}</p></section>', ["Search", BLURB]),
+        ('<p>One <span class="share-price">42 dollars</span> rose today.</p>', ["One 42 dollars rose today."]),
+        ('<pre>x = 1 <span class="hljs-comment"># one</span></pre>', ["x = 1 # one"]),
+        ('<ul><li><a href="/a">A source</a></li></ul>', ["A source"]),
+        ('<ul><li><a href="/a">A source</a><li><a href="/b">Another one</a></ul>', ["A source", "Another one"]),
+        ('<h2><a href="#part">A linked heading</a></h2>', ["A linked heading"]),
+        (f'<div class="ad-slot">{BLURB}</div>', []),
+    ],
+)
+def test_no_name_or_link_alone_drops_part_of_an_article(markup, lines):
+    first, last = prose(1, 30), prose(2, 40)
+    page = LAYOUTS["semantic"].replace("@", f"<h1>The title</h1><p>{first}</p>{markup}<p>{last}</p>")
+    assert EXTRACTOR.extract([page]) == ["\n".join(["The title", first, *lines, last])]
+
+
+@pytest.mark.parametrize("layout", ['<h1>Site</h1><article class="post comments-open">@</article>', f"<form>{MENU}@"])
+def test_an_article_with_a_lesser_heading_is_found_whatever_wraps_it(layout):
+    page = layout.replace("@", f"<h2>The title</h2><p>{BLURB}</p><p>{BLURB}</p>")
+    assert EXTRACTOR.extract([page]) == [f"The title\n{BLURB}\n{BLURB}"]
+
+
+def labelled_table(pages):
+    rows = [row for page in pages for row in block_features(text_blocks(page.replace(MAIN_TEXT_MARK, "")))]
+    labels = [block.text.startswith(MAIN_TEXT_MARK) for page in pages for block in text_blocks(page)]
+    return np.array(rows, float), np.array(labels)
+
+
+def test_held_out_pages_with_and_without_semantic_markup():
+    pages, composed = bundled_pages(), composed_pages()
+    trees = {page: TextExtractor.fit([other for other in pages if other != page] + composed).tree for page in pages}
+    unmarked = [page for page in pages if not re.search("<(article|aside|footer|main|nav)|class=", page)]
+    assert len(unmarked) >= 10
+    for some in (pages, unmarked):
+        kept = np.concatenate([trees[page].predict(labelled_table([page])[0]) > 0.5 for page in some])
+        is_main = labelled_table(some)[1]
+        assert (kept == is_main).mean() > 0.9
+        assert is_main[kept].mean() > 0.9 and kept[is_main].mean() > 0.85
+
+
+def test_the_neighbours_decide_many_blocks():
+    rows, is_main = labelled_table(bundled_pages())
+    shuffled, columns = rows.copy(), [FEATURES.index(name) for name in NEIGHBOUR_FEATURES]
+    shuffled[:, columns] = np.random.default_rng(0).permutation(rows[:, columns])
+    errors = [((EXTRACTOR.tree.predict(table) > 0.5) != is_main).mean() for table in (rows, shuffled)]
+    assert errors[0] < 0.02 and errors[1] > 0.1
 
 
 @settings(deadline=None)
