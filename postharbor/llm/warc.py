@@ -81,6 +81,7 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True)
     ``start`` and ``end`` locate it in its ``archive``. A gap has the ``record_type`` "gap" and the
     ``reason`` why its bytes were quarantined, and the task logs it. The ``payload`` of an HTTP message
     is its body; its digest and size are computed, and those of a revisit are the ones that it states.
+    Headers and records of any length are read whole. An empty folder gives no rows.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(escape_glob(folder))
     read = partial(_read_task, schema=to_arrow_schema(StructType.fromDDL(ENTRIES)), with_payloads=with_payloads)

@@ -4,23 +4,28 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import io
+import math
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from operator import itemgetter
 from typing import BinaryIO
 
 BLANK_LINE = b"\r\n\r\n"
 GZIP_MAGIC = b"\x1f\x8b\x08"
 GZIP_WINDOW = 31
 CHUNK_BYTES = 1 << 14
-MAX_HEADER_BYTES = 1 << 22
+BUFFER_BYTES = 1 << 22
+TRUNCATED = "truncated gzip member"
+DIGESTS = ("md5", "sha1", "sha256", "sha512")
 REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _ANY_START = re.compile(re.escape(GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
-_HEADER_END = re.compile(BLANK_LINE)
+# What ends a header, and what cannot stand in one: the search for its end does not run on through damaged bytes.
+_HEADER_END = re.compile(rb"\r\n\r\n|\r[^\n]|[^\r]\n|\x00|\nWARC/")
 _FIELD = re.compile(r"([!#-'*-.0-9A-Z^-z|~]+):[ \t]*([^\r\n]*)")
 _FOLD = re.compile(r"\r\n[ \t]+")
 _LONGEST_MARKER = len(b"WARC/1.1\r\n")
@@ -65,8 +70,9 @@ def salvage(file: BinaryIO, size: int, compressed: bool = True) -> Iterator[Reco
     """Every intact record of a file, and the gaps between them, in order.
 
     Where a check fails, the search goes on from the next byte for a gzip member or a version line
-    that passes all checks. Records and gaps together cover every byte. One member is held in memory
-    at a time; records in a member are located by the member's bytes.
+    that passes all checks. Records and gaps together cover every byte. One record is held in memory
+    at a time; records in a member are located by the member's bytes. A member that fails its own checks
+    still gives the records that pass theirs: all if it was cut, and else those with a block digest.
     """
     source, position, gap = _Source(file, size), 0, None
     while position < size:
@@ -87,8 +93,6 @@ def salvage(file: BinaryIO, size: int, compressed: bool = True) -> Iterator[Reco
 class _Source:
     """Random access to a file through a buffer, so that small steps do not each go to storage."""
 
-    BUFFER_BYTES = 1 << 22
-
     def __init__(self, file: BinaryIO, size: int):
         self.file, self.size = file, size
         self._start, self._buffer = 0, b""
@@ -97,7 +101,7 @@ class _Source:
         end = min(start + length, self.size)
         if start < self._start or end > self._start + len(self._buffer):
             self.file.seek(start)
-            self._start, self._buffer = start, self.file.read(min(max(length, self.BUFFER_BYTES), self.size - start))
+            self._start, self._buffer = start, self.file.read(min(max(length, BUFFER_BYTES), self.size - start))
         return self._buffer[start - self._start : end - self._start]
 
     def find(self, marker: re.Pattern, start: int, limit: int) -> int:
@@ -108,39 +112,95 @@ class _Source:
         return limit
 
 
-def _read_at(source: _Source, start: int, compressed: bool) -> tuple[list[Record | Gap], int]:
+class _Member:
+    """The content of a gzip member, as far as it can be inflated. It is read like a file and never held whole.
+
+    A first pass finds its ``size``, its ``end`` in the archive and its ``damage``, and keeps a copy of the
+    inflater for every buffer of content, from which later reads go on.
+    """
+
+    def __init__(self, archive: _Source, start: int):
+        self._archive, self._marks = archive, [(0, start, zlib.decompressobj(GZIP_WINDOW))]
+        self.size, self.end, self.damage, self._beginning, self._offset = 0, start, None, bytearray(), 0
+        try:
+            for part, self.end, inflater in self._parts(*self._marks[0]):
+                self.size += len(part)
+                if self.size <= BUFFER_BYTES:
+                    self._beginning += part
+                elif self.size - self._marks[-1][0] >= BUFFER_BYTES and not inflater.eof:
+                    self._marks.append((self.size, self.end, inflater.copy()))
+        except _Damaged as damage:
+            self.damage = str(damage)
+
+    def seek(self, offset: int) -> None:
+        self._offset = offset
+
+    def read(self, length: int) -> bytes:
+        if (end := self._offset + length) <= len(self._beginning):
+            return bytes(self._beginning[self._offset : end])
+        mark = self._mark_before(self._offset)
+        return b"".join(part for part, _, _ in self._parts(*mark, until=end))[self._offset - mark[0] :]
+
+    def archive_offset(self, offset: int) -> int:
+        """How much of the archive it takes to inflate the content up to an offset."""
+        return max(position for _, position, _ in self._parts(*self._mark_before(offset - 1), until=offset))
+
+    def vouches_for(self, item: Record | Gap) -> bool:
+        """Whether this is a record that the member's damage cannot have changed unnoticed."""
+        return isinstance(item, Record) and (self.damage in (None, TRUNCATED) or _algorithm(item.fields) in DIGESTS)
+
+    def _mark_before(self, offset: int) -> tuple:
+        return self._marks[bisect_right(self._marks, offset, key=itemgetter(0)) - 1]
+
+    def _parts(self, offset: int, position: int, inflater, until: float = math.inf) -> Iterator[tuple]:
+        inflater = inflater.copy()
+        while not inflater.eof and offset < until:
+            chunk = self._archive.read(position, CHUNK_BYTES)
+            try:
+                part = inflater.decompress(chunk, min(CHUNK_BYTES, until - offset))
+            except zlib.error as error:
+                raise _Damaged("corrupt gzip member") from error
+            if not (chunk or part or inflater.eof):
+                raise _Damaged(TRUNCATED)
+            offset += len(part)
+            position += len(chunk) - len(inflater.unused_data if inflater.eof else inflater.unconsumed_tail)
+            yield part, position, inflater
+
+
+def _read_at(source: _Source, start: int, compressed: bool) -> tuple[Iterable[Record | Gap], int]:
     if not (compressed and source.read(start, len(GZIP_MAGIC)) == GZIP_MAGIC):
         record = _read_record(source, start)
         return [record], record.end
-    content, end = _inflate(source, start)
-    inside = list(salvage(io.BytesIO(content), len(content), compressed=False))
-    if not any(isinstance(item, Record) for item in inside):
-        raise _Damaged(inside[0].reason if inside else "empty gzip member")
-    return [
-        Record(start, end, item.fields, item.block) if isinstance(item, Record) else Gap(start, end, item.reason)
-        for item in inside
-    ], end
-
-
-def _inflate(source: _Source, start: int) -> tuple[bytes, int]:
-    inflater, parts, position = zlib.decompressobj(GZIP_WINDOW), [], start
-    while not inflater.eof:
-        if not (chunk := source.read(position, CHUNK_BYTES)):
-            raise _Damaged("truncated gzip member")
-        try:
-            parts.append(inflater.decompress(chunk))
-        except zlib.error as error:
-            raise _Damaged("corrupt gzip member") from error
-        position += len(chunk)
-    return b"".join(parts), position - len(inflater.unused_data)
+    member = _Member(source, start)
+    held = list(salvage(member, member.size, compressed=False)) if member.size <= BUFFER_BYTES else None
+
+    def inside() -> Iterator[Record | Gap]:
+        return salvage(member, member.size, compressed=False) if held is None else iter(held)
+
+    if not any(map(member.vouches_for, inside())):
+        raise _Damaged(member.damage or next((gap.reason for gap in inside()), "empty gzip member"))
+    sound, end = member.size, member.end
+    if member.damage:
+        sound = max(item.end for item in inside() if member.vouches_for(item))
+        # No digest covers a record's last line ends, which may have been inflated from the next member's first bytes.
+        end = member.archive_offset(sound)
+        end = source.find(_ANY_START, max(end - _LONGEST_MARKER, start + 1), end)
+
+    def located(item: Record | Gap) -> Record | Gap:
+        if member.vouches_for(item):
+            return Record(start, end, item.fields, item.block)
+        return Gap(start, end, member.damage or item.reason)
+
+    return (located(item) for item in inside() if item.end <= sound), end
 
 
 def _read_record(source: _Source, start: int) -> Record:
     if not _VERSION_LINE.match(source.read(start, _LONGEST_MARKER)):
         raise _Damaged("no version line")
-    limit = min(start + MAX_HEADER_BYTES, source.size)
-    if (header_end := source.find(_HEADER_END, start, limit)) == limit:
+    if (header_end := source.find(_HEADER_END, start, source.size)) == source.size:
         raise _Damaged("unterminated header")
+    if source.read(header_end, len(BLANK_LINE)) != BLANK_LINE:
+        raise _Damaged("malformed header")
     fields = _parse_fields(source.read(start, header_end - start))
     block_start, length = header_end + len(BLANK_LINE), int(fields["content-length"])
     end = block_start + length + len(BLANK_LINE)
@@ -149,7 +209,7 @@ def _read_record(source: _Source, start: int) -> Record:
     if source.read(block_start + length, len(BLANK_LINE)) != BLANK_LINE:
         raise _Damaged("wrong content length")
     block = source.read(block_start, length)
-    if not _digest_holds(fields.get("warc-block-digest", ""), block):
+    if not _digest_holds(fields, block):
         raise _Damaged("wrong block digest")
     return Record(start, end, fields, block)
 
@@ -168,10 +228,13 @@ def _parse_fields(header: bytes) -> dict[str, str]:
     return fields
 
 
-def _digest_holds(labelled: str, block: bytes) -> bool:
+def _algorithm(fields: dict[str, str]) -> str:
+    return fields.get("warc-block-digest", "").lower().partition(":")[0].replace("-", "")
+
+
+def _digest_holds(fields: dict[str, str], block: bytes) -> bool:
     """A block without a digest, or with one of an unknown kind, passes."""
-    algorithm, _, value = labelled.lower().partition(":")
-    if (algorithm := algorithm.replace("-", "")) not in ("md5", "sha1", "sha256", "sha512"):
+    if (algorithm := _algorithm(fields)) not in DIGESTS:
         return True
-    digest = hashlib.new(algorithm, block).digest()
+    value, digest = fields["warc-block-digest"].lower().partition(":")[2], hashlib.new(algorithm, block).digest()
     return value.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))

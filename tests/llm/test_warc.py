@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import gzip
 import io
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from postharbor.llm import warc
+from postharbor.llm import warc, warc_format
 from postharbor.llm.warc import page_id_of, read_archives, write_archives
 from postharbor.llm.warc_format import Gap, Record, encode_record, salvage, sha1_base32
 from tests.llm.corpora import LONG_TEXT, prose
@@ -104,3 +105,30 @@ def test_each_failed_check_names_its_reason(broken, reason):
 
 def test_a_file_compressed_as_a_whole_is_read():
     assert [item.block for item in read(gzip.compress(record(1, b"a") + record(2, b"b")))] == [b"a", b"b"]
+
+
+@pytest.mark.parametrize(("buffer_bytes", "level"), [(1 << 22, 6), (20_000, 6), (20_000, 0)])
+def test_a_file_compressed_as_a_whole_and_cut_gives_its_intact_records_once(monkeypatch, buffer_bytes, level):
+    monkeypatch.setattr(warc_format, "BUFFER_BYTES", buffer_bytes)
+    cut = gzip.compress(b"".join(map(record, range(1000))), level)[:-30]
+    *records, gap = read(cut)
+    assert [item.block for item in records] == [prose(number, 30).encode() for number in range(999)]
+    assert (type(gap), gap.start, gap.end) == (Gap, records[-1].end, len(cut))
+
+
+def test_a_huge_member_is_never_held_whole(monkeypatch):
+    monkeypatch.setattr(warc_format, "BUFFER_BYTES", 1 << 20)
+    archive = gzip.compress(record(1, b"x" * 100_000) * 600, 1)
+    tracemalloc.start()
+    try:
+        assert sum(isinstance(item, Record) for item in salvage(io.BytesIO(archive), len(archive))) == 600
+        assert tracemalloc.get_traced_memory()[1] < 12 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_page_with_a_url_of_many_megabytes_is_read_back_and_an_empty_folder_has_no_rows(spark, tmp_path):
+    assert read_archives(spark, str(tmp_path)).count() == 0
+    url = "data:text/html," + "a" * (5 << 20)
+    write_archives(table_of(spark, PAGES, [(1, url, "page")]), str(tmp_path))
+    assert rows_of(read_archives(spark, str(tmp_path)), "record_type", "url") == [("response", url)]
