@@ -57,7 +57,8 @@ class Automaton:
 
         The bytes are cut into lanes that advance together, each from the start state. A lane that
         should have begun in another state is then redone until it falls in with its first run, which
-        ordinary text does within a word.
+        ordinary text does within a word. Lanes that are wrong even then lie in a long token, such as a
+        hex dump, and are done one after the other.
         """
         lanes = -(-len(data) // LANE_BYTES)
         padded = np.pad(data, (0, lanes * LANE_BYTES - len(data)), constant_values=END)
@@ -67,15 +68,21 @@ class Automaton:
         state = entered
         for step, column in enumerate(columns):
             state = states[step] = table.take(state << 8 | column)
-        while len(wrong := np.flatnonzero(entered[1:] != states[-1, :-1]) + 1):
-            state = entered[wrong] = states[-1, wrong - 1]
-            for step, column in enumerate(columns):
-                state = table.take(state << 8 | column[wrong])
-                differs = state != states[step, wrong]
-                states[step, wrong] = state
-                wrong, state = wrong[differs], state[differs]
-                if not len(wrong):
-                    break
+        wrong = np.flatnonzero(entered[1:] != states[-1, :-1]) + 1
+        state = entered[wrong] = states[-1, wrong - 1]
+        for step, column in enumerate(columns):
+            state = table.take(state << 8 | column[wrong])
+            differs = state != states[step, wrong]
+            states[step, wrong] = state
+            wrong, state = wrong[differs], state[differs]
+            if not len(wrong):
+                break
+        follows = memoryview(table)
+        for lane in (wrong + 1).tolist():
+            while lane < lanes and entered[lane] != states[-1, lane - 1]:
+                entered[lane] = current = int(states[-1, lane - 1])
+                states[:, lane] = [current := follows[current << 8 | byte] for byte in columns[:, lane].tolist()]
+                lane += 1
         return states.T.ravel()[: len(data)]
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -73,7 +74,8 @@ class SecretScanner:
 
         Each has its rule's ``kind``, the ``start`` and exclusive ``end`` of the match, and the
         ``secret_start`` after the lead, all in code points. Findings of different rules may overlap.
-        Null and empty texts have none. As a column it fits any table, whatever else that holds.
+        Null and empty texts have none. As a column it fits any table, whatever else that holds:
+        repeated rows get the same findings, and an empty table stays empty.
         """
         return per_text(self.scan, FINDINGS, text)
 
@@ -126,14 +128,19 @@ class _Tracer:
     def _starts(self, data: bytes, ends: list[int]) -> list[int]:
         """Where any match begins, descending: one sweep backwards that skips the text between matches."""
         step, accepts = self._backwards.transitions.item, self._backwards.accepts.item
-        starts, states, position = [], set(), 0
+
+        @lru_cache(maxsize=1 << 16)
+        def advance(states: frozenset[int], match_ends: bool, byte: int) -> tuple[frozenset[int], bool]:
+            states = frozenset(step(state, byte) for state in (states | {START} if match_ends else states)) - {DEAD}
+            return states, any(map(accepts, states))
+
+        starts, states, position = [], frozenset(), 0
         while ends or (states and position):
-            if not states or (ends and ends[-1] == position):
+            if match_ends := not states or ends[-1:] == [position]:
                 position = ends.pop()
-                states.add(START)
             position -= 1
-            states = {step(state, data[position]) for state in states} - {DEAD}
-            if any(map(accepts, states)):
+            states, begins = advance(states, match_ends, data[position])
+            if begins:
                 starts.append(position)
         return starts
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -101,3 +102,11 @@ def test_redaction_masks_overlapping_secrets_once_and_reads_to_the_end(spark):
 
 def test_odd_rows_have_no_findings(spark):
     assert rows_of(odd_documents(spark).select(SCANNER.findings())) == [([],)] * len(ODD_ROWS)
+
+
+@pytest.mark.parametrize("token", ["0123456789abcdef", "QUJDREVGR0hJSktM"])
+def test_a_megabyte_in_one_token_takes_no_longer_than_one_pass_over_it(token):
+    text, started = f"eyJ{token * 65_536} token={token}", time.process_time()
+    found = SCANNER.scan(pa.array([text]))[0].as_py()
+    assert time.process_time() - started < 3
+    assert [tuple(finding.values()) for finding in found if finding["kind"] in BASE_PATTERNS] == base_findings(text)
