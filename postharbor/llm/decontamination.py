@@ -1,15 +1,14 @@
 """Find and remove benchmark text in training documents, in DataFrame operations alone.
 
-The hashes of the benchmark's word windows are broadcast, and every position of every document is
-looked up where the document lies. A first look-up, on a window's opening words, ends the search at
-nearly all positions. A hash that matches is then verified against the words themselves. Only the
-hits and one row per document are shuffled.
+Two hash sets of the benchmark's word windows are broadcast, and every position of every document is
+looked up where the document lies, in one scan. The first set, of the windows' opening words, ends the
+search at nearly all positions. The few that the second set also holds are verified by a join on the
+words themselves. The sets are bits in a bounded number of slots, so a larger benchmark makes them let
+more through to that join, and never makes them larger.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +22,8 @@ SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 OPENING_WORDS = 3
 # Long texts are searched in overlapping segments, so that no step handles a long array per word.
 SEGMENT_WORDS = 1024
-# A larger benchmark is broadcast in several parts, and the documents are searched once for each.
-MAX_BROADCAST_BYTES = 128 << 20
-ROW_OVERHEAD_BYTES = 64
+# A hash set has at most this many rows, of 64 bits each.
+HASH_SLOTS = 1 << 21
 
 
 def find_contamination(
@@ -78,15 +76,10 @@ def remove_benchmark_spans(docs: DataFrame, benchmark: DataFrame, window_words:
 
 def _contamination(docs: DataFrame, benchmark: DataFrame, window_words: int, min_hit_percent: int) -> DataFrame:
     windows = stage(_windows(benchmark, window_words), "benchmark-windows")
-    row_bytes = F.octet_length(F.concat_ws(" ", "words", "items")) + ROW_OVERHEAD_BYTES
-    size, shortest = windows.agg(F.sum(row_bytes), F.min(F.size("words"))).first()
-    parts, opening_words = (size or 0) // MAX_BROADCAST_BYTES + 1, min(shortest or 1, OPENING_WORDS)
-
-    positions = _positions(docs, window_words)
-    part = F.pmod(F.xxhash64("words"), parts)
-    hits = [_hits(positions, windows.where(part == number), opening_words) for number in range(parts)]
+    opening_words = min(windows.agg(F.min(F.size("words"))).first()[0] or 1, OPENING_WORDS)
+    hits = _hits(_positions(docs, window_words), windows, opening_words)
     enough = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_hit_percent * F.col("n_words"))
-    return _per_document(reduce(DataFrame.union, hits)).withColumn("contaminated", enough)
+    return _per_document(hits).withColumn("contaminated", enough)
 
 
 def _words() -> Column:
@@ -116,23 +109,27 @@ def _hits(positions: DataFrame, windows: DataFrame, opening_words: int) -> DataF
     """The occurrences of windows. Each document's first position stays too, to report its length."""
 
     def opening(at: Column) -> Column:
-        return F.xxhash64(*(F.get("words", at + step) for step in range(opening_words))).alias("opening")
-
-    openings = windows.groupBy(opening(F.lit(0))).agg(F.collect_set(F.size("words")).alias("lengths"))
-    phrase = F.concat_ws(" ", "words")
-    known = windows.select(F.xxhash64(phrase).alias("hash"), phrase.alias("window"), "items")
+        return F.xxhash64(*(F.get("words", at + step) for step in range(opening_words)))
 
+    lengths = F.collect_set(F.size("words")).alias("lengths")
+    known = windows.select(F.concat_ws(" ", "words").alias("phrase"), "items")
     start = F.col("offset") + F.col("at")
-    candidates = (
-        positions.select("*", opening(F.col("at")))
-        .join(F.broadcast(openings), "opening", "left")
-        .where(F.col("lengths").isNotNull() | (start == 0))
-        .withColumn("length", F.explode_outer("lengths"))
+    opened = (
+        _looked_up(positions, opening(F.col("at")), _hash_set(windows, opening(F.lit(0)), lengths))
+        .where(F.col("held") | (start == 0))
+        .withColumn("length", F.explode_outer(F.when(F.col("held"), F.col("lengths"))))
         .withColumn("phrase", F.concat_ws(" ", F.slice("words", F.col("at") + 1, F.col("length"))))
-        .withColumn("hash", F.xxhash64("phrase"))
-        .join(F.broadcast(known), "hash", "left")
     )
-    verified = (F.col("phrase") == F.col("window")) & (start + F.col("length") <= F.col("n_words"))
+    # No window begins with a space, so the first positions of all documents spread over the join and match nothing.
+    may_be_window = F.col("held") & F.col("length").isNotNull()
+    phrase = F.when(may_be_window, F.col("phrase")).otherwise(F.concat(F.lit(" "), "doc_id"))
+    candidates = (
+        _looked_up(opened, F.xxhash64("phrase"), _hash_set(known, F.xxhash64("phrase")))
+        .where(F.col("held") | (start == 0))
+        .withColumn("phrase", phrase)
+        .join(known, "phrase", "left")
+    )
+    verified = F.col("items").isNotNull() & (start + F.col("length") <= F.col("n_words"))
     return candidates.where(verified | (start == 0)).select(
         "doc_id",
         "n_words",
@@ -142,6 +139,24 @@ def _hits(positions: DataFrame, windows: DataFrame, opening_words: int) -> DataF
     )
 
 
+def _hash_set(rows: DataFrame, hashed: Column, *per_slot: Column) -> DataFrame:
+    return rows.withColumn("hash", hashed).groupBy(_slot().alias("slot")).agg(F.bit_or(_bit()).alias("bits"), *per_slot)
+
+
+def _looked_up(rows: DataFrame, hashed: Column, hash_set: DataFrame) -> DataFrame:
+    """Add ``held``, whether the set may hold a row's hash, and what else the set keeps in that slot."""
+    joined = rows.withColumn("hash", hashed).join(F.broadcast(hash_set), _slot() == F.col("slot"), "left")
+    return joined.withColumn("held", F.zeroifnull("bits").bitwiseAND(_bit()) != 0).drop("hash", "slot", "bits")
+
+
+def _slot() -> Column:
+    return F.shiftright("hash", 6).bitwiseAND(HASH_SLOTS - 1)
+
+
+def _bit() -> Column:
+    return F.expr("shiftleft(1L, int(hash & 63))")
+
+
 def _per_document(hits: DataFrame) -> DataFrame:
     """Merge the hits that overlap or touch into spans."""
     earlier = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)

@@ -8,7 +8,7 @@ import re
 from postharbor.llm import decontamination
 from postharbor.llm.decontamination import drop_contaminated, find_contamination, remove_benchmark_spans
 from tests.llm.corpora import LONG_TEXT, documents, lower_ascii, odd_documents, prose
-from tests.support import rows_of, table_of
+from tests.support import plan_of, rows_of, table_of
 
 BENCHMARK = "item_id bigint, text string"
 
@@ -30,9 +30,9 @@ def brute_force(texts, items, width):
         yield doc_id, len(text), len(hit), listed, bool(hit) and 20 * len(hit) >= len(text)
 
 
-def test_windows_of_every_length_are_found_across_segments_and_broadcast_parts(spark, monkeypatch):
+def test_windows_of_every_length_are_found_across_segments_even_if_the_hash_sets_are_full(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "SEGMENT_WORDS", 5)
-    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", 600)
+    monkeypatch.setattr(decontamination, "HASH_SLOTS", 1)
     draw = random.Random(4)
     texts = ["".join(draw.choices(["a ", "B-", "c,\n", "é_", "É "], k=draw.randrange(60))) for _ in range(200)]
     items = [(9, "a b c a b c"), (10, "A B C A"), (10, "c c é"), (None, "é é é É"), (11, "É É")]
@@ -59,3 +59,13 @@ def test_odd_rows_and_an_empty_benchmark(spark):
     assert rows_of(found.where("n_hit > 0"), "doc_id", "n_words", "contaminated") == [(4, 60_000, False), (6, 3, True)]
     assert drop_contaminated(docs, benchmark).columns == remove_benchmark_spans(docs, benchmark).columns == docs.columns
     assert rows_of(drop_contaminated(docs, benchmark.limit(0)), "doc_id") == [(doc_id,) for doc_id in range(1, 8)]
+
+
+def test_the_corpus_is_scanned_once_and_only_the_two_hash_sets_must_be_broadcast(spark, tmp_path, as_if_large):
+    documents(spark, [prose(1, 20), prose(2, 20)]).write.parquet(str(tmp_path / "corpus"))
+    benchmark = table_of(spark, BENCHMARK, [(1, prose(1, 15))])
+    found = find_contamination(spark.read.parquet(str(tmp_path / "corpus")), benchmark)
+    plan = plan_of(found)
+    assert plan.count("ReadSchema: struct<doc_id:bigint,text:string>") == 1
+    assert re.findall(r"BroadcastExchange\nInput \[\d\]: \[(\w+)#", plan) == ["slot", "slot"]
+    assert rows_of(found, "doc_id", "n_hit") == [(0, 15), (1, 0)]
