@@ -7,14 +7,18 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from postharbor.llm.texts import Texts, bounds_of, distinct_pairs, owners
 
+Count = TypeVar("Count", np.ndarray, Column)
+
 # Signatures keep 16 bits of each minimum, so unequal minima agree only once in 65,536 times.
 VALUE = np.dtype("<u2")
 SKETCH = "struct<n_shingles: long, digest: binary, signature: binary>"
@@ -53,15 +57,15 @@ class ShingleSets:
         return np.diff(shared[bounds])
 
     def hashes(self) -> np.ndarray:
-        """A 32-bit hash for each of ``members`` that is the same in every batch."""
+        """A 64-bit hash for each of ``members`` that is the same in every batch."""
         vocabulary = np.append(self._words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False), None)
         vocabulary[-1] = b""
         by_word = pd.util.hash_array(vocabulary, categorize=False)
         combined = np.zeros(len(self._numbers), np.uint64)
         for column in self._columns:
             combined = (combined ^ combined >> np.uint64(29) ^ by_word[column]) * _ODD_MULTIPLIER
-        by_number = np.empty(len(self._marked), np.uint32)
-        by_number[self._numbers] = combined >> np.uint64(32)
+        by_number = np.empty(len(self._marked), np.uint64)
+        by_number[self._numbers] = combined
         return by_number[self.members]
 
 
@@ -96,7 +100,7 @@ class MinHash:
     def sketch(self, array: pa.Array) -> pa.Array:
         """Per text: the size of its set, a SHA-256 by which copies are told, and its signature."""
         sets = ShingleSets(array, self.shingle_words)
-        hashes, filled = sets.hashes(), np.flatnonzero(sets.sizes)
+        hashes, filled = (sets.hashes() >> np.uint64(32)).astype(np.uint32), np.flatnonzero(sets.sizes)
         permutations = np.random.RandomState(self.seed).randint(0, 2**32, (self.length, 2), np.uint32)
         signatures, permuted = np.zeros((len(array), self.length), VALUE), np.empty_like(hashes)
         for position, (factor, shift) in enumerate(permutations):
@@ -108,6 +112,11 @@ class MinHash:
         columns = [sets.sizes, digests, [signature.tobytes() for signature in signatures]]
         return pa.StructArray.from_arrays(columns, ["n_shingles", "digest", "signature"])
 
+    def shingle_hashes(self, array: pa.Array) -> pa.Array:
+        """Per text, the hashes of its set."""
+        sets = ShingleSets(array, self.shingle_words)
+        return pa.ListArray.from_arrays(sets.bounds.astype(np.int32), sets.hashes().view(np.int64))
+
     def signatures(self, array: pa.Array) -> np.ndarray:
         """Stored signatures as a matrix."""
         return np.frombuffer(b"".join(array.to_numpy(zero_copy_only=False)), VALUE).reshape(-1, self.length)
@@ -125,9 +134,9 @@ class MinHash:
             required.append((n, min(n, sum(mass < self.miss_probability for mass in above))))
         return required
 
-    def may_link(self, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
-        """Whether sets of these sizes can be similar enough at all."""
-        return 100 * np.minimum(sizes, other_sizes) >= self.min_percent * np.maximum(sizes, other_sizes)
+    def may_link(self, size: Count, other_size: Count, common: Count) -> Count:
+        """Whether sets of these sizes can be similar enough with at most ``common`` members in common."""
+        return 100 * common >= self.min_percent * (size + other_size - common)
 
 
 def surviving_pairs(
@@ -169,7 +178,7 @@ def verify_tiles(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterato
             for seeker, targets in zip(*_grouped(left - tile.start, right - tile.start), strict=True):
                 targets = targets[joined[targets] != joined[seeker]]
                 common = sets.overlaps(seeker, targets)
-                linked = 100 * common >= minhash.min_percent * (sets.sizes[seeker] + sets.sizes[targets] - common)
+                linked = minhash.may_link(sets.sizes[seeker], sets.sizes[targets], common)
                 for other in np.unique(joined[targets[linked]]):
                     edges.append((joined[seeker], other))
                     joined[joined == other] = joined[seeker]
@@ -184,14 +193,15 @@ def _candidates(batch: pa.RecordBatch, minhash: MinHash) -> Iterator[tuple[slice
     """
     members, required = batch["members"].flatten(), minhash.required_matches()
     signatures = minhash.signatures(members.field("signature"))
-    fields = map(members.field, ("component", "n_shingles", "seeks", "in_largest"))
-    component, size, seeks, in_largest = (field.to_numpy(zero_copy_only=False) for field in fields)
+    fields = map(members.field, ("component", "n_shingles", "shareable", "seeks", "in_largest"))
+    component, size, shareable, seeks, in_largest = (field.to_numpy(zero_copy_only=False) for field in fields)
     bounds = bounds_of(batch["members"].value_lengths().to_numpy()).tolist()
     for band, start, end in zip(batch["band"].to_pylist(), bounds, bounds[1:]):
         tile = np.arange(start, end)
         seekers, targets = tile[seeks[tile]][:, None], tile[~seeks[tile]]
         wanted = in_largest[targets] | (component[targets] < component[seekers])
-        row, column = np.nonzero(wanted & minhash.may_link(size[seekers], size[targets]))
+        common = np.minimum(shareable[seekers], shareable[targets])
+        row, column = np.nonzero(wanted & minhash.may_link(size[seekers], size[targets], common))
         alive = surviving_pairs(signatures, seekers[row, 0], targets[column], required)
         left, right = seekers[row[alive], 0], targets[column[alive]]
         if band and len(left):

@@ -8,9 +8,13 @@ that earlier passes have connected is never tried:
 2. every member that is still apart against one block of its bucket;
 3. those still apart after that against the whole bucket, so that no link between groups is lost.
 
-The first two take linear time. Buckets of any size are cut into tiles of bounded size, and the pairs
-of a tile exist only inside its task. Signatures prune them; texts are sent only for the survivors,
-which are verified on their full shingle sets; and only links that join two groups come out.
+The first two take linear time. Before the third, the shingles of the texts that are left are counted. One
+that occurs in a single group cannot be shared with another, and texts with too many of those are let go.
+That is exact, and ends the search among pages that share a template and little else.
+
+Buckets of any size are cut into tiles of bounded size, and the pairs of a tile exist only inside its task.
+Signatures prune them; texts are sent only for the survivors, which are verified on their full shingle
+sets; and only links that join two groups come out.
 """
 
 from __future__ import annotations
@@ -32,6 +36,7 @@ from postharbor.workspace import stage
 BLOCK_TEXTS = 256
 BLOCK_BYTES = 1 << 20
 TILE = ["band", "bucket", "row", "column"]
+MEMBER = ["doc_id", "n_shingles", "shareable", "signature"]
 
 
 def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -63,18 +68,21 @@ def _components(docs: DataFrame, minhash: MinHash) -> DataFrame:
     shared = [F.first(name).alias(name) for name in ("share", "n_shingles", "signature")]
     originals = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *shared)
     originals = stage(originals, "originals")
-    sketch_of = originals.drop("digest")
+    sketch_of = originals.drop("digest").withColumn("shareable", F.col("n_shingles"))
 
     members = _bucket_members(sketch_of, minhash)
     merged = connected_components(_verify(_against_first(members, sketch_of, minhash), docs, minhash))
     unsettled = members.where((F.col("size") > 2) & (F.col("doc_id") != F.col("first")))
     for whole_bucket in (False, True):
+        if whole_bucket:
+            sketch_of = _with_shareable(sketch_of, unsettled, merged, docs, minhash)
+            unsettled = _with_a_chance(unsettled, sketch_of, minhash)
         unsettled = _still_apart(unsettled, merged)
         survivors = _against_fellows(unsettled, sketch_of, minhash, whole_bucket)
         merged = connected_components(_verify(survivors, docs, minhash), merged)
         # A bucket of one block has been searched whole.
         unsettled = unsettled.where("target_blocks > 1")
-        if unsettled.isEmpty():
+        if whole_bucket or unsettled.isEmpty():
             break
 
     original_of = originals.select("digest", F.col("doc_id").alias("component_id"))
@@ -98,13 +106,14 @@ def _against_first(members: DataFrame, sketch_of: DataFrame, minhash: MinHash) -
 
     def survives(left: pa.Array, right: pa.Array, left_size: pa.Array, right_size: pa.Array) -> pa.Array:
         signatures = np.concatenate([minhash.signatures(left), minhash.signatures(right)])
-        pairs = np.flatnonzero(minhash.may_link(left_size.to_numpy(), right_size.to_numpy()))
+        sizes = left_size.to_numpy(), right_size.to_numpy()
+        pairs = np.flatnonzero(minhash.may_link(*sizes, np.minimum(*sizes)))
         alive = surviving_pairs(signatures, pairs, pairs + len(left), minhash.required_matches())
         return pa.array(np.isin(np.arange(len(left)), pairs[alive]))
 
     def as_member(seeks: bool) -> Column:
         role = [F.col("doc_id").alias("component"), F.lit(seeks).alias("seeks"), F.lit(not seeks).alias("in_largest")]
-        return F.struct("doc_id", "n_shingles", "signature", *role)
+        return F.struct(*MEMBER, *role)
 
     pairs = members.where(F.col("doc_id") != F.col("first")).select("doc_id", "first").distinct()
     pairs = pairs.join(sketch_of.select("doc_id", "share", as_member(True).alias("seeker")), "doc_id")
@@ -119,6 +128,30 @@ def _against_first(members: DataFrame, sketch_of: DataFrame, minhash: MinHash) -
     return placed.select(*TILE, F.col("seeker").alias("member")).union(targets)
 
 
+def _with_shareable(
+    sketch_of: DataFrame, members: DataFrame, merged: DataFrame, docs: DataFrame, minhash: MinHash
+) -> DataFrame:
+    """The members' sketches. None can share more shingles with another component than its own component does."""
+    labelled = members.select("doc_id").distinct().withColumn("component", F.col("doc_id"))
+    labelled = stage(relabel(labelled, "component", merged), "labelled-texts")
+    shingle = F.explode(per_text(minhash.shingle_hashes, "array<long>", "text")).alias("shingle")
+    texts = with_ids(docs, labelled).join(labelled, "doc_id")
+    shingles = stage(texts.select("component", shingle).distinct(), "shingles")
+    owners = shingles.groupBy("shingle").agg(F.min("component").alias("component"), F.count("*").alias("owners"))
+    private = owners.where("owners = 1").select("component", F.lit(-1).alias("n"))
+    shared = private.union(shingles.select("component", F.lit(1))).groupBy("component").agg(F.sum("n").alias("shared"))
+    bounded = sketch_of.join(labelled, "doc_id").join(shared, "component")
+    return stage(bounded.withColumn("shareable", F.least("n_shingles", "shared")).select(sketch_of.columns), "bounds")
+
+
+def _with_a_chance(members: DataFrame, sketch_of: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that could be linked with a text as small as the smallest of their bucket."""
+    sized = stage(members.select("band", "bucket", "doc_id").join(sketch_of.drop("signature"), "doc_id"), "sized")
+    smallest = sized.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
+    has_a_chance = minhash.may_link(F.col("n_shingles"), F.greatest("smallest", "shareable"), F.col("shareable"))
+    return sized.join(smallest, "bucket").where(has_a_chance)
+
+
 def _still_apart(members: DataFrame, merged: DataFrame) -> DataFrame:
     """The members of the buckets that span several components.
 
@@ -169,7 +202,7 @@ def _against_fellows(unsettled: DataFrame, sketch_of: DataFrame, minhash: MinHas
 
     roles = F.concat(places(True, "seeker_blocks", "target_blocks"), places(False, "target_blocks", "seeker_blocks"))
     rows = unsettled.join(sketch_of, "doc_id").withColumn("in_largest", F.col("component") == F.col("largest"))
-    member = F.struct("doc_id", "n_shingles", "signature", "component", "seeks", "in_largest").alias("member")
+    member = F.struct(*MEMBER, "component", "seeks", "in_largest").alias("member")
     placed = rows.select("*", F.inline(roles)).select(*TILE, member)
     return _tiles(placed).mapInArrow(partial(prune_tiles, minhash=minhash), placed.schema.toNullable())
 

@@ -16,6 +16,7 @@ from postharbor.llm import near_dedup
 from postharbor.llm.components import connected_components
 from postharbor.llm.minhash import MinHash, ShingleSets, surviving_pairs
 from postharbor.llm.near_dedup import drop_near_duplicates, near_duplicates
+from postharbor.workspace import stage
 from tests.llm.corpora import documents, odd_documents, prose, words_of
 from tests.support import rows_of, table_of
 
@@ -65,6 +66,24 @@ def test_groups_around_the_threshold_lose_no_link_whatever_the_tiles(spark, monk
     assert sorted(rows_of(found)) == brute_force(texts, 2)
 
 
+def test_twice_the_pages_of_one_template_send_about_twice_the_texts_and_lose_no_link(spark, monkeypatch):
+    def counting(survivors, *rest):
+        survivors = stage(survivors, "counted")
+        sent[-1] += survivors.count()
+        return verify(survivors, *rest)
+
+    verify, sent = near_dedup._verify, []
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 8)
+    monkeypatch.setattr(near_dedup, "_verify", counting)
+    for pages in (300, 600):
+        texts = [f"{prose(0, 170, 10**9)} {prose(seed, 30, 10**9)}" for seed in range(1, pages)]
+        texts += [f"{prose(0, 170, 10**9)} {prose(seed, 18, 10**9)}" for seed in (5000, 5001)] + [f"{texts[7]} more"]
+        sent.append(0)
+        found = near_duplicates(documents(spark, texts), MinHash(shingle_words=2))
+        assert sorted(rows_of(found)) == brute_force(texts, 2)
+    assert sent[1] < 2.3 * sent[0]
+
+
 def test_odd_rows_keep_their_columns_and_blank_texts_are_not_linked(spark):
     docs = odd_documents(spark)
     kept = drop_near_duplicates(docs)
