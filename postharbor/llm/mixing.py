@@ -17,6 +17,8 @@ from postharbor.llm.corpus import one_row_per_id
 from postharbor.operators.skew import join_many_to_one
 from postharbor.workspace import stage
 
+Weights = Mapping[str | None, float] | Column
+
 TEMPERATURE = 2.0
 # Counts further from the mean than this many standard deviations are rarer than any 52-bit draw.
 TAIL_DEVIATIONS = 10
@@ -25,19 +27,20 @@ HEX_DIGITS_PER_DRAW = 13
 
 def repetition_rates(
     docs: DataFrame,
-    weights: Mapping[str | None, float] | None = None,
+    weights: Weights | None = None,
     temperature: float = TEMPERATURE,
     epochs: float = 1.0,
 ) -> DataFrame:
     """Per ``source``: its ``size`` in characters, its target ``weight`` and the ``rate`` that reaches it.
 
-    ``weights`` are shares of the characters of the mix. They are scaled to add up to 1 over the
-    sources present, and a source that they omit gets none. Without them, a source weighs its size to
-    the power of 1 / ``temperature``, which lifts small sources. The mix is expected to be ``epochs``
-    times as large as the input. Null is a source of its own, and a null or empty text counts as one
-    character.
+    ``weights`` are shares of the characters of the mix, by name or as an expression of ``source`` and ``size``.
+    They are scaled to add up to 1 over the sources present, and a source that they omit gets none. Without
+    them, a source weighs its size to the power of 1 / ``temperature``, which lifts small sources. The mix is
+    expected to be ``epochs`` times as large as the input. Null is a source of its own, and a null or empty
+    text counts as one character.
     """
-    if temperature <= 0 or epochs < 0 or not all(0 <= weight < math.inf for weight in (weights or {}).values()):
+    by_name = weights if isinstance(weights, Mapping) else {}
+    if temperature <= 0 or epochs < 0 or not all(0 <= weight < math.inf for weight in by_name.values()):
         raise ValueError("the temperature must be positive, and epochs and weights must not be negative")
     characters = F.sum(F.greatest(F.length("text"), F.lit(1))).alias("size")
     sizes = docs.groupBy("source").agg(characters)
@@ -51,7 +54,7 @@ def repetition_rates(
 
 def mix_sources(
     docs: DataFrame,
-    weights: Mapping[str | None, float] | None = None,
+    weights: Weights | None = None,
     temperature: float = TEMPERATURE,
     epochs: float = 1.0,
     seed: int = 0,
@@ -59,9 +62,9 @@ def mix_sources(
     """Each document as often as it was drawn at its source's rate, in one random order over the whole mix.
 
     See ``repetition_rates`` for the targets. Rows keep their columns and gain ``copy``, counted from 1,
-    and ``shuffle_key``, by which they are sorted; input columns of these two names are replaced. Texts
-    pass unchanged, whether null, empty or very long. Null and repeated ids are treated by
-    ``one_row_per_id``, and an empty table gives an empty one.
+    and ``shuffle_key``, by which they are sorted; ties go by id and then by copy. Input columns of these
+    two names are replaced. Texts pass unchanged, whether null, empty or very long. Null and repeated ids
+    are treated by ``one_row_per_id``, and an empty table gives an empty one.
     """
     docs = one_row_per_id(docs.drop("copy", "shuffle_key"))
     rates = repetition_rates(docs, weights, temperature, epochs).where("rate > 0")
@@ -72,7 +75,7 @@ def mix_sources(
     count = F.col("least") + F.size(F.filter("cumulative", lambda probability: probability <= F.col("draw")))
     copies = drawn.select("doc_id", "row", F.explode(F.slice(F.sequence(F.lit(0), count), 2, count)).alias("copy"))
     shuffle_key = F.xxhash64(F.lit(seed), "doc_id", "copy").alias("shuffle_key")
-    return copies.select("row.*", "copy", shuffle_key).orderBy("shuffle_key")
+    return copies.select("row.*", "copy", shuffle_key).orderBy("shuffle_key", "doc_id", "copy")
 
 
 def _source_key() -> Column:
@@ -80,7 +83,9 @@ def _source_key() -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("key")
 
 
-def _weight_from(weights: Mapping[str | None, float]) -> Column:
+def _weight_from(weights: Weights) -> Column:
+    if isinstance(weights, Column):
+        return F.greatest(weights.cast("double"), F.lit(0.0))
     entries = [("" if source is None else f"={source}", float(weight)) for source, weight in weights.items()]
     table = F.create_map(*(F.lit(part) for entry in entries for part in entry)).cast("map<string, double>")
     return F.coalesce(F.try_element_at(table, _source_key()), F.lit(0.0))

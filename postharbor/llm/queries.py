@@ -32,6 +32,7 @@ from postharbor.workspace import scratch_folder
 LABEL_FOLDS, HELD_OUT_LABEL_FOLD = 5, 0
 TEXT_FOLDS, HELD_OUT_TEXT_FOLD = 7, 2
 QUALITY_THRESHOLD = 0.3
+SOURCE_WEIGHTS = [1.0, 2.0, 4.0]
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +82,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One shuffled epoch in which each source weighs the square root of its size."""
-    return mix_sources(read_table(spark, data_dir, "documents"))
+    """One shuffled epoch in which each source weighs 1, 2 or 4, whatever its size: its name's checksum tells which."""
+    tier = F.zeroifnull(fold_of(len(SOURCE_WEIGHTS), "source")).cast("int")
+    return mix_sources(read_table(spark, data_dir, "documents"), F.get(F.lit(SOURCE_WEIGHTS), tier))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

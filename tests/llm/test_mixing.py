@@ -10,7 +10,7 @@ import pytest
 
 from postharbor.llm.mixing import mix_sources, repetition_rates
 from postharbor.operators import skew
-from tests.llm.corpora import DOCUMENTS, odd_documents
+from tests.llm.corpora import DOCUMENTS, documents, odd_documents
 from tests.support import rows_of, table_of
 
 SOURCES = ["web"] * 3000 + ["books"] * 800 + [None] * 199 + ["rare"]
@@ -62,3 +62,9 @@ def test_odd_rows_and_weights_that_match_nothing(spark):
     assert mix_sources(docs, {}).count() == 0
     with pytest.raises(ValueError, match="negative"):
         mix_sources(docs, {"web": -1})
+
+
+def test_rows_with_one_shuffle_key_are_in_the_order_of_id_and_copy(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(0))
+    order = [(row.doc_id, row.copy) for row in mix_sources(documents(spark, ["text"] * 30), epochs=3).collect()]
+    assert order == sorted(order) and len(order) > 60

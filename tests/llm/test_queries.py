@@ -8,6 +8,7 @@ import html
 import inspect
 import re
 import zlib
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
@@ -88,6 +89,16 @@ def test_word_count_scores_and_held_out_code_lengths(results):
     assert len(held_out) == len(texts) - len(training) and held_out[len(held_out) // 2] < 2.6
 
 
+def test_the_mix_reaches_its_uneven_targets(results):
+    characters = Counter()
+    for row in results["source_mix"].to_pylist():
+        characters[fold(row["source"], 3)] += len(row["text"])
+    sources = Counter(fold(source, 3) for source in set(column("documents", "source").values()))
+    targets = {tier: count * queries.SOURCE_WEIGHTS[tier] for tier, count in sources.items()}
+    shares = {tier: target / sum(targets.values()) for tier, target in targets.items()}
+    assert {tier: size / characters.total() for tier, size in characters.items()} == pytest.approx(shares, abs=0.06)
+
+
 def test_repeated_passages_equal_those_from_counting_every_window(results):
     cut = plain_cut(column("documents", "text"), keep_first=False)
     expected = [
