@@ -53,11 +53,9 @@ class TermMatcher:
             .withColumn("_width", F.explode(constant_array(self._widths, "array<int>")))
             .withColumn("_probe", F.explode(F.sequence(F.lit(0), F.length("_bytes"), _step(width))))
         )
-        substrings = (
-            self._beginnings.sift(probes, _probe(F.col("_bytes"), F.col("_probe"), width))
-            .where((self._width_of(length) == width) & (start >= 0) & (start + length <= F.length("_bytes")))
-            .withColumn("term", F.substr("_bytes", start + 1, length).cast("string"))
-        )
+        fits = (self._width_of(length) == width) & (start >= 0) & (start + length <= F.length("_bytes"))
+        placed = self._beginnings.sift(probes, _probe(F.col("_bytes"), F.col("_probe"), width), fits)
+        substrings = placed.withColumn("term", F.substr("_bytes", start + 1, length).cast("string"))
         is_first_occurrence = F.octet_length(F.expr("substring_index(string(_bytes), term, 1)")) == start
         matched = self._wholes.sift(substrings, F.col("term"), is_first_occurrence).join(self._terms, "term")
         return matched.drop("_bytes", "_width", "_probe", "_offset", "_length")
@@ -78,8 +76,12 @@ class _Sieve:
         slot, bit = self._place_of(value)
         self.bits = rows.groupBy(slot.alias("_slot"), *kept).agg(F.bit_or(bit).alias("_bits"))
 
-    def sift(self, rows: DataFrame, value: Column, check: Column | bool = True) -> DataFrame:
-        """The rows whose value may be in the sieve, with its kept columns. A costly ``check`` sees only those."""
+    def sift(self, rows: DataFrame, value: Column, check: Column) -> DataFrame:
+        """The rows whose value may be in the sieve and that pass a ``check``, with the sieve's kept columns.
+
+        The check runs on those rows only. Being hidden from the planner, it also leaves the join a single
+        integer key, which Spark looks up several times faster than a compound one.
+        """
         slot, bit = self._place_of(value)
         passes = F.when(F.col("_bits").bitwiseAND(bit) != 0, check)
         return rows.join(F.broadcast(self.bits), (slot == F.col("_slot")) & passes).drop("_slot", "_bits")

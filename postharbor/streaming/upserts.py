@@ -106,19 +106,21 @@ class TopicRouter(TableJob):
     """
 
     reads = ("seq", "id", "text")
+    ACTIONS = ("track", "exclude")
 
     def __init__(self, folder: str, rules: DataFrame):
         super().__init__(f"{folder}/checkpoint")
         schema = "topic string, id bigint, seq bigint, text string"
         self._store = Table(rules.sparkSession, f"{folder}/store", schema, keep_latest(["topic", "id"], "seq"), "topic")
-        self._rules = TermMatcher(rules.select(F.lower("term").alias("term"), "topic", "action"))
+        topics = [F.collect_set(F.when(F.col("action") == name, F.col("topic"))).alias(name) for name in self.ACTIONS]
+        self._rules = TermMatcher(rules.groupBy(F.lower("term").alias("term")).agg(*topics))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return self._rules.matches(only_posts(stream).select("id", "seq", "text"), F.lower("text"))
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        passes = F.bool_or(F.col("action") == "track") & ~F.bool_or(F.col("action") == "exclude")
-        self._store.write(rows.groupBy(*self._store.schema.names).agg(passes.alias("passes")).where("passes"), batch)
+        topics = F.array_except(*[F.flatten(F.collect_list(action)) for action in self.ACTIONS]).alias("topics")
+        self._store.write(rows.groupBy(*self.reads).agg(topics).withColumn("topic", F.explode("topics")), batch)
 
     def posts(self, topic: str | None = None) -> DataFrame:
         """The stored posts of one topic, read from its folders alone, or of all topics."""
