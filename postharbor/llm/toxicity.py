@@ -87,7 +87,7 @@ class ToxicityModel:
         These are the sentences that score ``sentence_threshold`` or more, by ``start`` and exclusive
         ``end`` in code points. A sentence ends at a line end, or at ``.``, ``!`` or ``?`` before white
         space. Null and empty texts have none, and score only what is left to chance. As a column it
-        fits any table, whatever else that holds.
+        fits any table, whatever else that holds: repeated rows score alike, and an empty table stays empty.
         """
         assess = partial(_assess, cues=self.cues, weights=self.weights, leak=self.leak, threshold=sentence_threshold)
         return per_text(assess, ASSESSMENT, text)

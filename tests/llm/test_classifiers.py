@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postharbor.llm.quality import STATISTICS, QualityModel, text_statistics
-from postharbor.llm.toxicity import ECHO_WORDS, ToxicityModel, drop_toxic
+from postharbor.llm.toxicity import CLEAN_LOGIT, ECHO_WORDS, STEM_LENGTHS, ToxicityModel, _fit_noisy_or, drop_toxic
 from postharbor.llm.training import labelled_sample
 from postharbor.llm.trees import fit_boosted, fit_tree
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, odd_documents, prose
@@ -150,3 +153,79 @@ def test_trees_learn_an_interaction_and_flat_traversal_equals_walking_each_tree(
 
     walked = [forest.base + sum(walk(tree, row) for tree in range(30)) for row in rows[:20]]
     assert forest.predict(rows[:20]) == pytest.approx(walked)
+
+
+def plain_hazard(evidence):
+    return math.log1p(math.exp(CLEAN_LOGIT + evidence)) - math.log1p(math.exp(CLEAN_LOGIT))
+
+
+def plain_toxicity(model, text):
+    """A text's score from the model's cues and weights, word by word."""
+    cues = [(length, stem) for length, stems in zip(STEM_LENGTHS, model.cues) for stem in stems.to_pylist()]
+    sentences = re.split(r"(?<=[.!?])\s|\n", text)
+    words = [(number, word.lower()) for number, one in enumerate(sentences) for word in re.findall(r"\w+", one)]
+    features = [set() for _ in sentences]
+    for cue, (length, stem) in enumerate(cues):
+        places = [place for place, (_, word) in enumerate(words) if word[: length or None] == stem]
+        for place in places:
+            features[words[place][0]].add(2 * cue)
+        for pair in pairwise(places):
+            if pair[1] - pair[0] <= ECHO_WORDS and words[pair[0]][1] != words[pair[1]][1]:
+                for place in pair:
+                    features[words[place][0]].add(2 * cue + 1)
+    hazards = [plain_hazard(sum(model.weights[feature] for feature in own)) for own in features]
+    return 1 - math.exp(-model.leak) * math.prod(math.exp(-hazard) for hazard in hazards)
+
+
+def test_toxicity_scores_equal_those_computed_word_by_word(spark):
+    stems = [["zlorp", "éwuffle"], ["grob", "ab"], [], ["grobni"], [], ["grobnike"]]
+    weights = np.random.default_rng(0).uniform(0, 1.5, 2 * sum(map(len, stems)))
+    model = ToxicityModel(tuple(pa.array(own, pa.large_string()) for own in stems), weights, 0.02)
+    draw, parts = random.Random(0), [*INSULTS, "ab", "abc", "3.5", "end.", "why?", "\n", prose(0, 60), prose(1, 39)]
+    texts = [" ".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(300)]
+    scores = dict(documents(spark, texts).select("doc_id", model.assess()["score"]).collect())
+    assert scores == pytest.approx({doc_id: plain_toxicity(model, text) for doc_id, text in enumerate(texts)})
+
+
+def test_a_fitting_step_follows_the_numeric_gradient_of_the_noisy_or_likelihood():
+    draw, pace, penalty, leak = random.Random(0), 0.2, 0.5, 0.01
+    bags = [[draw.sample(range(6), draw.randint(1, 3)) for _ in range(draw.randrange(4))] for _ in range(40)]
+    labels = [int(any(0 in sentence and 1 in sentence for sentence in bag)) for bag in bags]
+
+    def loss(weights):
+        hazards = [leak + sum(plain_hazard(weights[sentence].sum()) for sentence in bag) for bag in bags]
+        surprise = [-math.log(1 - math.exp(-hazard)) if toxic else hazard for hazard, toxic in zip(hazards, labels)]
+        return sum(surprise) + penalty * weights.sum()
+
+    sentences = [{"features": sentence, "doc_ids": [doc_id]} for doc_id, bag in enumerate(bags) for sentence in bag]
+    tables = pa.Table.from_pylist(sentences), pa.table({"doc_id": range(len(bags)), "label": labels})
+    gradient = np.array([(loss(step) - loss(-step)) / 2e-6 for step in 1e-6 * np.eye(6)])
+    expected = np.maximum(-pace * gradient / (math.sqrt(0.1) * abs(gradient) + 1), 0)
+    assert _fit_noisy_or(*tables, 6, 1, penalty, pace)[0] == pytest.approx(expected, rel=1e-5)
+    weights, leak = _fit_noisy_or(*tables, 6)
+    assert set(np.argsort(weights)[-2:]) == {0, 1} and loss(weights) < loss(np.zeros(6))
+
+
+def test_each_boosted_tree_takes_the_best_of_all_splits():
+    def plain_tree(members, depth):
+        """The value of each member's leaf, after trying every split between two seen values."""
+
+        def merit(some):
+            return gradient[some].sum() ** 2 / (curvature[some].sum() + 1)
+
+        lefts = [members & (column <= value) for column in rows.T for value in np.unique(column)[:-1]]
+        lefts = [left for left in lefts if min(curvature[left].sum(), curvature[members & ~left].sum()) >= 0.5]
+        left = max(lefts, key=lambda left: merit(left) + merit(members & ~left), default=None)
+        if not depth or left is None or merit(left) + merit(members & ~left) <= merit(members):
+            return members * -gradient[members].sum() / (curvature[members].sum() + 1)
+        return plain_tree(left, depth - 1) + plain_tree(members & ~left, depth - 1)
+
+    draw = np.random.default_rng(0)
+    rows = draw.integers(0, 20, (400, 4)).astype(float)
+    labels = ((rows[:, 0] > 7) ^ (rows[:, 2] + rows[:, 3] > 25) ^ (draw.random(400) < 0.1)).astype(int)
+    logits = np.full(400, math.log((labels.sum() + 1) / (400 - labels.sum() + 1)))
+    for _ in range(3):
+        probability = 1 / (1 + np.exp(-logits))
+        gradient, curvature = probability - labels, probability * (1 - probability)
+        logits = logits + 0.5 * plain_tree(np.ones(400, bool), depth=3)
+    assert fit_boosted(rows, labels, trees=3, depth=3, learning_rate=0.5).predict(rows) == pytest.approx(logits)
