@@ -30,6 +30,7 @@ from postharbor.llm.components import connected_components, relabel
 from postharbor.llm.corpus import one_row_per_id, with_ids, without_ids
 from postharbor.llm.minhash import SKETCH, VALUE, MinHash, prune_tiles, surviving_pairs, verify_tiles
 from postharbor.llm.texts import per_text, small_batches, valid_text
+from postharbor.operators.skew import join_many_to_one
 from postharbor.workspace import stage
 
 # A block holds about so many texts, and no more than about so many bytes. A tile is two blocks.
@@ -140,7 +141,7 @@ def _with_shareable(
     owners = shingles.groupBy("shingle").agg(F.min("component").alias("component"), F.count("*").alias("owners"))
     private = owners.where("owners = 1").select("component", F.lit(-1).alias("n"))
     shared = private.union(shingles.select("component", F.lit(1))).groupBy("component").agg(F.sum("n").alias("shared"))
-    bounded = sketch_of.join(labelled, "doc_id").join(shared, "component")
+    bounded = sketch_of.join(join_many_to_one(labelled, stage(shared, "shared"), "component", "doc_id"), "doc_id")
     return stage(bounded.withColumn("shareable", F.least("n_shingles", "shared")).select(sketch_of.columns), "bounds")
 
 
