@@ -81,7 +81,8 @@ class QualityModel:
     def score(self, text: str | Column = "text") -> Column:
         """The probability of label 1, from the whole text and nothing else.
 
-        A null text scores like an empty one. As a column it fits any table, whatever else that holds.
+        A null text scores like an empty one. As a column it fits any table, whatever else that holds:
+        repeated rows score alike, and an empty table stays empty.
         """
         forest = self.forest
         return per_text(lambda texts: pa.array(sigmoid(forest.predict(text_statistics(texts)))), "double", text)
