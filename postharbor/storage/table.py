@@ -9,6 +9,7 @@ sums for a counter. No write touches an earlier one. Folding them is a job of it
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
@@ -110,9 +111,8 @@ class Table:
     def snapshot(self) -> Self:
         """Fold all writes of all writers into one. Readers see that whole or not at all, and writers may go on."""
         snapshot, batches = self._state()
-        if batches or len(snapshot["folds"]) > 1:
-            self._fold(snapshot, batches, lambda fold_bytes, new_bytes: True)
-        return self
+        is_due = batches or len(snapshot["folds"]) > 1
+        return self.snapshot() if is_due and not self._fold(snapshot, batches, math.inf) else self
 
     def compact(self) -> None:
         """Like ``snapshot`` once a group of batches is waiting, but leave earlier folds alone that are far larger.
@@ -121,11 +121,12 @@ class Table:
         """
         snapshot, batches = self._state()
         if len(batches) >= BATCHES_PER_GROUP:
-            self._fold(snapshot, batches, lambda fold_bytes, new_bytes: fold_bytes <= 2 * new_bytes)
+            self._fold(snapshot, batches, times_larger=2)
 
-    def _fold(self, snapshot: dict, batches: list[Batch], takes_in: Callable[[int, int], bool]) -> None:
+    def _fold(self, snapshot: dict, batches: list[Batch], times_larger: float) -> bool:
+        """Fold the batches with the latest folds that are at most so much larger. False if another job was first."""
         kept, size = list(snapshot["folds"]), sum(self._folder.size(batch.folder) for batch in batches)
-        while kept and takes_in(self._folder.size(kept[-1]), size):
+        while kept and self._folder.size(kept[-1]) <= times_larger * size:
             size += self._folder.size(kept.pop())
         rows, number = self._merge(self._rows(snapshot["folds"][len(kept) :], batches)), snapshot["number"] + 1
         attempt = _new_attempt(f"{SNAPSHOTS}/{number}")
@@ -135,7 +136,10 @@ class Table:
             self._write_batch(rows.hint("rebalance", *self._partition_by), attempt)
         folded = snapshot["folded"] | {batch.writer: batch.number for batch in batches}
         note = {"number": number, "folds": [*kept, attempt], "folded": folded}
-        self._commit(f"{SNAPSHOTS}/{number}", note | self._totals(snapshot, batches, note["folds"]))
+        note |= self._totals(snapshot, batches, note["folds"])
+        if is_first := not self._is_finished(f"{SNAPSHOTS}/{number}"):
+            self._commit(f"{SNAPSHOTS}/{number}", note)
+        return is_first
 
     def _write_batch(self, rows: DataFrame, attempt: str) -> dict:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")

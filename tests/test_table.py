@@ -74,6 +74,19 @@ def test_compaction_leaves_a_large_fold_alone_and_a_snapshot_does_not(spark, sum
     assert rows_of(sums.read().where("n > 1")) == [(1, 3)]
 
 
+def test_a_snapshot_that_another_job_overtakes_starts_again_from_that_one(spark, sums, tmp_path, monkeypatch):
+    def overtaken(*_):
+        monkeypatch.undo()
+        other = Table(spark, str(tmp_path / "odd [name]"), SCHEMA, roll_up("id", {"n": F.sum}))
+        other.snapshot().write(table_of(spark, SCHEMA, [(1, 2)]))
+        return {}
+
+    sums.write(table_of(spark, SCHEMA, [(1, 5)]))
+    monkeypatch.setattr(sums, "_totals", overtaken)
+    assert rows_of(sums.snapshot().read()) == [(1, 7)]
+    assert all("/_snapshots/1/" in file for file in sums.read().inputFiles())
+
+
 def test_finding_ignores_the_batch_that_asks(spark, tmp_path):
     latest = Table(spark, str(tmp_path), SCHEMA, keep_latest("id", "n"))
     for number, rows in enumerate([[(1, 1), (2, 1), (3, 1)], [(1, 2)], [(1, 3), (4, 3)]]):
