@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Sequence
 
@@ -23,6 +24,8 @@ VERSION_TYPE = "struct<file_name: string, batch: bigint, part: bigint, offset: b
 EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 # Readers skip folders whose names begin like this one's.
 UNFINISHED = "_unfinished"
+# Spark lets a source be registered again, but not by two threads at once.
+_registering = threading.Lock()
 
 
 class LandingFolder:
@@ -166,7 +169,8 @@ class PublishedLanding(LandingFolder):
         if max_files is not None:
             raise ValueError("a stream of published files takes whole notes, not a number of files")
         self._check_layout()
-        self.spark.dataSource.register(PublishedLines)
+        with _registering:
+            self.spark.dataSource.register(PublishedLines)
         options = {"uri": self.folder.uri, "cores": self.spark.sparkContext.defaultParallelism}
         file = F.struct(
             "file_path",

@@ -126,7 +126,7 @@ class Table:
     def _fold(self, snapshot: dict, batches: list[Batch], times_larger: float) -> bool:
         """Fold the batches with the latest folds that are at most so much larger. False if another job was first."""
         kept, size = list(snapshot["folds"]), sum(self._folder.size(batch.folder) for batch in batches)
-        while kept and self._folder.size(kept[-1]) <= times_larger * size:
+        while kept and self._folder.size(kept[-1]) / times_larger <= size:
             size += self._folder.size(kept.pop())
         rows, number = self._merge(self._rows(snapshot["folds"][len(kept) :], batches)), snapshot["number"] + 1
         attempt = _new_attempt(f"{SNAPSHOTS}/{number}")

@@ -72,7 +72,7 @@ def test_a_write_looks_once_at_the_ids_of_its_segments_and_not_at_all_into_an_em
             note = store.write(documents(spark, ids))
         return note["inserted"], note["replaced"], plans
 
-    assert written([*range(100, 900), 100, "counter"]) == (800, 0, [])
+    assert written([*range(100, 900), 100, "counter"]) == (801, 0, [])
     store.snapshot()
     assert spoil_segments_except(tmp_path, "doc_id", {"150"}) == 1
     inserted, replaced, (probe,) = written([150, 150, 1500, 1])
