@@ -6,61 +6,80 @@ present, the plans built here are the plain ones. Results never depend on what w
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postharbor.workspace import stage
-
 HOT_KEY_ROWS = 50_000
-# Pieces grow so that the hot rows fill no more than this many. A hot key exceeds a piece, so there are fewer of those.
-FULL_PIECES = 1 << 16
+# Pieces grow so that the hot rows fill no more than this many. So no more keys than this can exceed a piece.
+FULL_PIECES = 1 << 14
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """A table of the values of a column that have more rows than one piece holds, and the pieces that they fill."""
+    """All values of a column that have more rows than a piece, and into how many to split each: a power of two.
+
+    They go into plans as constants. A join with them would hide from Spark that the other side is small.
+    """
 
-    table: DataFrame | None = None
-    splits: int = 0
+    values: tuple
+    pieces: tuple[int, ...]
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, row_count: int | None = None) -> HotKeys:
         """Count the keys, in a pass that shuffles nothing else. A known, small ``row_count`` saves it."""
         if row_count is not None and row_count <= HOT_KEY_ROWS:
-            return cls()
-        counts, hot = rows.groupBy(F.col(key).alias("_hot")).count().where(F.col("count") > HOT_KEY_ROWS), Observation()
-        counts = stage(counts.observe(hot, F.sum("count").alias("rows")), "hot-keys")
-        if not (hot_rows := hot.get["rows"]):
-            return cls()
-        piece_rows = max(HOT_KEY_ROWS, hot_rows // FULL_PIECES + 1)
-        pieces = counts.select("_hot", F.ceil(F.col("count") / piece_rows).cast("int").alias("_pieces"))
-        return cls(pieces.where(F.col("_pieces") > 1), hot_rows // piece_rows + 1)
-
-    def with_pieces(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add ``_pieces``, into how many a row's key is split. There must be hot keys."""
-        joined = rows.join(F.broadcast(self.table), F.col(key).eqNullSafe(F.col("_hot")), "left")
-        return joined.withColumn("_pieces", F.coalesce("_pieces", F.lit(1))).drop("_hot")
+            return cls((), ())
+        counts = rows.groupBy(key).count().where(F.col("count") > HOT_KEY_ROWS)
+        largest = counts.orderBy(F.desc("count")).limit(FULL_PIECES).collect()
+        piece_rows = max(HOT_KEY_ROWS, sum(count for _, count in largest) // FULL_PIECES)
+        hot = [(value, 1 << (count // piece_rows).bit_length()) for value, count in largest if count > piece_rows]
+        return cls(tuple(value for value, _ in hot), tuple(pieces for _, pieces in hot))
+
+    @property
+    def splits(self) -> int:
+        """The pieces of all hot keys together."""
+        return sum(self.pieces)
+
+    def hold(self, key: str) -> Column:
+        """Whether a row's key is one of the hot ones."""
+        return _is_one_of(key, self.values)
 
     def join_columns(self, key: str) -> list[str]:
         """The columns on which a salted and a replicated side meet."""
-        return [key, "_salt"] if self.splits else [key]
+        return [key, "_salt"] if self.values else [key]
 
     def salt(self, rows: DataFrame, key: str, spread_by: str) -> DataFrame:
         """Deal out the rows of hot keys by a hash, so that a retried task deals them alike."""
-        piece = F.pmod(F.xxhash64(spread_by), F.col("_pieces")).cast("int")
-        return self.with_pieces(rows, key).withColumn("_salt", piece).drop("_pieces") if self.splits else rows
+        if not self.values:
+            return rows
+        piece = F.pmod(F.xxhash64(spread_by), self._pieces_of(key)).cast("int")
+        return rows.withColumn("_salt", piece)
 
     def replicate(self, rows: DataFrame, key: str) -> DataFrame:
         """Repeat the rows of hot keys once for every salt."""
-        piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-        return self.with_pieces(rows, key).withColumn("_salt", piece).drop("_pieces") if self.splits else rows
+        if not self.values:
+            return rows
+        return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._pieces_of(key) - 1)))
 
     def join(self, many: DataFrame, one: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
         """Join with the hot keys of ``many`` salted and their partners in ``one`` replicated."""
         return self.salt(many, key, spread_by).join(self.replicate(one, key), self.join_columns(key), how).drop("_salt")
 
+    def _pieces_of(self, key: str) -> Column:
+        by_pieces = groupby(zip(self.pieces, self.values), itemgetter(0))
+        cases = [F.when(_is_one_of(key, [value for _, value in group]), pieces) for pieces, group in by_pieces]
+        return F.coalesce(*cases, F.lit(1))
+
+
+def _is_one_of(key: str, values: Sequence) -> Column:
+    listed = F.col(key).isin([value for value in values if value is not None])
+    return listed | F.col(key).isNull() if None in values else listed
+
 
 def join_many_to_one(many: DataFrame, one: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
     """Join rows in which a key may repeat very often to a table that holds each key once.

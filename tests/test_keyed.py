@@ -100,7 +100,7 @@ def test_sliced_windows_equal_plain_ones(skewed):
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     names = table_of(spark, "key int, name string", [(key, f"key {key}") for key in range(1, 40)])
-    assert (1, 21) in rows_of(HotKeys.of(skewed, "key").table)
+    assert 1 in HotKeys.of(skewed, "key").values
     assert rows_of(join_many_to_one(skewed, names, "key", "seq", how)) == rows_of(skewed.join(names, "key", how))
 
 
@@ -108,6 +108,6 @@ def test_with_too_many_hot_keys_pieces_grow_and_no_key_exceeds_one(spark, as_if_
     monkeypatch.setattr(skew, "FULL_PIECES", 20)
     rows = spark.range(1, 4000).select("id", F.floor(F.log("id") * 8).alias("key"))
     hot = HotKeys.of(rows, "key")
-    assert 0 < hot.table.count() < 20
-    sizes = hot.with_pieces(rows, "key").groupBy("key", "_pieces").count()
-    assert max(count / pieces for _, pieces, count in sizes.collect()) <= 4000 / 20
+    pieces = dict(zip(hot.values, hot.pieces))
+    assert 0 < len(pieces) < 20
+    assert max(count / pieces.get(key, 1) for key, count in rows.groupBy("key").count().collect()) <= 4000 / 20
