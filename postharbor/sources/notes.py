@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import io
 import json
+import math
 import re
 from collections.abc import Iterator
 from contextlib import suppress
@@ -30,6 +31,7 @@ from postharbor.sources.folders import first_missing
 PUBLISHED = "_published"
 NOTES_PER_GROUP = 1000
 CHUNK_BYTES, BLOCK_BYTES = 4 << 20, 128 << 20
+COMPRESSED = (".gz", ".bz2", ".zst")
 
 
 def open_folder(uri: str) -> FileSystem:
@@ -112,10 +114,10 @@ class NoteFollower(DataSourceStreamReader):
         for path, size, published_ms in files:
             offset = 0
             while offset < size:
-                if not room:
+                if room <= 0:
                     tasks.append([])
                     room = share
-                length = min(room, size - offset)
+                length = size if path.endswith(COMPRESSED) else min(room, size - offset)
                 tasks[-1].append(_Block(path, offset, offset + length, published_ms))
                 offset, room = offset + length, room - length
         return [InputPartition(blocks) for blocks in tasks]
@@ -131,7 +133,7 @@ class NoteFollower(DataSourceStreamReader):
 
 @dataclass(frozen=True)
 class _Block:
-    """The lines of a file that begin from ``start`` up to ``end``."""
+    """The lines of a file that begin from ``start`` up to ``end``. A compressed file is one block."""
 
     path: str
     start: int
@@ -139,12 +141,16 @@ class _Block:
     published_ms: int
 
     def lines(self, folder: FileSystem) -> Iterator[list[bytes]]:
-        with io.BufferedReader(folder.open_input_file(self.path)) as file:
+        is_compressed = self.path.endswith(COMPRESSED)
+        opened = folder.open_input_stream(self.path) if is_compressed else folder.open_input_file(self.path)
+        with io.BufferedReader(opened) as file:
+            left = math.inf if is_compressed else self.end - self.start
             if self.start:
                 file.seek(self.start - 1)
-                file.readline()
-            while (left := self.end - file.tell()) > 0:
-                if not (chunk := file.read(min(left, CHUNK_BYTES))):
-                    raise OSError(f"{self.path} is shorter than when it was published")
+                left -= len(file.readline()) - 1
+            while left > 0 and (chunk := file.read(min(left, CHUNK_BYTES))):
                 whole_lines = chunk if chunk.endswith(b"\n") else chunk + file.readline()
+                left -= len(whole_lines)
                 yield whole_lines.removesuffix(b"\n").split(b"\n")
+        if left > 0 and not is_compressed:
+            raise OSError(f"{self.path} is shorter than when it was published")

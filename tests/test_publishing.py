@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import time
@@ -145,6 +146,18 @@ def test_blocks_hold_every_line_once_and_in_order(tmp_path, monkeypatch, cores):
     assert lines == b"".join(files.values()).split(b"\n") and len(tasks) == min(cores, 19)
 
 
+def test_a_compressed_file_is_read_whole_and_a_shortened_one_is_an_error(tmp_path, monkeypatch):
+    monkeypatch.setattr(notes, "CHUNK_BYTES", 3)
+    size = (tmp_path / "a.gz").write_bytes(gzip.compress(b"one\ntwo\n"))
+    (tmp_path / "b").write_bytes(b"x\n")
+    Notes(tmp_path.as_uri()).append([{"path": "a.gz", "size": size}, {"path": "b", "size": 3}])
+    follower = NoteFollower(tmp_path.as_uri(), cores=100)
+    compressed, shortened = follower.partitions(follower.initialOffset(), follower.latestOffset())
+    assert [line for batch in follower.read(compressed) for line in batch["line"].to_pylist()] == [b"one", b"two"]
+    with pytest.raises(OSError, match="shorter than when it was published"):
+        list(follower.read(shortened))
+
+
 def test_the_end_of_a_series_is_found_from_anywhere():
     assert all(first_missing(range(end).__contains__, start) == end for end in range(40) for start in range(end + 1))
 
