@@ -41,45 +41,8 @@ class Anchoring:
         """The bytes from an anchor on that lie in all its windows."""
         return max(self.length // 4, 1)
 
-    def survey(self, texts: DataFrame) -> DataFrame:
-        """From ``doc_id`` and ``bytes``, the documents that may hold a repeat, with ``anchors`` and ``loops``.
-
-        An anchor whose core occurs nowhere else is left out. The ``loops`` are spans that only continue
-        a short period. They would have an anchor per period, and are plainly later copies.
-        """
-
-        def find(batch: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._find(Texts(batch[piece])) for piece in pieces(batch)])
-
-        found = F.arrow_udf(find, f"struct<anchors: {ANCHORS}, loops: {SPANS}>")("bytes")
-        found = stage(texts.select("doc_id", found.alias("found")).select("doc_id", "found.*"), "anchors")
-        # Asking for the cores that occur once, not for the others, leaves no frequent core to be joined.
-        lone = (
-            found.select("doc_id", F.posexplode("anchors.fingerprint").alias("place", "fingerprint"))
-            .groupBy("fingerprint")
-            .agg(F.count("*").alias("times"), F.min("doc_id").alias("doc_id"), F.min("place").alias("place"))
-            .where("times = 1")
-            .repartition("doc_id")
-            .groupBy("doc_id")
-            .agg(F.collect_list("place").alias("lone"))
-        )
-        others = F.array_except(F.transform("anchors", lambda _, place: place), F.coalesce("lone", F.array()))
-        suspects = found.join(lone, "doc_id", "left").where(F.size("anchors") > F.zeroifnull(F.array_size("lone")))
-        anchors = F.transform(others, lambda place: F.get("anchors", place).dropFields("fingerprint"))
-        return stage(suspects.select("doc_id", anchors.alias("anchors"), "loops"), "suspects")
-
-    def suffixes(self, texts: DataFrame, surveyed: DataFrame) -> DataFrame:
-        """One ``SUFFIX`` row for each anchor of a survey."""
-
-        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for piece in pieces(batch["bytes"]):
-                    rows = [_suffix(doc, **anchor) for doc in batch[piece].to_pylist() for anchor in doc["anchors"]]
-                    yield pa.RecordBatch.from_pylist(rows, SUFFIX_TYPES)
-
-        return with_ids(texts, surveyed).join(surveyed.drop("loops"), "doc_id").mapInArrow(cut, SUFFIX)
-
-    def _find(self, texts: Texts) -> pa.Array:
+    def find(self, texts: Texts) -> pa.Array:
+        """Each text's ``anchors`` and ``loops``."""
         padded = texts.raw + bytes(8)
         words = np.ndarray(len(texts.raw), "<u8", padded, strides=1)
         start, at, end = self._minimizers(words)
@@ -126,6 +89,46 @@ class Anchoring:
         return state.view(np.int64)
 
 
+def suspects(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
+    """From ``doc_id`` and ``bytes``, the documents that may hold a repeat, with ``anchors`` and ``loops``.
+
+    An anchor whose core occurs nowhere else is left out. The ``loops`` are spans that only continue
+    a short period. They would have an anchor per period, and are plainly later copies.
+    """
+
+    def find(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([anchoring.find(Texts(batch[piece])) for piece in pieces(batch)])
+
+    found = F.arrow_udf(find, f"struct<anchors: {ANCHORS}, loops: {SPANS}>")("bytes")
+    found = stage(texts.select("doc_id", found.alias("found")).select("doc_id", "found.*"), "anchors")
+    # Asking for the cores that occur once, not for the others, leaves no frequent core to be joined.
+    lone = (
+        found.select("doc_id", F.posexplode("anchors.fingerprint").alias("place", "fingerprint"))
+        .groupBy("fingerprint")
+        .agg(F.count("*").alias("times"), F.min("doc_id").alias("doc_id"), F.min("place").alias("place"))
+        .where("times = 1")
+        .repartition("doc_id")
+        .groupBy("doc_id")
+        .agg(F.collect_list("place").alias("lone"))
+    )
+    others = F.array_except(F.transform("anchors", lambda _, place: place), F.coalesce("lone", F.array()))
+    may_repeat = found.join(lone, "doc_id", "left").where(F.size("anchors") > F.zeroifnull(F.array_size("lone")))
+    anchors = F.transform(others, lambda place: F.get("anchors", place).dropFields("fingerprint"))
+    return stage(may_repeat.select("doc_id", anchors.alias("anchors"), "loops"), "suspects")
+
+
+def anchored_suffixes(texts: DataFrame, suspected: DataFrame) -> DataFrame:
+    """One ``SUFFIX`` row for each anchor of the ``suspects``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch["bytes"]):
+                rows = [_suffix(doc, **anchor) for doc in batch[piece].to_pylist() for anchor in doc["anchors"]]
+                yield pa.RecordBatch.from_pylist(rows, SUFFIX_TYPES)
+
+    return with_ids(texts, suspected).join(suspected.drop("loops"), "doc_id").mapInArrow(cut, SUFFIX)
+
+
 def _hashed(words: np.ndarray, bytes_at_most: int) -> np.ndarray:
     return (words << np.uint64(64 - 8 * min(bytes_at_most, 8))) * MULTIPLIER + MULTIPLIER
 

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postharbor.functions.text import evaluate_once
-from postharbor.llm.anchors import SPANS, SUFFIX, SUFFIX_TYPES, Anchoring
+from postharbor.llm.anchors import SPANS, SUFFIX, SUFFIX_TYPES, Anchoring, anchored_suffixes, suspects
 from postharbor.llm.corpus import one_row_per_id, quoted
 from postharbor.llm.suffixes import longest_previous_factors
 from postharbor.llm.texts import small_batches
@@ -79,9 +79,9 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, keep_first: bool) -> DataF
         raise ValueError("min_bytes must be at least 1")
     spark, anchoring = texts.sparkSession, Anchoring(min_bytes)
     with small_batches(spark):
-        surveyed = anchoring.survey(texts)
-        found = [surveyed.select("doc_id", F.inline("loops"))]
-        suffixes, count = anchoring.suffixes(texts, surveyed), surveyed.agg(F.sum(F.size("anchors"))).first()[0]
+        suspected = suspects(texts, anchoring)
+        found = [suspected.select("doc_id", F.inline("loops"))]
+        suffixes, count = anchored_suffixes(texts, suspected), suspected.agg(F.sum(F.size("anchors"))).first()[0]
         kinds = chain([_Sweep], repeat(_BackwardSweep))
         while count:
             sweep = next(kinds)(anchoring, keep_first, STRETCH_ROWS, has_borders=count > STRETCH_ROWS)

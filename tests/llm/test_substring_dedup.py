@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import random
 import re
+import subprocess
+import sys
 from collections import Counter
 from itertools import product
 
 import pytest
+from pyspark import cloudpickle
 
 from postharbor.llm import substring_dedup
-from postharbor.llm.anchors import Anchoring
+from postharbor.llm.anchors import Anchoring, suspects
 from postharbor.llm.substring_dedup import cut_repeats, remove_repeats
 from postharbor.workspace import stage
 from tests.llm.corpora import ODD_TEXTS_BY_ID, documents, odd_documents, prose
@@ -75,10 +78,16 @@ def test_a_passage_in_every_document_is_shared_by_many_stretches_and_settled_in_
 
 def test_a_long_loop_and_unique_text_cost_hardly_any_suffixes(spark):
     texts = table_of(spark, "doc_id bigint, bytes binary", [(1, b"ab" * 500_000), (2, prose(0, 9000).encode())])
-    ((doc_id, anchors, loops),) = Anchoring(400).survey(texts).collect()
+    ((doc_id, anchors, loops),) = suspects(texts, Anchoring(400)).collect()
     assert (doc_id, len(loops)) == (1, 1) and len(anchors) < 6
 
 
+def test_the_task_code_loads_where_the_library_is_not_installed(tmp_path):
+    task = cloudpickle.dumps(substring_dedup._BackwardSweep(Anchoring(400), True, 16, True))
+    loading = [sys.executable, "-E", "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"]
+    subprocess.run(loading, input=task, cwd=tmp_path, check=True)
+
+
 def test_removal_keeps_characters_whole(spark):
     texts = ["äthe same wordsé", "Ĥthe same wordsè", "the same words"]
     kept = rows_of(remove_repeats(documents(spark, texts), min_bytes=8), "doc_id", "text")
