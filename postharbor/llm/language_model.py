@@ -1,13 +1,8 @@
 """Score documents by context-tree weighting over their bytes, and by a word-count baseline.
 
-A byte is predicted as eight binary decisions. Each decision has a tree of the preceding bytes, and
-each node of it a Krichevsky-Trofimov estimate. The weighted probability of a node is half its own
-estimate and half the product over its children, which mixes all depths at once.
-
-These probabilities depend on counts alone, not on their order. So Spark counts the byte sequences of
-the corpus, weighs the trees once, and gives every sequence its code length. A document's length is the
-sum over its sequences, under the model as training left it. Subtrees below the two nearest bytes are
-weighed by separate tasks; the crown above them has at most 65,536 rows.
+The weighted probabilities of a context tree depend on counts alone, not on their order. So one pass
+counts the byte sequences and the words of the corpus, the trees are weighed once, and every sequence
+gets its code length. A second pass sums these over each document, under the model as training left it.
 """
 
 from __future__ import annotations
@@ -17,74 +12,60 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postharbor.llm.context_tree import code_lengths
 from postharbor.llm.corpus import one_row_per_id
-from postharbor.llm.texts import END, Texts, Tokens, bounds_of, small_batches
-from postharbor.llm.token_sums import count_tokens, sum_per_document
+from postharbor.llm.texts import END, Texts, Tokens, bounds_of
+from postharbor.llm.token_sums import TokenKind, count_tokens, sum_per_document
 from postharbor.workspace import stage
 
 DEPTH = 4
-CROWN_DEPTH = 2
+# A byte and its context must fit into a positive 64-bit number.
 MAX_DEPTH = 6
-BITS = 8
-_SMALL_LOG_GAMMA = np.array([math.inf, *(math.lgamma(half / 2) for half in range(1, 256))])
 
 
-def context_tree_scores(docs: DataFrame, trains: Column, depth: int = DEPTH) -> DataFrame:
-    """Per document: ``doc_id``, ``n_bytes``, ``bits_per_byte`` and ``score``, its log10 probability.
-
-    The model learns from all documents for which ``trains`` is true, with contexts of up to ``depth``
-    bytes; a subtree has at most 256 ** (depth - 1) sequences. Texts count whole, as UTF-8 with A to Z
-    in lower case and one closing symbol, which is all that a null or empty text has. Without training
-    documents a byte costs eight bits. Null and repeated ids are treated by ``one_row_per_id``. Other
-    columns matter only to ``trains``, and an empty table gives an empty one.
-    """
-    if not CROWN_DEPTH <= depth <= MAX_DEPTH:
-        raise ValueError(f"the depth must lie between {CROWN_DEPTH} and {MAX_DEPTH}")
-    docs, tokenize = _marked(docs, trains), partial(_sequences, depth=depth)
-    with small_batches(docs.sparkSession):
-        lengths = stage(_code_lengths(count_tokens(docs, tokenize, "long"), depth), "code-lengths")
-    return sum_per_document(docs, tokenize, lengths, ["bits"]).select(
-        "doc_id",
-        (F.col("tokens") - 1).alias("n_bytes"),
-        (F.col("bits") / F.col("tokens")).alias("bits_per_byte"),
-        (F.col("bits") * -math.log10(2)).alias("score"),
-    )
+def score_documents(docs: DataFrame, trains: Column, depth: int = DEPTH) -> DataFrame:
+    """Each ``doc_id`` with its log10 probability under two models, learned from all documents where ``trains``.
 
+    The context tree gives ``score``, ``bits_per_byte`` and ``n_bytes``. Its contexts have up to ``depth``
+    bytes. Texts count whole, as UTF-8 with A to Z in lower case and one closing symbol, which is all that
+    a null or empty text has. Without training documents a byte costs eight bits.
 
-def word_count_scores(docs: DataFrame, trains: Column) -> DataFrame:
-    """Per document: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
+    The baseline gives ``base_score``, ``n_tokens``, ``n_known`` and ``train_tokens``. Its tokens are the
+    words between ASCII white space, with A to Z in lower case, and then one end. Their probabilities
+    follow from the training counts plus one, with one more slot for unknown tokens.
 
-    Tokens are the words between ASCII white space, with A to Z in lower case, and then one end. The
-    score is their log10 probability under the training counts plus one, with one more slot for unknown
-    tokens. Odd input is treated as by ``context_tree_scores``.
+    Null and repeated ids are treated by ``one_row_per_id``. Other columns matter only to ``trains``, and
+    an empty table gives an empty one.
     """
-    docs = _marked(docs, trains)
-    with small_batches(docs.sparkSession):
-        counts = stage(count_tokens(docs, _words, "string"), "word-counts")
-    words, distinct = counts.agg(F.sum("count"), F.count_if(F.col("count") > 0)).first()
-    ends = docs.where("trains").count()
-    total, distinct = (words or 0) + ends, distinct + (ends > 0)
-
-    table = counts.withColumns({"known": (F.col("count") > 0).cast("int"), "weight": F.log10(F.col("count") + 1)})
-    n_tokens = F.col("tokens") + 1
-    score = F.col("weight") + math.log10(ends + 1) - n_tokens * math.log10(total + distinct + 1)
-    return sum_per_document(docs, _words, table, ["known", "weight"]).select(
+    if not 1 <= depth <= MAX_DEPTH:
+        raise ValueError(f"the depth must lie between 1 and {MAX_DEPTH}")
+    docs = one_row_per_id(docs.select("doc_id", "text", F.coalesce(trains, F.lit(False)).alias("trains")))
+    words = TokenKind("words", "string", _words)
+    sequences = TokenKind("sequences", "long", partial(_sequences, depth=depth))
+    word_counts, sequence_counts = count_tokens(docs, words, sequences)
+
+    count, ends = F.col("count"), docs.where("trains").count()
+    total, distinct = word_counts.agg(F.sum(count), F.count_if(count > 0)).first()
+    total, distinct = (total or 0) + ends, distinct + (ends > 0)
+    weights = word_counts.withColumns({"known": (count > 0).cast("int"), "weight": F.log10(count + 1)}).drop("count")
+    lengths = stage(code_lengths(sequence_counts, depth), "code-lengths")
+
+    n_tokens = F.col("words") + 1
+    return sum_per_document(docs, {words: weights, sequences: lengths}).select(
         "doc_id",
         n_tokens.alias("n_tokens"),
         (F.col("known").cast("long") + int(ends > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        score.alias("base_score"),
+        (F.col("weight") + math.log10(ends + 1) - n_tokens * math.log10(total + distinct + 1)).alias("base_score"),
+        (F.col("bits") * -math.log10(2)).alias("score"),
+        (F.col("bits") / F.col("sequences")).alias("bits_per_byte"),
+        (F.col("sequences") - 1).alias("n_bytes"),
     )
 
 
-def _marked(docs: DataFrame, trains: Column) -> DataFrame:
-    return one_row_per_id(docs.select("doc_id", "text", F.coalesce(trains, F.lit(False)).alias("trains")))
-
-
 def _words(array: pa.Array) -> Tokens:
     words = Texts(array, lower=True).words()
     return Tokens(words.vocabulary.cast(pa.string()), words.ids, words.bounds)
@@ -101,78 +82,3 @@ def _sequences(array: pa.Array, depth: int) -> Tokens:
     predicted = np.ones(len(texts.data), bool)
     predicted[texts.bounds[1:, None] - np.arange(1, depth)] = False
     return Tokens.of(pa.array(packed.view("<i8")[:, 0][predicted]), bounds_of(texts.sizes + 1))
-
-
-def _code_lengths(counts: DataFrame, depth: int) -> DataFrame:
-    """The ``bits`` that each sequence's last byte costs."""
-
-    def weigh_subtree(rows: pa.Table) -> pa.Table:
-        token = rows["token"].to_numpy()
-        contexts = [token >> BITS * (depth - length + 1) for length in range(depth, CROWN_DEPTH - 1, -1)]
-        chance, _, evidence = _weigh(contexts, token & 0xFF, rows["count"].to_numpy())
-        rows = rows.select(["token", "uses", "count"])
-        return rows.append_column("chance", _as_lists(chance)).append_column("evidence", _as_lists(evidence))
-
-    subtree = F.shiftright("token", BITS * (depth - CROWN_DEPTH + 1))
-    schema = "token long, uses long, count long, chance array<double>, evidence array<double>"
-    weighed = counts.withColumn("subtree", subtree).groupBy("subtree").applyInArrow(weigh_subtree, schema)
-    pair = F.shiftright("token", BITS * depth) * 256 + F.col("token") % 256
-    weighed = stage(weighed, "subtrees").withColumn("pair", pair)
-
-    evidence = F.array(*(F.sum(F.col("evidence")[bit]) for bit in range(BITS))).alias("evidence")
-    crown = weighed.groupBy("pair").agg(F.sum("count").alias("count"), evidence).toArrow().sort_by("pair")
-    pairs, below = crown["pair"].to_numpy(), pc.list_flatten(crown["evidence"]).to_numpy().reshape(-1, BITS)
-    own, passed, _ = _weigh([pairs >> BITS, pairs * 0], pairs & 0xFF, crown["count"].to_numpy(), below)
-    mixture = pa.table({"pair": pairs, "own": _as_lists(own), "passed": _as_lists(passed)})
-    mixture = counts.sparkSession.createDataFrame(mixture, "pair long, own array<double>, passed array<double>")
-
-    chances = [F.col("own")[bit] + F.col("passed")[bit] * F.col("chance")[bit] for bit in range(BITS)]
-    bits = -sum(map(F.log2, chances))
-    return weighed.join(F.broadcast(mixture), "pair").select("token", "uses", bits.alias("bits"))
-
-
-def _weigh(
-    contexts: list[np.ndarray], symbols: np.ndarray, counts: np.ndarray, below: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Weigh some levels of the trees, the deepest first. All three results have a column per bit.
-
-    The chance of a row's bit is the first result plus the second times its chance further down. The
-    third holds the log probability of each topmost node, in one of the node's rows. ``below`` is that
-    result from the levels further down; without it, the deepest level here holds the leaves.
-    """
-    shape = (len(symbols), BITS)
-    own, passed, evidence = np.zeros(shape), np.ones(shape), np.zeros(shape)
-    for bit in range(BITS):
-        prefix, value = symbols >> (BITS - bit), symbols >> (BITS - 1 - bit) & 1
-        children = None if below is None else below[:, bit]
-        for context in contexts:
-            _, first, node = np.unique(context << BITS | prefix, return_index=True, return_inverse=True)
-            seen, ones = np.bincount(node, counts), np.bincount(node, counts * value)
-            weighted = estimated = _log_estimate(seen - ones, ones)
-            share = np.ones(len(node))
-            if children is not None:
-                weighted = np.logaddexp(estimated, np.bincount(node, children)) - math.log(2)
-                share = np.minimum(np.exp(estimated - math.log(2) - weighted), 1)[node]
-            estimate = (np.where(value, ones[node], (seen - ones)[node]) + 0.5) / (seen[node] + 1)
-            own[:, bit] = share * estimate + (1 - share) * own[:, bit]
-            passed[:, bit] *= 1 - share
-            children = np.zeros(len(node))
-            children[first] = weighted
-        evidence[:, bit] = children
-    return own, passed, evidence
-
-
-def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """The logarithm of the Krichevsky-Trofimov probability of a sequence with these counts."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
-
-
-def _log_gamma(x: np.ndarray) -> np.ndarray:
-    """For positive multiples of a half: from a table while they are small, else by Stirling's series."""
-    series = (x - 0.5) * np.log(x) - x + math.log(2 * math.pi) / 2 + (1 - 1 / (30 * x * x)) / (12 * x)
-    halves = (2 * x).astype(np.int64)
-    return np.where(halves < len(_SMALL_LOG_GAMMA), _SMALL_LOG_GAMMA.take(halves, mode="clip"), series)
-
-
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, BITS, dtype=np.int32), matrix.ravel())

@@ -18,7 +18,7 @@ from postharbor.llm.corpus import ascii_lower, fold_of, one_row_per_id
 from postharbor.llm.decontamination import find_contamination
 from postharbor.llm.exact_dedup import exact_duplicates
 from postharbor.llm.extraction import TextExtractor
-from postharbor.llm.language_model import context_tree_scores, word_count_scores
+from postharbor.llm.language_model import score_documents
 from postharbor.llm.minhash import MinHash
 from postharbor.llm.mixing import mix_sources
 from postharbor.llm.near_dedup import near_duplicates
@@ -120,7 +120,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under the context tree and under word counts, learned from six sevenths."""
     docs, held_out = read_table(spark, data_dir, "documents"), fold_of(TEXT_FOLDS) == HELD_OUT_TEXT_FOLD
-    scores = word_count_scores(docs, ~held_out).join(context_tree_scores(docs, ~held_out), "doc_id")
+    scores = score_documents(docs, ~held_out)
     counts = ["n_tokens", "n_known", "train_tokens"]
     return scores.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score", "bits_per_byte")
 

@@ -1,72 +1,112 @@
-"""Count the tokens of a corpus, and sum a per-token table over each document, at any vocabulary size.
+"""Count the tokens of a corpus, and sum per-token tables over each document, at any vocabulary size.
 
-The frequent tokens, whose number is bounded, are broadcast and summed where the documents lie. All
-others are joined, and none of them is frequent enough to overload a task. No token is left out.
+Each is one pass over the texts, however many kinds of tokens it serves. The frequent tokens, whose
+number is bounded, are broadcast and summed where the documents lie. All others are joined, and none
+of them is frequent enough to overload a task. No token is left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postharbor.llm.texts import Tokens, owners, per_text, pieces, small_batches, valid_text
+from postharbor.operators.combine import stack
 from postharbor.workspace import stage
 
-Tokenizer = Callable[[pa.Array], Tokens]
-
 # A token is broadcast if its share of the corpus pays for the slots that it takes.
 BROADCAST_SLOTS = 1 << 22
 SLOT_BYTES = 16
 
 
-def count_tokens(docs: DataFrame, tokenize: Tokenizer, token_type: str) -> DataFrame:
-    """Each ``token`` with its ``uses`` in all documents and its ``count`` in those marked ``trains``."""
+@dataclass(frozen=True)
+class TokenKind:
+    """A way to cut texts into tokens, with the ``name`` of its columns and the SQL ``type`` of a token."""
+
+    name: str
+    type: str
+    tokenize: Callable[[pa.Array], Tokens]
+
+
+def count_tokens(docs: DataFrame, *kinds: TokenKind) -> list[DataFrame]:
+    """Per kind, a written table: each ``token``, its ``uses`` in all documents and its ``count`` where ``trains``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch["text"]):
-                tokens = tokenize(batch["text"][piece])
-                trains = np.repeat(batch["trains"][piece].to_numpy(zero_copy_only=False), np.diff(tokens.bounds))
-                uses = np.bincount(tokens.ids)
-                counts = uses - np.bincount(tokens.ids[~trains], minlength=len(uses))
-                yield pa.record_batch([tokens.vocabulary, uses, counts], ["token", "uses", "count"])
+                tables = [_count_piece(kind, batch["text"][piece], batch["trains"][piece]) for kind in kinds]
+                yield from pa.concat_tables(tables, promote_options="default").to_batches()
 
-    texts = docs.select(valid_text("text").alias("text"), "trains")
-    counts = texts.mapInArrow(count, f"token {token_type}, uses long, count long")
-    return counts.groupBy("token").agg(F.sum("uses").alias("uses"), F.sum("count").alias("count"))
+    schema = ", ".join(["uses long", "count long", *(f"{kind.name} {kind.type}" for kind in kinds)])
+    counts = docs.select(valid_text("text").alias("text"), "trains").mapInArrow(count, schema)
+    totals = [F.sum(name).alias(name) for name in ("uses", "count")]
+    with small_batches(docs.sparkSession):
+        counts = stage(counts.groupBy(*(kind.name for kind in kinds)).agg(*totals), "token-counts")
+    return [counts.select(F.col(kind.name).alias("token"), "uses", "count").dropna(subset="token") for kind in kinds]
 
 
-def sum_per_document(docs: DataFrame, tokenize: Tokenizer, table: DataFrame, values: list[str]) -> DataFrame:
-    """Per ``doc_id``: its number of ``tokens``, and the sum of each of ``values`` over them.
+def sum_per_document(docs: DataFrame, tables: dict[TokenKind, DataFrame]) -> DataFrame:
+    """Per ``doc_id``: its number of tokens of each kind, under the kind's name, and the sums of their values.
 
-    ``table`` is a written table with a row for every ``token`` of the documents, and its ``uses``.
+    Each table is a written one with a row for every ``token`` of the documents, and its ``uses``. Its
+    other columns are the values, whose names must differ from table to table.
     """
-    total = table.agg(F.sum("uses")).first()[0] or 0
-    token_type = table.schema["token"].dataType.simpleString()
-    slots = F.ceil(F.octet_length("token") / SLOT_BYTES) if token_type == "string" else F.lit(1)
-    is_frequent = F.col("uses") >= slots * (total / BROADCAST_SLOTS)
-    numbers = [F.col(name).cast("double") for name in values]
-    frequent = docs.sparkSession.sparkContext.broadcast(table.where(is_frequent).select("token", *numbers).toArrow())
+    values = {kind: table.drop("token", "uses").columns for kind, table in tables.items()}
+    lookups, rare, fields = [], {}, []
+    for kind, table in tables.items():
+        is_frequent = _is_frequent(kind, table)
+        numbers = ["token", *(F.col(name).cast("double") for name in values[kind])]
+        frequent = table.where(is_frequent).select(numbers).toArrow().combine_chunks()
+        lookups.append((kind, docs.sparkSession.sparkContext.broadcast(frequent)))
+        rare[kind] = table.where(~is_frequent).select(numbers)
+        sums = ", ".join(f"{name}: double" for name in values[kind])
+        fields.append(f"{kind.name}: long, rare_{kind.name}: array<{kind.type}>, {sums}")
 
     def sum_frequent(texts: pa.Array) -> pa.Array:
-        tokens, known = tokenize(texts), frequent.value
-        row = pc.index_in(tokens.vocabulary, known["token"]).fill_null(known.num_rows).to_numpy()
-        text = owners(tokens.bounds)
-        sums = [np.bincount(text, np.append(known[name], 0.0)[row][tokens.ids], len(texts)) for name in values]
-        rare = np.flatnonzero((row == known.num_rows)[tokens.ids])
-        offsets = np.searchsorted(rare, tokens.bounds).astype(np.int32)
-        rest = pa.ListArray.from_arrays(offsets, tokens.vocabulary.take(tokens.ids[rare]))
-        return pa.StructArray.from_arrays([np.diff(tokens.bounds), rest, *sums], ["tokens", "rest", *values])
-
-    fields = ", ".join(f"{name}: double" for name in values)
-    sums = per_text(sum_frequent, f"struct<tokens: long, rest: array<{token_type}>, {fields}>", "text")
+        columns = dict(column for kind, known in lookups for column in _sum_piece(kind, known.value, texts).items())
+        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+
+    summed = docs.select("doc_id", per_text(sum_frequent, f"struct<{', '.join(fields)}>", "text").alias("sums"))
     with small_batches(docs.sparkSession):
-        partial = stage(docs.select("doc_id", sums.alias("sums")).select("doc_id", "sums.*"), "frequent-sums")
-    rest = partial.select("doc_id", F.explode("rest").alias("token")).join(table.where(~is_frequent), "token")
-    parts = partial.drop("rest").unionByName(rest.select("doc_id", F.lit(0).alias("tokens"), *numbers))
-    return parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ("tokens", *values)))
+        summed = stage(summed.select("doc_id", "sums.*"), "frequent-sums")
+    joined = [
+        summed.select("doc_id", F.explode(f"rare_{kind.name}").alias("token")).join(table, "token").drop("token")
+        for kind, table in rare.items()
+    ]
+    names = [name for kind in tables for name in (kind.name, *values[kind])]
+    parts = stack(summed.select("doc_id", *names), *joined)
+    return parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in names))
+
+
+def _is_frequent(kind: TokenKind, table: DataFrame) -> Column:
+    total = table.agg(F.sum("uses")).first()[0] or 0
+    slots = F.ceil(F.octet_length("token") / SLOT_BYTES) if kind.type == "string" else F.lit(1)
+    return F.col("uses") >= slots * (total / BROADCAST_SLOTS)
+
+
+def _count_piece(kind: TokenKind, texts: pa.Array, trains: pa.Array) -> pa.Table:
+    tokens = kind.tokenize(texts)
+    held_out = np.repeat(~trains.to_numpy(zero_copy_only=False), np.diff(tokens.bounds))
+    uses = np.bincount(tokens.ids)
+    counts = uses - np.bincount(tokens.ids[held_out], minlength=len(uses))
+    return pa.table({"uses": uses, "count": counts, kind.name: tokens.vocabulary})
+
+
+def _sum_piece(kind: TokenKind, known: pa.Table, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+    """Per text: the number of its tokens, those that are not ``known``, and the sums over those that are."""
+    tokens = kind.tokenize(texts)
+    row = pc.index_in(tokens.vocabulary, known["token"]).fill_null(known.num_rows).to_numpy()
+    text, rare = owners(tokens.bounds), np.flatnonzero((row == known.num_rows)[tokens.ids])
+    offsets = np.searchsorted(rare, tokens.bounds).astype(np.int32)
+    sums = {
+        name: np.bincount(text, np.append(known[name], 0.0)[row][tokens.ids], len(texts)).astype(np.float64)
+        for name in known.column_names[1:]
+    }
+    rest = pa.ListArray.from_arrays(offsets, tokens.vocabulary.take(tokens.ids[rare]))
+    return {kind.name: np.diff(tokens.bounds), f"rare_{kind.name}": rest, **sums}

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from postharbor.llm import token_sums
-from postharbor.llm.language_model import context_tree_scores, word_count_scores
+from postharbor.llm import context_tree, language_model, token_sums
+from postharbor.llm.language_model import score_documents
+from postharbor.workspace import stage
 from tests.llm.corpora import ODD_TEXTS_BY_ID, documents, lower_ascii, odd_documents, prose, words_of
-from tests.support import rows_of
+from tests.support import plan_of, rows_of, table_of
 
 TEXTS = [prose(seed, 12, 30) for seed in range(20)] + ["abracadabra " * 40, "ABRA été", "", None, "Ωmega\x00", "zz"]
+BASELINE = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score"]
 
 
 def trains():
@@ -51,15 +54,23 @@ class SequentialTree:
         return change
 
 
-@pytest.mark.parametrize(("depth", "slots"), [(2, 1 << 20), (4, 200)])
-def test_the_context_tree_equals_the_sequential_algorithm(spark, monkeypatch, depth, slots):
+@pytest.fixture
+def tiny_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+@pytest.mark.parametrize(("depth", "slots", "piece_rows"), [(2, 1 << 20, 1024), (4, 200, 3), (5, 200, 2)])
+def test_the_context_tree_equals_the_sequential_algorithm(spark, monkeypatch, tiny_batches, depth, slots, piece_rows):
     monkeypatch.setattr(token_sums, "BROADCAST_SLOTS", slots)
+    monkeypatch.setattr(context_tree, "PIECE_ROWS", piece_rows)
     tree = SequentialTree()
     for text in [text for doc_id, text in enumerate(TEXTS) if doc_id % 3]:
         for path, bit in decisions(text, depth):
             tree.step(path, bit, learn=True)
     expected = [sum(tree.step(*step, learn=False) for step in decisions(text, depth)) / math.log(10) for text in TEXTS]
-    scores = sorted(rows_of(context_tree_scores(documents(spark, TEXTS), trains(), depth), "doc_id", "score"))
+    scores = sorted(rows_of(score_documents(documents(spark, TEXTS), trains(), depth), "doc_id", "score"))
     assert [score for _, score in scores] == pytest.approx(expected, rel=1e-8)
 
 
@@ -75,11 +86,34 @@ def word_count_model(texts_by_id, training_ids):
 def test_word_counts_are_exact_for_broadcast_and_joined_words(spark, monkeypatch):
     monkeypatch.setattr(token_sums, "BROADCAST_SLOTS", 50)
     expected = word_count_model(dict(enumerate(TEXTS)), [doc_id for doc_id in range(len(TEXTS)) if doc_id % 3])
-    assert sorted(rows_of(word_count_scores(documents(spark, TEXTS), trains()))) == list(expected)
+    assert sorted(rows_of(score_documents(documents(spark, TEXTS), trains()), *BASELINE)) == list(expected)
 
 
 def test_odd_rows_without_any_training_document(spark):
-    docs, never = odd_documents(spark), F.lit(None).cast("boolean")
-    assert rows_of(word_count_scores(docs, never)) == list(word_count_model(ODD_TEXTS_BY_ID, []))
+    scores = score_documents(odd_documents(spark), F.lit(None).cast("boolean"))
+    assert rows_of(scores, *BASELINE) == list(word_count_model(ODD_TEXTS_BY_ID, []))
     expected = [(doc_id, len((text or "").encode()), pytest.approx(8)) for doc_id, text in ODD_TEXTS_BY_ID.items()]
-    assert rows_of(context_tree_scores(docs, never), "doc_id", "n_bytes", "bits_per_byte") == expected
+    assert rows_of(scores, "doc_id", "n_bytes", "bits_per_byte") == expected
+
+
+def test_both_models_share_two_passes_over_the_texts(spark, monkeypatch):
+    plans = []
+    for module in (language_model, token_sums, context_tree):
+        monkeypatch.setattr(module, "stage", lambda rows, purpose: plans.append(plan_of(rows)) or stage(rows, purpose))
+    plans.append(plan_of(score_documents(stage(documents(spark, TEXTS), "documents"), trains())))
+    assert sum(plan.count("text:string") for plan in plans) == 2
+
+
+def test_a_context_that_nearly_all_sequences_share_is_weighed_in_small_pieces(spark, monkeypatch):
+    largest, by_pieces = [], context_tree._by_pieces
+
+    def measured(rows, *work):
+        largest.append(rows.groupBy("piece").agg(F.count("*").alias("rows")).agg(F.max("rows")).first()[0])
+        return by_pieces(rows, *work)
+
+    monkeypatch.setattr(context_tree, "_by_pieces", measured)
+    tokens = [int.from_bytes(b"e " + bytes(rest)) for rest in product(range(100), range(50), range(8))]
+    counts = table_of(spark, "token long, uses long, count long", [(token, 1, 1) for token in tokens])
+    bits = [cost for cost, in rows_of(context_tree.code_lengths(stage(counts, "counts"), 4), "bits")]
+    assert bits == pytest.approx([3] * len(tokens), abs=0.01)
+    assert max(largest) < 2 * context_tree.PIECE_ROWS
