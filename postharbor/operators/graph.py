@@ -6,6 +6,9 @@ and plans do not grow.
 
 from __future__ import annotations
 
+import itertools
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +16,8 @@ from postharbor.operators.combine import stack
 from postharbor.operators.skew import HotKeys, join_many_to_one
 from postharbor.workspace import cached, stage
 
-MAX_BRANCHES = 16
+# The branches for which a fork has room in the first iteration.
+FIRST_ROOM = 16
 BRANCHES_BEHIND = 6
 
 
@@ -87,6 +91,10 @@ def _settle_forks(forks: DataFrame, chains: DataFrame, marked: DataFrame) -> Dat
     iteration replaces a branch by those of the fork at its end, so the reach doubles. A few branches
     just ``behind`` the front are kept too: they expose the detours that would otherwise widen it. Only
     open forks are written again, and the work ends when no route improves.
+
+    Doubling a front costs the square of its width, and in a well-connected graph would pair all nodes
+    although their routes are short. So a fork's room grows with the root of the iterations spent: a front
+    of ``k`` times ``FIRST_ROOM`` waits ``k * k`` iterations at most, however long the routes are.
     """
     if forks.isEmpty():
         return marked.limit(0)
@@ -96,8 +104,9 @@ def _settle_forks(forks: DataFrame, chains: DataFrame, marked: DataFrame) -> Dat
     listed = F.array_append(listed, _branch(F.col("id"), F.lit(0), F.lit(True))).alias("branches")
     open_forks = stage(branches.groupBy("id").agg(no_route, listed), "forks")
     settled = [marked.withColumn("branches", F.array().cast(open_forks.schema["branches"].dataType))]
-    while True:
-        advanced = stage(_advance(open_forks, stack(open_forks, *settled)), "forks")
+    for iteration in itertools.count(1):
+        room = math.isqrt(FIRST_ROOM**2 * iteration)
+        advanced = stage(_advance(open_forks, stack(open_forks, *settled), room), "forks")
         routes = advanced.drop("improved")
         open_forks = routes.where(F.size("branches") > 0)
         settled.append(routes.where((F.size("branches") == 0) & F.col("best").isNotNull()))
@@ -109,8 +118,8 @@ def _branch(end: Column, steps: Column, behind: Column) -> Column:
     return F.struct(end.alias("end"), steps.cast("bigint").alias("steps"), behind.alias("behind"))
 
 
-def _advance(open_forks: DataFrame, known: DataFrame) -> DataFrame:
-    """One doubling step. A fork that would get over ``MAX_BRANCHES`` keeps its own, and learns through them."""
+def _advance(open_forks: DataFrame, known: DataFrame, room: int) -> DataFrame:
+    """One doubling step. A fork without ``room`` for its new branches keeps its own, and learns through them."""
 
     def lengthened(branch: Column) -> Column:
         return _branch(branch["end"], branch["steps"] + F.col("steps"), branch["behind"] | F.col("behind"))
@@ -130,7 +139,7 @@ def _advance(open_forks: DataFrame, known: DataFrame) -> DataFrame:
     )
     shortest = F.filter("onward", lambda branch, place: ~branch["end"].eqNullSafe(F.get("onward", place - 1)["end"]))
     gathered = gathered.withColumn("onward", shortest)
-    narrow = F.size(F.filter("onward", may_help)) <= MAX_BRANCHES
+    narrow = F.size(F.filter("onward", may_help)) <= room
     gathered = gathered.withColumn("onward", F.when(narrow, F.col("onward")).otherwise(F.col("own")))
 
     front = F.filter("onward", may_help)

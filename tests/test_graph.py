@@ -67,8 +67,20 @@ def test_a_ladder_of_a_thousand_forks_takes_few_iterations(spark, monkeypatch):
     assert len(steps) < 16
 
 
+def test_a_long_braid_that_is_wider_than_the_first_room_takes_few_iterations(spark, monkeypatch):
+    steps, width = [], 8
+    monkeypatch.setattr(graph, "FIRST_ROOM", width // 2)
+    monkeypatch.setattr(graph, "stage", lambda rows, purpose: steps.append(purpose) or stage(rows, purpose))
+    links = {node: [node - node % width - width + (2 * node + side) % width for side in (0, 1)] for node in range(1600)}
+    nodes = [(node, node < width, links[node]) for node in links]
+    routes = nearest_marked(table_of(spark, "id bigint, marked boolean, links array<bigint>", nodes))
+    expected = search_level_by_level(links, set(range(width)))
+    assert {node: (hops, source) for node, hops, source in rows_of(routes)} == expected
+    assert max(expected.values())[0] == 199 and len(steps) < 18
+
+
 def test_forks_in_circles_and_with_too_many_branches(spark, monkeypatch):
-    monkeypatch.setattr(graph, "MAX_BRANCHES", 3)
+    monkeypatch.setattr(graph, "FIRST_ROOM", 3)
     draw = random.Random(5)
     links = {node: draw.sample(range(60), 2) for node in range(60)} | {60: [61, 62], 61: [60, 62], 62: [60, 61]}
     nodes = [(node, node < 2, links[node]) for node in links]
