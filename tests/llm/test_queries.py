@@ -16,6 +16,9 @@ import pytest
 
 import corpus_pipeline
 from postharbor.llm import queries
+from postharbor.llm.corpus import fold_of
+from postharbor.llm.toxicity import THRESHOLD, ToxicityModel
+from postharbor.sources.tables import read_table
 from postharbor.workspace import stage
 from tests.llm.corpora import DOCUMENTS, ODD_ROWS, odd_documents, prose
 from tests.llm.test_language_model import word_count_model
@@ -118,6 +121,20 @@ def test_held_out_accuracy(results, name, label, least):
     assert sum(verdicts) / len(verdicts) >= least
 
 
+def test_toxicity_recall_and_precision_with_each_fifth_held_out_in_turn(spark):
+    docs, labels = (read_table(spark, capture("sf0.1"), table) for table in ("documents", "labels"))
+
+    def verdicts(held_out):
+        model = ToxicityModel.fit(docs, labels.where(fold_of(5) != held_out))
+        judged = docs.join(labels.where(fold_of(5) == held_out), "doc_id")
+        return Counter(rows_of(judged.withColumn("found", model.assess()["score"] >= THRESHOLD), "toxic", "found"))
+
+    with ThreadPoolExecutor(5) as pool:
+        outcomes = sum(pool.map(verdicts, range(5)), Counter())
+    found, missed, false_alarms = outcomes[1, True], outcomes[1, False], outcomes[0, True]
+    assert found / (found + missed) >= 0.9 and found / (found + false_alarms) >= 0.95
+
+
 @pytest.mark.parametrize("name", ["exact_duplicate_groups", "benchmark_contamination", "source_mix"])
 def test_no_python_runs_in_the_native_operators(spark, name):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(QUERIES[name](spark, capture("sf0.001"))))
