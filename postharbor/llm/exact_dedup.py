@@ -27,10 +27,11 @@ MAX_LEVELS = 32
 
 
 def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Per document: ``doc_id``, ``keep_id``, ``group_size`` and ``kept``.
+    """Per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Texts are equal if they are identical once A to Z are in lower case, and of equal texts the
-    largest ``doc_id`` is kept. A null text is an empty one, and texts of any length count whole.
+    largest ``doc_id`` is kept. The digest is of the text in that form: it decides nothing, but names
+    a group beyond this run. A null text is an empty one, and texts of any length count whole.
     Null and repeated ids are treated by ``one_row_per_id``. Other columns are ignored, and an empty
     table gives an empty one.
     """
@@ -54,6 +55,7 @@ def _groups(docs: DataFrame, block_bytes: int) -> DataFrame:
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         (keep_id == F.col("doc_id")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 
@@ -64,18 +66,21 @@ def _identities(docs: DataFrame, block_bytes: int) -> DataFrame:
     for _ in range((widest - 1).bit_length()):
         levels.append(_name(_pairs(levels[-1].where("width > 1"))))
     finished = [
-        names.where("width = 1").select("doc_id", (F.col("name") * MAX_LEVELS + level).alias("identity"))
+        names.where("width = 1").select("doc_id", "digest", (F.col("name") * MAX_LEVELS + level).alias("identity"))
         for level, names in enumerate(levels)
     ]
     return reduce(DataFrame.union, finished)
 
 
 def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """Each block with its position, and the number of blocks in its text. An empty text has one."""
+    """Each block with its position and the number of blocks in its text, at least one. The first has the digest."""
     content = docs.select("doc_id", ascii_lower("text").cast("binary").alias("content"))
     starts = F.sequence(F.lit(1), F.greatest(F.length("content"), F.lit(1)), F.lit(block_bytes))
     blocks = F.transform(starts, lambda start: F.substring("content", start, block_bytes))
-    return content.select("doc_id", F.size(starts).alias("width"), F.posexplode(blocks).alias("position", "value"))
+    cut = content.withColumns({"width": F.size(starts), "digest": F.unhex(F.sha2("content", 256)), "blocks": blocks})
+    # For an inner explode, Spark would add a filter that folds and cuts every text again.
+    placed = cut.select("doc_id", "width", "digest", F.posexplode_outer("blocks").alias("position", "value"))
+    return placed.withColumn("digest", F.when(F.col("position") == 0, F.col("digest")))
 
 
 def _with_splits(blocks: DataFrame) -> DataFrame:
@@ -93,6 +98,7 @@ def _pairs(names: DataFrame) -> DataFrame:
     return names.groupBy("doc_id", F.shiftright("position", 1).alias("position")).agg(
         F.shiftright(F.max("width") + 1, 1).alias("width"),
         F.min("splits").alias("splits"),
+        F.max("digest").alias("digest"),
         F.struct(left.alias("left"), right.alias("right")).alias("value"),
     )
 
@@ -107,10 +113,16 @@ def _name(rows: DataFrame) -> DataFrame:
     numbered = salted.repartition("value", "salt").withColumn("number", F.monotonically_increasing_id())
     sorted_runs = numbered.withColumn("run", F.min("number").over(Window.partitionBy("value", "salt")))
     sample = F.when((F.col("splits") > 1) & (F.col("number") == F.col("run")), F.col("value"))
-    runs = stage(sorted_runs.select("doc_id", "position", "width", "splits", "run", sample.alias("value")), "names")
+    carried = rows.drop("value").columns
+    runs = stage(sorted_runs.select(*carried, "run", sample.alias("value")), "names")
+    agreed = _agree(runs.where(F.col("value").isNotNull()))
+    return runs.join(agreed, "run", "left").select(*carried, F.coalesce("name", "run").alias("name"))
 
-    samples = runs.where(F.col("value").isNotNull())
-    agreed = samples.select("run", F.min("run").over(Window.partitionBy("value")).alias("name"))
-    return runs.join(agreed, "run", "left").select(
-        "doc_id", "position", "width", "splits", F.coalesce("name", "run").alias("name")
-    )
+
+def _agree(samples: DataFrame) -> DataFrame:
+    """Each ``run`` with the least one of its value as ``name``.
+
+    A task sends on a value once, with the numbers of its runs. ``MAX_SPLIT_BLOCKS`` bounds how many there are.
+    """
+    runs = samples.groupBy("value").agg(F.collect_list("run").alias("runs"), F.min("run").alias("name"))
+    return runs.select("name", F.explode("runs").alias("run"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postharbor.llm import toxicity
-from postharbor.llm.corpus import ascii_lower, fold_of, one_row_per_id
+from postharbor.llm.corpus import fold_of
 from postharbor.llm.decontamination import find_contamination
 from postharbor.llm.exact_dedup import exact_duplicates
 from postharbor.llm.extraction import TextExtractor
@@ -50,9 +50,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the copy of it that stays, the size of their group, and a digest of their text."""
-    docs = read_table(spark, data_dir, "documents")
-    digests = one_row_per_id(docs).select("doc_id", F.sha2(ascii_lower("text"), 256).alias("text_sha256"))
-    return exact_duplicates(docs).join(digests, "doc_id")
+    return exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

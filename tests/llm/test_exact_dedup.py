@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import random
+from hashlib import sha256
 
 from postharbor.llm import corpus, exact_dedup
 from postharbor.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from postharbor.workspace import stage
 from tests.llm.corpora import LONG_TEXT, documents, lower_ascii, odd_documents
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def brute_force(texts):
     groups = {}
     for doc_id, text in enumerate(texts):
         groups.setdefault(lower_ascii(text), []).append(doc_id)
-    return sorted((doc_id, ids[-1], len(ids), doc_id == ids[-1]) for ids in groups.values() for doc_id in ids)
+    return sorted(
+        (doc_id, ids[-1], len(ids), doc_id == ids[-1], sha256(text.encode()).hexdigest())
+        for text, ids in groups.items()
+        for doc_id in ids
+    )
 
 
 def test_texts_of_shared_blocks_are_equal_only_as_wholes_even_when_hot_blocks_are_split(spark, monkeypatch):
@@ -37,3 +43,10 @@ def test_odd_rows_keep_their_columns_and_count_once_per_id(spark, monkeypatch):
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "count") == [(doc_id, "count") for doc_id in range(2, 8)]
     assert rows_of(kept.where("doc_id = 7"), "text", "source") == [("one id, the greater text", "books")]
+
+
+def test_texts_are_read_and_folded_twice(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(exact_dedup, "stage", lambda rows, purpose: plans.append(plan_of(rows)) or stage(rows, purpose))
+    plans.append(plan_of(exact_duplicates(stage(documents(spark, ["One", "one", "two"]), "documents"))))
+    assert [sum(plan.count(step) for plan in plans) for step in ("text:string", "translate(")] == [2, 2]
