@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postharbor.llm.corpus import one_row_per_id
+from postharbor.llm.corpus import one_row_per_id, with_ids
 from postharbor.llm.texts import valid_text
 from postharbor.workspace import stage
 
@@ -31,11 +31,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
 def one_label_per_text(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     """Labels in which the least id stands for all labelled documents with the same lower-cased text.
 
-    It gets the label that most of them have, and 1 in a tie. Copies are compared by a digest.
+    It gets the label that most of them have, and 1 in a tie. Copies are compared by a digest, which is
+    taken of labelled documents only.
     """
+    verdicts = stage(_verdicts(labels, label), "verdicts")
     digest = F.unhex(F.sha2(F.lower(valid_text("text")), 256)).alias("digest")
-    digests = one_row_per_id(docs.select("doc_id", "text")).select("doc_id", digest)
-    copies = digests.join(_verdicts(labels, label), "doc_id").groupBy("digest")
+    digests = one_row_per_id(with_ids(docs.select("doc_id", "text"), verdicts)).select("doc_id", digest)
+    copies = digests.join(verdicts, "doc_id").groupBy("digest")
     return copies.agg(F.min("doc_id").alias("doc_id"), (F.avg("label") >= 0.5).cast("int").alias(label)).drop("digest")
 
 
