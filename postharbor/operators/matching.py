@@ -9,6 +9,9 @@ share their entries in the first, so no probe is multiplied by their number.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,8 @@ from postharbor.workspace import stage
 SIEVE_ROWS = 1 << 20
 # A term is found through its first bytes, its width. Terms of similar lengths share the width of their shortest.
 GREATEST_WIDTH = 16
+# A match is looked for again within these numbers of bytes, one after the other, and only then in all that follows.
+REACHES = (1 << 10, 1 << 14, 1 << 18, 1 << 22)
 
 
 class TermMatcher:
@@ -56,8 +61,8 @@ class TermMatcher:
         fits = (self._width_of(length) == width) & (start >= 0) & (start + length <= F.length("_bytes"))
         placed = self._beginnings.sift(probes, _probe(F.col("_bytes"), F.col("_probe"), width), fits)
         substrings = placed.withColumn("term", F.substr("_bytes", start + 1, length).cast("string"))
-        is_first_occurrence = F.octet_length(F.expr("substring_index(string(_bytes), term, 1)")) == start
-        matched = self._wholes.sift(substrings, F.col("term"), is_first_occurrence).join(self._terms, "term")
+        is_last_occurrence = ~_recurs(F.col("_bytes"), start, length)
+        matched = self._wholes.sift(substrings, F.col("term"), is_last_occurrence).join(self._terms, "term")
         return matched.drop("_bytes", "_width", "_probe", "_offset", "_length")
 
     def without_matches(self, rows: DataFrame, text: Column, key: Columns) -> DataFrame:
@@ -98,6 +103,17 @@ def rule_terms(rules: DataFrame, topic: str, action: str) -> DataFrame:
     return rules.where(chosen).select(F.lower("term").alias("term"))
 
 
+def _recurs(text: Column, start: Column, length: Column) -> Column:
+    """Whether some bytes of a text also begin further on.
+
+    The search widens by steps, so it costs in proportion to the way to the next occurrence. For all
+    occurrences of a term together, that is the length of the text.
+    """
+    wanted, rest = F.substr(text, start + 1, length), F.length(text) - start
+    nearby = [(rest > reach) & F.contains(F.substr(text, start + 2, length + reach), wanted) for reach in REACHES]
+    return reduce(or_, [*nearby, F.contains(F.substr(text, start + 2), wanted)])
+
+
 def _step(width: Column) -> Column:
     return F.shiftright(width + 1, 1)
 

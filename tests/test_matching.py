@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,18 @@ def test_a_long_text_that_is_full_of_matches(spark):
     assert_equals_brute_force(spark, ["a" * 1_000_000 + "b"], ["a", "a" * 20, "aab", "ba"])
 
 
+def test_matches_that_begin_late_in_a_long_text_do_not_each_read_it_again(spark):
+    started = time.monotonic()
+    assert_equals_brute_force(spark, ["x" * 1_000_000 + "a" * 500_000 + "x" * 1_000_000], ["a", "xa", "ax", "b"])
+    assert time.monotonic() - started < 60
+
+
+def test_a_term_counts_once_however_far_apart_it_occurs(spark, monkeypatch):
+    monkeypatch.setattr(matching, "REACHES", (2, 8))
+    texts = [f"éa{'x' * gap}éa{'y' * tail}" for gap in range(14) for tail in (0, 1, 12)]
+    assert_equals_brute_force(spark, texts, ["é", "éa", "aéa", "xx", "y"])
+
+
 def test_further_columns_come_along_and_no_terms_match_nothing(spark):
     rules = table_of(spark, "term string, topic string", [("cat", "pets"), ("cat", "memes"), ("", "all")])
     texts = texts_of(spark, ["cat and cat", "Cat", "", None])
