@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postharbor.functions.text import is_decimal
+from postharbor.functions.text import evaluate_once, is_decimal
 from postharbor.functions.variants import as_string, is_set
 from postharbor.operators.parsing import JSON_STRING, parse_lines, with_object
 
@@ -46,22 +46,30 @@ def _numeral(value: Column) -> Column:
 def _with_id(line: Column, number: Column) -> Column:
     """One JSON object with the given id in place of its own, or in front if it has none."""
     member = F.concat(F.lit('"id":'), number.cast("string"))
+    in_front = F.concat(F.lit("{"), member, F.lit(","), F.substr(line, F.instr(line, "{") + 1))
+
+    def rewritten(tokens: Column) -> Column:
+        def with_member_at(places: Column) -> Column:
+            replaced = F.transform(tokens, lambda old, at: F.when(F.array_contains(places, at), member).otherwise(old))
+            return F.when(F.size(places) > 0, F.array_join(replaced, "")).otherwise(in_front)
+
+        return evaluate_once(_own_ids(tokens), with_member_at)
+
+    return evaluate_once(F.regexp_extract_all(line, F.lit(TOKEN), 0), rewritten)
 
-    def state(depth: Column, found: Column, written: Column) -> Column:
-        return F.struct(depth.alias("depth"), found.alias("found"), written.alias("written"))
 
-    def copy(so_far: Column, token: Column) -> Column:
+def _own_ids(tokens: Column) -> Column:
+    """The places, from 0, of the tokens that are an id of the outermost object."""
+
+    def state(place: Column, depth: Column, found: Column) -> Column:
+        return F.struct(place.alias("place"), depth.alias("depth"), found.alias("found"))
+
+    def step(so_far: Column, token: Column) -> Column:
         is_own_id = (so_far["depth"] == 1) & token.rlike(rf"^{JSON_STRING}\s*:")
-        written = F.concat(so_far["written"], F.when(is_own_id, member).otherwise(token))
-        return state(so_far["depth"] + _nesting(token), so_far["found"] | is_own_id, written)
+        found = F.when(is_own_id, F.array_append(so_far["found"], so_far["place"])).otherwise(so_far["found"])
+        return state(so_far["place"] + 1, so_far["depth"] + _nesting(token), found)
 
-    in_front = F.concat(F.lit("{"), member, F.lit(","), F.substr(line, F.instr(line, "{") + 1))
-    return F.aggregate(
-        F.regexp_extract_all(line, F.lit(TOKEN), 0),
-        state(F.lit(0), F.lit(False), F.lit("")),
-        copy,
-        lambda end: F.when(end["found"], end["written"]).otherwise(in_front),
-    )
+    return F.aggregate(tokens, state(F.lit(0), F.lit(0), F.array().cast("array<int>")), step)["found"]
 
 
 def _last_object(line: Column) -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import time
+
 from postharbor.operators.mending import mend_lines
 from postharbor.sources.landing import LandingFolder
 from postharbor.storage.documents import DocumentStore
@@ -44,6 +47,13 @@ def test_each_kind_of_damage_is_mended_without_touching_other_fields(spark):
     assert found == CASES | dict.fromkeys(BEYOND_REPAIR, (None, None))
 
 
+def test_a_line_of_very_many_values_is_not_copied_once_for_each(spark):
+    tags, started = ["tag"] * 700_000, time.monotonic()
+    mended = mend_lines(table_of(spark, "line string", [(post("5", "long", tags=tags),)])).first()
+    assert (mended.repair, json.loads(mended.mended)) == ("quoted_id", {"id": 5, "text": "long", "tags": tags})
+    assert time.monotonic() - started < 60
+
+
 def test_a_repair_overwrites_nothing_newer_and_can_be_run_again(spark, tmp_path):
     lines = [post(1, "old"), post("1", "mended"), post("2", "outdated"), post(2, "newer"), post("3", "a song"), "?"]
     land(tmp_path / "landing", "a.log", [*lines, post("4", "first"), post("4", "second")])
