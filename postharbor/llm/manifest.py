@@ -34,6 +34,7 @@ DOCUMENT_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 BLOCK_NODES = 1024
 # What a node is told from above: the top of its tree, and its siblings' digests on either side, level by level.
 SUFFIX = "subroot string, proof array<struct<left: string, right: string>>"
+WHOLE_DIGESTS = r"\A(?:[0-9a-f]{64})*+\z"
 
 
 def leaf_digest(columns: Sequence[str] = DOCUMENT_COLUMNS) -> Column:
@@ -48,6 +49,27 @@ def folded_root(leaf: Column | str, proof: Column | str) -> Column:
     return F.aggregate(proof, leaf, lambda below, step: F.sha2(F.concat(step["left"], below, step["right"]), 256))
 
 
+def verify_rows(
+    rows: DataFrame, proofs: DataFrame, root: str | None, columns: Sequence[str] = DOCUMENT_COLUMNS
+) -> DataFrame:
+    """Each distinct row's ``doc_id``, ``leaf`` and ``copies``, and whether it is ``verified`` as part of a dataset.
+
+    This is for whoever receives some of the rows, and needs neither the others nor the manifest. Only
+    ``root`` is trusted. ``proofs`` is a table that ``Manifest.proofs`` gave, and forging it verifies no row.
+    Null and empty values differ, texts count whole, and other columns are ignored. No rows give no
+    result, and without proofs or a root nothing is verified.
+    """
+
+    def has_only_digests(step: Column) -> Column:
+        return step["left"].rlike(WHOLE_DIGESTS) & step["right"].rlike(WHOLE_DIGESTS)
+
+    # With any text as siblings, a row that quotes the digest of a forged one could pass for its parent.
+    holds = F.forall("proof", has_only_digests) & (folded_root("leaf", "proof") == F.lit(root))
+    proven = proofs.where(holds).select("leaf", F.lit(True).alias("verified")).distinct()
+    presented = rows.groupBy("doc_id", leaf_digest(columns).alias("leaf")).agg(F.count("*").alias("copies"))
+    return presented.join(proven, "leaf", "left").fillna(False, "verified").select(*presented.columns, "verified")
+
+
 class Manifest:
     """The Merkle trees over the ``columns`` of all rows. Digests are lower-case hex, and are hashed as such.
 

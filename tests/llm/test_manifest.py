@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from postharbor.llm import manifest
-from postharbor.llm.manifest import Manifest, folded_root
+from postharbor.llm.manifest import Manifest, folded_root, verify_rows
 from tests.llm.corpora import DOCUMENTS, ODD_ROWS, odd_documents
 from tests.support import rows_of, table_of
 
@@ -96,6 +96,28 @@ def test_a_lone_row_is_its_own_root_and_an_empty_table_has_none(spark):
     assert (empty.root, rows_of(empty.verify(lone)), empty.unlisted(lone).count()) == (None, [], 1)
 
 
+def test_some_rows_are_verified_by_written_proofs_and_the_root_alone(spark, tmp_path):
+    built = Manifest(odd_documents(spark), COLUMNS)
+    built.proofs().write.parquet(str(tmp_path / "proofs"))
+    proofs, changed = spark.read.parquet(str(tmp_path / "proofs")), (ODD_ROWS[0][0], "changed", ODD_ROWS[0][2])
+    rows = [*ODD_ROWS[::2], ODD_ROWS[0], changed]
+    received = table_of(spark, DOCUMENTS, rows).selectExpr("*", "true AS verified", "'' AS leaf")
+    expected = [(row[0], leaf_of(row), rows.count(row), row != changed) for row in set(rows)]
+    assert rows_of(verify_rows(received, proofs, built.root, COLUMNS)) == sorted(expected, key=repr)
+    for table, root in [(proofs, digest("another dataset")), (proofs, None), (proofs.limit(0), built.root)]:
+        assert set(rows_of(verify_rows(received, table, root, COLUMNS), "verified")) == {(False,)}
+    assert rows_of(verify_rows(received.limit(0), proofs, built.root, COLUMNS)) == []
+
+
+def test_a_row_that_quotes_the_digest_of_a_forged_one_does_not_prove_it(spark):
+    forged = (2, "forged", "web")
+    root = leaf_of((1, leaf_of(forged), "web"))
+    schema = "leaf string, proof array<struct<left: string, right: string>>"
+    proofs = table_of(spark, schema, [(leaf_of(forged), [{"left": "1:164:", "right": "3:web"}])])
+    assert proofs.select(folded_root("leaf", "proof")).first()[0] == root
+    assert rows_of(verify_rows(table_of(spark, DOCUMENTS, [forged]), proofs, root, COLUMNS), "verified") == [(False,)]
+
+
 def test_a_tree_must_branch(spark):
     with pytest.raises(ValueError, match="two children"):
         Manifest(odd_documents(spark), COLUMNS, fan_out=1)
