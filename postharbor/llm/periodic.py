@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from postharbor.llm.suffixes import SuffixArray, WaveletTree
-from postharbor.llm.texts import Texts, Tokens, bounds_of, owners, per_text
+from postharbor.llm.texts import END, NOT_SPACE, Texts, Tokens, bounds_of, owners, per_text
 
 RUNS = "array<struct<start: bigint, length: bigint, period: bigint>>"
 
@@ -62,6 +62,23 @@ class RunFinder:
 
         return per_text(collapse, f"struct<runs: {RUNS}, collapsed: string>", text)
 
+    def without_loops(self, text: Column | str = "text") -> Column:
+        """The text without the words that ``collapse`` drops, each with the white space before it.
+
+        All other bytes stay, so lines and indents survive, and a text without a run is unchanged.
+        """
+
+        def without_loops(array: pa.Array) -> pa.Array:
+            texts = Texts(array)
+            words, word_starts = texts.runs(NOT_SPACE)
+            start, end, period = self._find(words)
+            word_ends = word_starts + pc.binary_length(words.vocabulary).to_numpy()[words.ids]
+            kept = _outside(word_ends[start + period - 1], word_ends[end - 1], len(texts.data)) & (texts.data != END)
+            buffers = [None, pa.py_buffer(bounds_of(kept)[texts.bounds]), pa.py_buffer(texts.data[kept])]
+            return pa.Array.from_buffers(pa.large_string(), len(texts), buffers).cast(pa.string())
+
+        return per_text(without_loops, "string", text)
+
     def _find(self, words: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, end and period of all runs, as places in ``words.ids``."""
         # Each text gets symbols of its own and an end mark, so that no match leaves it.
@@ -136,7 +153,11 @@ def _run_lists(words: Tokens, start: np.ndarray, end: np.ndarray, period: np.nda
 
 def _without(words: Tokens, start: np.ndarray, end: np.ndarray) -> pa.Array:
     """Each text's words outside some ranges, joined by spaces."""
-    places = len(words.ids) + 1
-    kept = np.cumsum(np.bincount(start, minlength=places) - np.bincount(end, minlength=places))[:-1] == 0
+    kept = _outside(start, end, len(words.ids))
     lists = pa.LargeListArray.from_arrays(bounds_of(kept)[words.bounds], words.vocabulary.take(words.ids[kept]))
     return pc.binary_join(lists, pa.scalar(" ", pa.large_string())).cast(pa.string())
+
+
+def _outside(start: np.ndarray, end: np.ndarray, places: int) -> np.ndarray:
+    """Whether each of so many places lies in none of some ranges, which may overlap."""
+    return np.cumsum(np.bincount(start, minlength=places + 1) - np.bincount(end, minlength=places + 1))[:-1] == 0

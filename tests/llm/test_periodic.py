@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -29,6 +30,12 @@ def plain_collapse(words, runs):
     return b" ".join(word for place, word in enumerate(words) if place not in dropped).decode()
 
 
+def plain_without_loops(text):
+    runs, spaced = plain_runs(text.encode().split()), re.findall(rb"\s*+\S+|\s+", text.encode())
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return b"".join(word for place, word in enumerate(spaced) if place not in dropped).decode()
+
+
 def nested_loops(draw, depth):
     """Words in which loops lie within loops, often broken off or disturbed."""
     if depth == 0:
@@ -77,6 +84,18 @@ def test_odd_rows_and_an_empty_table(spark):
     assert docs.limit(0).select(finder.collapse()).collect() == []
 
 
+def test_loops_are_cut_out_and_all_other_bytes_stay(spark):
+    draw, spaces = random.Random(5), [" ", " ", "\n", "\r\n\t", "é  "]
+    texts = ["".join(draw.choice(spaces[:-1]) + word + "ß" for word in nested_loops(draw, 4)) for _ in range(200)]
+    texts = [text + draw.choice(["", *spaces]) for text in texts] + [text for _, text, _ in ODD_ROWS]
+    looping = "  Title\n\n" + "ha ha! " * 20 + "\n\tthe end\n"
+    docs, cut = documents(spark, [*texts, looping]), RunFinder().without_loops()
+    found = dict(docs.select("text", cut).collect())
+    assert found.pop(looping) == "  Title\n\nha ha! \n\tthe end\n"
+    assert found == {text: plain_without_loops(text or "") for text in texts}
+    assert documents(spark, [None]).select(cut).first()[0] == "" and docs.limit(0).select(cut).collect() == []
+
+
 def test_a_million_words_in_one_loop(spark):
     (found,) = documents(spark, ["start " + "again and " * 500_000]).select(RunFinder().collapse()).first()
     assert (list(map(tuple, found.runs)), found.collapsed) == ([(1, 1_000_000, 2)], "start again and")
